@@ -5,41 +5,41 @@ whatever follows the first value. Here a field counts only if the whole text is
 type asked for. An object that repeats a key is ambiguous, and counts as invalid.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import let, once
+
 # Text is parsed with this value placed behind it. The parser reaches it only if the text is exactly one value.
 _END_MARK = "end of JSON text"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parsed_singleton(text: Column) -> Column:
-    """A one-element array holding the parsed text, or holding null if the text is invalid."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.transform(
-        F.array(pair),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, F.try_variant_get(parsed, "$[0]", "variant")
-        ),
-    )
+def parse_value(text: Column) -> Column:
+    """The text as a variant, or null if it isn't exactly one valid JSON value."""
 
+    def value_before_mark(pair: Column) -> Column:
+        reached_mark = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(reached_mark, F.try_variant_get(pair, "$[0]", "variant"))
 
-def with_json(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add the parsed form of a JSON text column as a variant, null where the text is invalid.
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    return let(F.try_parse_json(marked), value_before_mark)
 
-    The value comes out of a generator. Catalyst doesn't copy generators into later filters, so each text is
-    parsed once, however many of its fields are tested.
-    """
-    return df.withColumn(target, F.explode(_parsed_singleton(F.col(source))))
+
+def with_json(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add the ``parse_value`` of a text column. Each text is parsed once, however many of its fields are tested."""
+    return df.withColumn(target, once(parse_value(F.col(source))))
 
 
 def parse_array(text: Column, element_type: str) -> Column:
     """Read a JSON array into typed elements. Null if the text is anything else."""
     wrapped = F.concat(F.lit('{"values":'), text, F.lit(',"whole":true}'))
     parsed = F.from_json(wrapped, f"values array<{element_type}>, whole boolean", _STANDARD_JSON)
-    typed = F.transform(F.array(parsed), lambda outcome: F.when(outcome["whole"], outcome["values"]))[0]
+    typed = let(parsed, lambda outcome: F.when(outcome["whole"], outcome["values"]))
     # The typed reader is twice as fast, but gives up on the whole array if one element has another shape.
-    return F.coalesce(typed, convert(_parsed_singleton(text)[0], f"array<{element_type}>"))
+    return F.coalesce(typed, convert(parse_value(text), f"array<{element_type}>"))
 
 
 def member(value: Column, path: str) -> Column:
@@ -47,23 +47,34 @@ def member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "variant")
 
 
+def members(value: Column, keys: Iterable[str]) -> Column:
+    """Several members of an object as a struct of variants, taken out in one go. Null if the value is no object."""
+    return convert(value, "struct<" + ", ".join(f"`{key}` variant" for key in keys) + ">")
+
+
 def convert(value: Column, data_type: str) -> Column:
     """Cast a variant leniently. Null where that is impossible."""
     return F.try_variant_get(value, "$", data_type)
 
 
-def _type_name(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1)
-
-
 def is_absent(value: Column) -> Column:
     """Whether a member is missing or a JSON null."""
     return value.isNull() | F.is_variant_null(value)
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return convert(value, "struct<any_member:variant>").isNotNull()
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def is_boolean(value: Column) -> Column:
+    """Whether a variant is ``true`` or ``false``."""
+    return F.schema_of_variant(value) == "BOOLEAN"
+
+
+def is_number(value: Column) -> Column:
+    """Whether a variant is a JSON number."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
 def object_keys(value: Column) -> Column:
@@ -78,17 +89,17 @@ def as_array(value: Column, element_type: str = "variant") -> Column:
 
 def as_string(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
-    return F.when(_type_name(value) == "STRING", convert(value, "string"))
+    return F.when(is_string(value), convert(value, "string"))
 
 
 def as_boolean(value: Column) -> Column:
     """The value if it is ``true`` or ``false``, else null."""
-    return F.when(_type_name(value) == "BOOLEAN", convert(value, "boolean"))
+    return F.when(is_boolean(value), convert(value, "boolean"))
 
 
 def as_number(value: Column, data_type: str = "double") -> Column:
     """The value if it is a JSON number, else null."""
-    return F.when(_type_name(value).isin("BIGINT", "DECIMAL", "DOUBLE"), convert(value, data_type))
+    return F.when(is_number(value), convert(value, data_type))
 
 
 def as_integer(value: Column, data_type: str = "bigint") -> Column:

@@ -24,10 +24,10 @@ def mentions_any(text: Column, phrases: Iterable[str]) -> Column:
     return F.coalesce(text.rlike(_any_of(phrases)), F.lit(False))
 
 
-def count_words(text: Column, words: Iterable[str]) -> Column:
-    """How many runs of ASCII letters and digits are among ``words``, in any case. 0 for null text."""
+def find_words(text: Column, words: Iterable[str]) -> Column:
+    """The runs of ASCII letters and digits that are among ``words`` in any case, repeats included."""
     pattern = f"(?<![A-Za-z0-9]){_any_of(words)}(?![A-Za-z0-9])"
-    return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0))
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
 def labelled_value(text: Column, label: str) -> Column:

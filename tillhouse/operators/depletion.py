@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import once
 from tillhouse.operators.inventory import SAFETY_STOCK
 
 HOURS_PER_DAY = 24
@@ -125,6 +126,6 @@ def first_out_slot(grid: DataFrame, model: DemandModel) -> DataFrame:
         grid.withColumn("_days", F.try_divide(spare, "daily_units"))
         .withColumn("_share", days - F.floor(days))
         .withColumn("_hour", _hour_reaching(share, model.shares_before_hour, 0, HOURS_PER_DAY - 1))
-        .withColumn("out_slot", F.when(spare <= 0, 0).when(days <= model.horizon_days, slot))
+        .withColumn("out_slot", once(F.when(spare <= 0, 0).when(days <= model.horizon_days, slot)))
         .drop("_days", "_share", "_hour")
     )

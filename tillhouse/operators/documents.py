@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import ratio_half_up
-from tillhouse.functions.text import MISSING, count_words, file_stem, fill_template, labelled_value, matches_whole
+from tillhouse.functions.text import MISSING, file_stem, fill_template, find_words, labelled_value, matches_whole
 from tillhouse.operators.relational import dedup_latest, skew_join
 
 # Takes a text column and field names, and gives each field's printed value, or null.
@@ -115,7 +115,13 @@ def flag_documents(documents: DataFrame, questions: Mapping[str, Column]) -> Dat
 
 def keyword_scorer(keywords: Mapping[str, Sequence[str]]) -> Scorer:
     """A scorer that counts the words of a text that are among the category's keywords."""
-    return lambda text, category: count_words(text, keywords[category])
+    every_keyword = [word for words in keywords.values() for word in words]
+
+    def score(text: Column, category: str) -> Column:
+        # The inner search is the same for all categories, so Spark scans the text only once.
+        return F.size(find_words(F.array_join(find_words(text, every_keyword), " "), keywords[category]))
+
+    return score
 
 
 def classify_documents(documents: DataFrame, categories: Sequence[str], scorer: Scorer) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.inference import or_none
+from tillhouse.operators.relational import spread
 
 VECTOR = "vector"
 FINISHED = "OK"
@@ -87,7 +88,8 @@ def embedding_changes(
     current = F.col(VECTOR).isNotNull() & F.col(text_column).eqNullSafe(F.col("stored")[text_column])
     relabelled = compared.where(current & (F.struct(*documents.columns) != F.col("stored")))
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    embedded = embed_text(compared.where(~current).select(*documents.columns, action.alias("action")), text_column, embedder)
+    stale = compared.where(~current).select(*documents.columns, action.alias("action"))
+    embedded = embed_text(spread(stale, key), text_column, embedder)
     changes = embedded.unionByName(relabelled.drop("stored").withColumn("action", F.lit("unchanged")))
     return changes.withColumn("status", F.when(F.col(VECTOR).isNull(), PENDING).otherwise(FINISHED))
 

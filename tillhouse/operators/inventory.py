@@ -95,12 +95,17 @@ def position_grid(baseline: DataFrame, sales: DataFrame) -> DataFrame:
     Sales are joined to positions before the dates are laid out, so the grid, which is far larger than either
     input, is never shuffled.
     """
-    measures = ("intraday_gross_revenue_usd", "daily_units")
-    positions = skew_join(baseline, _by_date(daily_store_revenue(sales), ["store_id"], measures[0]), "store_id", "left")
-    positions = spread(positions, *POSITION).join(_by_date(daily_sku_units(sales), POSITION, measures[1]), POSITION, "left")
+    revenue, units = "intraday_gross_revenue_usd", "daily_units"
+    stocked = baseline.join(_by_date(daily_sku_units(sales), POSITION, units), POSITION, "left")
+    positions = skew_join(stocked, _by_date(daily_store_revenue(sales), ["store_id"], revenue), "store_id", "left")
     trading_days = sales.agg(F.collect_set("business_date")).scalar()
-    grid = positions.withColumn("days", trading_days).withColumn("business_date", F.explode("days")).drop("days")
-    return grid.withColumns({name: zero_if_null(F.try_element_at(name, "business_date")) for name in measures})
+    return (
+        spread(positions, *POSITION)
+        .withColumn("days", trading_days)
+        .withColumn("business_date", F.explode("days"))
+        .withColumns({measure: zero_if_null(F.try_element_at(measure, "business_date")) for measure in (revenue, units)})
+        .drop("days")
+    )
 
 
 def inventory_metrics(grid: DataFrame, trading_hours: int = 12) -> DataFrame:

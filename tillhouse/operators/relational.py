@@ -17,7 +17,15 @@ def parallelism(spark: SparkSession) -> int:
 
 def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     """Deal rows out to all cores ahead of a step whose cost their size doesn't show, such as a fan-out or a model."""
-    return df.repartition(parallelism(df.sparkSession), *unique_key)
+    # Asked for the partitioning that the rows already have, the planner would skip the shuffle and coalesce them.
+    fresh_key = [F.xxhash64(*unique_key)] if unique_key else []
+    return df.repartition(parallelism(df.sparkSession), *fresh_key)
+
+
+def spread_few_files(table: DataFrame) -> DataFrame:
+    """``spread`` a table whose rows are costly to parse, if it has too few files to occupy the cores by itself."""
+    file_count = len(table._jdf.inputFiles())
+    return spread(table) if 2 * file_count <= table.sparkSession.sparkContext.defaultParallelism else table
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,13 +10,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.vectors import is_usable
 from tillhouse.operators.embeddings import VECTOR
-from tillhouse.operators.relational import spread, top_k_per_group
+from tillhouse.operators.relational import parallelism, top_k_per_group
 from tillhouse.sources.workspace import materialize
 
 # A query column and a corpus column. A query with a value in the first admits only rows with it in the second.
@@ -99,18 +99,18 @@ def search_in_tiles(queries: DataFrame, corpus: DataFrame, k: int, scope: Scope
     """
     tile = ["_cell", "_query_block", "_corpus_block"]
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        blocks: dict[str, Column] = {
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        blocks = {
             own: F.pmod(F.xxhash64(*_identity(side)), F.col(f"{own}s")),
             other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s").cast("long") - 1)),
         }
-        return side.withColumns(blocks).select(*tile, *_identity(side), VECTOR)
+        rows = side.withColumns(blocks).select(*tile, *_identity(side), VECTOR)
+        return rows.repartition(parallelism(side.sparkSession), *tile).groupBy(*tile)
 
     def search(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
         return _best_in_block(query_block.drop_columns(tile), corpus_block.drop_columns(tile), k, scope)
 
-    left = spread(tiled(queries, "_query_block", "_corpus_block"), *tile).groupBy(*tile)
-    right = spread(tiled(corpus, "_corpus_block", "_query_block"), *tile).groupBy(*tile)
+    left, right = tiled(queries, "_query_block", "_corpus_block"), tiled(corpus, "_corpus_block", "_query_block")
     return _ranked(left.cogroup(right).applyInArrow(search, _match_schema(queries, corpus)), queries, corpus, k)
 
 

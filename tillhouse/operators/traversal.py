@@ -1,7 +1,8 @@
 """Graph searches of unlimited depth. Both run eagerly, and keep each pass as a table in the shared folder."""
 
-from itertools import count
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from tillhouse.sources.workspace import materialize, stage
 
 # The most legs that one row may hold for a search inside it.
 MAX_LEGS_IN_ROW = 1000
+# The most links that one task resolves by itself, in under a second and a few tens of megabytes.
+MAX_LINKS_IN_TASK = 100_000
 
 
 def _search_within_rows(legs: DataFrame) -> DataFrame:
@@ -65,25 +68,44 @@ def _relabel(links: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
     return skew_join(links, leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: the one with the least seeded hash among itself and its neighbours."""
+    first, second = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab")
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(first, second).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of some links in column ``a``, each with one node that stands for its component in ``b``."""
+    parents, schema = {}, None
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        schema = batch.schema
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(b)] = root(a)
+    if parents:
+        yield pa.record_batch([list(parents), list(map(root, parents))], schema=schema)
+
+
+def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
     """Each ``node`` that the two columns of ``links`` tie to another, with the smallest node of its ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into the
-    neighbour, or itself, with the least hash. That removes a constant share of the nodes, so the passes are
-    logarithmic in number even on a long chain, and each has fewer links than the one before.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into its
+    leader. That removes a constant share of the nodes, so the passes are logarithmic in number even on a long
+    chain. The last passes would be all overhead, so one task finishes once the links are counted to be few.
     """
-    remaining = stage(_simple_links(links))
-    passes = []
-    for seed in count():
-        if passes and remaining.isEmpty():
-            break
-        first, second = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab")
-        offers = remaining.select(F.explode(F.array("a", "b")).alias("node"), F.least(first, second).alias("offer"))
-        leaders = stage(offers.groupBy("node").agg(F.min("offer")["id"].alias("leader")))
-        passes.append(leaders)
-        remaining = stage(_simple_links(_relabel(_relabel(remaining, "a", leaders), "b", leaders)))
-
-    roots = passes.pop()
+    remaining, passes = stage(_simple_links(links)), []
+    while remaining.count() > max_links_in_task:
+        passes.append(stage(_leaders(remaining, seed=len(passes))))
+        remaining = stage(_simple_links(_relabel(_relabel(remaining, "a", passes[-1]), "b", passes[-1])))
+
+    roots = remaining.coalesce(1).mapInArrow(_union_find, remaining.schema).toDF("node", "leader")
     for leaders in reversed(passes):
         merged = skew_join(leaders, roots.toDF("leader", "root"), "leader", "left")
         roots = merged.select("node", F.coalesce("root", "leader").alias("leader"))

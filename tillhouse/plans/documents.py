@@ -25,7 +25,7 @@ from tillhouse.operators.documents import (
     pdfs_in,
 )
 from tillhouse.operators.inference import TextModel, cover_sheet_model, excerpting_memo_model, generate_text
-from tillhouse.operators.relational import spread
+from tillhouse.operators.relational import spread, spread_few_files
 from tillhouse.operators.telemetry import events_of
 from tillhouse.sources.readers import read_table
 from tillhouse.sources.workspace import output_folder
@@ -60,8 +60,9 @@ How to trade in the meantime: {offline_and_compliance_rules}
 """
 
 
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "document_objects")
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The object table, spread over the cores for the text matching that follows."""
+    return spread_few_files(read_table(spark, data_dir, "document_objects"))
 
 
 def _policy_questions() -> dict[str, Column]:
@@ -74,14 +75,14 @@ def _policy_questions() -> dict[str, Column]:
 
 def _incident_prompts(spark: SparkSession, data_dir: str, template: str) -> DataFrame:
     incidents = events_of(read_table(spark, data_dir, "agent_events"), "TERMINAL_INCIDENT", *INCIDENT, "text")
-    return grounded_prompts(incidents, extract_manuals(_objects(spark, data_dir)), template)
+    return grounded_prompts(incidents, extract_manuals(read_documents(spark, data_dir)), template)
 
 
 def manual_extraction_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, extractor: Extractor = labelled_lines
 ) -> DataFrame:
     """Write the sections of every equipment manual, with one consolidated text each."""
-    manuals = extract_manuals(_objects(spark, data_dir), extractor)
+    manuals = extract_manuals(read_documents(spark, data_dir), extractor)
     return write_table(manuals, f"{output_folder(spark, output_dir)}/manuals").drop("updated")
 
 
@@ -89,24 +90,24 @@ def warranty_extraction_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, extractor: Extractor = labelled_lines
 ) -> DataFrame:
     """Write the typed terms of every warranty certificate, with one consolidated text each."""
-    warranties = extract_warranties(_objects(spark, data_dir), extractor)
+    warranties = extract_warranties(read_documents(spark, data_dir), extractor)
     return write_table(warranties, f"{output_folder(spark, output_dir)}/warranties").drop("updated")
 
 
 def manual_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields the extraction found in each manual, and how long its content is."""
-    return completeness_audit(extract_manuals(_objects(spark, data_dir)))
+    return completeness_audit(extract_manuals(read_documents(spark, data_dir)))
 
 
 def warranty_extraction_gate(spark: SparkSession, data_dir: str, *, min_chars: int = 800) -> DataFrame:
     """Decide whether the extracted warranties are complete and long enough to be embedded."""
-    return extraction_gate(extract_warranties(_objects(spark, data_dir)), min_chars)
+    return extraction_gate(extract_warranties(read_documents(spark, data_dir)), min_chars)
 
 
 def warranty_policy_flags(spark: SparkSession, data_dir: str, *, questions: Mapping[str, Column] | None = None) -> DataFrame:
     """Answer yes-or-no questions on every certificate, by default on accidental damage and on replacement."""
     asked = _policy_questions() if questions is None else questions
-    flagged = flag_documents(extract_warranties(_objects(spark, data_dir)), asked)
+    flagged = flag_documents(extract_warranties(read_documents(spark, data_dir)), asked)
     return flagged.select(URI, file_stem(URI).alias("document_name"), *asked)
 
 
@@ -114,7 +115,7 @@ def warranty_classification(
     spark: SparkSession, data_dir: str, *, categories: Sequence[str] = CATEGORIES, scorer: Scorer = CATEGORY_SCORER
 ) -> DataFrame:
     """Give every certificate exactly one product category, without training."""
-    certificates = pdfs_in(_objects(spark, data_dir), WARRANTY_FOLDER)
+    certificates = pdfs_in(read_documents(spark, data_dir), WARRANTY_FOLDER)
     return classify_documents(certificates, categories, scorer).select("uri", "product_category", "score")
 
 
@@ -122,7 +123,7 @@ def manual_batch_inference(
     spark: SparkSession, data_dir: str, *, prompt: str = COVER_SHEET_PROMPT, model: TextModel = cover_sheet_model
 ) -> DataFrame:
     """Put one prompt to a model for every manual, with a result and a status each."""
-    manuals = extract_manuals(spread(_objects(spark, data_dir), "uri"))
+    manuals = extract_manuals(spread(read_documents(spark, data_dir), "uri"))
     return generate_text(manuals, F.lit(prompt), [*MANUAL_FIELDS, CONTENT], model).select(URI, "result", "status")
 
 

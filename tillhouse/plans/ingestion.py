@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.messages import VERSION_2_TYPES, conform_events, validate_events
-from tillhouse.operators.relational import union_all
+from tillhouse.operators.relational import spread_few_files, union_all
 from tillhouse.sources.evolution import VersionedTable
 from tillhouse.sources.readers import read_table, stream_table
 from tillhouse.sources.schemas import CHECKOUT_TYPES
@@ -48,7 +48,7 @@ def ingest_health_stream(spark: SparkSession, data_dir: str, *, output_dir: str
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rejected messages per topic and offending key, to show which field the terminals get wrong."""
-    messages = read_table(spark, data_dir, "pos_messages")
+    messages = spread_few_files(read_table(spark, data_dir, "pos_messages"))
     rejected = union_all(
         judge(messages).where(~F.col("is_valid")).select("message_id", "topic", "publish_time", "reasons")
         for judge in (conform_events, validate_events)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.profiling import estimate_profile, profile_summary, profile_tables
 from tillhouse.operators.quality import RowRule, evaluate_rules
+from tillhouse.operators.relational import spread_few_files
 from tillhouse.sources.readers import read_table
 from tillhouse.sources.workspace import output_folder
 from tillhouse.sources.writers import write_table
@@ -33,7 +34,7 @@ def table_profile_scan(
 ) -> DataFrame:
     """Profile every column of the core tables exactly, and record the profile with a summary per table."""
     folder, started = output_folder(spark, output_dir), datetime.now(UTC)
-    profile = profile_tables({name: read_table(spark, data_dir, name) for name in tables})
+    profile = profile_tables({name: spread_few_files(read_table(spark, data_dir, name)) for name in tables})
     stored = _append_scan(profile, f"{folder}/column_profiles", started)
     write_table(profile_summary(stored), f"{folder}/profile_summaries", "append")
     return stored.select(*profile.columns)
@@ -41,7 +42,7 @@ def table_profile_scan(
 
 def approximate_table_profile(spark: SparkSession, data_dir: str, *, table: str = "pos_transactions") -> DataFrame:
     """Estimate distinct counts and quartiles of a table's scalar columns, at a fraction of an exact profile's cost."""
-    return estimate_profile(read_table(spark, data_dir, table))
+    return estimate_profile(spread_few_files(read_table(spark, data_dir, table)))
 
 
 def transaction_quality_scan(

@@ -1,17 +1,19 @@
 """Produce the stored ledger: in full every night, or date by date as more checkouts land."""
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.operators.checkouts import LANDING_ORDER, conform_transactions, current_transactions, parse_items, parse_times
 from tillhouse.operators.inventory import DAILY_POSITION, SALES_LINE_FIELDS, daily_sales, inventory_baseline
 from tillhouse.operators.ledger import LEDGER_SCHEMA, LEDGER_TYPES, STATUS, LedgerRules, reconcile_inventory, with_row_change
 from tillhouse.operators.quality import TableShapeError, check_shape
-from tillhouse.operators.relational import skew_join
+from tillhouse.operators.relational import skew_join, spread_few_files
 from tillhouse.sources.readers import declared_columns, read_source, table_path, within
 from tillhouse.sources.workspace import materialize
 from tillhouse.sources.writers import empty_days, overwrite_partitions, table_exists, write_table
@@ -38,7 +40,7 @@ class LedgerSources:
     def raw_checkouts(self, spark: SparkSession) -> DataFrame:
         """The landing table. Its baskets and times may be text or already typed."""
         either_form = ("items", "event_timestamp", "business_date")
-        return declared_columns(read_source(spark, self.checkouts), "bronze_pos_events", either_form)
+        return declared_columns(spread_few_files(read_source(spark, self.checkouts)), "bronze_pos_events", either_form)
 
     def baseline(self, spark: SparkSession) -> DataFrame:
         """The current stock of every position in a known store."""
@@ -74,9 +76,11 @@ def run_reconciliation(
     ``append`` adds only the positions and dates that the target lacks. In every mode but ``error``, a run that is
     repeated after a stop therefore leaves the same table.
     """
-    sales, baseline = sales_of(sources.raw_checkouts(spark), start, until), materialize(sources.baseline(spark))
+    sales, baseline = run_together(
+        spark, lambda: sales_of(sources.raw_checkouts(spark), start, until), lambda: materialize(sources.baseline(spark))
+    )
     ledger = reconcile_inventory(baseline, sales, rules)
-    expected_rows = baseline.count() * sales.select(DAY).distinct().count()
+    expected_rows = math.prod(run_together(spark, baseline.count, sales.select(DAY).distinct().count))
     check_shape(ledger, list(LEDGER_TYPES), expected_rows)
 
     if mode in ("append", "ignore") and not dry_run and table_exists(spark, target):

@@ -18,6 +18,7 @@ from tillhouse.operators.relational import spread, top_k_per_group
 from tillhouse.operators.retrieval import CHUNK, RetrievalGuard, guarded_retrieval, semantic_search
 from tillhouse.operators.telemetry import events_of
 from tillhouse.operators.vector_index import VectorIndex
+from tillhouse.plans.documents import read_documents
 from tillhouse.sources.incremental import UpsertTable
 from tillhouse.sources.readers import read_table
 from tillhouse.sources.workspace import materialize, output_folder
@@ -66,7 +67,7 @@ def manual_chunk_index_build(
 ) -> DataFrame:
     """Cut the manuals into overlapping chunks, embed each, and write the table that retrieval searches."""
     target = f"{output_folder(spark, output_dir)}/manual_chunks"
-    index = write_chunk_index(read_table(spark, data_dir, "document_objects"), target, embedder)
+    index = write_chunk_index(read_documents(spark, data_dir), target, embedder)
     return index.select(*CHUNK, "chunk_content", *_vector_figures())
 
 
@@ -75,7 +76,7 @@ def warranty_embedding_sync(
 ) -> DataFrame:
     """Bring the warranty embeddings under ``output_dir`` up to date, embedding only what is new, changed or pending."""
     path = f"{output_folder(spark, output_dir)}/warranty_embeddings"
-    return refresh_warranty_embeddings(read_table(spark, data_dir, "document_objects"), path, embedder)
+    return refresh_warranty_embeddings(read_documents(spark, data_dir), path, embedder)
 
 
 def guarded_manual_retrieval(
@@ -88,7 +89,7 @@ def guarded_manual_retrieval(
 ) -> DataFrame:
     """Answer each logged troubleshooting query with a cited manual passage, or decline it, and store the answers."""
     folder = output_folder(spark, output_dir)
-    chunks = write_chunk_index(read_table(spark, data_dir, "document_objects"), f"{folder}/manual_chunks", embedder)
+    chunks = write_chunk_index(read_documents(spark, data_dir), f"{folder}/manual_chunks", embedder)
     queries = materialize(_logged_searches(spark, data_dir, "search_manuals"))
     answers = guarded_retrieval(queries, chunks, embedder, RetrievalGuard(min_similarity))
     return write_table(answers, f"{folder}/manual_answers").drop("answer")
@@ -98,7 +99,7 @@ def manual_semantic_search(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, k: int = 3, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> DataFrame:
     """Embed whole manuals, and find the nearest ones for each logged troubleshooting query."""
-    manuals = extract_manuals(spread(read_table(spark, data_dir, "document_objects"), "uri"))
+    manuals = extract_manuals(spread(read_documents(spark, data_dir), "uri"))
     details = ["document_title", "equipment_covered"]
     snippet = F.substring(CONTENT, 1, PREVIEW_CHARS).alias("content_snippet")
     embedded = embed_text(manuals, CONTENT, embedder).where(F.col(CONTENT).rlike(r"\S")).select(URI, *details, snippet, VECTOR)
@@ -109,7 +110,7 @@ def manual_semantic_search(
 
 def warranty_semantic_search(spark: SparkSession, data_dir: str, *, k: int = 3, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
     """Find the nearest warranties for each logged query, within its category if it names one."""
-    certificates = newest_document(extract_warranties(read_table(spark, data_dir, "document_objects")), "product_id")
+    certificates = newest_document(extract_warranties(read_documents(spark, data_dir)), "product_id")
     terms = ["product_id", "product_name", "brand", "warranty_duration_months", "service_level"]
     preview = F.substring(CONTENT, 1, PREVIEW_CHARS).alias("content_preview")
     embedded = embed_text(spread(certificates, "product_id"), CONTENT, embedder)

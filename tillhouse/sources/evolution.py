@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.folders import partition_values
+from tillhouse.sources.writers import write_table
 
 VERSION = "schema_version"
 
@@ -49,7 +50,7 @@ class VersionedTable:
                 check_additive(stored, rows.schema)
             if stored_version >= version:
                 check_additive(rows.schema, stored)
-        rows.write.mode(mode).parquet(self._folder(version))
+        write_table(rows, self._folder(version), mode)
 
     def read(self) -> DataFrame:
         """The rows of all versions. Columns that a row's version lacked are null."""

@@ -1,6 +1,9 @@
 """Write tables: plain, partitioned and clustered, or a few partitions at a time."""
 
-from collections.abc import Iterable, Sequence
+import threading
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,33 @@ from tillhouse.sources.readers import is_path, read_source
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
+_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_writes_under_way: Counter[SparkSession] = Counter()
+_writes_lock = threading.Lock()
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution keep small tasks apart while any write is under way, unless the session says otherwise.
+
+    A small partitioned write spends its time opening files, not on bytes. Coalesced into one task, it would open
+    them one after the other.
+    """
+    with _writes_lock:
+        adjusts = spark in _writes_under_way or spark.conf.get(_MIN_TASK_SIZE, None) is None
+        if adjusts:
+            _writes_under_way[spark] += 1
+            spark.conf.set(_MIN_TASK_SIZE, "1k")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            if adjusts:
+                _writes_under_way[spark] -= 1
+                if not _writes_under_way[spark]:
+                    del _writes_under_way[spark]
+                    spark.conf.unset(_MIN_TASK_SIZE)
+
 
 def table_exists(spark: SparkSession, target: str) -> bool:
     """Whether a path or a catalog table exists."""
@@ -43,17 +73,19 @@ def write_table(
     writer = _arranged(df, partition_by, cluster_by).write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if is_path(target):
-        writer.parquet(target)
-    else:
-        writer.saveAsTable(target)
+    with small_tasks(df.sparkSession):
+        if is_path(target):
+            writer.parquet(target)
+        else:
+            writer.saveAsTable(target)
     return read_source(df.sparkSession, target, df.schema)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> None:
     """Replace the partitions that ``df`` has rows for, and leave all others alone."""
     writer = _arranged(df, partition_by, cluster_by).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    with small_tasks(df.sparkSession):
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def empty_days(table: DataFrame, path: str, day_column: str, days: Iterable[date]) -> None:
