@@ -2,8 +2,9 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.cli import find_jobs
 from tillhouse.sources.schemas import SCHEMAS
 
 
@@ -97,3 +99,26 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not ours.equals(theirs):
             row = next(row for row, pair in enumerate(zip(ours, theirs)) if pair[0] != pair[1])
             raise AssertionError(f"{field.name} differs: {actual.take([row]).to_pylist()} {expected.take([row]).to_pylist()}")
+
+
+def checkout(transaction_id: str, at: str = "2026-09-10 12:00", **columns) -> dict:
+    """A plain checkout of one cashier, published as it happens, with any columns replaced."""
+    row = {
+        "transaction_id": transaction_id,
+        "event_timestamp": utc(at),
+        "publish_time": utc(at),
+        "business_date": utc(at).date(),
+        "store_id": "STORE_001",
+        "cashier_id": "CASH_1001",
+        "subtotal_amount": 100,
+        "discount": 0,
+        "tax_amount": 0,
+        "total": 100,
+    }
+    return row | columns
+
+
+def stated_jobs() -> list[tuple[Callable, str]]:
+    """Every job beside the SQL constant of the same name, where there is one."""
+    statements = {job: vars(import_module(f"{job.__module__}_sql")).get(name.upper()) for name, job in find_jobs().items()}
+    return [(job, statement) for job, statement in statements.items() if statement]

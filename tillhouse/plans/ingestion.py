@@ -50,8 +50,8 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rejected messages per topic and offending key, to show which field the terminals get wrong."""
     messages = spread_few_files(read_table(spark, data_dir, "pos_messages"))
     rejected = union_all(
-        judge(messages).where(~F.col("is_valid")).select("message_id", "topic", "publish_time", "reasons")
-        for judge in (conform_events, validate_events)
+        check(messages).where(~F.col("is_valid")).select("message_id", "topic", "publish_time", "reasons")
+        for check in (conform_events, validate_events)
     )
     reasons = rejected.distinct().withColumn("reason", F.explode(F.split("reasons", ",")))
     return reasons.groupBy("topic", "reason").agg(

@@ -66,7 +66,7 @@ _STRICT_RULES = {
 }
 
 
-def _judged(topic: str, rules: dict[str, str], other_offences: str, columns: str) -> str:
+def _checked(topic: str, rules: dict[str, str], other_offences: str, columns: str) -> str:
     broken = ", ".join(f"CASE WHEN ({rule}) IS NOT TRUE THEN '{key}' END" for key, rule in rules.items())
     reasons = f"coalesce(list_aggregate(list_sort([{broken}] || {other_offences}), 'string_agg', ','), '')"
     return f"""(
@@ -74,10 +74,10 @@ def _judged(topic: str, rules: dict[str, str], other_offences: str, columns: str
     FROM {_MESSAGES} WHERE topic = '{topic}')"""
 
 
-_LIVE = _judged(
+_LIVE = _checked(
     "live", _LIVE_RULES, "[]", ", ".join(f"{read(name)} AS {name}" for name, read in (_REQUIRED | _OPTIONAL).items())
 )
-_STRICT = _judged(
+_STRICT = _checked(
     "strict",
     _STRICT_RULES,
     f"[name FOR name IN json_keys(doc) IF name NOT IN {tuple(_STRICT_RULES)}]",

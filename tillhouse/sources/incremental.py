@@ -36,8 +36,7 @@ class _BatchedTable:
         return StructType.fromDDL(self.schema).names
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        stamped = rows.withColumn(BATCH, F.lit(batch_id))
-        overwrite_partitions(stamped, self.path, [*self.partition_by, BATCH], self.cluster_by)
+        overwrite_partitions(rows, self.path, self.partition_by, self.cluster_by, **{BATCH: batch_id})
 
     def _day_folders(self, days: DataFrame) -> list[str]:
         day_column = self.partition_by[0]
@@ -48,7 +47,7 @@ class _BatchedTable:
     def _scan(self, schema: str, before: int | None, days: DataFrame | None) -> DataFrame:
         stored = f"{schema}, {BATCH} bigint"
         folders = [self.path] if exists(self.spark, self.path) else []
-        if folders and days is not None:
+        if folders and self.partition_by and days is not None:
             folders = self._day_folders(days)
         if not folders:
             return literal_rows(self.spark, [], stored)

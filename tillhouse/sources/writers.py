@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources import folders
 from tillhouse.sources.readers import is_path, read_source
@@ -81,11 +82,17 @@ def write_table(
     return read_source(df.sparkSession, target, df.schema)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> None:
-    """Replace the partitions that ``df`` has rows for, and leave all others alone."""
-    writer = _arranged(df, partition_by, cluster_by).write.mode("overwrite")
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = (), **innermost: int
+) -> None:
+    """Replace the partitions that ``df`` has rows for, and leave all others alone.
+
+    ``innermost`` adds further partition columns that have one value for the whole write.
+    """
+    rows = _arranged(df, partition_by, cluster_by).withColumns({name: F.lit(value) for name, value in innermost.items()})
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     with small_tasks(df.sparkSession):
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        writer.partitionBy(*partition_by, *innermost).parquet(path)
 
 
 def empty_days(table: DataFrame, path: str, day_column: str, days: Iterable[date]) -> None:

@@ -41,7 +41,7 @@ class AvailableToPromise(StreamJob):
         with cached(self.deducted.unseen(batch, batch_id)) as unseen:
             changed = deduct_sales(self.positions.read(batch_id), units_sold(unseen), changed_only=True)
             run_together(
-                self.spark, lambda: self.deducted.append(unseen, batch_id), lambda: self.positions.upsert(changed, batch_id)
+                self.spark, lambda: self.deducted.append(unseen.hint("rebalance"), batch_id), lambda: self.positions.upsert(changed, batch_id)
             )
 
 
