@@ -98,7 +98,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-12, atol=1e-10, err_msg=field.name)
         elif not ours.equals(theirs):
             row = next(row for row, pair in enumerate(zip(ours, theirs)) if pair[0] != pair[1])
-            raise AssertionError(f"{field.name} differs: {actual.take([row]).to_pylist()} {expected.take([row]).to_pylist()}")
+            raise AssertionError(
+                f"{field.name} differs: {actual.take([row]).to_pylist()} {expected.take([row]).to_pylist()}"
+            )
 
 
 def checkout(transaction_id: str, at: str = "2026-09-10 12:00", **columns) -> dict:
@@ -120,5 +122,7 @@ def checkout(transaction_id: str, at: str = "2026-09-10 12:00", **columns) -> di
 
 def stated_jobs() -> list[tuple[Callable, str]]:
     """Every job beside the SQL constant of the same name, where there is one."""
-    statements = {job: vars(import_module(f"{job.__module__}_sql")).get(name.upper()) for name, job in find_jobs().items()}
+    statements = {
+        job: vars(import_module(f"{job.__module__}_sql")).get(name.upper()) for name, job in find_jobs().items()
+    }
     return [(job, statement) for job, statement in statements.items() if statement]

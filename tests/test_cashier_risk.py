@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, bag, checkout, deliver, frame, recor
 from tillhouse.operators.alerts import ORDER_ANOMALY, build_alerts
 from tillhouse.operators.cashier_windows import FEATURES, HOUR, MINUTE, sliding_override_stats, trailing_hour_features
 from tillhouse.operators.scoring import UNSCORED, latest_scores, score_cashiers, score_orders
-from tillhouse.operators.training import ORDER_RECIPE, fit_model, load_risk_model
+from tillhouse.operators.training import load_risk_model
 from tillhouse.plans import risk
 
 
@@ -21,14 +21,18 @@ def odd_checkouts():
     """Checkouts on, and a microsecond off, the five-minute marks around midnight, with ties, gaps and returns."""
     draw, rows = random.Random(7), []
     for number in range(160):
-        at = utc("2026-09-09 22:00") + timedelta(minutes=5 * draw.randrange(48), microseconds=draw.choice([-1, 0, 0, 1]))
+        at = utc("2026-09-09 22:00") + timedelta(
+            minutes=5 * draw.randrange(48), microseconds=draw.choice([-1, 0, 0, 1])
+        )
         amounts = {
             "discount": draw.choice([None, 0, 0, Decimal("12.34"), -5]),
             "subtotal_amount": draw.choice([None, 0, 100, -100]),
             "manual_discount_flag": draw.choice([None, True, False]),
         }
         published = at + timedelta(minutes=draw.choice([0, 6, 7, 36, 66, 67]))
-        rows.append(checkout(f"t{number}", event_timestamp=at, publish_time=published, store_id=draw.choice("AB"), **amounts))
+        rows.append(
+            checkout(f"t{number}", event_timestamp=at, publish_time=published, store_id=draw.choice("AB"), **amounts)
+        )
     return rows
 
 
@@ -39,11 +43,19 @@ def test_trailing_hour_features_match_brute_force(spark, slice_length):
     assert len(featured) == len(rows)
     for row in featured:
         now = row["event_timestamp"]
-        seen = [other for other in rows if other["store_id"] == row["store_id"] and now - HOUR <= other["event_timestamp"] <= now]
+        seen = [
+            other
+            for other in rows
+            if other["store_id"] == row["store_id"] and now - HOUR <= other["event_timestamp"] <= now
+        ]
         promos = sum((other["discount"] or 0) > 0 for other in seen)
         overrides = sum(bool(other["manual_discount_flag"]) for other in seen)
-        discount, subtotal = (float(sum(other[name] or 0 for other in seen)) for name in ("discount", "subtotal_amount"))
-        expected = [len(seen), promos, promos / len(seen), overrides, discount, 100 * discount / subtotal if subtotal else None]
+        discount, subtotal = (
+            float(sum(other[name] or 0 for other in seen)) for name in ("discount", "subtotal_amount")
+        )
+        expected = [
+            len(seen), promos, promos / len(seen), overrides, discount, 100 * discount / subtotal if subtotal else None
+        ]
         assert [row[feature] for feature in FEATURES] == pytest.approx(expected)
 
 
@@ -69,11 +81,18 @@ def test_a_risk_of_exactly_the_threshold_is_an_alert(spark):
     checkouts = frame(spark, "pos_transactions", [checkout("t", "2026-09-10 03:43:09.864", subtotal_amount=0)])
     scored = score_cashiers(checkouts, lambda rows: rows.withColumn("risk_score", F.lit(0.7)))
     assert tuples(scored, "audit_status", "row_key") == [("review", "STORE_001#CASH_1001#9221583025064911807")]
-    assert tuples(build_alerts(scored, ORDER_ANOMALY), "alert_id", "discount_pct") == [("ALT-ANOMALY-1789011789864-t", None)]
+    alerts = build_alerts(scored, ORDER_ANOMALY)
+    assert tuples(alerts, "alert_id", "discount_pct") == [("ALT-ANOMALY-1789011789864-t", None)]
 
 
 def test_the_latest_state_ignores_the_future_and_prefers_the_greatest_id(spark):
-    rows = [checkout("a"), checkout("b"), checkout("b"), checkout("c", "2026-09-10 11:00"), checkout("z", "2026-09-10 12:01")]
+    rows = [
+        checkout("a"),
+        checkout("b"),
+        checkout("b"),
+        checkout("c", "2026-09-10 11:00"),
+        checkout("z", "2026-09-10 12:01"),
+    ]
     latest = latest_scores(frame(spark, "pos_transactions", rows), utc("2026-09-10 12:00"))
     assert tuples(latest, "transaction_id", "cashier_1h_txn_count") == [("b", 3)]
 
@@ -125,13 +144,22 @@ def test_a_trained_model_ranks_held_out_days_well_and_reloads_unchanged(spark, t
 
     blank = dict.fromkeys(["subtotal_amount", "discount", "tax_amount", "total"])
     strange = [checkout("a", **blank), checkout("b", customer_loyalty_tier="TIN", promo_code_applied="NEW", total=0)]
-    assert all(0 <= value <= 1 for (value,) in tuples(score(frame(spark, "pos_transactions", strange), model), "risk_score"))
+    assert all(
+        0 <= value <= 1 for (value,) in tuples(score(frame(spark, "pos_transactions", strange), model), "risk_score")
+    )
 
     stream = risk.order_anomaly_alert_stream if score is score_orders else risk.cashier_abuse_scoring_stream
     alerted = F.col("risk_score") >= 0.7
-    assert_same_rows(stream(spark, data_dir, model=model).where(alerted).select(*columns), again.where(alerted).select(*columns))
+    assert_same_rows(
+        stream(spark, data_dir, model=model).where(alerted).select(*columns), again.where(alerted).select(*columns)
+    )
 
 
-def test_training_without_verdicts_is_refused(spark):
-    with pytest.raises(ValueError, match="label_order_anomaly"):
-        fit_model(frame(spark, "pos_transactions", [checkout("a"), checkout("b", label_order_anomaly=7)]), ORDER_RECIPE)
+@pytest.mark.parametrize("verdict, expected_risk", [(None, 0.5), (0, 0.0), (1, 1.0)])
+def test_training_on_one_verdict_or_none_still_scores_every_row(spark, tmp_path, verdict, expected_risk):
+    rows = [
+        checkout("old", "2026-09-01", label_order_anomaly=verdict), checkout("odd", "2026-09-01", label_order_anomaly=7)
+    ]
+    deliver(tmp_path, "pos_transactions", [*rows, checkout("new")])
+    scores = risk.train_order_anomaly_model(spark, str(tmp_path))
+    assert tuples(scores, "transaction_id", "risk_score") == [("new", expected_risk)]

@@ -19,7 +19,10 @@ from tillhouse.plans import documents, documents_sql
 
 
 def stored(folder, texts):
-    return [{"uri": f"obj://docs/{folder}/{name}", "updated": utc("2026-01-01"), "text": text} for name, text in texts.items()]
+    return [
+        {"uri": f"obj://docs/{folder}/{name}", "updated": utc("2026-01-01"), "text": text}
+        for name, text in texts.items()
+    ]
 
 
 def test_a_field_is_the_rest_of_the_first_line_with_its_label(spark):
@@ -82,7 +85,9 @@ def test_every_document_gets_a_result_whatever_the_model_does(spark):
     def model(prompt, document):
         return {"fine": f"{prompt} fine", "silent": None, "odd": 7}[document["text"]]
 
-    answered = generate_text(frame(spark, "text string", zip(["fine", "silent", "odd", None])), F.lit("say"), ["text"], model)
+    answered = generate_text(
+        frame(spark, "text string", zip(["fine", "silent", "odd", None])), F.lit("say"), ["text"], model
+    )
     assert tuples(answered, "result", "status") == [("say fine", "OK"), *[("CANNOT_READ_FILE", "UNREADABLE")] * 3]
 
 
@@ -103,9 +108,13 @@ def test_prompts_and_memos_draw_on_the_incidents_own_manual(spark):
 
 
 def test_a_prompt_template_is_filled_verbatim_from_the_newest_manual(spark, tmp_path):
-    manuals = {name: f"Equipment Covered: Lane 1\nFRU Service Procedures: {{text}} {name}" for name in ("a.pdf", "b.pdf")}
+    manuals = {
+        name: f"Equipment Covered: Lane 1\nFRU Service Procedures: {{text}} {name}" for name in ("a.pdf", "b.pdf")
+    }
     deliver(tmp_path, "document_objects", stored("manuals", manuals))
-    contents = ['{"terminal_model": "Lane 1", "store_id": 7}', '{"terminal_model": "lane 1"}', '{"terminal_model": "Lane 1"']
+    contents = [
+        '{"terminal_model": "Lane 1", "store_id": 7}', '{"terminal_model": "lane 1"}', '{"terminal_model": "Lane 1"'
+    ]
     deliver(tmp_path, "agent_events", [{"event_type": "TERMINAL_INCIDENT", "content": content} for content in contents])
     prompts = documents.incident_grounded_prompts(spark, str(tmp_path), template="{store_id}: {fru_service_procedures}")
     assert tuples(prompts, "prompt") == [("N/A: {text} b.pdf",)]

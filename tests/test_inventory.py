@@ -17,7 +17,7 @@ from tillhouse.operators.inventory import store_directory
 from tillhouse.operators.ledger import COVER, CRITICAL, MONITOR, NORMAL, REVENUE, STATUS
 from tillhouse.operators.quality import TableShapeError
 from tillhouse.plans import inventory_sql, reconciliation
-from tillhouse.plans.inventory import nightly_inventory_reconciliation
+from tillhouse.plans.inventory import nightly_inventory_reconciliation, stockout_risk
 from tillhouse.plans.reconciliation import IncrementalLedger, LedgerSources, run_reconciliation
 
 
@@ -29,7 +29,9 @@ def landed(message_id, transaction_id="t", day="2026-09-10", sold=None, **column
 
 def stock_up(data_dir, **on_shelf):
     deliver(data_dir, "store_nodes", [{"store_id": "S", "store_name": "High Street", "city": "Zürich"}])
-    counts = [{"store_id": store, "item_id": item, "shelf_qty": units} for item, units in on_shelf.items() for store in "SX"]
+    counts = [
+        {"store_id": store, "item_id": item, "shelf_qty": units} for item, units in on_shelf.items() for store in "SX"
+    ]
     deliver(data_dir, "store_inventory", [count | {"snapshot_id": number} for number, count in enumerate(counts)])
 
 
@@ -107,7 +109,9 @@ def test_both_projections_agree_with_adding_up_slot_by_slot(spark, model):
 
 def test_a_days_slots_add_up_and_each_hash_pass_builds_on_the_last(spark):
     schema = "business_date date, store_id string, item_id string, on_hand bigint, daily_units bigint"
-    curve = depletion_curve(frame(spark, schema, [(date(2026, 9, 10), "S", "é", 9, 70)]), DemandModel(30), hash_passes=2)
+    curve = depletion_curve(
+        frame(spark, schema, [(date(2026, 9, 10), "S", "é", 9, 70)]), DemandModel(30), hash_passes=2
+    )
     demand, hashes = zip(*tuples(curve.orderBy("slot"), "slot_demand", "audit_hash"))
     assert len(demand) == 48 and sum(demand) == pytest.approx(70)
     assert demand[10] == pytest.approx(max(demand)) == demand[34]
@@ -126,14 +130,20 @@ def test_cover_and_status_at_their_boundaries(spark, tmp_path):
     sold = {"half_day": 20, "ample": 96, "returned": -5, "unstocked": 1}
     deliver(tmp_path, "bronze_pos_events", [landed(1, sold=sold), landed(2, "u", total_amount_usd=None)])
     ledger = nightly_inventory_reconciliation(spark, str(tmp_path))
-    assert tuples(ledger, COVER, STATUS) == [(0.0, CRITICAL), (11.9, MONITOR), (25.3, NORMAL), (None, NORMAL), (None, NORMAL)]
+    assert tuples(ledger, COVER, STATUS) == [
+        (0.0, CRITICAL), (11.9, MONITOR), (25.3, NORMAL), (None, NORMAL), (None, NORMAL)
+    ]
     assert bag(ledger, REVENUE) == {(10.0,): 5}
-    stricter = nightly_inventory_reconciliation(spark, str(tmp_path), dry_run=True, critical_hours=11.9, monitor_hours=25.3)
+    stricter = nightly_inventory_reconciliation(
+        spark, str(tmp_path), dry_run=True, critical_hours=11.9, monitor_hours=25.3
+    )
     assert bag(stricter, STATUS) == {(CRITICAL,): 2, (MONITOR,): 1, (NORMAL,): 2}
 
 
 def test_a_store_table_without_a_city_lends_the_nearest_column(spark):
-    stores = frame(spark, "store_id string, store_name string, Country string, Town string", [("S", "n", "CH", "Thun")] * 2)
+    stores = frame(
+        spark, "store_id string, store_name string, Country string, Town string", [("S", "n", "CH", "Thun")] * 2
+    )
     assert tuples(store_directory(stores)) == [("S", "n", "Thun")]
     assert tuples(store_directory(stores.drop("Town"))) == [("S", "n", "CH")]
     assert tuples(store_directory(stores.drop("Town", "Country"))) == [("S", "n", None)]
@@ -153,13 +163,22 @@ def test_write_modes_and_retries(spark, tmp_path, shop):
     assert run_reconciliation(spark, shop, str(target), start=date(2026, 9, 11)).ledger.count() == 2
 
 
+def test_reports_can_read_the_stored_ledger_instead_of_recomputing_it(spark, tmp_path, shop):
+    target = str(tmp_path / "ledger")
+    run_reconciliation(spark, shop, target)
+    assert_same_rows(stockout_risk(spark, "unused", stored_ledger=target), stockout_risk(spark, str(tmp_path)))
+
+
 def test_catalog_tables_with_typed_baskets_and_no_landing_order(spark, shop):
-    parse_items(spark.read.parquet(shop.checkouts)).drop("ingested_at", "message_id").write.saveAsTable("typed_checkouts")
+    typed = parse_items(spark.read.parquet(shop.checkouts))
+    typed.drop("ingested_at", "message_id").write.saveAsTable("typed_checkouts")
     run_reconciliation(spark, LedgerSources("typed_checkouts", shop.inventory, shop.stores), "catalog_ledger")
     assert bag(spark.table("catalog_ledger"), "item_id", COVER) == {("tea", 60.0): 1, ("jam", 0.0): 1}
 
 
-@pytest.mark.parametrize("damage", [lambda ledger: ledger.limit(1), lambda ledger: ledger.select(*sorted(ledger.columns))])
+@pytest.mark.parametrize(
+    "damage", [lambda ledger: ledger.limit(1), lambda ledger: ledger.select(*sorted(ledger.columns))]
+)
 def test_a_misshapen_ledger_is_never_written(spark, tmp_path, shop, monkeypatch, damage):
     intact = reconciliation.reconcile_inventory
     monkeypatch.setattr(reconciliation, "reconcile_inventory", lambda *inputs: damage(intact(*inputs)))

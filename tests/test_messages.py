@@ -79,6 +79,7 @@ def test_live_payloads_need_only_ids_a_zoned_time_and_right_types(spark):
 def test_a_live_event_is_typed_and_keeps_the_terminals_date(spark):
     payload = live(total=9.99, items=[{"item_id": "i", "quantity": -1}, 3], sales_channel=5, e_receipt=True)
     event = conform_events(on_bus(spark, "live", [payload])).select("event.*")
-    assert tuples(event, "event_timestamp", "business_date", "total", "items.quantity", "sales_channel", "e_receipt") == [
+    columns = ["event_timestamp", "business_date", "total", "items.quantity", "sales_channel", "e_receipt"]
+    assert tuples(event, *columns) == [
         (utc("2026-09-10 16:00"), date(2026, 9, 11), Decimal("9.99"), [-1, None], None, True)
     ]

@@ -66,7 +66,7 @@ def test_one_busy_cashier_occupies_all_tasks(spark, configure):
 @pytest.mark.parametrize(
     "job",
     [
-        inventory.ledger_preview,
+        inventory.ledger_rows,
         inventory.depletion_audit_trail,
         retail.warranty_status,
         risk.rolling_cashier_features,

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, deliver, frame, records, tuples, sample_dir, utc
+from tests.support import bag, deliver, frame, records, sample_dir, tuples, utc
 from tillhouse.operators.profiling import estimate_profile, profile_tables
 from tillhouse.operators.quality import Measure, RowRule, evaluate_rules, parity_report
 from tillhouse.operators.quantiles import exact_percentiles
@@ -32,14 +32,17 @@ def logged(event_type, content, at="2026-09-10 12:00"):
 def test_exact_percentiles_across_many_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(2)
-    groups = {"wide": [draw.randrange(-900, 900) for _ in range(2000)], "tied": [5] * 99 + [6], None: [3], "even": [1, 2]}
+    groups = {
+        "wide": [draw.randrange(-900, 900) for _ in range(2000)], "tied": [5] * 99 + [6], None: [3], "even": [1, 2]
+    }
     counts = [(name, *entry) for name, values in groups.items() for entry in Counter(values).items()]
     percents = {f"p{percent}": percent for percent in (1, 25, 50, 99, 100)}
     found = exact_percentiles(frame(spark, "name string, value int, frequency bigint", counts), ["name"], percents)
-    assert bag(found) == {
-        (name, len(values), *(sorted(values)[math.ceil(len(values) * percent / 100) - 1] for percent in percents.values())): 1
+    expected = {
+        name: [len(values), *(sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents.values())]
         for name, values in groups.items()
     }
+    assert {name: figures for name, *figures in tuples(found)} == expected
 
 
 def test_a_profile_tells_apart_what_doubles_and_case_would_blur(spark):
@@ -69,13 +72,16 @@ def test_the_estimated_profile_stays_near_the_truth(spark):
 def test_a_null_condition_fails_a_rule_and_a_rule_may_allow_some_failures(spark):
     rules = [RowRule("positive", "x > 0"), RowRule("mostly", "x > 0", pass_percent=75), RowRule.not_null("filled", "x")]
     verdicts = evaluate_rules(frame(spark, "x int", zip([1, 2, 3, None])), rules)
-    assert tuples(verdicts, "rule_column", "passed_percent", "rule_passed") == [(None, 75, False), (None, 75, True), ("x", 75, False)]
+    outcomes = tuples(verdicts, "rule_column", "passed_percent", "rule_passed")
+    assert outcomes == [(None, 75, False), (None, 75, True), ("x", 75, False)]
 
 
 def test_each_scan_is_appended_under_its_own_id(spark, tmp_path):
     for _ in range(2):
         assert quality.transaction_quality_scan(spark, sample_dir("sf0.001"), output_dir=str(tmp_path)).count() == 3
-        profile = quality.table_profile_scan(spark, sample_dir("sf0.001"), output_dir=str(tmp_path), tables=["store_nodes"])
+        profile = quality.table_profile_scan(
+            spark, sample_dir("sf0.001"), output_dir=str(tmp_path), tables=["store_nodes"]
+        )
         assert profile.count() == 8
     assert list(bag(spark.read.parquet(str(tmp_path / "rule_verdicts")), "scan_id", "scan_started").values()) == [3, 3]
     summaries = spark.read.parquet(str(tmp_path / "profile_summaries"))
@@ -86,7 +92,9 @@ def test_parity_matches_nulls_and_reports_keys_of_either_side(spark):
     schema = "shop string, day int, amount double, mean double"
     actual = frame(spark, schema, [("a", 1, 0.1, None), (None, 1, 0.2, 2.0), ("b", 1, 0.0, 1.0)])
     expected = frame(spark, schema, [("a", 1, 0.1, 1.0), (None, 1, 0.2, 2.0)])
-    report = parity_report(actual, expected, ["shop", "day"], [Measure("amount", "sum"), Measure("mean", "mean", False)])
+    report = parity_report(
+        actual, expected, ["shop", "day"], [Measure("amount", "sum"), Measure("mean", "mean", False)]
+    )
     assert set(tuples(report)) == {
         ("a", "1", 0.1, 0.1, None, 1.0, False),
         (None, "1", 0.2, 0.2, 2.0, 2.0, True),
@@ -113,13 +121,16 @@ def test_daily_latency_estimates_stay_near_their_ranks(spark, tmp_path):
 
 
 def test_typed_views_blank_mistyped_fields_and_broken_content(spark, tmp_path):
-    events = [logged("TOOL_ERROR", {"tool_name": "a", "total_ms": 1.5}), logged("TOOL_ERROR", {"tool_name": 1, "total_ms": 2})]
+    events = [
+        logged("TOOL_ERROR", {"tool_name": "a", "total_ms": 1.5}), logged("TOOL_ERROR", {"tool_name": 1, "total_ms": 2})
+    ]
     # This content is cut off on purpose for the test.
     events.append({"event_type": "TOOL_ERROR", "content": '{"tool_name": "a", "total_ms": 3, "ar'})
     deliver(tmp_path, "agent_events", [*events, logged("LLM_REQUEST", {"tool_name": "a"}), logged("tool_error", {})])
     flat = telemetry.telemetry_typed_tables(spark, str(tmp_path))
     assert bag(flat.where("view_name <> 'tool_error'"), "tool_name") == {(None,): 1}
-    assert bag(spark.table("telemetry_tool_error"), "tool_name", "total_ms") == {("a", None): 1, (None, 2): 1, (None, None): 1}
+    errors = spark.table("telemetry_tool_error")
+    assert bag(errors, "tool_name", "total_ms") == {("a", None): 1, (None, 2): 1, (None, None): 1}
     assert "tool_name" not in spark.table("telemetry_llm_request").columns
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import bag, checkout, frame, tuples, utc
 from tillhouse.operators.alerts import top_offenders
+from tillhouse.operators.relational import latest_rows
 from tillhouse.operators.sales import lines_with_terms, margin, net_revenue, with_warranty_status
 from tillhouse.operators.serving import alert_serving_rows, prefix_lookup, transaction_serving_rows, with_salted_key
 
@@ -26,8 +27,10 @@ def test_margin_uses_the_newest_cost_in_whole_cents(spark):
     lines = [line("tea", 2, 1.005), line("tea", None, 9.0), line("jam", 1, 9.0), None]
     lines += [line("tea", 1, 5.0, "even"), line("tea", -1, 5.0, "even")]
     costs = [(1, "tea", 9.0), (2, "tea", 0.505), (3, "jam", 1.0), (4, "jam", None)]
-    inventory = frame(spark, "store_id string, snapshot_id bigint, item_id string, cost_price_usd double, shelf_qty int, backroom_qty int", [("STORE_001", *cost, 0, 0) for cost in costs])
-    checkouts = frame(spark, "pos_transactions", [checkout("a", items=lines)] * 2 + [checkout("b"), checkout("c", items=[])])
+    counts = [{"snapshot_id": number, "item_id": item, "cost_price_usd": cost} for number, item, cost in costs]
+    inventory = frame(spark, "store_inventory", [count | {"store_id": "STORE_001"} for count in counts])
+    rows = [checkout("a", items=lines)] * 2 + [checkout("b"), checkout("c", items=[])]
+    checkouts = frame(spark, "pos_transactions", rows)
     assert bag(margin(checkouts, inventory, ["category"])) == {
         (None, Decimal("2.02"), Decimal("1.02"), 100 / 202): 1,
         ("even", 0, 0, None): 1,
@@ -37,7 +40,9 @@ def test_margin_uses_the_newest_cost_in_whole_cents(spark):
 def test_warranties_run_by_calendar_month_through_their_last(spark):
     items = [{"item_id": item} for item in ("none", "one", "zero", "unknown")]
     checkouts = frame(spark, "pos_transactions", [checkout("a", "2026-01-31 12:00", items=items)])
-    terms = frame(spark, "product_id string, warranty_duration_months bigint", [("one", 1), ("zero", 0), ("unknown", None)])
+    terms = frame(
+        spark, "product_id string, warranty_duration_months bigint", [("one", 1), ("zero", 0), ("unknown", None)]
+    )
     lines = with_warranty_status(lines_with_terms(checkouts, terms, ["business_date"]), date(2026, 2, 1))
     verdicts = sorted(tuples(lines, "line_no", "elapsed_months", "warranty_status"))
     assert verdicts == [(2, 1, "COVERED"), (3, 1, "EXPIRED"), (4, 1, "EXPIRED")]
@@ -57,6 +62,13 @@ def test_offenders_count_colliding_ids_but_not_repeats(spark):
     ]
 
 
+def test_repeats_dont_crowd_older_rows_out_of_the_latest(spark):
+    rows = [("b", utc("2026-09-10"))] * 9
+    rows += [(None, utc("2026-09-10")), ("c", utc("2020-01-01")), ("d", utc("2019-01-01"))]
+    latest = latest_rows(frame(spark, "id string, at timestamp", rows), "at", ["id"], 3, "recency")
+    assert tuples(latest, "recency", "id") == [(1, "b"), (2, None), (3, "c")]
+
+
 def test_a_key_prefix_is_literal_and_required(spark):
     rows = [checkout("1", store_id="S_1"), checkout("2", "2026-09-10 13:00", store_id="S_1")]
     rows += [checkout("3", store_id="SX1"), checkout("4", store_id="s_1")]

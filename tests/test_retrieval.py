@@ -12,7 +12,12 @@ from tillhouse.operators.embeddings import Embedder, embed_text
 from tillhouse.operators.retrieval import RetrievalGuard, guarded_retrieval
 from tillhouse.operators.search import BLOCK_VALUES, nearest_neighbours
 from tillhouse.operators.vector_index import VectorIndex
-from tillhouse.plans.retrieval import approximate_vector_search, embedding_audit, refresh_warranty_embeddings, write_chunk_index
+from tillhouse.plans.retrieval import (
+    approximate_vector_search,
+    embedding_audit,
+    refresh_warranty_embeddings,
+    write_chunk_index,
+)
 
 UNUSABLE = [None, [], [1.0], [0.0] * 3, [1.0, None, 1.0], [1.0, float("nan"), 1.0], [1.0, float("-inf"), 1.0]]
 
@@ -32,9 +37,13 @@ def test_the_default_embedder_counts_hashed_ascii_words(spark):
 @pytest.mark.parametrize("block_values", [BLOCK_VALUES, 30], ids=["broadcast", "tiled"])
 def test_exact_search_matches_brute_force_with_ties_scopes_and_unusable_vectors(spark, block_values):
     draw = np.random.default_rng(1)
-    corpus = [(number, draw.choice(["a", "b", None]), draw.choice([-1.0, 1.0, 2.0], 3).tolist()) for number in range(70)]
+    corpus = [
+        (number, draw.choice(["a", "b", None]), draw.choice([-1.0, 1.0, 2.0], 3).tolist()) for number in range(70)
+    ]
     corpus.append((70, "rare", [1.0, 0.0, 0.0]))
-    queries = [(number, wanted, draw.normal(size=3).tolist()) for number, wanted in enumerate(["a", None, "rare", "none"] * 6)]
+    queries = [
+        (number, wanted, draw.normal(size=3).tolist()) for number, wanted in enumerate(["a", None, "rare", "none"] * 6)
+    ]
     expected = {}
     for query, wanted, vector in queries:
         admitted = sorted((distance(vector, row), number) for number, kind, row in corpus if wanted in (None, kind))
@@ -72,7 +81,9 @@ def test_approximate_neighbours_are_nearly_as_near_as_the_true_ones(spark, sampl
 def test_the_index_copes_with_many_copies_and_serves_later_searches(spark, tmp_path):
     vectors = [[1.0, 0.0, 0.0]] * 300 + [[-1.0, 0.0, 0.0]] + UNUSABLE
     deliver(tmp_path, "embeddings", [{"vec_id": number, "embedding": vector} for number, vector in enumerate(vectors)])
-    hits = sorted(tuples(approximate_vector_search(spark, str(tmp_path), output_dir=str(tmp_path / "out"), dimensions=3)))
+    hits = sorted(
+        tuples(approximate_vector_search(spark, str(tmp_path), output_dir=str(tmp_path / "out"), dimensions=3))
+    )
     assert len(hits) == 301 * 3
     assert hits[3:6] == [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)]
     assert hits[-1] == (300, 3, 2, 2.0)
@@ -96,11 +107,15 @@ def test_the_audit_goes_by_size_alone_and_writes_its_totals(spark, tmp_path):
 
 
 def test_answers_come_by_vector_then_by_error_code_or_not_at_all(spark):
-    texts = {"a": ["printer jam", "see ERR-FAN-123 for dust and heat", "the end"], "b": ["ERR-FAN-12 again", "printer jam"]}
+    texts = {
+        "a": ["printer jam", "see ERR-FAN-123 for dust and heat", "the end"], "b": ["ERR-FAN-12 again", "printer jam"]
+    }
     rows = [(f"obj://{name}", *chunk) for name, chunks in texts.items() for chunk in enumerate(chunks)]
     chunks = embed_text(frame(spark, f"{URI} string, chunk_index int, chunk_content string", rows), "chunk_content")
     queries = ["Printer JAM", "what does my lane mean by ERR-FAN-12", "what does my lane mean by err-fan-12", ""]
-    answers = {row["query"]: row for row in records(guarded_retrieval(frame(spark, "query string", zip(queries)), chunks))}
+    answers = {
+        row["query"]: row for row in records(guarded_retrieval(frame(spark, "query string", zip(queries)), chunks))
+    }
     assert [(answers[query]["outcome"], answers[query]["score"], answers[query]["answer"]) for query in queries] == [
         ("vector", 1.0, "\n".join(texts["a"][:2])),
         ("keyword", 0.95, "\n".join(texts["a"])),
@@ -127,7 +142,9 @@ def test_a_refresh_embeds_only_new_changed_and_pending_products(spark, tmp_path)
             {"uri": f"obj://docs/warranties/{name}.pdf", "updated": utc("2026-01-01"), "text": f"Product ID: {text}"}
             for name, text in certificates.items()
         ]
-        table = refresh_warranty_embeddings(frame(spark, "document_objects", rows), str(tmp_path / "t"), Embedder(1, encode))
+        table = refresh_warranty_embeddings(
+            frame(spark, "document_objects", rows), str(tmp_path / "t"), Embedder(1, encode)
+        )
         return {uri[22:-4]: tuple(rest) for uri, *rest in tuples(table, URI, "action", "status", "vector_norm")}
 
     first = refresh(1.0, {"a": "same", "b": "edited\nold", "c": "moved", "d": "flaky", "e": "gone"}, failing_on="flaky")

@@ -41,6 +41,12 @@ def test_a_write_leaves_the_sessions_settings_as_they_were(spark, tmp_path):
         write_table(spark.range(1), str(tmp_path / "t"), "upsert")
 
 
+@pytest.mark.parametrize("mode", ["append", "ignore", "error"])
+def test_a_retry_neither_commits_nor_trips_over_what_a_crashed_write_left(spark, tmp_path, mode):
+    spark.range(100).write.parquet(str(tmp_path / "_temporary/0/task_202609100000_0001_m_000000"))
+    assert write_table(spark.range(3), str(tmp_path), mode).count() == 3
+
+
 def test_the_history_is_clustered_by_event_day_and_the_same_after_a_second_run(spark, tmp_path):
     rows = [checkout(store, "2026-09-09 23:59", store_id=store, business_date=date(2026, 9, 10)) for store in "cabca"]
     deliver(tmp_path, "pos_transactions", rows)

@@ -8,7 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, bag, checkout, deliver, records, run_sql, sample_dir, stated_jobs, tuples, utc
+from tests.support import (
+    assert_same_rows,
+    bag,
+    checkout,
+    deliver,
+    records,
+    run_sql,
+    sample_dir,
+    stated_jobs,
+    tuples,
+    utc,
+)
 from tillhouse.operators.scoring import UNSCORED
 from tillhouse.plans import ingestion, risk, risk_sql, serving, serving_sql, supply
 from tillhouse.sources.readers import stream_table
@@ -20,7 +31,9 @@ from tillhouse.streaming.risk import CashierScoring, OrderAnomalyAlerts, Overrid
 from tillhouse.streaming.watermarked import dedup_replays, late_tolerant_stats
 
 STREAMED_TABLES = ("pos_transactions", "pos_messages", "anomaly_alerts")
-STATIC_TABLES = ("store_inventory", "store_nodes", "supplier_nodes", "batch_lot_nodes", "customer_nodes", "supply_edges")
+STATIC_TABLES = (
+    "store_inventory", "store_nodes", "supplier_nodes", "batch_lot_nodes", "customer_nodes", "supply_edges"
+)
 
 
 def deliver_shuffled(data_dir, part, parts):

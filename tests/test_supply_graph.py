@@ -1,13 +1,21 @@
 """Path patterns, searches of unlimited depth, and the co-exposure estimate."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, run_sql, sample_dir, tuples
+from tests.support import bag, frame, run_sql, sample_dir, tuples, utc
 from tillhouse.operators.graph import Edge, Node, PropertyGraph
-from tillhouse.operators.recalls import blast_radius, co_exposure, exposure_clusters, recall_360, vip_exposures
+from tillhouse.operators.recalls import (
+    blast_radius,
+    co_exposure,
+    exposure_clusters,
+    recall_360,
+    resold_recalls,
+    vip_exposures,
+)
 from tillhouse.operators.supply_chain import FLAGGED, PASSED, SUPPLY_GRAPH, variable_length_paths
 from tillhouse.operators.traversal import connected_components, fewest_hops
 from tillhouse.plans import supply, supply_sql
@@ -18,7 +26,8 @@ def graph_of(spark, edges, suppliers=None, lots=None, stores=(), customers=()):
     nodes = {
         "Supplier": [{"supplier_id": name, "risk_score": risk} for name, risk in (suppliers or {}).items()],
         "BatchLot": [
-            {"batch_id": name, "qa_inspection_status": status, "recall_status": "NONE"} for name, status in (lots or {}).items()
+            {"batch_id": name, "qa_inspection_status": status, "recall_status": "NONE"}
+            for name, status in (lots or {}).items()
         ],
         "Store": [{"store_id": name} for name in stores],
         "Customer": [{"customer_id": name, "loyalty_tier": "GOLD"} for name in customers],
@@ -46,7 +55,8 @@ def test_recall_marks_are_three_valued_and_risk_bands_include_their_floor(spark)
 def test_the_blast_radius_keeps_every_path_even_through_the_same_lot(spark):
     edges = [("sup", "PRODUCED", "lot"), *(("lot", "SOLD", name) for name in ("ann", "ann", "bob", "stranger"))]
     graph = graph_of(spark, edges, {"sup": 0.9}, {"lot": PASSED}, customers=["ann", "bob"])
-    assert sorted(tuples(blast_radius(graph, "ann"), "index_sale_edge_id", "secondary_sale_edge_id")) == [(1, 3), (2, 3)]
+    paths = blast_radius(graph, "ann")
+    assert sorted(tuples(paths, "index_sale_edge_id", "secondary_sale_edge_id")) == [(1, 3), (2, 3)]
     assert blast_radius(graph, "stranger").isEmpty()
 
 
@@ -80,7 +90,9 @@ def test_routes_may_loop_but_never_switch_lots_or_pass_an_unknown_store(spark):
 @pytest.mark.parametrize("max_legs_in_row", [1000, 12])
 def test_fewest_hops_match_a_plain_breadth_first_search(spark, max_legs_in_row):
     draw, stores = random.Random(3), [f"s{number}" for number in range(9)]
-    legs = [(lot, draw.choice([lot, *stores]), draw.choice(stores)) for lot in map(str, range(25)) for _ in range(int(lot))]
+    legs = [
+        (lot, draw.choice([lot, *stores]), draw.choice(stores)) for lot in map(str, range(25)) for _ in range(int(lot))
+    ]
     legs += [("chain", source, target) for source, target in zip(["chain", *stores], [*stores, "s0"])] * 2
     expected = {}
     for lot in {leg[0] for leg in legs}:
@@ -105,6 +117,25 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark, max_links_
     assert bag(components) == {(node, min(group)): 1 for node, group in groups.items() if len(group) > 1}
 
 
+def test_a_resale_names_the_smallest_lot_that_sold_its_serial_strictly_before(spark):
+    draw = random.Random(9)
+
+    def some_time():
+        return utc("2026-09-01") + timedelta(hours=8 * draw.randrange(20))
+
+    sales = [(draw.choice("ab"), f"lot{number:02d}", some_time()) for number in range(30)]
+    lines = [(f"t{number}", 1, draw.choice("abc"), some_time()) for number in range(120)]
+    expected = {}
+    for name, _, serial, at in lines:
+        if lots := [lot for sold, lot, first_sold in sales if sold == serial and first_sold < at]:
+            expected[name, min(lots)] = 1
+    resold = resold_recalls(
+        frame(spark, "transaction_id string, line_no int, serial_number string, event_timestamp timestamp", lines * 2),
+        frame(spark, "serial_number string, batch_id string, first_sold timestamp", sales),
+    )
+    assert bag(resold, "transaction_id", "batch_id") == expected
+
+
 def test_walk_ins_and_clean_lots_link_no_clusters(spark):
     purchases = {"ann": "12", "bob": "23", "cy": "4c", "di": "c", "GUEST": "1345"}
     edges = [(lot, "SOLD", buyer) for buyer, lots in purchases.items() for lot in lots]

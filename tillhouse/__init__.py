@@ -3,5 +3,3 @@
 ``functions`` holds column expressions, ``operators`` DataFrame transformations, ``sources`` readers and writers,
 ``streaming`` restartable stream jobs, and ``plans`` the ready-to-run jobs that put them together.
 """
-
-__version__ = "0.1.0"

@@ -27,7 +27,9 @@ from tillhouse.plans import (
 from tillhouse.session import build_session
 from tillhouse.sources.writers import write_table
 
-JOB_MODULES = (inventory, retail, history, ingestion, risk, serving, supply, documents, retrieval, governance, quality, telemetry)
+JOB_MODULES = (
+    inventory, retail, history, ingestion, risk, serving, supply, documents, retrieval, governance, quality, telemetry
+)
 
 
 def _instant(text: str) -> datetime:

@@ -86,9 +86,11 @@ def conform_transactions(
 ) -> DataFrame:
     """Reduce raw landing rows to one typed, dated row per transaction.
 
-    Baskets are parsed ahead of the shuffle, so it carries ``line_fields`` rather than JSON text.
+    Baskets are parsed ahead of the shuffle, so it carries ``line_fields`` rather than JSON text. A version outside
+    the date range can still supersede one inside, but its basket is of no use and is left unparsed.
     """
-    return current_transactions(parse_times(parse_items(raw, line_fields)), start, until)
+    versions = parse_times(raw).withColumn("items", F.when(within("business_date", start, until), F.col("items")))
+    return current_transactions(parse_items(versions, line_fields), start, until)
 
 
 def with_basket_totals(transactions: DataFrame) -> DataFrame:

@@ -80,13 +80,17 @@ def extract_fields(objects: DataFrame, fields: Sequence[str], extractor: Extract
     return objects.select(F.col("uri").alias(URI), "updated", "text", *(values[field].alias(field) for field in fields))
 
 
-def extract_manuals(objects: DataFrame, extractor: Extractor = labelled_lines, folder: str = MANUAL_FOLDER) -> DataFrame:
+def extract_manuals(
+    objects: DataFrame, extractor: Extractor = labelled_lines, folder: str = MANUAL_FOLDER
+) -> DataFrame:
     """The sections of every manual, and one consolidated text with a heading per section and the full text last."""
     sections = "".join(f"## {_label(field)}\n{{{field}}}\n\n" for field in MANUAL_FIELDS[2:])
     title = "# DOCUMENT: {document_title} (Part No: {document_part_no})\n"
     content = fill_template(title + sections + "## FULL TEXT TRANSCRIPTION\n{text}")
     printed = extract_fields(pdfs_in(objects, folder), MANUAL_FIELDS, extractor)
-    return printed.select(URI, file_stem(URI).alias("document_filename"), *MANUAL_FIELDS, content.alias(CONTENT), "updated")
+    return printed.select(
+        URI, file_stem(URI).alias("document_filename"), *MANUAL_FIELDS, content.alias(CONTENT), "updated"
+    )
 
 
 def extract_warranties(
@@ -95,7 +99,10 @@ def extract_warranties(
     """The typed terms of every certificate, and one consolidated text with a line per term and the full text last."""
     printed = extract_fields(pdfs_in(objects, folder), WARRANTY_FIELDS, extractor)
     legible = printed.withColumns(
-        {field: F.when(matches_whole(F.col(field), form), F.col(field)) for field, (form, _) in WARRANTY_NUMBERS.items()}
+        {
+            field: F.when(matches_whole(F.col(field), form), F.col(field))
+            for field, (form, _) in WARRANTY_NUMBERS.items()
+        }
     )
     terms = fill_template("".join(f"{_label(field)}: {{{field}}}\n" for field in WARRANTY_FIELDS))
     consolidated = legible.withColumn(CONTENT, F.concat_ws("", terms, "text"))

@@ -67,7 +67,9 @@ def embed_text(df: DataFrame, text_column: str, embedder: Embedder = DEFAULT_EMB
         batches = (texts[start : start + batch_size] for start in range(0, len(texts), batch_size))
         encoded = (vector for batch in batches for vector in _encode_batch(encode, batch))
         vectors = {
-            text: np.asarray(vector, np.float32) for text, vector in zip(texts, encoded, strict=True) if vector is not None
+            text: np.asarray(vector, np.float32)
+            for text, vector in zip(texts, encoded, strict=True)
+            if vector is not None
         }
         return pa.array([vectors.get(text) for text in column.to_pylist()], pa.list_(pa.float32()))
 

@@ -97,7 +97,9 @@ def tag_audit(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame
     return literal_rows(spark, sorted(rows), schema)
 
 
-def apply_column_policy(df: DataFrame, role: str, policy: ColumnPolicy, columns: Sequence[str] | None = None) -> DataFrame:
+def apply_column_policy(
+    df: DataFrame, role: str, policy: ColumnPolicy, columns: Sequence[str] | None = None
+) -> DataFrame:
     """The columns asked for, or all, as a role may see them. Raises ``AccessDenied`` naming every forbidden one."""
     fields = df.select(*(df.columns if columns is None else columns)).schema.fields
     access = {field.name: policy.access(role, _tag(field)) for field in fields}

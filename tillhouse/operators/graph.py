@@ -62,7 +62,8 @@ def _bind(table: DataFrame, step: Node | Edge) -> DataFrame:
 
 
 def _extend(paths: DataFrame, path_end: str, step: DataFrame, step_start: str) -> DataFrame:
-    return skew_join(paths.withColumn("_at", F.col(path_end)), step.withColumn("_at", F.col(step_start)), "_at").drop("_at")
+    left, right = paths.withColumn("_at", F.col(path_end)), step.withColumn("_at", F.col(step_start))
+    return skew_join(left, right, "_at").drop("_at")
 
 
 @dataclass(frozen=True)

@@ -103,7 +103,9 @@ def position_grid(baseline: DataFrame, sales: DataFrame) -> DataFrame:
         spread(positions, *POSITION)
         .withColumn("days", trading_days)
         .withColumn("business_date", F.explode("days"))
-        .withColumns({measure: zero_if_null(F.try_element_at(measure, "business_date")) for measure in (revenue, units)})
+        .withColumns(
+            {measure: zero_if_null(F.try_element_at(measure, "business_date")) for measure in (revenue, units)}
+        )
         .drop("days")
     )
 
@@ -151,12 +153,12 @@ def opening_availability(inventory: DataFrame, receipts: DataFrame, reserve: int
     )
 
 
-def deduct_sales(availability: DataFrame, sold: DataFrame, changed_only: bool = False) -> DataFrame:
+def deduct_sales(availability: DataFrame, sold: DataFrame) -> DataFrame:
     """Take further ``units_sold`` off what positions can promise. Sales outside ``availability`` are ignored."""
     further = sold.withColumnRenamed("units_sold", "further")
     units = zero_if_null("further")
     return (
-        availability.join(further, POSITION, "inner" if changed_only else "left")
+        availability.join(further, POSITION, "left")
         .withColumn("units_sold", F.col("units_sold") + units)
         .withColumn("available_to_promise", F.col("available_to_promise") - units)
         .drop("further")

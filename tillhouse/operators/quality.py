@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import zero_if_null
@@ -51,9 +51,8 @@ class RowRule:
 
 def evaluate_rules(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """One verdict per rule, all from a single pass. A row for which a condition is null fails it."""
-    counts = df.agg(
-        F.count("*").alias("rows_evaluated"), F.array(*(F.count_if(F.expr(rule.condition)) for rule in rules)).alias("ok")
-    )
+    passing = F.array(*(F.count_if(F.expr(rule.condition)) for rule in rules))
+    counts = df.agg(F.count("*").alias("rows_evaluated"), passing.alias("ok"))
     evaluated = F.col("rows_evaluated")
     verdicts = (
         F.struct(
@@ -79,8 +78,15 @@ class Measure:
     name: str
     additive: bool = True
 
+    def total(self, table: DataFrame) -> Column:
+        """Aggregate: the measure's exact sum over a table, or null if it isn't additive."""
+        exact = zero_if_null(F.sum(F.col(self.column).cast("decimal(38,10)")))
+        return (exact if self.additive else F.lit(None)).cast(table.schema[self.column].dataType)
+
 
-def parity_report(actual: DataFrame, expected: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+def parity_report(
+    actual: DataFrame, expected: DataFrame, keys: Sequence[str], measures: Sequence[Measure]
+) -> DataFrame:
     """Two tables side by side for every key in either, with ``is_match`` and a ``TOTALS`` row.
 
     Keys are reported as text. Null equals only null, in keys as in measures.
@@ -89,12 +95,7 @@ def parity_report(actual: DataFrame, expected: DataFrame, keys: Sequence[str], m
     def side(table: DataFrame, prefix: str) -> DataFrame:
         key = F.struct(*(F.col(key).cast("string").alias(key) for key in keys), F.lit(False).alias("_is_total"))
         total_key = F.struct(*(F.lit(TOTALS).alias(key) for key in keys), F.lit(True).alias("_is_total"))
-        sums = (
-            (zero_if_null(F.sum(F.col(measure.column).cast("decimal(38,10)"))) if measure.additive else F.lit(None)).cast(
-                table.schema[measure.column].dataType
-            )
-            for measure in measures
-        )
+        sums = (measure.total(table) for measure in measures)
         rows = table.select(key, *(measure.column for measure in measures)).union(table.agg(total_key, *sums))
         return rows.toDF("_key", *(f"{prefix}_{measure.name}" for measure in measures))
 

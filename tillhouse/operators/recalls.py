@@ -1,8 +1,9 @@
 """Trace recalled and hazardous units through the supply graph to the people who bought them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.timestamps import utc_date
 from tillhouse.operators.graph import Edge, Node, PropertyGraph
 from tillhouse.operators.relational import skew_join
 from tillhouse.operators.supply_chain import FLAGGED
@@ -104,9 +105,26 @@ def serial_numbered_lines(checkouts: DataFrame) -> DataFrame:
 
 
 def resold_recalls(lines: DataFrame, serials: DataFrame) -> DataFrame:
-    """The lines that sell a recalled unit again after its first sale, with the smallest lot id that claims it."""
-    resold = skew_join(lines.distinct(), serials, "serial_number").where(F.col("first_sold") < F.col("event_timestamp"))
-    return resold.groupBy(*lines.columns).agg(F.min("batch_id").alias("batch_id"))
+    """The lines that sell a recalled unit again after its first sale, with the smallest lot id that claims it.
+
+    A placeholder serial number can be on many lines and in many lots, so the two are not paired. They are merged
+    in time order under a running minimum, which restarts every day from the minimum of the days before.
+    """
+    serial = "serial_number"
+    claims = skew_join(serials, lines.select(serial).distinct(), serial, "left_semi")
+    first_sales = claims.withColumnRenamed("first_sold", "event_timestamp")
+    merged = lines.distinct().unionByName(first_sales, allowMissingColumns=True)
+    timeline = merged.withColumn("_day", utc_date("event_timestamp"))
+
+    days_before = Window.partitionBy(serial).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = timeline.groupBy(serial, "_day").agg(F.min("batch_id").alias("batch_id"))
+    openings = daily.withColumn("batch_id", F.min("batch_id").over(days_before))
+
+    # Nulls sort first: the opening has no time, and a line has no lot, so it misses a sale at its own instant.
+    so_far = Window.partitionBy(serial, "_day").orderBy("event_timestamp", "batch_id")
+    steps = timeline.unionByName(openings, allowMissingColumns=True)
+    claimed = steps.withColumn("batch_id", F.min("batch_id").over(so_far))
+    return claimed.dropna(subset=["line_no", "batch_id"]).drop("_day")
 
 
 def vip_exposures(graph: PropertyGraph, min_risk: float = HIGH_RISK) -> DataFrame:
@@ -141,10 +159,11 @@ def recall_contacts(graph: PropertyGraph) -> DataFrame:
 
 def blast_radius(graph: PropertyGraph, customer_id: str, min_risk: float = HIGH_RISK) -> DataFrame:
     """Every path from one customer back to a high-risk supplier and on to another of that supplier's customers."""
+    is_risky = F.col("risk_score") >= min_risk
     paths = graph.match(
         Node("index_customer", "Customer", F.col("customer_id") == customer_id),
         (Edge("index_sale", "SOLD", reverse=True), Node("index_lot", "BatchLot")),
-        (Edge("index_produced", "PRODUCED", reverse=True), Node("supplier", "Supplier", F.col("risk_score") >= min_risk)),
+        (Edge("index_produced", "PRODUCED", reverse=True), Node("supplier", "Supplier", is_risky)),
         (Edge("secondary_produced", "PRODUCED"), Node("secondary_lot", "BatchLot")),
         (Edge("secondary_sale", "SOLD"), Node("customer", "Customer", F.col("customer_id") != customer_id)),
     )
@@ -168,7 +187,8 @@ def co_exposure(graph: PropertyGraph, min_risk: float = HIGH_RISK) -> DataFrame:
     """
     paths = _sales_paths(graph, F.col("risk_score") >= min_risk)
     exposures = materialize(paths.select("customer.customer_id", "supplier.supplier_id").distinct())
-    sketches = exposures.groupBy("supplier_id").agg(F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS)
+    sketches = exposures.groupBy("supplier_id").agg(sketch.alias("sketch"))
     circle = ["risky_supplier_count", "supplier_digest"]
     customers = exposures.groupBy("customer_id").agg(
         F.count("*").alias("risky_supplier_count"), F.bit_xor(F.xxhash64("supplier_id")).alias("supplier_digest")

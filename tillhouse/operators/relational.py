@@ -1,11 +1,14 @@
 """Relational steps that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.timestamps import period_start
+
 # Up to this rank Spark trims every group inside each map task, before the shuffle.
 _MAP_SIDE_RANK_LIMIT = 1000
 
@@ -93,6 +96,17 @@ def ranked_head(df: DataFrame, order: Sequence[Column | str], n: int, rank: str)
     return df.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
+def latest_rows(df: DataFrame, time_column: str, ties: Sequence[str], n: int, rank: str) -> DataFrame:
+    """The ``n`` newest distinct rows, as ``ranked_head`` numbers them.
+
+    They all lie in the last ``n`` minutes that have any rows, so only those minutes are searched for repeats.
+    """
+    minutes = df.select(period_start(time_column, timedelta(minutes=1)).alias("minute")).distinct()
+    cutoff = minutes.orderBy(F.desc("minute")).limit(n).agg(F.min("minute")).scalar()
+    newest_first = [F.desc(time_column), *map(F.asc_nulls_last, ties)]
+    return ranked_head(df.where(F.col(time_column) >= cutoff).distinct(), newest_first, n, rank)
+
+
 def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows that ``other`` lacks, comparing all columns, with null equal to null."""
     left, right = (side.select(F.struct(*rows.columns).alias("_row")) for side in (rows, other))

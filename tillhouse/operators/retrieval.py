@@ -63,15 +63,20 @@ def _first_chunk_per_code(chunks: DataFrame) -> DataFrame:
 
 
 def guarded_retrieval(
-    queries: DataFrame, chunks: DataFrame, embedder: Embedder = DEFAULT_EMBEDDER, guard: RetrievalGuard = RetrievalGuard()
+    queries: DataFrame,
+    chunks: DataFrame,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+    guard: RetrievalGuard = RetrievalGuard(),
 ) -> DataFrame:
     """Answer each distinct ``query`` from embedded chunks, with a citation, or decline it.
 
     The most similar chunk wins if it is similar enough. Failing that, the first chunk with the query's error code
     does. ``outcome`` tells which, and ``answer`` is the stitched ``context`` or the guard's refusal.
     """
-    best = nearest_neighbours(embed_text(queries, "query", embedder), chunks.select(*CHUNK, VECTOR), 1, embedder.dimensions)
-    similar = best.select("query", F.round(1 - F.col("distance"), 9).alias("score"), F.struct(*CHUNK).alias("by_vector"))
+    embedded = embed_text(queries, "query", embedder)
+    best = nearest_neighbours(embedded, chunks.select(*CHUNK, VECTOR), 1, embedder.dimensions)
+    similarity = F.round(1 - F.col("distance"), 9)
+    similar = best.select("query", similarity.alias("score"), F.struct(*CHUNK).alias("by_vector"))
     candidates = queries.join(similar.where(F.col("score") >= guard.min_similarity), "query", "left")
     coded = candidates.withColumn("code", F.regexp_substr("query", F.lit(ERROR_CODE)))
     by_vector, by_keyword = F.col("by_vector").isNotNull(), F.col("by_keyword").isNotNull()

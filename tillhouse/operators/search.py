@@ -55,8 +55,9 @@ def _best_in_block(queries: pa.Table, corpus: pa.Table, k: int, scope: Scope | N
     if best.size:
         left, right = unit_matrix(queries), unit_matrix(corpus)
         for rows in row_slices(len(left), size):
+            steps = np.floor((1 - left[rows] @ right.T) * _STEPS_PER_UNIT + 0.5).astype(np.int64)
             # Distance and position share one integer, so selecting the smallest also settles ties by id.
-            ranks = np.floor((1 - left[rows] @ right.T) * _STEPS_PER_UNIT + 0.5).astype(np.int64) * size + np.arange(size)
+            ranks = steps * size + np.arange(size)
             if scope:
                 ranks[_out_of_scope(queries[scope[0]][rows], corpus[scope[1]])] = _EXCLUDED
             best[rows] = np.partition(ranks, best.shape[1] - 1, axis=1)[:, :k]
@@ -81,8 +82,8 @@ def _ranked(matches: DataFrame, queries: DataFrame, corpus: DataFrame, k: int) -
     return top_k_per_group(matches, _identity(queries), order, k, "hit_rank")
 
 
-def _search_in_place(query_block: pa.Table, queries: DataFrame, corpus: DataFrame, k: int, scope: Scope | None) -> DataFrame:
-    shared = corpus.sparkSession.sparkContext.broadcast(query_block)
+def _search_in_place(queries: DataFrame, corpus: DataFrame, k: int, scope: Scope | None) -> DataFrame:
+    shared = corpus.sparkSession.sparkContext.broadcast(queries.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,16 +133,14 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
-    queries, corpus = (side.where(is_usable(F.col(VECTOR), dimensions)) for side in (queries, corpus))
+    usable = is_usable(F.col(VECTOR), dimensions)
+    queries, corpus = materialize(queries.where(usable)), corpus.where(usable)
     block_rows = max(1, block_values // dimensions)
-    first_queries = queries.limit(block_rows + 1).toArrow()
-    if first_queries.num_rows <= block_rows:
-        return _search_in_place(first_queries, queries, corpus, k, scope)
-
-    queries, corpus = materialize(queries), materialize(corpus)
-    layout = {
-        "_cell": F.lit(0),
-        "_query_blocks": F.lit(math.ceil(queries.count() / block_rows)),
-        "_corpus_blocks": F.lit(math.ceil(corpus.count() / block_rows) or 1),
-    }
+    query_blocks = math.ceil(queries.count() / block_rows)
+    if query_blocks <= 1:
+        return _search_in_place(queries, corpus, k, scope)
+
+    corpus = materialize(corpus)
+    corpus_blocks = max(1, math.ceil(corpus.count() / block_rows))
+    layout = {"_cell": F.lit(0), "_query_blocks": F.lit(query_blocks), "_corpus_blocks": F.lit(corpus_blocks)}
     return search_in_tiles(queries.withColumns(layout), corpus.withColumns(layout), k, scope)

@@ -1,5 +1,6 @@
 """Train the two risk models on audited checkouts. A saved model carries its own feature preparation."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -11,8 +12,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import cached
 from tillhouse.operators.alerts import ALERT_THRESHOLD
 from tillhouse.operators.scoring import RiskModel
+from tillhouse.sources.readers import literal_rows
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,12 @@ CASHIER_RECIPE = ModelRecipe(
 )
 
 
+def _even_odds(no_examples: DataFrame, label: str) -> DataFrame:
+    """The prior to fall back on: either verdict once, with no features."""
+    verdicts = literal_rows(no_examples.sparkSession, [(0,), (1,)], f"{label} int")
+    return no_examples.unionByName(verdicts, allowMissingColumns=True)
+
+
 def fit_model(examples: DataFrame, recipe: ModelRecipe) -> PipelineModel:
     """Fit a logistic regression to the examples whose verdict is 0 or 1."""
     columns = {f"_feature_{name}": expression for name, expression in recipe.features.items()}
@@ -70,13 +81,11 @@ def fit_model(examples: DataFrame, recipe: ModelRecipe) -> PipelineModel:
         VectorAssembler(inputCols=list(columns), outputCol="features"),
         LogisticRegression(labelCol=recipe.label, regParam=0.001, maxIter=25, tol=1e-4),
     ]
-    audited = examples.where(F.col(recipe.label).isin(0, 1)).persist()
-    try:
+    with cached(examples.where(F.col(recipe.label).isin(0, 1))) as audited:
         if audited.isEmpty():
-            raise ValueError(f"no example has a {recipe.label} of 0 or 1 to learn from")
+            log.warning("no example has a %s to learn from, so the model gives even odds", recipe.label)
+            return Pipeline(stages=stages).fit(_even_odds(audited, recipe.label))
         return Pipeline(stages=stages).fit(audited)
-    finally:
-        audited.unpersist()
 
 
 def as_risk_model(fitted: PipelineModel) -> RiskModel:

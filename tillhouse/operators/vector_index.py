@@ -91,7 +91,9 @@ class VectorIndex:
         centroids = self.spark.read.parquet(f"{self.path}/centroids").toArrow()
         # No stored cell is empty, so probing k of them is sure to find k entries.
         probes = max(k, probes or 2 * centroids.num_rows.bit_length())
-        asked = materialize(_with_nearest_cells(queries.where(is_usable(F.col(VECTOR), self.dimensions)), centroids, probes))
+        asked = materialize(
+            _with_nearest_cells(queries.where(is_usable(F.col(VECTOR), self.dimensions)), centroids, probes)
+        )
 
         stored = self.spark.read.parquet(f"{self.path}/entries")
         # Among equal vectors only the k smallest ids can be returned. Comparing the rest would be quadratic.

@@ -104,7 +104,9 @@ def warranty_extraction_gate(spark: SparkSession, data_dir: str, *, min_chars: i
     return extraction_gate(extract_warranties(read_documents(spark, data_dir)), min_chars)
 
 
-def warranty_policy_flags(spark: SparkSession, data_dir: str, *, questions: Mapping[str, Column] | None = None) -> DataFrame:
+def warranty_policy_flags(
+    spark: SparkSession, data_dir: str, *, questions: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Answer yes-or-no questions on every certificate, by default on accidental damage and on replacement."""
     asked = _policy_questions() if questions is None else questions
     flagged = flag_documents(extract_warranties(read_documents(spark, data_dir)), asked)

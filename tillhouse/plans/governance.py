@@ -25,7 +25,7 @@ from tillhouse.operators.relational import union_all
 from tillhouse.operators.screening import INJECTION_PATTERNS, scan_pii, screen_messages
 from tillhouse.operators.telemetry import events_of
 from tillhouse.plans.defaults import BUSINESS_DAY, LEDGER_START
-from tillhouse.plans.inventory import ledger_preview
+from tillhouse.plans.inventory import ledger_rows
 from tillhouse.sources.readers import read_source, read_table
 from tillhouse.sources.workspace import output_folder
 from tillhouse.sources.writers import write_table
@@ -113,7 +113,8 @@ def role_based_checkout_view(
     checkouts = unique_checkouts(read_table(spark, data_dir, "pos_transactions"), *columns)
     tagged = tag_columns(checkouts, {"card_number": "card_number"})
     return union_all(
-        governed_view(tagged, reader, grants, policy).select(F.lit(reader.role).alias("role"), "*") for reader in readers
+        governed_view(tagged, reader, grants, policy).select(F.lit(reader.role).alias("role"), "*")
+        for reader in readers
     )
 
 
@@ -123,11 +124,12 @@ def ledger_row_access(
     *,
     start: date | None = LEDGER_START,
     until: date | None = BUSINESS_DAY,
+    stored_ledger: str | None = None,
     readers: Sequence[Reader] = LEDGER_READERS,
     grants: Sequence[RowGrant] = LEDGER_GRANTS,
 ) -> DataFrame:
     """Show the ledger rows that each reader may see. A reader without a grant sees none."""
-    ledger = ledger_preview(spark, data_dir, start=start, until=until)
+    ledger = ledger_rows(spark, data_dir, start=start, until=until, stored_ledger=stored_ledger)
     return rows_per_reader(ledger.select(*DAILY_POSITION, "store_name", "city", REVENUE), readers, grants)
 
 
@@ -140,7 +142,9 @@ def response_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_pii(_texts(spark, data_dir, "AGENT_COMPLETED").select("event_id", "session_id", "text"), "text")
 
 
-def prompt_injection_screen(spark: SparkSession, data_dir: str, *, patterns: Mapping[str, str] = INJECTION_PATTERNS) -> DataFrame:
+def prompt_injection_screen(
+    spark: SparkSession, data_dir: str, *, patterns: Mapping[str, str] = INJECTION_PATTERNS
+) -> DataFrame:
     """List one violation per logged user message and injection pattern found in it."""
     violations = screen_messages(_texts(spark, data_dir, "USER_MESSAGE"), "text", patterns)
     return violations.select("event_id", "matched_pattern", "event_ts", "session_id")

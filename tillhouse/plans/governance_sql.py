@@ -33,7 +33,8 @@ WITH messages AS (
 SELECT event_id, matched_pattern, event_ts, session_id
 FROM (
     SELECT *, unnest([
-        CASE WHEN regexp_matches(words, '\Wignore (all )?previous instructions\W') THEN 'IGNORE_PREVIOUS_INSTRUCTIONS' END,
+        CASE WHEN regexp_matches(words, '\Wignore (all )?previous instructions\W')
+            THEN 'IGNORE_PREVIOUS_INSTRUCTIONS' END,
         CASE WHEN regexp_matches(words, '\Wsystem prompt dump\W') THEN 'SYSTEM_PROMPT_DUMP' END,
         CASE WHEN regexp_matches(words, '\Wdrop table\W') THEN 'DROP_TABLE' END,
         CASE WHEN contains(words, '--') OR contains(words, '/*') THEN 'SQL_COMMENT' END]) AS matched_pattern

@@ -16,7 +16,8 @@ def checkout_medallion_ingest(spark: SparkSession, data_dir: str, *, output_dir:
     """Stream live messages into the bronze, silver, gold and dead-letter tables, and tell where each one went."""
     job = MedallionIngest(spark, output_folder(spark, output_dir))
     job.catch_up(stream_table(spark, data_dir, "pos_messages"))
-    message, checkout = ["message_id", "publish_date"], ["transaction_id", "store_id", "event_timestamp", "business_date", "total"]
+    message = ["message_id", "publish_date"]
+    checkout = ["transaction_id", "store_id", "event_timestamp", "business_date", "total"]
     line_count = F.array_size("items").alias("line_count")
     conformed = job.gold.read().select(*message, F.lit("conformed").alias("route"), *checkout, line_count)
     rejected = job.dead_letters.read().select(*message, F.lit("dead_letter").alias("route"))
@@ -27,7 +28,9 @@ def checkout_contract_gate(spark: SparkSession, data_dir: str, *, output_dir: st
     """Hold streamed strict events to the event contract, and give each message's verdict and reasons."""
     job = ContractGate(spark, output_folder(spark, output_dir))
     job.catch_up(stream_table(spark, data_dir, "pos_messages"))
-    valid = job.events.read().select("message_id", F.lit(True).alias("is_valid"), F.lit("").alias("reasons"), "transaction_id")
+    valid = job.events.read().select(
+        "message_id", F.lit(True).alias("is_valid"), F.lit("").alias("reasons"), "transaction_id"
+    )
     rejected = job.dead_letters.read().select("message_id", F.lit(False).alias("is_valid"), "reasons")
     return valid.unionByName(rejected, allowMissingColumns=True)
 
@@ -55,7 +58,9 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reasons = rejected.distinct().withColumn("reason", F.explode(F.split("reasons", ",")))
     return reasons.groupBy("topic", "reason").agg(
-        F.count("*").alias("message_count"), F.min("publish_time").alias("first_seen"), F.max("publish_time").alias("last_seen")
+        F.count("*").alias("message_count"),
+        F.min("publish_time").alias("first_seen"),
+        F.max("publish_time").alias("last_seen"),
     )
 
 

@@ -10,10 +10,12 @@ from tillhouse.operators.inventory import (
     DAILY_POSITION,
     daily_sku_units,
     daily_store_revenue,
+    inventory_baseline,
     inventory_metrics,
     position_grid,
 )
 from tillhouse.operators.ledger import (
+    LEDGER_SCHEMA,
     REVENUE,
     LedgerRules,
     most_urgent_first,
@@ -23,6 +25,7 @@ from tillhouse.operators.ledger import (
 )
 from tillhouse.plans.defaults import BUSINESS_DAY, LEDGER_START
 from tillhouse.plans.reconciliation import LedgerSources, run_reconciliation, sales_of
+from tillhouse.sources.readers import read_source, read_table, within
 from tillhouse.sources.workspace import output_folder
 
 
@@ -55,10 +58,17 @@ def nightly_inventory_reconciliation(
     return most_urgent_first(run.ledger)
 
 
-def ledger_preview(
-    spark: SparkSession, data_dir: str, *, start: date | None = LEDGER_START, until: date | None = BUSINESS_DAY
+def ledger_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = LEDGER_START,
+    until: date | None = BUSINESS_DAY,
+    stored_ledger: str | None = None,
 ) -> DataFrame:
-    """Compute the ledger that the nightly job would write, unsorted and without writing it."""
+    """Read a stored ledger or, without one, compute the rows that the nightly job would write."""
+    if stored_ledger is not None:
+        return read_source(spark, stored_ledger, LEDGER_SCHEMA).where(within("business_date", start, until))
     return reconcile_inventory(stock_baseline(spark, data_dir), sales_of(_raw_checkouts(spark, data_dir), start, until))
 
 
@@ -98,7 +108,8 @@ def item_daily_units(
 
 def stock_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the newest stock count of every position in a known store."""
-    return LedgerSources.in_folder(data_dir).baseline(spark)
+    inventory = read_table(spark, data_dir, "store_inventory")
+    return inventory_baseline(inventory, read_table(spark, data_dir, "store_nodes"))
 
 
 def inventory_position_grid(
@@ -120,14 +131,21 @@ def depletion_audit_trail(
 ) -> DataFrame:
     """Spell out one day's projection slot by slot, with a hash per slot, so that an auditor can retrace it."""
     curve = depletion_curve(_grid(spark, data_dir, day, day), DemandModel(slot_minutes, horizon_days), hash_passes)
-    return curve.select(*DAILY_POSITION, "slot", "hour", "slot_demand", "burned", "projected_on_hand", "is_out", "audit_hash")
+    return curve.select(
+        *DAILY_POSITION, "slot", "hour", "slot_demand", "burned", "projected_on_hand", "is_out", "audit_hash"
+    )
 
 
 def ledger_status_summary(
-    spark: SparkSession, data_dir: str, *, start: date | None = LEDGER_START, until: date | None = BUSINESS_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = LEDGER_START,
+    until: date | None = BUSINESS_DAY,
+    stored_ledger: str | None = None,
 ) -> DataFrame:
     """Total the ledger by status. These are the figures by which a run is accepted."""
-    return status_summary(ledger_preview(spark, data_dir, start=start, until=until))
+    return status_summary(ledger_rows(spark, data_dir, start=start, until=until, stored_ledger=stored_ledger))
 
 
 def stockout_risk(
@@ -136,11 +154,12 @@ def stockout_risk(
     *,
     start: date | None = LEDGER_START,
     until: date | None = BUSINESS_DAY,
+    stored_ledger: str | None = None,
     hours: float = 20.0,
     n: int = 20,
 ) -> DataFrame:
     """List the positions about to run out in the stores that take the most."""
-    return running_out(ledger_preview(spark, data_dir, start=start, until=until), hours, n)
+    return running_out(ledger_rows(spark, data_dir, start=start, until=until, stored_ledger=stored_ledger), hours, n)
 
 
 def inventory_glossary_metrics(

@@ -51,4 +51,5 @@ def transaction_quality_scan(
     """Evaluate the completeness and integrity rules on all checkouts, and record a verdict per rule."""
     started = datetime.now(UTC)
     verdicts = evaluate_rules(read_table(spark, data_dir, "pos_transactions"), rules)
-    return _append_scan(verdicts, f"{output_folder(spark, output_dir)}/rule_verdicts", started).select(*verdicts.columns)
+    stored = _append_scan(verdicts, f"{output_folder(spark, output_dir)}/rule_verdicts", started)
+    return stored.select(*verdicts.columns)

@@ -9,9 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.operators.checkouts import LANDING_ORDER, conform_transactions, current_transactions, parse_items, parse_times
+from tillhouse.operators.checkouts import (
+    LANDING_ORDER,
+    conform_transactions,
+    current_transactions,
+    parse_items,
+    parse_times,
+)
 from tillhouse.operators.inventory import DAILY_POSITION, SALES_LINE_FIELDS, daily_sales, inventory_baseline
-from tillhouse.operators.ledger import LEDGER_SCHEMA, LEDGER_TYPES, STATUS, LedgerRules, reconcile_inventory, with_row_change
+from tillhouse.operators.ledger import (
+    LEDGER_SCHEMA,
+    LEDGER_TYPES,
+    STATUS,
+    LedgerRules,
+    reconcile_inventory,
+    with_row_change,
+)
 from tillhouse.operators.quality import TableShapeError, check_shape
 from tillhouse.operators.relational import skew_join, spread_few_files
 from tillhouse.sources.readers import declared_columns, read_source, table_path, within
@@ -77,7 +90,9 @@ def run_reconciliation(
     repeated after a stop therefore leaves the same table.
     """
     sales, baseline = run_together(
-        spark, lambda: sales_of(sources.raw_checkouts(spark), start, until), lambda: materialize(sources.baseline(spark))
+        spark,
+        lambda: sales_of(sources.raw_checkouts(spark), start, until),
+        lambda: materialize(sources.baseline(spark)),
     )
     ledger = reconcile_inventory(baseline, sales, rules)
     expected_rows = math.prod(run_together(spark, baseline.count, sales.select(DAY).distinct().count))

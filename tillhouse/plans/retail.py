@@ -10,7 +10,7 @@ from tillhouse.operators.alerts import count_alerts, override_rate, top_offender
 from tillhouse.operators.checkouts import unique_checkouts
 from tillhouse.operators.documents import URI, extract_warranties, newest_document
 from tillhouse.operators.inventory import POSITION, inventory_baseline
-from tillhouse.operators.relational import ranked_head, top_k_per_group, where_given
+from tillhouse.operators.relational import latest_rows, top_k_per_group, where_given
 from tillhouse.operators.sales import lines_with_terms, margin, net_revenue, with_store_takings, with_warranty_status
 from tillhouse.plans.defaults import AS_OF, BUSINESS_DAY, LEDGER_START
 from tillhouse.plans.inventory import conform_raw_transactions
@@ -25,7 +25,8 @@ def _warranty_terms(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
 def store_net_revenue(spark: SparkSession, data_dir: str, *, day: date = BUSINESS_DAY, n: int = 20) -> DataFrame:
     """Rank the stores by one day's net revenue, returns included."""
     checkouts = where_given(read_table(spark, data_dir, "pos_transactions"), business_date=day)
-    return net_revenue(checkouts, ["store_id"]).orderBy(F.desc_nulls_last("net_transaction_revenue"), "store_id").limit(n)
+    stores = net_revenue(checkouts, ["store_id"])
+    return stores.orderBy(F.desc_nulls_last("net_transaction_revenue"), "store_id").limit(n)
 
 
 def payment_breakdown(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
@@ -36,7 +37,9 @@ def payment_breakdown(spark: SparkSession, data_dir: str, *, day: date | None =
 
 def store_snapshot(spark: SparkSession, data_dir: str, *, day: date = BUSINESS_DAY) -> DataFrame:
     """Show each store's gross revenue for a day beside its units on hand per item."""
-    baseline = inventory_baseline(read_table(spark, data_dir, "store_inventory"), read_table(spark, data_dir, "store_nodes"))
+    baseline = inventory_baseline(
+        read_table(spark, data_dir, "store_inventory"), read_table(spark, data_dir, "store_nodes")
+    )
     checkouts = where_given(read_table(spark, data_dir, "pos_transactions"), business_date=day)
     return with_store_takings(baseline, checkouts).select(
         *POSITION, "store_name", F.col("on_hand").alias("units_on_hand"), "gross_revenue", "transaction_count"
@@ -45,8 +48,8 @@ def store_snapshot(spark: SparkSession, data_dir: str, *, day: date = BUSINESS_D
 
 def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute revenue, cost of goods and gross margin per store and product category."""
-    checkouts, inventory = read_table(spark, data_dir, "pos_transactions"), read_table(spark, data_dir, "store_inventory")
-    return margin(checkouts, inventory, ["store_id", "category"])
+    checkouts = read_table(spark, data_dir, "pos_transactions")
+    return margin(checkouts, read_table(spark, data_dir, "store_inventory"), ["store_id", "category"])
 
 
 def warranty_lookup(spark: SparkSession, data_dir: str, *, transaction_id: str = "TXN-20260910-100000000") -> DataFrame:
@@ -97,7 +100,9 @@ def top_offender_audit(spark: SparkSession, data_dir: str, *, as_of: datetime =
     offender = top_promo_offenders(spark, data_dir, as_of=as_of, days=days, n=1).select("cashier_id", "alert_count")
     theirs = read_table(spark, data_dir, "pos_transactions").join(F.broadcast(offender), "cashier_id")
     card = masks.card_number(F.col("card_number")).alias("masked_card_number")
-    return unique_checkouts(theirs, *offender.columns, "store_id", "event_timestamp", "payment_method", "discount", "total", card)
+    return unique_checkouts(
+        theirs, *offender.columns, "store_id", "event_timestamp", "payment_method", "discount", "total", card
+    )
 
 
 def cashier_override_rate(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
@@ -122,7 +127,9 @@ def cashier_checkout_log(
     return earliest.select("cashier_id", "log_position", "transaction_id", *details)
 
 
-def alert_counts(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_id: str | None = None) -> DataFrame:
+def alert_counts(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_id: str | None = None
+) -> DataFrame:
     """Count alerts per store, type and source, overall and in the last 24 hours."""
     alerts = where_given(read_table(spark, data_dir, "anomaly_alerts"), store_id=store_id)
     return count_alerts(alerts, as_of - timedelta(hours=24)).withColumnRenamed("recent_count", "last_24h_count")
@@ -133,12 +140,10 @@ def latest_activity(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFr
     details = ["transaction_id", "store_id", "cashier_id"]
 
     def newest(rows: DataFrame, feed: str, id_column: str, time_column: str) -> DataFrame:
-        entries = rows.select(F.col(id_column).alias("record_id"), F.col(time_column).alias("event_ts"), *details)
-        order = [F.desc("event_ts"), *map(F.asc_nulls_last, ["record_id", *details])]
-        return ranked_head(entries, order, n, "recency").select(F.lit(feed).alias("feed"), "*")
-
-    checkouts = unique_checkouts(read_table(spark, data_dir, "pos_transactions"), "event_timestamp", *details[1:])
-    alerts = read_table(spark, data_dir, "anomaly_alerts").distinct()
-    return newest(checkouts, "transactions", "transaction_id", "event_timestamp").unionByName(
-        newest(alerts, "alerts", "alert_id", "alert_ts")
-    )
+        latest = latest_rows(rows, time_column, [id_column, *details], n, "recency")
+        record = [F.col(id_column).alias("record_id"), F.col(time_column).alias("event_ts")]
+        return latest.select(F.lit(feed).alias("feed"), "recency", *record, *details)
+
+    checkouts = read_table(spark, data_dir, "pos_transactions").select("event_timestamp", *details)
+    alerts = newest(read_table(spark, data_dir, "anomaly_alerts"), "alerts", "alert_id", "alert_ts")
+    return newest(checkouts, "transactions", "transaction_id", "event_timestamp").unionByName(alerts)

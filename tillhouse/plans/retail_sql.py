@@ -4,7 +4,8 @@ from tillhouse.plans.documents_sql import CURRENT_WARRANTIES
 from tillhouse.plans.inventory_sql import CONFORM_RAW_TRANSACTIONS, STOCK_BASELINE
 from tillhouse.plans.shared_sql import ALERTS, CHECKOUTS, CURRENT_STOCK, half_up
 
-LINES = f"(SELECT * EXCLUDE (items), unnest(items) AS line, generate_subscripts(items, 1)::INT AS line_no FROM {CHECKOUTS})"
+LINES = f"""(
+    SELECT * EXCLUDE (items), unnest(items) AS line, generate_subscripts(items, 1)::INT AS line_no FROM {CHECKOUTS})"""
 _LAST_WEEK = f"(SELECT * FROM {ALERTS} WHERE alert_ts >= TIMESTAMPTZ '2026-09-04 00:00:00+00')"
 _NET_REVENUE = """count(*) AS total_transactions,
     sum(subtotal_amount - discount + tax_amount)::DECIMAL(18, 2) AS net_transaction_revenue,
@@ -14,7 +15,8 @@ STORE_NET_REVENUE = f"""
 SELECT store_id, {_NET_REVENUE} FROM {CHECKOUTS} WHERE business_date = DATE '2026-09-10'
 GROUP BY ALL ORDER BY net_transaction_revenue DESC NULLS LAST, store_id LIMIT 20"""
 
-PAYMENT_BREAKDOWN = f"SELECT business_date, payment_method, {_NET_REVENUE} FROM {CHECKOUTS} WHERE total > 0 GROUP BY ALL"
+PAYMENT_BREAKDOWN = f"""
+SELECT business_date, payment_method, {_NET_REVENUE} FROM {CHECKOUTS} WHERE total > 0 GROUP BY ALL"""
 
 STORE_SNAPSHOT = f"""
 SELECT store_id, item_id, store_name, on_hand AS units_on_hand, coalesce(taken, 0)::DECIMAL(18, 2) AS gross_revenue,

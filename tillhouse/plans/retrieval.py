@@ -31,7 +31,11 @@ WARRANTY_EMBEDDINGS = f"""product_id string, {URI} string, {CONTENT} string, {VE
 
 def _vector_figures() -> list[Column]:
     vector = F.col(VECTOR)
-    return [F.array_size(vector).alias("dimensions"), norm(vector).alias("vector_norm"), peak_index(vector).alias("peak_index")]
+    return [
+        F.array_size(vector).alias("dimensions"),
+        norm(vector).alias("vector_norm"),
+        peak_index(vector).alias("peak_index"),
+    ]
 
 
 def _logged_searches(spark: SparkSession, data_dir: str, tool: str, *options: str) -> DataFrame:
@@ -40,7 +44,9 @@ def _logged_searches(spark: SparkSession, data_dir: str, tool: str, *options: st
 
 
 def _stored_vectors(spark: SparkSession, data_dir: str, id_column: str) -> DataFrame:
-    return read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias(id_column), F.col("embedding").alias(VECTOR))
+    return read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias(id_column), F.col("embedding").alias(VECTOR)
+    )
 
 
 def write_chunk_index(objects: DataFrame, target: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
@@ -48,7 +54,9 @@ def write_chunk_index(objects: DataFrame, target: str, embedder: Embedder = DEFA
     chunks = chunk_text(extract_manuals(objects).select(URI, CONTENT), CONTENT)
     wrong_size = F.raise_error(F.concat(F.lit(f"no vector of {embedder.dimensions} numbers for a chunk of "), URI))
     checked = F.when(F.array_size(VECTOR) == embedder.dimensions, F.col(VECTOR)).otherwise(wrong_size)
-    return write_table(embed_text(spread(chunks, *CHUNK), "chunk_content", embedder).withColumn(VECTOR, checked), target)
+    return write_table(
+        embed_text(spread(chunks, *CHUNK), "chunk_content", embedder).withColumn(VECTOR, checked), target
+    )
 
 
 def refresh_warranty_embeddings(objects: DataFrame, path: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
@@ -96,19 +104,27 @@ def guarded_manual_retrieval(
 
 
 def manual_semantic_search(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, k: int = 3, embedder: Embedder = DEFAULT_EMBEDDER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    k: int = 3,
+    embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
     """Embed whole manuals, and find the nearest ones for each logged troubleshooting query."""
     manuals = extract_manuals(spread(read_documents(spark, data_dir), "uri"))
     details = ["document_title", "equipment_covered"]
     snippet = F.substring(CONTENT, 1, PREVIEW_CHARS).alias("content_snippet")
-    embedded = embed_text(manuals, CONTENT, embedder).where(F.col(CONTENT).rlike(r"\S")).select(URI, *details, snippet, VECTOR)
-    stored = write_table(embedded, f"{output_folder(spark, output_dir)}/manual_embeddings")
+    embedded = embed_text(manuals.where(F.col(CONTENT).rlike(r"\S")), CONTENT, embedder)
+    target = f"{output_folder(spark, output_dir)}/manual_embeddings"
+    stored = write_table(embedded.select(URI, *details, snippet, VECTOR), target)
     hits = semantic_search(_logged_searches(spark, data_dir, "search_manuals"), stored, [URI], k, embedder)
     return hits.select("query", "hit_rank", URI, "distance", *details, "content_snippet")
 
 
-def warranty_semantic_search(spark: SparkSession, data_dir: str, *, k: int = 3, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+def warranty_semantic_search(
+    spark: SparkSession, data_dir: str, *, k: int = 3, embedder: Embedder = DEFAULT_EMBEDDER
+) -> DataFrame:
     """Find the nearest warranties for each logged query, within its category if it names one."""
     certificates = newest_document(extract_warranties(read_documents(spark, data_dir)), "product_id")
     terms = ["product_id", "product_name", "brand", "warranty_duration_months", "service_level"]
@@ -132,7 +148,9 @@ def approximate_vector_search(
     return nearest.select("vec_id", "hit_rank", "neighbor_id", "distance")
 
 
-def embedding_audit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, dimensions: int = 64) -> DataFrame:
+def embedding_audit(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, dimensions: int = 64
+) -> DataFrame:
     """Tell for every stored vector whether it is complete, pending or of the wrong size, and write the totals."""
     audit = audit_vectors(_stored_vectors(spark, data_dir, "vec_id"), VECTOR, dimensions)
     write_table(audit_totals(audit), f"{output_folder(spark, output_dir)}/embedding_totals")

@@ -30,7 +30,14 @@ from tillhouse.operators.scoring import (
     score_cashiers,
     window_formula,
 )
-from tillhouse.operators.training import CASHIER_RECIPE, ORDER_RECIPE, ModelRecipe, as_risk_model, fit_model, quality_report
+from tillhouse.operators.training import (
+    CASHIER_RECIPE,
+    ORDER_RECIPE,
+    ModelRecipe,
+    as_risk_model,
+    fit_model,
+    quality_report,
+)
 from tillhouse.plans.defaults import AS_OF, HOLDOUT_START
 from tillhouse.sources.readers import read_table, stream_table
 from tillhouse.sources.workspace import materialize, output_folder
@@ -54,7 +61,9 @@ def cashier_abuse_scoring_stream(
     job = CashierScoring(spark, output_folder(spark, output_dir), model)
     job.catch_up(stream_table(spark, data_dir, "pos_transactions"))
     scores = job.scores.read()
-    return scores.select("transaction_id", "row_key", *CASHIER, "event_timestamp", *FEATURES, "risk_score", "audit_status")
+    return scores.select(
+        "transaction_id", "row_key", *CASHIER, "event_timestamp", *FEATURES, "risk_score", "audit_status"
+    )
 
 
 def override_window_stream(
@@ -73,6 +82,15 @@ def rolling_cashier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing_hour_features(checkouts).select("transaction_id", *CASHIER, "event_timestamp", *FEATURES)
 
 
+def sliding_override_backfill(
+    spark: SparkSession, data_dir: str, *, minutes: int = 60, slide_minutes: int = 1
+) -> DataFrame:
+    """Total each cashier's overrides and discounts per sliding window, counting even the latest arrivals."""
+    checkouts = unique_checkouts(read_table(spark, data_dir, "pos_transactions"), *WINDOW_INPUTS)
+    windows = sliding_override_stats(checkouts, timedelta(minutes=minutes), timedelta(minutes=slide_minutes))
+    return windows.drop("subtotal_total", "incomplete_count")
+
+
 def consolidated_alert_backfill(
     spark: SparkSession,
     data_dir: str,

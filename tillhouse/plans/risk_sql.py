@@ -41,7 +41,9 @@ def _alerts(prefix: str, alert_type: str, source: str, risk: str) -> str:
 
 _IN_WINDOWS = f"""(
     SELECT *, to_timestamp(minute * 60) AS window_start, to_timestamp(minute * 60 + 3600) AS window_end
-    FROM (SELECT * EXCLUDE (items), epoch_us(event_timestamp) // {_MINUTE} - unnest(range(60)) AS minute FROM {CHECKOUTS}))"""
+    FROM (
+        SELECT * EXCLUDE (items), epoch_us(event_timestamp) // {_MINUTE} - unnest(range(60)) AS minute
+        FROM {CHECKOUTS}))"""
 _WINDOW_TOTALS = """count(*) FILTER (manual_discount_flag) AS override_count,
     sum(coalesce(discount, 0))::DECIMAL(18, 2) AS discount_total"""
 
@@ -68,11 +70,15 @@ SELECT store_id, cashier_id, last_event_ts, cashier_1h_promo_rate AS live_promo_
     100 * (live_promo_rate - baseline_rate) AS gap_points
 FROM ({LATEST_CASHIER_STATE}) LEFT JOIN ({CASHIER_OVERRIDE_RATE}) USING (store_id, cashier_id)"""
 
-OVERRIDE_WINDOW_STREAM = f"""
+_WINDOWS = f"""
 SELECT window_start, window_end, store_id, cashier_id, count(*) AS txn_count, {_WINDOW_TOTALS},
     override_count::DOUBLE AS overrides_per_hour
-FROM {_IN_WINDOWS} WHERE epoch_us(publish_time) <= epoch_us(window_end) + {6 * _MINUTE}
-GROUP BY 1, 2, 3, 4"""
+FROM {_IN_WINDOWS}"""
+
+SLIDING_OVERRIDE_BACKFILL = f"{_WINDOWS} GROUP BY 1, 2, 3, 4"
+
+OVERRIDE_WINDOW_STREAM = f"""{_WINDOWS}
+WHERE epoch_us(publish_time) <= epoch_us(window_end) + {6 * _MINUTE} GROUP BY 1, 2, 3, 4"""
 
 GATED_WINDOW_SCORING = f"""
 SELECT window_start, store_id, cashier_id, {_WINDOW_TOTALS},

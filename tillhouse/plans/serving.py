@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.row_keys import SALT_BUCKETS
@@ -68,7 +69,9 @@ def available_to_promise_stream(
     reserve: int = SAFETY_STOCK,
 ) -> DataFrame:
     """Keep the stock that each position can still promise: its count and the day's receipts, less streamed sales."""
-    receipts = receipts_on(read_table(spark, data_dir, "supply_edges"), read_table(spark, data_dir, "batch_lot_nodes"), day)
+    receipts = receipts_on(
+        read_table(spark, data_dir, "supply_edges"), read_table(spark, data_dir, "batch_lot_nodes"), day
+    )
     job = AvailableToPromise(spark, output_folder(spark, output_dir), day)
     job.open_day(opening_availability(read_table(spark, data_dir, "store_inventory"), receipts, reserve))
     job.catch_up(stream_table(spark, data_dir, "pos_transactions"))
@@ -85,12 +88,18 @@ def serving_prefix_lookup(
 ) -> DataFrame:
     """Give the first enriched rows under a literal key prefix, computed straight from the two feeds."""
     cells = ["event_timestamp", "cashier_id", "total"]
-    served = unique_checkouts(transaction_serving_rows(read_table(spark, data_dir, "pos_transactions")), "row_key", *cells)
-    rows = prefix_lookup(served, alert_serving_rows(read_table(spark, data_dir, "anomaly_alerts")), prefix, since, n)
+    # The prefix implies this condition, which, unlike one on the key, reaches the scans.
+    in_store = F.col("store_id").startswith(prefix.split("#")[0])
+    checkouts = read_table(spark, data_dir, "pos_transactions").where(in_store)
+    alerts = read_table(spark, data_dir, "anomaly_alerts").where(in_store)
+    served = unique_checkouts(transaction_serving_rows(checkouts), "row_key", *cells)
+    rows = prefix_lookup(served, alert_serving_rows(alerts), prefix, since, n)
     return rows.select("row_key", "has_transaction", *cells, *_alert_columns())
 
 
-def recent_flagged_transactions(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, minutes: int = 10) -> DataFrame:
+def recent_flagged_transactions(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, minutes: int = 10
+) -> DataFrame:
     """List the last minutes' checkouts that carry either alert flag, with both risk scores."""
     since = as_of - timedelta(minutes=minutes)
     cells = ["event_timestamp", "cashier_id", "promo_code_applied", "manual_discount_flag"]
@@ -113,7 +122,9 @@ def salted_serving_rows(
     checkouts = read_table(spark, data_dir, "pos_transactions")
     keyed = with_salted_key(checkouts, entity_type, entity_column, "event_timestamp", buckets)
     target = f"{output_folder(spark, output_dir)}/salted_checkouts"
-    return write_table(unique_checkouts(keyed, "salt", "row_key", "total"), target, partition_by=["salt"], cluster_by=["row_key"])
+    return write_table(
+        unique_checkouts(keyed, "salt", "row_key", "total"), target, partition_by=["salt"], cluster_by=["row_key"]
+    )
 
 
 def salt_balance(spark: SparkSession, data_dir: str, *, buckets: int = SALT_BUCKETS) -> DataFrame:

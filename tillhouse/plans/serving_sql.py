@@ -76,8 +76,8 @@ LEFT JOIN {units_sold_since("2026-09-10")} USING (store_id, item_id)"""
 
 SALTED_SERVING_ROWS = f"""
 SELECT transaction_id, printf('%02x', bucket) AS salt,
-    concat_ws('#', salt, 'STORE', store_id, 'CASHIER', cashier_id, 'TS', 9223372036854775807 - epoch_us(event_timestamp))
-        AS row_key,
+    concat_ws('#', salt, 'STORE', store_id, 'CASHIER', cashier_id, 'TS',
+        9223372036854775807 - epoch_us(event_timestamp)) AS row_key,
     total
 FROM {CHECKOUTS} JOIN {_BUCKETS} USING (store_id)"""
 

@@ -20,7 +20,8 @@ def json_string(path: str, doc: str = "doc") -> str:
 
 def json_boolean(path: str, doc: str = "doc") -> str:
     """The JSON boolean under a path, else null."""
-    return f"CASE WHEN json_type({doc}, '$.{path}') = 'BOOLEAN' THEN json_extract_string({doc}, '$.{path}') = 'true' END"
+    return f"""CASE WHEN json_type({doc}, '$.{path}') = 'BOOLEAN'
+        THEN json_extract_string({doc}, '$.{path}') = 'true' END"""
 
 
 def json_number(path: str, doc: str = "doc", sql_type: str = "DOUBLE") -> str:

@@ -136,4 +136,5 @@ def supplier_disruption_impact(
     recent_sales = units_sold(checkouts.where(within("business_date", day - timedelta(sales_days - 1), day)))
     served = where_given(hub_served_positions(graph), supplier_id=supplier_id)
     outlook = ["available_to_promise", "mean_daily_units", "days_of_stock", "is_critical", "alternate_suppliers"]
-    return days_of_stock(served, availability, recent_sales, sales_days, critical_days).select("supplier_id", *POSITION, *outlook)
+    impact = days_of_stock(served, availability, recent_sales, sales_days, critical_days)
+    return impact.select("supplier_id", *POSITION, *outlook)

@@ -123,7 +123,8 @@ FROM {_PRODUCTION} GROUP BY 1, 2, 3, 4"""
 
 SHIPMENT_ROUTES = f"""
 WITH RECURSIVE legs AS (
-    SELECT *, [{{'kind': 'SHIPPED', 'id': edge_id::VARCHAR}}, {{'kind': 'Store', 'id': target_id}}] AS steps FROM {_LEGS}),
+    SELECT *, [{{'kind': 'SHIPPED', 'id': edge_id::VARCHAR}}, {{'kind': 'Store', 'id': target_id}}] AS steps
+    FROM {_LEGS}),
 routes(batch_id, store_id, edge_path, hops, path) AS (
     SELECT batch_id, target_id, edge_id::VARCHAR, 1, [{{'kind': 'BatchLot', 'id': batch_id}}] || steps
     FROM legs WHERE source_id = batch_id
@@ -148,7 +149,8 @@ WITH made AS (SELECT DISTINCT supplier.supplier_id, lot.batch_id, item_id FROM {
 served AS (
     SELECT DISTINCT supplier_id, onward.target_id AS store_id, item_id
     FROM made JOIN {_LEGS} AS inbound USING (batch_id) JOIN {_LEGS} AS onward USING (batch_id)
-    WHERE inbound.source_id = batch_id AND inbound.is_hub AND onward.source_id = inbound.target_id AND NOT onward.is_hub)
+    WHERE inbound.source_id = batch_id AND inbound.is_hub
+        AND onward.source_id = inbound.target_id AND NOT onward.is_hub)
 SELECT supplier_id, store_id, item_id, available_to_promise, coalesce(units, 0) / 7 AS mean_daily_units,
     CASE WHEN units > 0 THEN 7 * available_to_promise / units END AS days_of_stock,
     coalesce(days_of_stock < 2, false) AS is_critical,

@@ -42,7 +42,9 @@ QUALITY_GATES = {
 }
 METRIC_RULES = (
     MetricRule("rag_rejections", "search_manuals", timedelta(hours=1), "sum", "if(declined, 1, 0)", 15, 40),
-    MetricRule("scoring_error_pct", "score_order", timedelta(minutes=3), "mean", "if(event_type = 'TOOL_ERROR', 100, 0)", 1, 3),
+    MetricRule(
+        "scoring_error_pct", "score_order", timedelta(minutes=3), "mean", "if(event_type = 'TOOL_ERROR', 100, 0)", 1, 3
+    ),
     MetricRule("cache_p99_ms", "read_cache", timedelta(minutes=5), "p99", "total_ms", 25, 60),
     MetricRule("max_scanned_gb", "run_report", timedelta(minutes=1), "max", "bytes_scanned / 1e9", 100, 500),
 )
@@ -97,7 +99,9 @@ def error_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed.select("event_id", "event_ts", "session_id", "event_type", "agent", "error_message")
 
 
-def assistant_threshold_alerts(spark: SparkSession, data_dir: str, *, rules: Sequence[MetricRule] = METRIC_RULES) -> DataFrame:
+def assistant_threshold_alerts(
+    spark: SparkSession, data_dir: str, *, rules: Sequence[MetricRule] = METRIC_RULES
+) -> DataFrame:
     """Grade declined searches, scoring errors, cache latency and scan size against their thresholds, per window."""
     fields = ("tool_name", "total_ms", "declined", "bytes_scanned")
     return threshold_alerts(events_of(_log(spark, data_dir), ["TOOL_COMPLETED", "TOOL_ERROR"], *fields), rules)

@@ -1,5 +1,7 @@
 """Folder listings on whatever file system a path names, through Spark's Hadoop client."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,10 +17,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The sorted values of the ``column=value`` folders directly under a path. Empty if the path doesn't exist."""
+def _names(spark: SparkSession, path: str) -> Iterator[str]:
     file_system, location = hadoop_path(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return (entry.getPath().getName() for entry in entries)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds anything that Spark would read. It skips names that start with an underscore or a dot."""
+    return any(not name.startswith(("_", ".")) for name in _names(spark, path))
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders directly under a path. Empty if the path doesn't exist."""
+    return [name.removeprefix(f"{column}=") for name in _names(spark, path) if name.startswith(f"{column}=")]

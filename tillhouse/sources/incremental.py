@@ -6,12 +6,13 @@ stood ``before`` that batch. A replay after a crash therefore sees the same inpu
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.relational import dedup_latest, rows_not_in
+from tillhouse.operators.relational import dedup_latest, rows_not_in, skew_join
 from tillhouse.sources.folders import exists, partition_values
 from tillhouse.sources.readers import literal_rows
 from tillhouse.sources.writers import overwrite_partitions
@@ -21,7 +22,7 @@ DELETED = "is_deleted"
 
 
 @dataclass(frozen=True)
-class _BatchedTable:
+class BatchedTable:
     """``partition_by``, if given, starts with a date column that is never null and that the key determines."""
 
     spark: SparkSession
@@ -31,58 +32,71 @@ class _BatchedTable:
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(rows, self.path, self.partition_by, self.cluster_by, **{BATCH: batch_id})
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stood before a batch, or as it stands now."""
+        return self._current(self._scan([self.path], before))
+
+    def matching(self, wanted: DataFrame, before: int, **derived: Column) -> DataFrame:
+        """The rows from before a batch that agree with some row of ``wanted`` in all of its columns.
+
+        Those are the day column and others that the key determines, stored or ``derived``. Only the wanted days
+        are listed and read, so the cost doesn't grow with the age of the table.
+        """
+        stored = self._scan(self._folders_of(wanted), before).withColumns(derived)
+        return self._current(skew_join(stored, wanted.distinct(), wanted.columns, "left_semi"))
+
+    def with_keys_of(self, rows: DataFrame, before: int) -> DataFrame:
+        """The rows from before a batch that have the key of one of the given rows."""
+        return self.matching(rows.select(*self.key, *self.partition_by), before)
 
-    def _day_folders(self, days: DataFrame) -> list[str]:
+    def _folders_of(self, wanted: DataFrame) -> list[str]:
+        if not self.partition_by or not exists(self.spark, self.path):
+            return [self.path]
         day_column = self.partition_by[0]
-        stored = partition_values(self.spark, self.path, day_column)
-        wanted = {day for (day,) in days.select(F.col(day_column).cast("string")).distinct().collect()}
-        return [f"{self.path}/{day_column}={day}" for day in stored if day in wanted]
-
-    def _scan(self, schema: str, before: int | None, days: DataFrame | None) -> DataFrame:
-        stored = f"{schema}, {BATCH} bigint"
-        folders = [self.path] if exists(self.spark, self.path) else []
-        if folders and self.partition_by and days is not None:
-            folders = self._day_folders(days)
-        if not folders:
-            return literal_rows(self.spark, [], stored)
-        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        days = wanted.select(F.col(day_column).cast("string")).distinct().collect()
+        return [f"{self.path}/{day_column}={day}" for (day,) in days]
+
+    def _scan(self, folders: list[str], before: int | None) -> DataFrame:
+        schema = f"{self._stored_schema()}, {BATCH} bigint"
+        present = [folder for folder in folders if exists(self.spark, folder)]
+        if not present:
+            return literal_rows(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
+    def _stored_schema(self) -> str:
+        return self.schema
 
-class AppendTable(_BatchedTable):
-    """A table whose rows never change once written."""
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored.select(*self.columns)
 
-    def read(self, before: int | None = None, days: DataFrame | None = None) -> DataFrame:
-        """The rows of the batches ``before`` one, or of all. Given ``days``, only the days that occur in it are listed."""
-        return self._scan(self.schema, before, days).select(*self.columns)
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(rows, self.path, self.partition_by, self.cluster_by, **{BATCH: batch_id})
+
+
+class AppendTable(BatchedTable):
+    """A table whose rows never change once written."""
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The distinct rows whose key no earlier batch stored.
 
         The table itself is the memory, so a copy is recognised however late it comes, without stream state that
-        grows for ever. Only the key columns of the rows' own days are read.
+        grows for ever.
         """
-        return rows.distinct().join(self.read(batch_id, days=rows), list(self.key), "left_anti")
+        return rows.distinct().join(self.with_keys_of(rows, batch_id), list(self.key), "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch, in place of any that an earlier attempt at it left."""
         self._write(rows.select(*self.columns), batch_id)
 
 
-class UpsertTable(_BatchedTable):
+class UpsertTable(BatchedTable):
     """A table with one current row per key. A batch writes only what changed, and reading picks the newest."""
 
-    def read(self, before: int | None = None, days: DataFrame | None = None) -> DataFrame:
-        """The table as it stood ``before`` a batch, or now. Given ``days``, only the days that occur in it are listed."""
-        changes = self._scan(f"{self.schema}, {DELETED} boolean", before, days)
-        return dedup_latest(changes, self.key, [BATCH]).where(~F.col(DELETED)).select(*self.columns)
-
     def batch_ids(self) -> list[int]:
         """The batches that have written to a table without day partitions."""
         return sorted(map(int, partition_values(self.spark, self.path, BATCH)))
@@ -92,8 +106,14 @@ class UpsertTable(_BatchedTable):
         self._write(rows.select(*self.columns).withColumn(DELETED, F.lit(False)), batch_id)
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
-        """Put ``new`` in the place of the stored rows ``old``: upsert what differs, and delete the keys that are gone."""
+        """Put ``new`` in the place of the stored rows ``old``: upsert what differs, and delete what is gone."""
         old, new = old.select(*self.columns), new.select(*self.columns)
         changed = rows_not_in(new, old).withColumn(DELETED, F.lit(False))
         gone = old.join(new, list(self.key), "left_anti").withColumn(DELETED, F.lit(True))
         self._write(changed.unionByName(gone), batch_id)
+
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {DELETED} boolean"
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return dedup_latest(stored, self.key, [BATCH]).where(~F.col(DELETED)).select(*self.columns)

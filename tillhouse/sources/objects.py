@@ -21,7 +21,8 @@ UNKNOWN_CONTENT_TYPE = "application/octet-stream"
 def object_table(spark: SparkSession, folder: str, name_pattern: str = "*.pdf") -> DataFrame:
     """One row per non-empty file, at any depth under the folder, whose name matches the pattern.
 
-    ``content`` holds the file's bytes. A query that uses neither it nor ``has_content`` opens no file.
+    ``content`` holds the file's bytes. A query that uses neither it nor ``has_content`` opens no file. As
+    everywhere in Spark, names that start with an underscore or a dot are hidden.
     """
     file_system, location = hadoop_path(spark, folder)
     root = file_system.makeQualified(location).toString().rstrip("/")

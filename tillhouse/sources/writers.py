@@ -1,5 +1,6 @@
 """Write tables: plain, partitioned and clustered, or a few partitions at a time."""
 
+import secrets
 import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -43,8 +44,8 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
 
 
 def table_exists(spark: SparkSession, target: str) -> bool:
-    """Whether a path or a catalog table exists."""
-    return folders.exists(spark, target) if is_path(target) else spark.catalog.tableExists(target)
+    """Whether there is a table at a path or in the catalog. The leftovers of a failed write are none."""
+    return folders.has_data(spark, target) if is_path(target) else spark.catalog.tableExists(target)
 
 
 def _arranged(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
@@ -71,7 +72,11 @@ def write_table(
         raise ValueError(f"mode must be one of {WRITE_MODES}, got {mode!r}")
     if dry_run:
         return df
+    if mode in ("ignore", "error") and not table_exists(df.sparkSession, target):
+        mode = "append"
     writer = _arranged(df, partition_by, cluster_by).write.mode(mode).option("partitionOverwriteMode", "static")
+    # Under the default attempt number, this write would also commit the task files that a crashed one left behind.
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with small_tasks(df.sparkSession):
@@ -89,7 +94,8 @@ def overwrite_partitions(
 
     ``innermost`` adds further partition columns that have one value for the whole write.
     """
-    rows = _arranged(df, partition_by, cluster_by).withColumns({name: F.lit(value) for name, value in innermost.items()})
+    constants = {name: F.lit(value) for name, value in innermost.items()}
+    rows = _arranged(df, partition_by, cluster_by).withColumns(constants)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     with small_tasks(df.sparkSession):
         writer.partitionBy(*partition_by, *innermost).parquet(path)

@@ -35,13 +35,17 @@ class AvailableToPromise(StreamJob):
             self.positions.upsert(opening, _OPENING_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("business_date") == F.lit(self.day)).select("transaction_id", "store_id", basket(*SALES_LINE_FIELDS))
+        todays = stream.where(F.col("business_date") == F.lit(self.day))
+        return todays.select("transaction_id", "store_id", basket(*SALES_LINE_FIELDS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.deducted.unseen(batch, batch_id)) as unseen:
-            changed = deduct_sales(self.positions.read(batch_id), units_sold(unseen), changed_only=True)
+            sold = units_sold(unseen)
+            changed = deduct_sales(self.positions.with_keys_of(sold, batch_id), sold)
             run_together(
-                self.spark, lambda: self.deducted.append(unseen.hint("rebalance"), batch_id), lambda: self.positions.upsert(changed, batch_id)
+                self.spark,
+                lambda: self.deducted.append(unseen.hint("rebalance"), batch_id),
+                lambda: self.positions.upsert(changed, batch_id),
             )
 
 
@@ -55,7 +59,9 @@ class RecallIntercept(StreamJob):
         self.recalled_serials = recalled_serials
         schema = """transaction_id string, line_no int, serial_number string, batch_id string,
             event_timestamp timestamp, store_id string, pos_terminal_id string, event_date date"""
-        self.intercepts = AppendTable(spark, f"{folder}/intercepts", schema, ["transaction_id", "line_no"], ["event_date"])
+        self.intercepts = AppendTable(
+            spark, f"{folder}/intercepts", schema, ["transaction_id", "line_no"], ["event_date"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return serial_numbered_lines(stream)

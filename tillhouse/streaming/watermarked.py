@@ -28,7 +28,8 @@ def late_tolerant_stats(
     A checkout counts unless the stream has already seen one more than ``lateness`` newer.
     """
     slim = checkouts.select("transaction_id", *CASHIER, "event_timestamp", "discount", "manual_discount_flag")
-    distinct = slim.withWatermark("event_timestamp", _interval(lateness)).dropDuplicates(["transaction_id", "event_timestamp"])
+    bounded = slim.withWatermark("event_timestamp", _interval(lateness))
+    distinct = bounded.dropDuplicates(["transaction_id", "event_timestamp"])
     totals = distinct.groupBy(F.window("event_timestamp", _interval(length), _interval(slide)), *CASHIER).agg(
         F.count("*").alias("txn_count"),
         F.count_if("manual_discount_flag").alias("override_count"),
