@@ -99,15 +99,8 @@ def position_grid(baseline: DataFrame, sales: DataFrame) -> DataFrame:
     stocked = baseline.join(_by_date(daily_sku_units(sales), POSITION, units), POSITION, "left")
     positions = skew_join(stocked, _by_date(daily_store_revenue(sales), ["store_id"], revenue), "store_id", "left")
     trading_days = sales.agg(F.collect_set("business_date")).scalar()
-    return (
-        spread(positions, *POSITION)
-        .withColumn("days", trading_days)
-        .withColumn("business_date", F.explode("days"))
-        .withColumns(
-            {measure: zero_if_null(F.try_element_at(measure, "business_date")) for measure in (revenue, units)}
-        )
-        .drop("days")
-    )
+    grid = spread(positions, *POSITION).withColumn("business_date", F.explode(trading_days))
+    return grid.withColumns({name: zero_if_null(F.try_element_at(name, "business_date")) for name in (revenue, units)})
 
 
 def inventory_metrics(grid: DataFrame, trading_hours: int = 12) -> DataFrame:

@@ -64,8 +64,11 @@ def reconcile_inventory(baseline: DataFrame, sales: DataFrame, rules: LedgerRule
 
 
 def most_urgent_first(ledger: DataFrame) -> DataFrame:
-    """The ledger in reading order: newest date first, then least cover."""
-    return ledger.orderBy(F.desc("business_date"), F.asc_nulls_last(COVER))
+    """The ledger in reading order: newest date first, then least cover.
+
+    Most rows of a date tie on cover. Sorting by position as well lets the sort split them over tasks.
+    """
+    return ledger.orderBy(F.desc("business_date"), F.asc_nulls_last(COVER), "store_id", "item_id")
 
 
 def status_summary(ledger: DataFrame) -> DataFrame:

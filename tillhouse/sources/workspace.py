@@ -8,6 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.writers import write_table
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,12 +48,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Scratch:
+    """Named intermediate tables in a new folder. Using a name again replaces its table, so the folder stays small."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = new_folder(spark, "scratch")
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a DataFrame and read it back, which gives it a short plan and a measured size."""
+        return write_table(df, f"{self._folder}/{name}")
+
+
 def stage(df: DataFrame) -> DataFrame:
-    """Write a DataFrame as a table in the shared folder and read it back.
+    """Keep a DataFrame as a table of its own in the shared folder.
 
     Loops use this instead of ``materialize``: a table has a measured size, whereas a checkpoint inherits an
     estimate that multiplies with every join of every pass.
     """
-    path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession).keep("stage", df)

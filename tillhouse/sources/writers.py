@@ -4,7 +4,7 @@ import secrets
 import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +79,7 @@ def write_table(
     writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with small_tasks(df.sparkSession):
+    with small_tasks(df.sparkSession) if partition_by else nullcontext():
         if is_path(target):
             writer.parquet(target)
         else:
@@ -97,7 +97,7 @@ def overwrite_partitions(
     constants = {name: F.lit(value) for name, value in innermost.items()}
     rows = _arranged(df, partition_by, cluster_by).withColumns(constants)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with small_tasks(df.sparkSession):
+    with small_tasks(df.sparkSession) if partition_by else nullcontext():
         writer.partitionBy(*partition_by, *innermost).parquet(path)
 
 

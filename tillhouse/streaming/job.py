@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.sources.workspace import Scratch
+
 
 class StreamJob(ABC):
     """A stream job that keeps its tables and its checkpoint under one folder, and resumes from there."""
@@ -14,6 +16,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.scratch = Scratch(spark)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Stateless steps that belong in the streaming plan, where they can prune the scan."""
