@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, deliver, frame, records, sample_dir, tuples, utc
+from tests.support import assert_same_rows, bag, deliver, frame, records, run_sql, sample_dir, tuples, utc
 from tillhouse.operators.documents import URI
 from tillhouse.operators.embeddings import Embedder, embed_text
 from tillhouse.operators.retrieval import RetrievalGuard, guarded_retrieval
@@ -15,9 +15,11 @@ from tillhouse.operators.vector_index import VectorIndex
 from tillhouse.plans.retrieval import (
     approximate_vector_search,
     embedding_audit,
+    guarded_manual_retrieval,
     refresh_warranty_embeddings,
     write_chunk_index,
 )
+from tillhouse.plans.retrieval_sql import GUARDED_MANUAL_RETRIEVAL
 
 UNUSABLE = [None, [], [1.0], [0.0] * 3, [1.0, None, 1.0], [1.0, float("nan"), 1.0], [1.0, float("-inf"), 1.0]]
 
@@ -125,10 +127,14 @@ def test_answers_come_by_vector_then_by_error_code_or_not_at_all(spark):
     assert answers["Printer JAM"]["citation_url"] == "https://files.invalid/a"
 
 
-def test_a_chunk_index_with_vectors_of_the_wrong_size_is_refused(spark, tmp_path):
-    objects = frame(spark, "document_objects", [{"uri": "obj://docs/manuals/a.pdf"}])
+def test_vectors_of_the_wrong_size_never_replace_a_stored_chunk_index(spark, tmp_path):
+    data_dir, index = sample_dir("sf0.001"), str(tmp_path / "index")
+    objects = spark.read.parquet(f"{data_dir}/document_objects.parquet")
+    write_chunk_index(objects, index)
     with pytest.raises(Exception, match="no vector of 3 numbers"):
-        write_chunk_index(objects, str(tmp_path / "index"), Embedder(3, lambda texts: [[1.0, 2.0]] * len(texts)))
+        write_chunk_index(objects, index, Embedder(3, lambda texts: [[1.0, 2.0]] * len(texts)))
+    answers = guarded_manual_retrieval(spark, data_dir, stored_chunks=index)
+    assert_same_rows(answers, run_sql(GUARDED_MANUAL_RETRIEVAL, data_dir))
 
 
 def test_a_refresh_embeds_only_new_changed_and_pending_products(spark, tmp_path):

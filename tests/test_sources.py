@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, checkout, deliver, frame, tuples, utc
+from tillhouse.operators.quality import TableShapeError
 from tillhouse.plans.history import bounded_history_scan, transaction_history_load
 from tillhouse.sources import retention
 from tillhouse.sources.evolution import SchemaChangeError, VersionedTable
@@ -47,6 +48,15 @@ def test_a_retry_neither_commits_nor_trips_over_what_a_crashed_write_left(spark,
     assert write_table(spark.range(3), str(tmp_path), mode).count() == 3
 
 
+def test_files_written_by_range_dont_overlap_and_share_out_a_hot_key(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("0 AS part", "if(id % 2 = 0, 500, id % 1000) AS key", "id")
+    write_table(rows, str(tmp_path / "t"), partition_by=["part"], cluster_by=["key"], by_range=True)
+    files = [pq.read_table(file)["key"].to_pylist() for file in sorted(tmp_path.glob("t/*/*.parquet"))]
+    in_file_order = [key for keys in files for key in keys]
+    assert in_file_order == sorted(in_file_order)
+    assert sum(500 in keys for keys in files) > 1
+
+
 def test_the_history_is_clustered_by_event_day_and_the_same_after_a_second_run(spark, tmp_path):
     rows = [checkout(store, "2026-09-09 23:59", store_id=store, business_date=date(2026, 9, 10)) for store in "cabca"]
     deliver(tmp_path, "pos_transactions", rows)
@@ -61,7 +71,7 @@ def test_a_refused_row_leaves_the_stored_history_intact(spark, tmp_path):
     deliver(tmp_path, "pos_transactions", [checkout("a")])
     transaction_history_load(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
     deliver(tmp_path, "pos_transactions", [checkout("b", cashier_id=None)])
-    with pytest.raises(Exception, match="null cashier_id"):
+    with pytest.raises(TableShapeError, match="null cashier_id"):
         transaction_history_load(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
     assert tuples(spark.read.parquet(str(tmp_path / "out/transaction_history")), "transaction_id") == [("a",)]
 
@@ -79,7 +89,7 @@ def test_a_bounded_scan_is_inclusive_and_opens_no_other_partition(spark, tmp_pat
     assert found(scan(until=utc("2026-09-10 12:00"), strict=True)) == "012"
     with pytest.raises(UnboundedScanError):
         scan(strict=True)
-    recent = scan()
+    recent = scan(stored_history=str(tmp_path / "out/transaction_history"))
     [outside] = (tmp_path / "out/transaction_history/transaction_date=2026-08-11").glob("*.parquet")
     outside.write_text("corrupted on purpose by the test")
     assert found(recent) == "1234"

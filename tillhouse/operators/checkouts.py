@@ -100,24 +100,17 @@ def with_basket_totals(transactions: DataFrame) -> DataFrame:
 
 
 def history_rows(checkouts: DataFrame) -> DataFrame:
-    """One history row per checkout, with its UTC ``transaction_date``.
-
-    A null id, store, cashier or time fails the job that computes the rows, without a separate checking pass.
-    """
-
-    def required(column: str) -> Column:
-        return F.coalesce(column, F.raise_error(f"the history refuses rows with a null {column}"))
-
-    rows = checkouts.select(
-        required("transaction_id").alias("transaction_id"),
-        required("store_id").alias("store_id"),
+    """One history row per checkout, with its UTC ``transaction_date``."""
+    rows = unique_checkouts(
+        checkouts,
+        "store_id",
         "pos_terminal_id",
-        required("cashier_id").alias("cashier_id"),
+        "cashier_id",
         "customer_id",
-        required("event_timestamp").alias("transaction_timestamp"),
+        F.col("event_timestamp").alias("transaction_timestamp"),
         F.col("subtotal_amount").alias("gross_amount"),
         F.col("discount").alias("discount_amount"),
         "card_number",
         "payment_method",
     )
-    return rows.distinct().withColumn("transaction_date", utc_date("transaction_timestamp"))
+    return rows.withColumn("transaction_date", utc_date("transaction_timestamp"))

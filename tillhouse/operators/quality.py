@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ TOTALS = "TOTALS"
 
 
 class TableShapeError(RuntimeError):
-    """A table doesn't have the columns or the number of rows that it must have."""
+    """A table doesn't have the columns, the values or the number of rows that it must have."""
 
 
 def check_shape(df: DataFrame, columns: Sequence[str], expected_rows: int) -> None:
@@ -25,6 +27,13 @@ def check_shape(df: DataFrame, columns: Sequence[str], expected_rows: int) -> No
         raise TableShapeError(f"there are {rows} rows, not {expected_rows}")
 
 
+def check_filled(df: DataFrame, columns: Sequence[str]) -> None:
+    """Fail if any of the columns holds a null. Parquet counts nulls per row group, so a clean table is barely read."""
+    offender = df.select(*columns).where(reduce(or_, map(F.isnull, columns))).first()
+    if offender is not None:
+        raise TableShapeError(f"a row has a null {' and '.join(name for name in columns if offender[name] is None)}")
+
+
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each named table, empty ones included."""
     return union_all(

@@ -98,6 +98,7 @@ def top_promo_offenders(
 def top_offender_audit(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """Pull every checkout of the top promo offender, in any store, with card numbers masked."""
     offender = top_promo_offenders(spark, data_dir, as_of=as_of, days=days, n=1).select("cashier_id", "alert_count")
+    # The ranking is cut to a single row, so it is safe to broadcast.
     theirs = read_table(spark, data_dir, "pos_transactions").join(F.broadcast(offender), "cashier_id")
     card = masks.card_number(F.col("card_number")).alias("masked_card_number")
     return unique_checkouts(

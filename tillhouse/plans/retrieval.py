@@ -20,9 +20,9 @@ from tillhouse.operators.telemetry import events_of
 from tillhouse.operators.vector_index import VectorIndex
 from tillhouse.plans.documents import read_documents
 from tillhouse.sources.incremental import UpsertTable
-from tillhouse.sources.readers import read_table
-from tillhouse.sources.workspace import materialize, output_folder
-from tillhouse.sources.writers import write_table
+from tillhouse.sources.readers import read_source, read_table
+from tillhouse.sources.workspace import materialize, output_folder, stage
+from tillhouse.sources.writers import table_exists, write_table
 
 PREVIEW_CHARS = 140
 WARRANTY_EMBEDDINGS = f"""product_id string, {URI} string, {CONTENT} string, {VECTOR} array<float>, status string,
@@ -50,13 +50,13 @@ def _stored_vectors(spark: SparkSession, data_dir: str, id_column: str) -> DataF
 
 
 def write_chunk_index(objects: DataFrame, target: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
-    """Replace the table of embedded manual chunks. The write fails on any vector that isn't of the embedder's size."""
+    """Replace the table of embedded manual chunks, unless some chunk gets no vector of the embedder's size."""
     chunks = chunk_text(extract_manuals(objects).select(URI, CONTENT), CONTENT)
     wrong_size = F.raise_error(F.concat(F.lit(f"no vector of {embedder.dimensions} numbers for a chunk of "), URI))
     checked = F.when(F.array_size(VECTOR) == embedder.dimensions, F.col(VECTOR)).otherwise(wrong_size)
-    return write_table(
-        embed_text(spread(chunks, *CHUNK), "chunk_content", embedder).withColumn(VECTOR, checked), target
-    )
+    embedded = embed_text(spread(chunks, *CHUNK), "chunk_content", embedder).withColumn(VECTOR, checked)
+    # An overwrite clears its target first, so an existing index is touched only once every chunk has passed.
+    return write_table(stage(embedded) if table_exists(objects.sparkSession, target) else embedded, target)
 
 
 def refresh_warranty_embeddings(objects: DataFrame, path: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
@@ -92,12 +92,19 @@ def guarded_manual_retrieval(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    stored_chunks: str | None = None,
     min_similarity: float = 0.70,
     embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
-    """Answer each logged troubleshooting query with a cited manual passage, or decline it, and store the answers."""
+    """Answer each logged troubleshooting query with a cited manual passage, or decline it, and store the answers.
+
+    ``stored_chunks`` is a chunk table made with the same embedder. Without one, it is built first.
+    """
     folder = output_folder(spark, output_dir)
-    chunks = write_chunk_index(read_documents(spark, data_dir), f"{folder}/manual_chunks", embedder)
+    if stored_chunks:
+        chunks = read_source(spark, stored_chunks)
+    else:
+        chunks = write_chunk_index(read_documents(spark, data_dir), f"{folder}/manual_chunks", embedder)
     queries = materialize(_logged_searches(spark, data_dir, "search_manuals"))
     answers = guarded_retrieval(queries, chunks, embedder, RetrievalGuard(min_similarity))
     return write_table(answers, f"{folder}/manual_answers").drop("answer")

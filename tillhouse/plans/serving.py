@@ -122,9 +122,8 @@ def salted_serving_rows(
     checkouts = read_table(spark, data_dir, "pos_transactions")
     keyed = with_salted_key(checkouts, entity_type, entity_column, "event_timestamp", buckets)
     target = f"{output_folder(spark, output_dir)}/salted_checkouts"
-    return write_table(
-        unique_checkouts(keyed, "salt", "row_key", "total"), target, partition_by=["salt"], cluster_by=["row_key"]
-    )
+    rows = unique_checkouts(keyed, "salt", "row_key", "total")
+    return write_table(rows, target, partition_by=["salt"], cluster_by=["row_key"], by_range=True)
 
 
 def salt_balance(spark: SparkSession, data_dir: str, *, buckets: int = SALT_BUCKETS) -> DataFrame:

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, location = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def _names(spark: SparkSession, path: str) -> Iterator[str]:
     file_system, location = hadoop_path(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else []

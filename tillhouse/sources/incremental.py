@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.relational import dedup_latest, rows_not_in, skew_join
-from tillhouse.sources.folders import exists, partition_values
+from tillhouse.sources.folders import any_match, exists, partition_values
 from tillhouse.sources.readers import literal_rows
 from tillhouse.sources.writers import overwrite_partitions
 
@@ -97,6 +97,12 @@ class AppendTable(BatchedTable):
 class UpsertTable(BatchedTable):
     """A table with one current row per key. A batch writes only what changed, and reading picks the newest."""
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current row of each key. After only a first load there is nothing to pick from, and no shuffle."""
+        stored = self._scan([self.path], before)
+        other_batches = "/".join([self.path, *("*" for _ in self.partition_by), f"{BATCH}=[!0]*"])
+        return self._current(stored) if any_match(self.spark, other_batches) else stored.select(*self.columns)
+
     def batch_ids(self) -> list[int]:
         """The batches that have written to a table without day partitions."""
         return sorted(map(int, partition_values(self.spark, self.path, BATCH)))

@@ -48,9 +48,13 @@ def table_exists(spark: SparkSession, target: str) -> bool:
     return folders.has_data(spark, target) if is_path(target) else spark.catalog.tableExists(target)
 
 
-def _arranged(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """Group rows into well-sized, sorted files. Rebalancing splits a large partition over many tasks."""
-    if partition_by:
+def _arranged(
+    df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str], by_range: bool = False
+) -> DataFrame:
+    """Group rows into well-sized, sorted files. Either way of shuffling splits a large partition over many tasks."""
+    if by_range:
+        df = df.repartitionByRange(*partition_by, *cluster_by, F.xxhash64(*df.columns))
+    elif partition_by:
         df = df.hint("rebalance", *partition_by)
     return df.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else df
 
@@ -61,12 +65,14 @@ def write_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
+    by_range: bool = False,
     dry_run: bool = False,
 ) -> DataFrame:
     """Write to a Parquet path or a catalog table, and return the table as it then stands.
 
-    Files are sorted by ``cluster_by``, so filters on those columns skip row groups and pages. A dry run writes
-    nothing and returns ``df``.
+    Files are sorted by ``cluster_by``, so filters on those columns skip row groups and pages. ``by_range`` also
+    gives each file a key range of its own, so they skip whole files, at the price of a sampling pass. A dry run
+    writes nothing and returns ``df``.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, got {mode!r}")
@@ -74,7 +80,8 @@ def write_table(
         return df
     if mode in ("ignore", "error") and not table_exists(df.sparkSession, target):
         mode = "append"
-    writer = _arranged(df, partition_by, cluster_by).write.mode(mode).option("partitionOverwriteMode", "static")
+    rows = _arranged(df, partition_by, cluster_by, by_range)
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     # Under the default attempt number, this write would also commit the task files that a crashed one left behind.
     writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
     if partition_by:
