@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, sample_dir, tuples
 from tillhouse.operators.cashier_windows import trailing_hour_features
-from tillhouse.operators.relational import skew_join, spread, top_k_per_group
+from tillhouse.operators.relational import skew_join, spread, spread_few_files, top_k_per_group
 from tillhouse.plans import inventory, retail, risk, serving, supply, telemetry
 
 SHUFFLE_EVERYTHING = {
@@ -52,6 +52,15 @@ def test_rows_are_spread_even_if_already_partitioned_by_their_key(spark):
     assert largest_task_share(spread(spark.range(1000).repartition(3).distinct(), "id")) < 0.2
 
 
+def test_only_a_table_with_fewer_splits_than_cores_is_shuffled_before_parsing(spark, configure):
+    path = f"{sample_dir('sf0.1')}/bronze_pos_events.parquet"
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    well_split = spark.read.parquet(path)
+    assert spread_few_files(well_split) is well_split
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    assert largest_task_share(spread_few_files(spark.read.parquet(path))) < 0.2
+
+
 def test_one_busy_cashier_occupies_all_tasks(spark, configure):
     configure(SHUFFLE_EVERYTHING)
     checkouts = spark.range(200_000).selectExpr(

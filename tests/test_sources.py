@@ -119,6 +119,17 @@ def test_expiry_archives_first_and_can_be_resumed_and_repeated(spark, tmp_path,
     assert spark.read.parquet(folder).count() == 3
 
 
+def test_expiry_takes_all_batches_of_a_day_out_of_a_streamed_table(spark, tmp_path):
+    schema = "key string, day date"
+    table = AppendTable(spark, str(tmp_path), schema, ["key"], ["day"])
+    for batch_id in range(2):
+        table.append(frame(spark, schema, [(f"a{batch_id}", MONDAY), (f"b{batch_id}", TUESDAY)]), batch_id)
+    spark.catalog.createTable("streamed_days", table.path)
+    spark.catalog.recoverPartitions("streamed_days")
+    assert expire_days(spark, "streamed_days", "day", TUESDAY) == [MONDAY]
+    assert sorted(tuples(spark.table("streamed_days"), "key")) == [("b0",), ("b1",)]
+
+
 def test_expiry_refuses_a_table_whose_files_it_would_delete(spark):
     write_table(frame(spark, "day date, x int", [(MONDAY, 1)]), "managed_days", partition_by=["day"])
     with pytest.raises(ValueError, match="external"):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -160,6 +161,28 @@ def test_every_tier_gets_each_message_once_and_dead_letters_keep_their_payload(s
     assert (tmp_path / "out/bronze/publish_date=2026-09-10").is_dir()
 
 
+def test_no_hostile_message_stops_a_stream(spark, tmp_path, feed):
+    # These payloads are made up for the test, to strain every cast and limit of the parser.
+    values = ["1e999", "-1e30", "9" * 60, "0." + "1" * 60]
+    values += ['"\\u0000\\ud800"', "[" * 5000 + "]" * 5000, '[{"quantity": 1e99}]']
+    fields = ["total", "discount", "total_quantity", "business_date", "items", "basket", "gross_total", "currency"]
+    messages = [message(number, "2026-09-10", f"t{number}") for number in range(len(values) * len(fields))]
+    for sent, (field, value) in zip(messages, product(fields, values)):
+        sent["payload"] = f'{sent["payload"][:-1]}, "{field}": {value}}}'
+    for at in ("0000-01-01T00:00:00+18:00", "9999-12-31T23:59:59-18:00", "1582-10-10T00:00:00Z"):
+        messages.append(message(len(messages), "2026-09-10", at, at))
+    strict = [sent | {"topic": "strict", "message_id": 1000 + sent["message_id"]} for sent in messages]
+    deliver(tmp_path, "pos_messages", messages + strict)
+
+    assert ingestion.checkout_contract_gate(spark, str(tmp_path)).count() == len(strict)
+    routes = bag(ingestion.checkout_medallion_ingest(spark, str(tmp_path)), "route")
+    assert routes.total() == len(messages)
+    live = LivePath(spark, str(tmp_path / "out"))
+    for _ in range(2):
+        feed(live, "pos_messages", messages)
+    assert live.enriched.read().count() == live.cashiers.scores.read().count() == routes[("conformed",)] > 0
+
+
 def test_a_replay_is_dropped_a_year_later(spark, tmp_path, feed):
     job = ReplayFilter(spark, str(tmp_path / "out"))
     ids = ["TXN-20260910-0000001", "undated", "TXN-20261345-0000001"]

@@ -26,9 +26,11 @@ def spread(df: DataFrame, *unique_key: str) -> DataFrame:
 
 
 def spread_few_files(table: DataFrame) -> DataFrame:
-    """``spread`` a table whose rows are costly to parse, if it has too few files to occupy the cores by itself."""
-    file_count = len(table._jdf.inputFiles())
-    return spread(table) if 2 * file_count <= table.sparkSession.sparkContext.defaultParallelism else table
+    """``spread`` a table whose rows are costly to parse, if it is a few small files that would leave cores idle."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    # Counted on the JVM side, as the file list of a large table is slow to bring over.
+    few_files = 2 * len(table._jdf.inputFiles()) <= cores
+    return spread(table) if few_files and table.rdd.getNumPartitions() <= cores else table
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -136,7 +136,11 @@ def variable_length_paths(graph: PropertyGraph, min_hops: int, max_hops: int) ->
 
 
 def hub_served_positions(graph: PropertyGraph) -> DataFrame:
-    """The positions that each supplier serves through a hub, with the item's ``alternate_suppliers``."""
+    """The positions that each supplier serves through a hub, with the item's ``alternate_suppliers``.
+
+    Each hop is made distinct before the next, so parallel shipments don't multiply rows. The one list per item
+    holds distinct suppliers, however many lots they made.
+    """
     legs = shipment_legs(graph)
     inbound = legs.where(F.col("to_hub") & (F.col("source_id") == F.col("batch_id")))
     hubs = inbound.select("batch_id", F.col("target_id").alias("source_id")).distinct()
