@@ -8,7 +8,8 @@ from tillhouse.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # All cores, and a second attempt for a failed task, as a cluster would give it.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",

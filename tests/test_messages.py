@@ -83,3 +83,10 @@ def test_a_live_event_is_typed_and_keeps_the_terminals_date(spark):
     assert tuples(event, *columns) == [
         (utc("2026-09-10 16:00"), date(2026, 9, 11), Decimal("9.99"), [-1, None], None, True)
     ]
+
+
+def test_numbers_are_read_alike_in_every_notation(spark):
+    payloads = [live(total=1.005, total_quantity=20), live(total=1.005, total_quantity=20.0)]
+    payloads.append(live()[:-1] + ', "total": 101e-2, "total_quantity": 2e1}')
+    events = conform_events(on_bus(spark, "live", payloads))
+    assert tuples(events, "event.total", "event.total_quantity") == [(Decimal("1.01"), 20)] * 3

@@ -22,7 +22,7 @@ from tests.support import (
     utc,
 )
 from tillhouse.operators.scoring import UNSCORED
-from tillhouse.plans import ingestion, risk, risk_sql, serving, serving_sql, supply
+from tillhouse.plans import ingestion, inventory, risk, risk_sql, serving, serving_sql, supply
 from tillhouse.sources.readers import stream_table
 from tillhouse.streaming.export import AlertExport, EnrichedTable, TransactionExport
 from tillhouse.streaming.ingest import MedallionIngest, ReplayFilter
@@ -31,7 +31,7 @@ from tillhouse.streaming.live_path import LivePath
 from tillhouse.streaming.risk import CashierScoring, OrderAnomalyAlerts, OverrideWindows
 from tillhouse.streaming.watermarked import dedup_replays, late_tolerant_stats
 
-STREAMED_TABLES = ("pos_transactions", "pos_messages", "anomaly_alerts")
+STREAMED_TABLES = ("pos_transactions", "pos_messages", "anomaly_alerts", "bronze_pos_events")
 STATIC_TABLES = (
     "store_inventory", "store_nodes", "supplier_nodes", "batch_lot_nodes", "customer_nodes", "supply_edges"
 )
@@ -82,6 +82,7 @@ def feed(spark, tmp_path):
         ingestion.checkout_medallion_ingest,
         ingestion.checkout_contract_gate,
         ingestion.ingest_health_stream,
+        inventory.ledger_refresh_stream,
         risk.cashier_abuse_scoring_stream,
         risk.override_window_stream,
         serving.enriched_transaction_export,

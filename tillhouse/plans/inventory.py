@@ -24,8 +24,8 @@ from tillhouse.operators.ledger import (
     status_summary,
 )
 from tillhouse.plans.defaults import BUSINESS_DAY, LEDGER_START
-from tillhouse.plans.reconciliation import LedgerSources, run_reconciliation, sales_of
-from tillhouse.sources.readers import read_source, read_table, within
+from tillhouse.plans.reconciliation import IncrementalLedger, LedgerRefresh, LedgerSources, run_reconciliation, sales_of
+from tillhouse.sources.readers import read_source, read_table, stream_table, within
 from tillhouse.sources.workspace import output_folder
 
 
@@ -58,6 +58,24 @@ def nightly_inventory_reconciliation(
     return most_urgent_first(run.ledger)
 
 
+def ledger_refresh_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    start: date | None = LEDGER_START,
+    until: date | None = BUSINESS_DAY,
+) -> DataFrame:
+    """Bring the ledger under ``output_dir`` up to date with the files that landed since the last run.
+
+    Keep the date range the same from run to run, with ``until`` open for a ledger that goes on growing. New stock
+    counts change every date, so they call for a new ``output_dir``.
+    """
+    ledger = IncrementalLedger(output_folder(spark, output_dir), stock_baseline(spark, data_dir), start, until)
+    LedgerRefresh(ledger).catch_up(stream_table(spark, data_dir, "bronze_pos_events"))
+    return ledger.read()
+
+
 def ledger_rows(
     spark: SparkSession,
     data_dir: str,

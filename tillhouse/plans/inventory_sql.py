@@ -92,6 +92,7 @@ def status_summary_of(raw: str) -> str:
 _LANDED = "bronze_pos_events"
 
 NIGHTLY_INVENTORY_RECONCILIATION = ledger_of(_LANDED)
+LEDGER_REFRESH_STREAM = NIGHTLY_INVENTORY_RECONCILIATION
 LEDGER_STATUS_SUMMARY = status_summary_of(_LANDED)
 STORE_DAILY_REVENUE = _revenue(_LANDED)
 ITEM_DAILY_UNITS = _units(_LANDED)

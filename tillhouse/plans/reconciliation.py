@@ -30,6 +30,7 @@ from tillhouse.operators.relational import skew_join, spread_few_files
 from tillhouse.sources.readers import declared_columns, read_source, table_path, within
 from tillhouse.sources.workspace import materialize
 from tillhouse.sources.writers import empty_days, overwrite_partitions, table_exists, write_table
+from tillhouse.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -190,6 +191,22 @@ class IncrementalLedger:
         return inside.unionByName(rivals, allowMissingColumns=True)
 
 
+class LedgerRefresh(StreamJob):
+    """Feeds the landing table to an incremental ledger. The checkpoint remembers which files it has taken in."""
+
+    name = "ledger_refresh"
+
+    def __init__(self, ledger: IncrementalLedger) -> None:
+        super().__init__(ledger.baseline.sparkSession, ledger.folder)
+        self.ledger = ledger
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            self.ledger.load(batch)
+        else:
+            self.ledger.apply(batch)
+
+
 def _dates(rows: DataFrame) -> list[date]:
     """The business dates that occur. The calendar bounds how many there can be."""
     return [day for (day,) in rows.select(DAY).dropna().distinct().collect()]
