@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, sample_dir, tuples
 from tillhouse.operators.cashier_windows import trailing_hour_features
-from tillhouse.operators.relational import skew_join, spread, spread_few_files, top_k_per_group
+from tillhouse.operators.relational import narrow_to, skew_join, spread, spread_few_files, top_k_per_group
 from tillhouse.plans import inventory, retail, risk, serving, supply, telemetry
 
 SHUFFLE_EVERYTHING = {
@@ -38,6 +38,14 @@ def test_a_hot_key_is_split_even_between_two_groupings_on_it(configure, skewed):
     assert "skew=true" in final_plan(skew_join(skewed, totals, "key").groupBy("key").agg(share))
 
 
+@pytest.mark.parametrize("max_bytes, is_broadcast", [(10_000, True), (100, False)])
+def test_keys_are_broadcast_only_up_to_a_measured_size(spark, configure, skewed, max_bytes, is_broadcast):
+    configure(SHUFFLE_EVERYTHING)
+    narrowed = narrow_to(skewed.select("key"), spark.range(-5, 5).toDF("key"), ["key"], max_bytes)
+    assert ("Broadcast" in final_plan(narrowed)) == is_broadcast
+    assert set(tuples(narrowed)) == set(zip(range(5)))
+
+
 def test_groups_are_trimmed_to_their_top_rows_before_the_shuffle(skewed):
     plan = final_plan(top_k_per_group(skewed, ["key"], ["id"], 3, "rank"))
     assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit .*Partial", plan)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.timestamps import utc_date
 from tillhouse.operators.graph import Edge, Node, PropertyGraph
 from tillhouse.operators.relational import skew_join
-from tillhouse.operators.supply_chain import FLAGGED
+from tillhouse.operators.supply_chain import FLAGGED, production
 from tillhouse.operators.traversal import connected_components
 from tillhouse.sources.workspace import materialize
 
@@ -33,11 +33,6 @@ def _sales_paths(graph: PropertyGraph, supplier: Column | None = None, customer:
     )
 
 
-def _flagged_lot_sales(graph: PropertyGraph, customer: Column | None = None) -> DataFrame:
-    lot = Node("lot", "BatchLot", F.col("qa_inspection_status") == FLAGGED)
-    return graph.match(lot, (Edge("sale", "SOLD"), Node("customer", "Customer", customer)))
-
-
 def _lot_is_unsafe() -> Column:
     return (F.col("lot.qa_inspection_status") == FLAGGED) | F.col("lot.recall_status").contains("RECALL")
 
@@ -146,7 +141,8 @@ def vip_exposures(graph: PropertyGraph, min_risk: float = HIGH_RISK) -> DataFram
 
 def recall_contacts(graph: PropertyGraph) -> DataFrame:
     """The buyer and serial number of each unit of a flagged lot, by lot and newest purchase first."""
-    contacts = _flagged_lot_sales(graph).select(
+    flagged = Node("lot", "BatchLot", F.col("qa_inspection_status") == FLAGGED)
+    contacts = graph.match(flagged, (Edge("sale", "SOLD"), Node("customer", "Customer"))).select(
         F.col("sale.edge_id").alias("sale_edge_id"),
         *_fields("lot", "batch_id", "harmful_material_defect", "item_name", "unit_price_usd"),
         "customer.customer_id",
@@ -179,14 +175,24 @@ def blast_radius(graph: PropertyGraph, customer_id: str, min_risk: float = HIGH_
     )
 
 
+def _buyers_of(graph: PropertyGraph, lots: DataFrame, by: str) -> DataFrame:
+    """The distinct known buyers of some lots, per value of one of the lots' columns.
+
+    Repeat purchases are folded before each join, so neither a best-selling lot nor the walk-ins swamp one.
+    """
+    sales = graph.edges("SOLD").select(F.col("source_id").alias("batch_id"), F.col("target_id").alias("customer_id"))
+    buyers = skew_join(sales.distinct(), lots.distinct(), "batch_id").select("customer_id", by).distinct()
+    return skew_join(buyers, graph.nodes("Customer"), "customer_id", "left_semi")
+
+
 def co_exposure(graph: PropertyGraph, min_risk: float = HIGH_RISK) -> DataFrame:
     """For each customer of a high-risk supplier, an estimate of how many others share such a supplier.
 
     The pairs would be quadratic, so each supplier's customers become one sketch and sketches are merged instead.
     Customers with the same suppliers have the same answer, so only one of each such circle does the merging.
     """
-    paths = _sales_paths(graph, F.col("risk_score") >= min_risk)
-    exposures = materialize(paths.select("customer.customer_id", "supplier.supplier_id").distinct())
+    risky = production(graph).where(F.col("supplier.risk_score") >= min_risk)
+    exposures = materialize(_buyers_of(graph, risky.select("lot.batch_id", "supplier.supplier_id"), "supplier_id"))
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS)
     sketches = exposures.groupBy("supplier_id").agg(sketch.alias("sketch"))
     circle = ["risky_supplier_count", "supplier_digest"]
@@ -207,8 +213,8 @@ def exposure_clusters(graph: PropertyGraph) -> DataFrame:
     would link everything. Each buyer ties their lots to their smallest one, which connects the same lots as all
     pairs would.
     """
-    sales = _flagged_lot_sales(graph, F.col("customer_id") != WALK_INS)
-    purchases = materialize(sales.select("customer.customer_id", "lot.batch_id").distinct())
+    flagged = graph.nodes("BatchLot").where(F.col("qa_inspection_status") == FLAGGED).select("batch_id")
+    purchases = materialize(_buyers_of(graph, flagged, "batch_id").where(F.col("customer_id") != WALK_INS))
     buyers = purchases.groupBy("customer_id").agg(F.min("batch_id").alias("node"))
     clusters = connected_components(skew_join(purchases, buyers, "customer_id").select("batch_id", "node"))
 

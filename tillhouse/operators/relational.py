@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.timestamps import period_start
+from tillhouse.sources.workspace import materialize
 
 # Up to this rank Spark trims every group inside each map task, before the shuffle.
 _MAP_SIDE_RANK_LIMIT = 1000
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BROADCAST_ROW_OVERHEAD = 64
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -59,6 +62,20 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def narrow_to(rows: DataFrame, keys: DataFrame, on: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Inner-join a large table to distinct ``keys``, for callers to whom repeated rows mean nothing.
+
+    The keys are computed and measured first. If they are small they are broadcast, and the table, which Spark
+    would start to shuffle before knowing that, stays where it is. If not, its repeats are folded ahead of the
+    join: they compress too well for adaptive execution to see them as a hot key.
+    """
+    keys = materialize(keys)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BROADCAST_ROW_OVERHEAD
+    if (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes:
+        return rows.join(F.broadcast(keys), list(on))
+    return skew_join(rows.distinct(), keys, on)
+
+
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 

@@ -26,7 +26,7 @@ from tillhouse.operators.ledger import (
     with_row_change,
 )
 from tillhouse.operators.quality import TableShapeError, check_shape
-from tillhouse.operators.relational import skew_join, spread_few_files
+from tillhouse.operators.relational import narrow_to, spread_few_files
 from tillhouse.sources.readers import declared_columns, read_source, table_path, within
 from tillhouse.sources.workspace import materialize
 from tillhouse.sources.writers import empty_days, overwrite_partitions, table_exists, write_table
@@ -148,9 +148,9 @@ class IncrementalLedger:
 
     def apply(self, increment: DataFrame) -> DataFrame:
         """Take in more raw checkouts, and return the ledger with the ``row_change`` that this made to each row."""
-        arrived = materialize(self._versions_in(increment))
+        arrived = materialize(self._versions_in(increment).distinct())
         versions = self._add_versions(arrived)
-        affected = skew_join(versions, arrived.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        affected = _of_same_transactions(versions.select("transaction_id", DAY), arrived)
         touched = _dates(affected.where(within(DAY, self.start, self.until)))
         on_touched_date = F.col(DAY).isin(touched)
 
@@ -167,7 +167,7 @@ class IncrementalLedger:
     def _add_versions(self, arrived: DataFrame) -> DataFrame:
         stored = read_source(arrived.sparkSession, self.versions_path, arrived.schema)
         same_dates = stored.where(F.col(DAY).isin(_dates(arrived)) | F.col(DAY).isNull())
-        unseen = skew_join(arrived, same_dates.select("message_id").distinct(), "message_id", "left_anti")
+        unseen = arrived.join(same_dates.select("message_id").distinct(), "message_id", "left_anti")
         return write_table(unseen, self.versions_path, "append", partition_by=[DAY])
 
     def _sales(self, versions: DataFrame) -> DataFrame:
@@ -187,8 +187,7 @@ class IncrementalLedger:
         on_dates = F.col(DAY).isin(dates).eqNullSafe(True)
         inside = versions.where(on_dates)
         outside = versions.where(~on_dates).select("transaction_id", *LANDING_ORDER)
-        rivals = skew_join(outside, inside.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        return inside.unionByName(rivals, allowMissingColumns=True)
+        return inside.unionByName(_of_same_transactions(outside, inside), allowMissingColumns=True)
 
 
 class LedgerRefresh(StreamJob):
@@ -207,6 +206,10 @@ class LedgerRefresh(StreamJob):
             self.ledger.apply(batch)
 
 
+def _of_same_transactions(versions: DataFrame, others: DataFrame) -> DataFrame:
+    return narrow_to(versions, others.select("transaction_id").distinct(), ["transaction_id"])
+
+
 def _dates(rows: DataFrame) -> list[date]:
     """The business dates that occur. The calendar bounds how many there can be."""
     return [day for (day,) in rows.select(DAY).dropna().distinct().collect()]
