@@ -1,4 +1,7 @@
-"""DataFrame transformations. They take DataFrames and settings, and never read the clock."""
+"""DataFrame transformations. They take DataFrames and settings, and never read the clock.
+
+Most are lazy. Those that have to measure an intermediate result, or read one several times, compute it when called.
+"""
 
 import sys
 
