@@ -1,5 +1,7 @@
 """Every job with a fixed result gives the rows that its DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -19,17 +21,33 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+def run_selected_jobs(spark, request, data_dir):
+    """Run the jobs of the selected tests that use a fixture. On small tables one job leaves most cores idle."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def on_samples(spark, request):
+    return run_selected_jobs(spark, request, sample_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_nothing(spark, request, empty_dir):
+    return run_selected_jobs(spark, request, empty_dir)
+
+
 @each_job
-def test_on_sample_tables(spark, job, statement):
-    data_dir = sample_dir("sf0.01")
-    expected = run_sql(statement, data_dir)
+def test_on_sample_tables(on_samples, job, statement):
+    expected = run_sql(statement, sample_dir("sf0.01"))
     assert expected.num_rows
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(on_samples[job].result(), expected)
 
 
 @each_job
-def test_on_empty_tables(spark, empty_dir, job, statement):
-    assert_same_rows(job(spark, empty_dir), run_sql(statement, empty_dir))
+def test_on_empty_tables(on_nothing, empty_dir, job, statement):
+    assert_same_rows(on_nothing[job].result(), run_sql(statement, empty_dir))
 
 
 @pytest.mark.parametrize(
