@@ -1,61 +1,32 @@
-"""Graph searches of unlimited depth. Both run eagerly, and keep each pass as a table in the shared folder."""
+"""Graph searches of unlimited depth. Both run eagerly, and keep their passes as tables in the shared folder."""
 
-from collections.abc import Iterator
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import skew_join, union_all
-from tillhouse.sources.workspace import materialize, stage
+from tillhouse.operators.relational import skew_join
+from tillhouse.sources.workspace import Scratch
 
-# The most legs that one row may hold for a search inside it.
-MAX_LEGS_IN_ROW = 1000
-# The most links that one task resolves by itself, in under a second and a few tens of megabytes.
-MAX_LINKS_IN_TASK = 100_000
 
-
-def _search_within_rows(legs: DataFrame) -> DataFrame:
-    """Breadth-first search over each lot's legs gathered in one array: one shuffle, whatever the depth."""
-
-    def advance(state: Column, hops: Column) -> Column:
-        leaving = F.filter("legs", lambda leg: F.array_contains(state["frontier"], leg["source_id"]))
-        frontier = F.array_except(leaving["target_id"], state["reached"]["store_id"])
-        found = F.transform(frontier, lambda store: F.struct(store.alias("store_id"), hops.alias("min_hops")))
-        further = F.struct(frontier.alias("frontier"), F.concat(state["reached"], found).alias("reached"))
-        return F.when(F.size(state["frontier"]) == 0, state).otherwise(further)
-
-    nothing = F.array().cast("array<struct<store_id string, min_hops int>>")
-    start = F.struct(F.array("batch_id").alias("frontier"), nothing.alias("reached"))
-    reached = F.aggregate(F.sequence(F.lit(1), F.size("legs")), start, advance, lambda state: state["reached"])
-    lots = legs.groupBy("batch_id").agg(F.collect_list(F.struct("source_id", "target_id")).alias("legs"))
-    return lots.select("batch_id", F.inline(reached))
-
-
-def _search_by_joins(legs: DataFrame) -> DataFrame:
-    """Breadth-first search with one join per hop, which spreads a single lot over the whole cluster."""
-    legs = stage(legs)
-    arrival = ["batch_id", F.col("target_id").alias("store_id")]
-    levels = [stage(legs.where(F.col("source_id") == F.col("batch_id")).select(*arrival))]
-    while not levels[-1].isEmpty():
-        frontier = levels[-1].withColumnRenamed("store_id", "source_id")
-        onward = skew_join(legs, frontier, ["batch_id", "source_id"], "left_semi").select(*arrival).distinct()
-        levels.append(stage(onward.join(union_all(levels), ["batch_id", "store_id"], "left_anti")))
-    return union_all(level.withColumn("min_hops", F.lit(hops)) for hops, level in enumerate(levels, start=1))
-
-
-def fewest_hops(legs: DataFrame, max_legs_in_row: int = MAX_LEGS_IN_ROW) -> DataFrame:
+def fewest_hops(legs: DataFrame) -> DataFrame:
     """Every ``store_id`` that a lot reaches over its own legs, with the ``min_hops`` it takes.
 
     A leg has a ``batch_id``, a ``source_id`` and a ``target_id``, and a lot's first legs start at the lot itself.
-    Lots are counted first: the many small ones are searched within one row each, any large ones by joins.
+    This is a breadth-first search with one join per hop, which spreads even a single lot over the whole cluster.
+    Each hop adds only the stores it newly reached to the table of visits.
     """
-    distinct = legs.select("batch_id", "source_id", "target_id").distinct()
-    large = materialize(legs.groupBy("batch_id").count().where(F.col("count") > max_legs_in_row).select("batch_id"))
-    if large.isEmpty():
-        return _search_within_rows(distinct)
-    small_legs, large_legs = (skew_join(distinct, large, "batch_id", how) for how in ("left_anti", "left_semi"))
-    return _search_within_rows(small_legs).unionByName(_search_by_joins(large_legs))
+    scratch = Scratch(legs.sparkSession)
+    legs = scratch.keep("legs", legs.select("batch_id", "source_id", "target_id").distinct())
+    arrival = ["batch_id", F.col("target_id").alias("store_id")]
+    reached = legs.where(F.col("source_id") == F.col("batch_id")).select(*arrival)
+    for hops in count(1):
+        visited = scratch.extend("visited", reached.withColumn("min_hops", F.lit(hops)))
+        frontier = visited.where(F.col("min_hops") == hops).select("batch_id", F.col("store_id").alias("source_id"))
+        if frontier.isEmpty():
+            return visited
+        onward = skew_join(legs, frontier, ["batch_id", "source_id"], "left_semi").select(*arrival).distinct()
+        reached = onward.join(visited, ["batch_id", "store_id"], "left_anti")
 
 
 def _simple_links(links: DataFrame) -> DataFrame:
@@ -69,46 +40,39 @@ def _relabel(links: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``: the one with the least seeded hash among itself and its neighbours."""
-    first, second = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab")
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(first, second).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+    """Each ``node`` with its ``leader``: the neighbour with the least draw, or that neighbour's choice if less still.
 
+    Following the second choice lets a star of any size collapse in one pass.
+    """
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nodes of some links in column ``a``, each with one node that stands for its component in ``b``."""
-    parents, schema = {}, None
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
+    def draw(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
 
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(b)] = root(a)
-    if parents:
-        yield pa.record_batch([list(parents), list(map(root, parents))], schema=schema)
+    offers = (F.struct(F.col(end).alias("node"), draw(other).alias("offer")) for end, other in ("ab", "ba"))
+    choices = links.select(F.inline(F.array(*offers))).groupBy("node").agg(F.min("offer").alias("choice"))
+    onward = skew_join(choices.withColumn("chosen", F.col("choice.id")), choices.toDF("chosen", "second"), "chosen")
+    return onward.select("node", F.least("choice", "second")["id"].alias("leader"))
 
 
-def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that the two columns of ``links`` tie to another, with the smallest node of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into its
-    leader. That removes a constant share of the nodes, so the passes are logarithmic in number even on a long
-    chain. The last passes would be all overhead, so one task finishes once the links are counted to be few.
+    leader, until no link is left. A pass removes a constant share of the nodes, so the passes are logarithmic in
+    number even on a long chain.
     """
-    remaining, passes = stage(_simple_links(links)), []
-    while remaining.count() > max_links_in_task:
-        passes.append(stage(_leaders(remaining, seed=len(passes))))
-        remaining = stage(_simple_links(_relabel(_relabel(remaining, "a", passes[-1]), "b", passes[-1])))
-
-    roots = remaining.coalesce(1).mapInArrow(_union_find, remaining.schema).toDF("node", "leader")
+    scratch, passes = Scratch(links.sparkSession), []
+    remaining = scratch.keep("links-0", _simple_links(links))
+    while not remaining.isEmpty():
+        leaders = scratch.keep(f"leaders-{len(passes)}", _leaders(remaining, seed=len(passes)))
+        passes.append(leaders)
+        contracted = _simple_links(_relabel(_relabel(remaining, "a", leaders), "b", leaders))
+        remaining = scratch.keep(f"links-{len(passes) % 2}", contracted)
+
+    roots = passes.pop() if passes else remaining.toDF("node", "leader")
     for leaders in reversed(passes):
         merged = skew_join(leaders, roots.toDF("leader", "root"), "leader", "left")
         roots = merged.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = stage(roots)
+    roots = scratch.keep("roots", roots)
     names = roots.groupBy("leader").agg(F.min("node").alias("component"))
     return skew_join(roots, names, "leader").select("node", "component")

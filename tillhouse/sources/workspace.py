@@ -58,6 +58,10 @@ class Scratch:
         """Write a DataFrame and read it back, which gives it a short plan and a measured size."""
         return write_table(df, f"{self._folder}/{name}")
 
+    def extend(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table, which they may be derived from, and read all of it back."""
+        return write_table(df, f"{self._folder}/{name}", "append")
+
 
 def stage(df: DataFrame) -> DataFrame:
     """Keep a DataFrame as a table of its own in the shared folder.
