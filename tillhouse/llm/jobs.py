@@ -3,14 +3,19 @@
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.chats import render_conversations
 from tillhouse.llm.decontamination import flag_contamination
+from tillhouse.llm.near_duplicates import Similarity, group_near_duplicates
 from tillhouse.llm.pieces import encode_pieces
 from tillhouse.llm.quality import judge_quality
+from tillhouse.llm.repeats import remove_repeats
+from tillhouse.llm.secret_examples import starter_filter
+from tillhouse.llm.secret_scan import SecretFilter, scan_secrets
 from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.toxicity import THRESHOLD, Voting, score_toxicity
 from tillhouse.llm.urls import UrlRule, judge_urls
 from tillhouse.sources.readers import table_path
 from tillhouse.sources.workspace import output_folder
@@ -55,6 +60,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
 
 
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, *, voting: Voting = Voting()) -> DataFrame:
+    """Score each document's toxicity by its nearest labelled examples, holding a fifth of the labels out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_held_out())
+    nearest = F.get("evidence", 0)
+    return score_toxicity(read_corpus(spark, data_dir), labels, voting).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        nearest["example"].alias("nearest_example"),
+        nearest["cosine"].alias("nearest_cosine"),
+    )
+
+
 def token_id_files(
     spark: SparkSession,
     data_dir: str,
@@ -70,6 +93,18 @@ def token_id_files(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def secret_findings(spark: SparkSession, data_dir: str, *, model: SecretFilter | None = None) -> DataFrame:
+    """Find the credentials in each document, and give its text with them redacted."""
+    docs = read_corpus(spark, data_dir)
+    return scan_secrets(docs, model or starter_filter(docs)).select(
+        "doc_id",
+        F.size("findings").cast("long").alias("n_candidates"),
+        F.size(F.filter("findings", lambda finding: finding["is_secret"])).cast("long").alias("n_secrets"),
+        "findings",
+        "redacted",
+    )
+
+
 def url_verdicts(
     spark: SparkSession, data_dir: str, *, rules: Iterable[UrlRule] = URL_RULES, default: str = "allow"
 ) -> DataFrame:
@@ -77,6 +112,23 @@ def url_verdicts(
     return judge_urls(read_corpus(spark, data_dir, "pages"), rules, default)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str, *, min_bytes: int = 50) -> DataFrame:
+    """Cut from each document the passages that an earlier one has, and report what went and a digest of the rest."""
+    n_remaining = F.length("remaining")
+    return remove_repeats(read_corpus(spark, data_dir), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - n_remaining).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, *, similarity: Similarity = Similarity()) -> DataFrame:
+    """Group the documents that are copies or near copies of each other, and mark the one to keep."""
+    return group_near_duplicates(read_corpus(spark, data_dir), similarity)
+
+
 def sentence_pieces(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
     """Encode and decode each document with a SentencePiece model, and give digests to compare runs by."""
     encoded = encode_pieces(read_corpus(spark, data_dir), model_file or tokenizer_path(PIECE_MODEL), round_trip=True)

@@ -1,66 +1,99 @@
 """Token ids from a ``tokenizers`` definition, for a batch of texts at a time."""
 
+import codecs
 import json
+import string
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.arrays import bounds_of, flat_bytes
+from tillhouse.llm.arrays import flat_bytes, flat_lists
 from tillhouse.llm.chunk_cache import ChunkCache
 
 # Every white-space character outside ASCII starts with one of these bytes.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_CHUNKS_PER_CALL = 1024
+_WIDE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
+# Below this character, all current versions of Unicode agree on what is a letter.
+_STABLE_LETTERS_END = "ࠀ"
+
+
+def _byte_alphabet() -> str:
+    """The character that spells each byte in a byte-level vocabulary: itself if printable, else the next spare one."""
+    alphabet, spare = set(ByteLevel.alphabet()), map(chr, count(256))
+    return "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether nothing but the standard byte-level splitter decides where the words of a text are."""
+    splitter = definition["pre_tokenizer"] or {}
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or definition["normalizer"] or definition["model"].get("dropout"))
+        and not any(
+            token["rstrip"] or token["single_word"] or " " in token["content"] or token["content"].isalpha()
+            for token in definition["added_tokens"]
+        )
+    )
+
+
+def _byte_class(members: set[int]) -> bytes:
+    return bytes(byte in members for byte in range(256))
+
+
+def _in_class(data: np.ndarray, byte_class: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(byte_class), bool)
 
 
 class IdEncoder:
-    """Gives the ids that the library gives for each whole text, without special tokens, truncation or padding."""
+    """Gives the ids that the library gives for each whole text, without adding special tokens, cutting or padding.
+
+    The texts of a byte-level tokenizer are cut where its splitter is sure to cut too, so that the words can be
+    cached. Those of any other tokenizer go to the library whole.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._starts_word = _word_starts(json.loads(definition))
+        settings = json.loads(definition)
+        self._byte_level = _is_plain_byte_level(settings)
+        ordinary = set(range(ord("!"), 256)).difference(*(t["content"].encode() for t in settings["added_tokens"]))
+        self._visible = _byte_class(ordinary - _WIDE_SPACE_LEADS)
+        self._punctuation = _byte_class(ordinary & set(string.punctuation.encode()))
+        self._letters = _byte_class(set(string.ascii_letters.encode()))
+        self._alphabet, self._model = _byte_alphabet(), self._tokenizer.model
         self._cache = ChunkCache(self._encode_chunks, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         data, bounds = flat_bytes(texts)
+        return self._cache.encode(data, bounds, self._word_starts(data, bounds) if self._byte_level else bounds)
+
+    def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The spaces before something visible in the same text, and the punctuation marks after a letter."""
         is_space = data == ord(" ")
         is_space[bounds[bounds > 0] - 1] = False
-        spaces = np.flatnonzero(is_space)
-        return self._cache.encode(data, bounds, spaces[self._starts_word[data[spaces + 1]]])
-
-    def _encode_chunks(self, chunks: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [], []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = [chunk.decode() for chunk in chunks[start : start + _CHUNKS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.array(ids, np.uint32), bounds_of(np.concatenate(sizes))
-
+        spaces, marks = np.flatnonzero(is_space), np.flatnonzero(_in_class(data, self._punctuation))
+        opening, closing = _in_class(data[spaces + 1], self._visible), _in_class(data[marks - 1], self._letters)
+        return np.concatenate([spaces[opening], marks[closing]])
 
-def _word_starts(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows.
+    def _encode_chunk(self, chunk: bytes) -> list[int]:
+        text = chunk.decode()
+        is_word = text.removeprefix(" ").isalpha() and (text.isascii() or max(text) < _STABLE_LETTERS_END)
+        if is_word and self._byte_level:
+            # The splitter would leave one word whole, and skipping it halves the cost.
+            spelled, _ = codecs.charmap_decode(chunk, "strict", self._alphabet)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    The byte-level splitter starts a new word at every space that stands before something visible. For other kinds
-    of tokenizer no such rule is known, so their texts stay whole.
-    """
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    splits_at_spaces = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition["normalizer"] or definition["model"].get("dropout"))
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
-    )
-    starts = (np.arange(256) > ord(" ")) & splits_at_spaces
-    starts[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return starts
+    def _encode_chunks(self, chunks: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return flat_lists(pa.array(list(map(self._encode_chunk, chunks)), pa.list_(pa.uint32())))
 
 
 @lru_cache(maxsize=1)
