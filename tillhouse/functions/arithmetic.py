@@ -21,9 +21,15 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def _as_decimal(value: Column, data_type: str) -> Column:
+    """A cast that fails on NaN, infinite and oversized numbers, which would otherwise drop out of a total unseen."""
+    refusal = F.raise_error(F.concat(value.cast("string"), F.lit(f" is outside the range of {data_type}")))
+    return F.coalesce(value.try_cast(data_type), F.when(value.isNotNull(), refusal))
+
+
 def to_cents(amount: Column) -> Column:
     """An amount in whole cents, rounded half up."""
-    return (amount.try_cast(MONEY) * 100).cast("long")
+    return (_as_decimal(amount, MONEY) * 100).cast("long")
 
 
 def from_cents(cents: Column) -> Column:
@@ -41,12 +47,12 @@ def ratio_half_up(numerator: Column, denominator: Column, digits: int) -> Column
 
 def exact_sum(value: Column, digits: int) -> Column:
     """Aggregate: doubles summed as the decimals they print as, then rounded half up."""
-    return F.round(F.sum(value.try_cast("decimal(28,10)")), digits).cast("double")
+    return F.round(F.sum(_as_decimal(value, "decimal(28,10)")), digits).cast("double")
 
 
 def exact_mean(value: Column, digits: int) -> Column:
     """Aggregate: the mean of doubles taken as the decimals they print as, then rounded half up."""
-    return F.round(F.avg(value.try_cast("decimal(28,15)")), digits).cast("double")
+    return F.round(F.avg(_as_decimal(value, "decimal(28,15)")), digits).cast("double")
 
 
 def logistic(z: Column) -> Column:

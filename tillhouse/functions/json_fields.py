@@ -2,44 +2,66 @@
 
 Spark's JSON readers are forgiving: they turn ``"2"`` into 2, keep the fields in front of a break, and ignore
 whatever follows the first value. Here a field counts only if the whole text is valid and the field has the JSON
-type asked for. An object that repeats a key is ambiguous, and counts as invalid.
+type asked for. Of a key that an object repeats, the last value counts.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import let, once
 
-# Text is parsed with this value placed behind it. The parser reaches it only if the text is exactly one value.
-_END_MARK = "end of JSON text"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's variant parser read objects that repeat a key. JSON allows them, and only a setting can."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _end_mark(text: Column) -> Column:
+    """A value to place behind a text. The parser reaches it next only if the text is exactly one value.
+
+    No text can forge it, as that would mean holding its own digest.
+    """
+    return F.sha2(text, 256)
+
+
 def parse_value(text: Column) -> Column:
-    """The text as a variant, or null if it isn't exactly one valid JSON value."""
+    """The text as a variant, or null if it isn't exactly one valid JSON value. Call ``accept_repeated_keys`` first."""
 
-    def value_before_mark(pair: Column) -> Column:
-        reached_mark = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(reached_mark, F.try_variant_get(pair, "$[0]", "variant"))
+    def parse(mark: Column) -> Column:
+        def value_before_mark(pair: Column) -> Column:
+            reached_mark = F.try_variant_get(pair, "$[1]", "string") == mark
+            return F.when(reached_mark, F.try_variant_get(pair, "$[0]", "variant"))
 
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return let(F.try_parse_json(marked), value_before_mark)
+        return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), value_before_mark)
+
+    return let(_end_mark(text), parse)
 
 
 def with_json(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add the ``parse_value`` of a text column. Each text is parsed once, however many of its fields are tested."""
+    accept_repeated_keys(df.sparkSession)
     return df.withColumn(target, once(parse_value(F.col(source))))
 
 
-def parse_array(text: Column, element_type: str) -> Column:
-    """Read a JSON array into typed elements. Null if the text is anything else."""
-    wrapped = F.concat(F.lit('{"values":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, f"values array<{element_type}>, whole boolean", _STANDARD_JSON)
-    typed = let(parsed, lambda outcome: F.when(outcome["whole"], outcome["values"]))
+def parse_array(text: Column, fields: Mapping[str, str]) -> Column:
+    """Read a JSON array of objects into structs of some typed fields. Null if the text is anything else."""
+    element = ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
+
+    def parse(mark: Column) -> Column:
+        def array_before_mark(pair: Column) -> Column:
+            elements = F.transform(pair[0], lambda element: element.dropFields("_mark"))
+            return F.when(F.get(F.get(pair, 1), 0)["_mark"] == mark, elements)
+
+        marked = F.concat(F.lit("["), text, F.lit(',[{"_mark":"'), mark, F.lit('"}]]'))
+        pair = F.from_json(marked, f"array<array<struct<{element}, _mark string>>>", _STANDARD_JSON)
+        return let(pair, array_before_mark)
+
     # The typed reader is twice as fast, but gives up on the whole array if one element has another shape.
-    return F.coalesce(typed, convert(parse_value(text), f"array<{element_type}>"))
+    return F.coalesce(let(_end_mark(text), parse), convert(parse_value(text), f"array<struct<{element}>>"))
 
 
 def member(value: Column, path: str) -> Column:

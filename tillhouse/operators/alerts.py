@@ -32,13 +32,18 @@ def discount_share() -> Column:
     return F.try_divide(F.col("discount").cast("double"), F.col("subtotal_amount").cast("double"))
 
 
-def build_alerts(scored: DataFrame, kind: AlertKind, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """One alert per checkout whose ``risk_score`` reaches the threshold.
+def known_risk() -> Column:
+    """``risk_score``, or null if the model gave none. Spark would rank NaN above every threshold."""
+    return F.when(~F.isnan("risk_score"), F.col("risk_score"))
+
+
+def as_alerts(scored: DataFrame, kind: AlertKind) -> DataFrame:
+    """The alert that each checkout would have, whatever its score.
 
     The id is made of the event time and the transaction, so a rerun or a backfill raises the very same alerts.
     """
     millis = F.unix_millis("event_timestamp").cast("string")
-    return scored.where(F.col("risk_score") >= threshold).select(
+    return scored.select(
         F.concat_ws("-", F.lit(kind.id_prefix), millis, "transaction_id").alias("alert_id"),
         "store_id",
         F.lit(kind.alert_type).alias("alert_type"),
@@ -51,6 +56,11 @@ def build_alerts(scored: DataFrame, kind: AlertKind, threshold: float = ALERT_TH
     )
 
 
+def build_alerts(scored: DataFrame, kind: AlertKind, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """One alert per checkout whose ``risk_score`` reaches the threshold."""
+    return as_alerts(scored.where(known_risk() >= threshold), kind)
+
+
 def _distinct_since(alerts: DataFrame, since: datetime) -> DataFrame:
     """Alert ids can collide, so only rows that are equal in every column are the same alert."""
     return alerts.where(F.col("alert_ts") >= F.lit(since)).distinct()

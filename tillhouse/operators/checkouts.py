@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.functions.arithmetic import zero_if_null
-from tillhouse.functions.json_fields import parse_array
+from tillhouse.functions.json_fields import accept_repeated_keys, parse_array
 from tillhouse.functions.timestamps import parse_date, parse_timestamp, utc_date
 from tillhouse.operators.relational import dedup_latest
 from tillhouse.sources.readers import within
@@ -28,6 +28,7 @@ RAW_LINE_TYPES = {
 }
 RAW_LINE_FIELDS = tuple(RAW_LINE_TYPES)
 LANDING_ORDER = ("ingested_at", "message_id")
+_UNDATED = date(1970, 1, 1)
 
 
 def unique_checkouts(checkouts: DataFrame, *columns: Column | str) -> DataFrame:
@@ -39,6 +40,17 @@ def unique_checkouts(checkouts: DataFrame, *columns: Column | str) -> DataFrame:
     return checkouts.select("transaction_id", *columns).distinct()
 
 
+def id_date() -> Column:
+    """The date written in ``transaction_id``, or a fixed one for ids without.
+
+    It depends on nothing but the id. All messages about a checkout thus fall in one partition, whenever they are
+    published and whatever else they say.
+    """
+    digits = F.regexp_substr("transaction_id", F.lit(r"(?<!\d)20\d{6}(?!\d)"))
+    written = F.regexp_replace(digits, r"(....)(..)(..)", "$1-$2-$3").try_cast("date")
+    return F.coalesce(written, F.lit(_UNDATED))
+
+
 def basket(*fields: str) -> Column:
     """``items`` cut down to some fields of its lines, in a form that lets the scan skip the others."""
     return F.arrays_zip(*(F.col(f"items.{field}").alias(field) for field in fields)).alias("items")
@@ -59,8 +71,8 @@ def parse_items(raw: DataFrame, line_fields: Sequence[str] = RAW_LINE_FIELDS) ->
     """Turn ``items`` from JSON text into typed lines with the given fields. An array passes through."""
     if not _is_text(raw, "items"):
         return raw
-    line_type = ", ".join(f"{field} {RAW_LINE_TYPES[field]}" for field in line_fields)
-    return raw.withColumn("items", parse_array(F.col("items"), f"struct<{line_type}>"))
+    accept_repeated_keys(raw.sparkSession)
+    return raw.withColumn("items", parse_array(F.col("items"), {field: RAW_LINE_TYPES[field] for field in line_fields}))
 
 
 def parse_times(raw: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ WARRANTY_NUMBERS = {
     "retail_price_usd": (r"\d{1,9}(?:\.\d+)?", "double"),
     "warranty_duration_months": (r"\d{1,9}", "bigint"),
 }
+_TRANSCRIPTION = "FULL TEXT TRANSCRIPTION"
 
 
 def _label(field: str) -> str:
@@ -69,6 +70,19 @@ def labelled_lines(text: Column, fields: Sequence[str]) -> dict[str, Column]:
     return {field: labelled_value(text, _label(field)) for field in fields}
 
 
+def with_readings(extractor: Extractor, field: str, readings: Mapping[str, str]) -> Extractor:
+    """An extractor that also reads some exact wordings of one field as other values."""
+
+    def extract(text: Column, fields: Sequence[str]) -> dict[str, Column]:
+        values = dict(extractor(text, fields))
+        if field in values:
+            understood = (F.when(values[field] == wording, value) for wording, value in readings.items())
+            values[field] = F.coalesce(*understood, values[field])
+        return values
+
+    return extract
+
+
 def pdfs_in(objects: DataFrame, folder: str) -> DataFrame:
     """The PDF files under a folder of the object table."""
     return objects.where(F.col("uri").startswith(folder) & F.col("uri").endswith(".pdf"))
@@ -86,7 +100,7 @@ def extract_manuals(
     """The sections of every manual, and one consolidated text with a heading per section and the full text last."""
     sections = "".join(f"## {_label(field)}\n{{{field}}}\n\n" for field in MANUAL_FIELDS[2:])
     title = "# DOCUMENT: {document_title} (Part No: {document_part_no})\n"
-    content = fill_template(title + sections + "## FULL TEXT TRANSCRIPTION\n{text}")
+    content = fill_template(f"{title}{sections}## {_TRANSCRIPTION}\n{{text}}")
     printed = extract_fields(pdfs_in(objects, folder), MANUAL_FIELDS, extractor)
     return printed.select(
         URI, file_stem(URI).alias("document_filename"), *MANUAL_FIELDS, content.alias(CONTENT), "updated"
@@ -148,6 +162,16 @@ def chunk_text(documents: DataFrame, text_column: str, size: int = 500, overlap:
     return documents.select("*", F.posexplode(chunks).alias("chunk_index", "chunk_content")).drop(text_column)
 
 
+def chunk_manuals(manuals: DataFrame, size: int = 500, overlap: int = 100) -> DataFrame:
+    """``chunk_text`` of extracted manuals, with the equipment and the ``section`` in which each chunk's middle lies."""
+    headings = [*map(_label, MANUAL_FIELDS[2:]), _TRANSCRIPTION]
+    starts = F.array(*(F.instr(CONTENT, f"\n## {heading}\n") for heading in headings)).alias("starts")
+    chunks = chunk_text(manuals.select(URI, "equipment_covered", starts, CONTENT), CONTENT, size, overlap)
+    middle = F.col("chunk_index") * (size - overlap) + F.length("chunk_content") / 2
+    passed = F.size(F.filter("starts", lambda start: start <= middle))
+    return chunks.withColumn("section", F.lit(["DOCUMENT", *headings])[passed]).drop("starts")
+
+
 def grounded_prompts(incidents: DataFrame, manuals: DataFrame, template: str) -> DataFrame:
     """Each incident beside the newest manual of its terminal model, with a ``prompt`` filled from both."""
     by_model = newest_document(manuals, "equipment_covered").withColumn("terminal_model", F.col("equipment_covered"))

@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.inference import or_none
+from tillhouse.operators.inference import BatchModel
 from tillhouse.operators.relational import spread
 
 VECTOR = "vector"
@@ -21,11 +21,18 @@ PENDING = "PENDING"
 
 @dataclass(frozen=True)
 class Embedder:
-    """A model that turns up to ``batch_size`` texts at a time into one vector of ``dimensions`` numbers each."""
+    """A model that turns a batch of texts into one vector of ``dimensions`` numbers each.
+
+    ``encode`` is a function of the texts or, for a model that has to be set up in each task, a ``BatchModel``.
+    """
 
     dimensions: int
-    encode: Callable[[Sequence[str]], Sequence[Sequence[float]]]
-    batch_size: int = 256
+    encode: Callable[[Sequence[str]], Sequence[Sequence[float]]] | BatchModel
+
+    @property
+    def model(self) -> BatchModel:
+        encode = self.encode
+        return encode if isinstance(encode, BatchModel) else BatchModel(lambda: encode, batch_size=256)
 
 
 def hashed_word_counts(dimensions: int = 768) -> Embedder:
@@ -48,30 +55,30 @@ def hashed_word_counts(dimensions: int = 768) -> Embedder:
 DEFAULT_EMBEDDER = hashed_word_counts()
 
 
-def _encode_batch(encode: Callable, texts: list[str]) -> list:
-    """The vectors of a batch. If the model fails on it, halves are retried until the culprits are alone."""
-    vectors = or_none(encode, texts)
-    if vectors is not None:
-        return list(vectors)
-    half = len(texts) // 2
-    return _encode_batch(encode, texts[:half]) + _encode_batch(encode, texts[half:]) if half else [None]
+def embed_text(
+    df: DataFrame, text_column: str, embedder: Embedder = DEFAULT_EMBEDDER, leave_pending: bool = False
+) -> DataFrame:
+    """Add each text's ``vector``, or null for a null text.
 
+    A failure of the embedder, or a vector of another size, fails the query: a search without some of its vectors
+    would look like one with fewer answers. With ``leave_pending``, the texts at fault get null instead.
+    """
+    model, dimensions = embedder.model, embedder.dimensions
 
-def embed_text(df: DataFrame, text_column: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
-    """Add each text's ``vector``. It is null where the text is null or the embedder fails on it."""
-    encode, batch_size = embedder.encode, embedder.batch_size
+    def checked(output: object) -> np.ndarray | None:
+        if np.shape(output) == (dimensions,):
+            return np.asarray(output, np.float32)
+        if leave_pending:
+            return None
+        raise ValueError(f"the embedder gave no vector of {dimensions} numbers")
 
     @F.arrow_udf("array<float>")
-    def embed(column: pa.Array) -> pa.Array:
-        texts = column.drop_null().unique().to_pylist()
-        batches = (texts[start : start + batch_size] for start in range(0, len(texts), batch_size))
-        encoded = (vector for batch in batches for vector in _encode_batch(encode, batch))
-        vectors = {
-            text: np.asarray(vector, np.float32)
-            for text, vector in zip(texts, encoded, strict=True)
-            if vector is not None
-        }
-        return pa.array([vectors.get(text) for text in column.to_pylist()], pa.list_(pa.float32()))
+    def embed(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = model.start(isolate_failures=leave_pending)
+        for column in columns:
+            texts = column.drop_null().unique().to_pylist()
+            vectors = dict(zip(texts, map(checked, encode(texts))))
+            yield pa.array([vectors.get(text) for text in column.to_pylist()], pa.list_(pa.float32()))
 
     # Marked non-deterministic so that the optimizer never calls the model a second time for a filter.
     return df.withColumn(VECTOR, embed.asNondeterministic()(text_column))
@@ -91,7 +98,7 @@ def embedding_changes(
     relabelled = compared.where(current & (F.struct(*documents.columns) != F.col("stored")))
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     stale = compared.where(~current).select(*documents.columns, action.alias("action"))
-    embedded = embed_text(spread(stale, key), text_column, embedder)
+    embedded = embed_text(spread(stale, key), text_column, embedder, leave_pending=True)
     changes = embedded.unionByName(relabelled.drop("stored").withColumn("action", F.lit("unchanged")))
     return changes.withColumn("status", F.when(F.col(VECTOR).isNull(), PENDING).otherwise(FINISHED))
 

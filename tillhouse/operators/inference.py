@@ -1,8 +1,9 @@
-"""Run a caller's Python model over documents inside Spark tasks. One document's failure never stops the others."""
+"""Run a caller's Python model inside Spark tasks: set up once per task, and called on batches of inputs."""
 
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
@@ -12,30 +13,73 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import MISSING
 from tillhouse.operators.documents import Extractor
 
-# Takes a prompt and a document's columns by name, and gives the answer. It raises if it has none.
-TextModel = Callable[[str, Mapping[str, Any]], str]
-
 ANSWERED = "OK"
 UNREADABLE = "UNREADABLE"
 NO_ANSWER = "CANNOT_READ_FILE"
 
+Predict = Callable[[Sequence], Sequence]
+
+
+@dataclass(frozen=True)
+class BatchModel:
+    """``load`` sets the model up and gives a function from up to ``batch_size`` inputs to as many outputs."""
+
+    load: Callable[[], Predict]
+    batch_size: int = 64
+
+    def start(self, isolate_failures: bool) -> Callable[[Sequence], list]:
+        """Load the model, and give a function that feeds it any number of inputs.
+
+        With ``isolate_failures``, a batch that fails is tried again input by input, and an input that still fails
+        has the exception as its output. So has every input of a model that doesn't load.
+        """
+        try:
+            predict = self.load()
+        except Exception as failure:
+            if not isolate_failures:
+                raise
+            return lambda inputs, cause=failure: [cause] * len(inputs)
+
+        def call(inputs: Sequence) -> list:
+            try:
+                return [output for _, output in zip(inputs, predict(inputs), strict=True)]
+            except Exception as failure:
+                if not isolate_failures:
+                    raise
+                logging.getLogger("tillhouse").info("a model call on %d inputs failed: %r", len(inputs), failure)
+                return [failure] if len(inputs) == 1 else [call([single])[0] for single in inputs]
 
-def or_none(model: Callable[..., Any], *inputs: Any) -> Any:
-    """The model's output, or ``None`` if it raises. The cause goes to the executor's log."""
-    try:
-        return model(*inputs)
-    except Exception as failure:
-        logging.getLogger("tillhouse").info("a model call failed: %r", failure)
-        return None
+        def feed(inputs: Sequence) -> list:
+            starts = range(0, len(inputs), self.batch_size)
+            return [output for start in starts for output in call(inputs[start : start + self.batch_size])]
+
+        return feed
+
+
+def _as_batch_model(model: BatchModel | Callable) -> BatchModel:
+    """A plain function takes one input at a time, as its arguments."""
+    if isinstance(model, BatchModel):
+        return model
+    return BatchModel(lambda: lambda inputs: [model(*arguments) for arguments in inputs], batch_size=1)
+
+
+# Takes a prompt and a document's columns by name, and gives the answer. It raises if it has none.
+TextModel = Callable[[str, Mapping[str, Any]], str] | BatchModel
 
 
 def generate_text(documents: DataFrame, prompt: Column, columns: Sequence[str], model: TextModel) -> DataFrame:
-    """Add the model's ``result`` and a ``status`` to every row. The model is shown the prompt and ``columns``."""
+    """Add the model's ``result`` and a ``status`` to every row. One document's failure never stops the others.
+
+    The model is shown the prompt and ``columns``. A ``BatchModel`` gets them as pairs.
+    """
+    batched = _as_batch_model(model)
 
     @F.arrow_udf("string")
-    def answer(prompts: pa.Array, shown: pa.Array) -> pa.Array:
-        answers = (or_none(model, *inputs) for inputs in zip(prompts.to_pylist(), shown.to_pylist()))
-        return pa.array([text if isinstance(text, str) else None for text in answers], pa.string())
+    def answer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        ask = batched.start(isolate_failures=True)
+        for prompts, shown in batches:
+            answers = ask(list(zip(prompts.to_pylist(), shown.to_pylist())))
+            yield pa.array([text if isinstance(text, str) else None for text in answers], pa.string())
 
     # Marked non-deterministic so that the optimizer never calls the model a second time for a filter.
     answered = documents.withColumn("result", answer.asNondeterministic()(prompt, F.struct(*columns)))
@@ -43,18 +87,22 @@ def generate_text(documents: DataFrame, prompt: Column, columns: Sequence[str],
     return answered.withColumns({"result": F.coalesce("result", F.lit(NO_ANSWER)), "status": status})
 
 
-def model_extractor(model: Callable[[str, Sequence[str]], Mapping[str, Any]]) -> Extractor:
+def model_extractor(model: Callable[[str, Sequence[str]], Mapping[str, Any]] | BatchModel) -> Extractor:
     """An extractor backed by a model that takes a text and field names, and gives the values it finds."""
+    batched = _as_batch_model(model)
 
     def extract(text: Column, fields: Sequence[str]) -> dict[str, Column]:
-        def printed(document: str) -> list[str | None]:
-            found = model(document, fields)
+        def printed(found: Any) -> list[str | None] | None:
+            if not isinstance(found, Mapping):
+                return None
             return [None if found.get(field) is None else str(found[field]) for field in fields]
 
         @F.arrow_udf("array<string>")
-        def read(texts: pa.Array) -> pa.Array:
-            values = [or_none(printed, document) if document else None for document in texts.to_pylist()]
-            return pa.array(values, pa.list_(pa.string()))
+        def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            ask = batched.start(isolate_failures=True)
+            for documents in (texts.to_pylist() for texts in batches):
+                found = map(printed, ask([(document, fields) for document in documents if document]))
+                yield pa.array([next(found) if document else None for document in documents], pa.list_(pa.string()))
 
         return {field: F.get(read(text), position) for position, field in enumerate(fields)}
 

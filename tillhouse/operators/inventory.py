@@ -1,32 +1,20 @@
 """Stock positions, and the daily sales laid over them. A position is one item in one store."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import exact_sum, zero_if_null
+from tillhouse.functions.timestamps import period_number
 from tillhouse.operators.checkouts import checkout_lines
-from tillhouse.operators.relational import dedup_latest, skew_join, spread
+from tillhouse.operators.relational import dedup_latest, skew_join, spread, totals_before
 
 POSITION = ["store_id", "item_id"]
 DAILY_POSITION = ["business_date", *POSITION]
 SALES_LINE_FIELDS = ("item_id", "quantity")
 SAFETY_STOCK = 3
 
-# Columns that can say where a store is, best first.
-PLACE_COLUMNS = (
-    "city",
-    "store_city",
-    "locality",
-    "town",
-    "municipality",
-    "country",
-    "region",
-    "global_region",
-    "market",
-)
-
 
 def total_on_hand() -> Column:
     """Shelf plus backroom stock, and null if either count is missing."""
@@ -39,18 +27,11 @@ def current_stock(inventory: DataFrame) -> DataFrame:
     return dedup_latest(inventory, POSITION, ["snapshot_id"]).withColumn("on_hand", on_hand)
 
 
-def store_directory(stores: DataFrame) -> DataFrame:
-    """One name and city per store. A table without a city column lends its nearest equivalent."""
-    present = {column.lower() for column in stores.columns}
-    city = next((F.col(column) for column in PLACE_COLUMNS if column in present), F.lit(None))
-    entry = F.struct("store_name", city.cast("string").alias("city"))
-    return stores.groupBy("store_id").agg(F.max(entry).alias("entry")).select("store_id", "entry.*")
-
-
-def inventory_baseline(inventory: DataFrame, stores: DataFrame) -> DataFrame:
-    """The current stock of every position in a known store, with the store's name and city."""
+def inventory_baseline(inventory: DataFrame, stores: DataFrame, city_column: str = "city") -> DataFrame:
+    """The current stock of every position in a known store, with the store's name and its ``city_column``."""
     counts = ["unit_price_usd", "opening_qty", "shelf_qty", "backroom_qty", "on_hand"]
-    return skew_join(current_stock(inventory).select(*POSITION, *counts), store_directory(stores), "store_id")
+    named = stores.groupBy("store_id").agg(F.max(F.struct("store_name", F.col(city_column).alias("city"))).alias("is"))
+    return skew_join(current_stock(inventory).select(*POSITION, *counts), named.select("store_id", "is.*"), "store_id")
 
 
 def daily_sales(transactions: DataFrame) -> DataFrame:
@@ -83,24 +64,42 @@ def daily_sku_units(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("item_id").isNotNull()).select(*DAILY_POSITION, units)
 
 
-def _by_date(daily: DataFrame, keys: list[str], measure: str) -> DataFrame:
-    """A measure as one map per key. It has an entry per date, so the calendar bounds its size."""
-    entries = F.collect_list(F.struct("business_date", measure))
-    return daily.groupBy(*keys).agg(F.map_from_entries(entries).alias(measure))
+def trading_days(sales: DataFrame) -> DataFrame:
+    """One row with all ``days`` on which any store traded, in order. The calendar bounds its size."""
+    return sales.agg(F.sort_array(F.collect_set("business_date")).alias("days"))
+
+
+def _listed(daily: DataFrame, days: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """A measure as one list per key, with an entry for each numbered day on which it has a value."""
+    numbered = skew_join(daily, days.select(F.posexplode("days").alias("day", "business_date")), "business_date")
+    entries = F.sort_array(F.collect_list(F.struct("day", F.col(measure).alias("value"))))
+    return numbered.groupBy(*keys).agg(entries.alias(measure))
+
+
+def _indexed_by_day(entries: Column) -> Column:
+    """The values of a ``_listed`` measure at their days' indices, with zeros on the days in between."""
+
+    def after_gap(entry: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get(entries, index - 1)["day"], F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(0), entry["day"] - previous - 1), F.array(entry["value"]))
+
+    return F.flatten(F.transform(entries, after_gap))
 
 
 def position_grid(baseline: DataFrame, sales: DataFrame) -> DataFrame:
     """Every position on every date with trade in any store, with that day's revenue and units, 0 without sales.
 
-    Sales are joined to positions before the dates are laid out, so the grid, which is far larger than either
-    input, is never shuffled.
+    Only positions and sales are shuffled. A position meets its store's revenues in the last join, and is laid out
+    over the dates right there, at two array lookups a row however many dates there are.
     """
-    revenue, units = "intraday_gross_revenue_usd", "daily_units"
-    stocked = baseline.join(_by_date(daily_sku_units(sales), POSITION, units), POSITION, "left")
-    positions = skew_join(stocked, _by_date(daily_store_revenue(sales), ["store_id"], revenue), "store_id", "left")
-    trading_days = sales.agg(F.collect_set("business_date")).scalar()
-    grid = spread(positions, *POSITION).withColumn("business_date", F.explode(trading_days))
-    return grid.withColumns({name: zero_if_null(F.try_element_at(name, "business_date")) for name in (revenue, units)})
+    revenue, units, days = "intraday_gross_revenue_usd", "daily_units", trading_days(sales)
+    stocked = spread(baseline.join(_listed(daily_sku_units(sales), days, POSITION, units), POSITION, "left"), *POSITION)
+    takings = _listed(daily_store_revenue(sales), days, ["store_id"], revenue)
+    positions = skew_join(stocked, takings.withColumn(revenue, _indexed_by_day(F.col(revenue))), "store_id", "left")
+    grid = positions.withColumn(units, _indexed_by_day(F.col(units))).select(
+        "*", F.posexplode(days.scalar()).alias("day", "business_date")
+    )
+    return grid.withColumns({name: zero_if_null(F.get(name, "day")) for name in (revenue, units)}).drop("day")
 
 
 def inventory_metrics(grid: DataFrame, trading_hours: int = 12) -> DataFrame:
@@ -122,11 +121,15 @@ def units_sold(checkouts: DataFrame) -> DataFrame:
     return lines.groupBy(*POSITION).agg(zero_if_null(F.sum("quantity")).alias("units_sold"))
 
 
+def shipments_on(edges: DataFrame, day: date) -> DataFrame:
+    """One day's shipments, each with its ``edge_id``, its lot, the receiving store and the quantity."""
+    shipments = edges.where((F.col("label") == "SHIPPED") & (F.col("edge_date") == F.lit(day)))
+    return shipments.select("edge_id", "batch_id", F.col("target_id").alias("store_id"), "quantity_shipped")
+
+
 def receipts_on(edges: DataFrame, lots: DataFrame, day: date) -> DataFrame:
     """Units that each position receives by shipment on one day."""
-    shipments = edges.where((F.col("label") == "SHIPPED") & (F.col("edge_date") == F.lit(day)))
-    arrivals = shipments.select("batch_id", F.col("target_id").alias("store_id"), "quantity_shipped")
-    items = skew_join(arrivals, lots.select("batch_id", "item_id"), "batch_id")
+    items = skew_join(shipments_on(edges, day), lots.select("batch_id", "item_id"), "batch_id")
     return items.groupBy(*POSITION).agg(F.sum("quantity_shipped").alias("receipts"))
 
 
@@ -156,3 +159,20 @@ def deduct_sales(availability: DataFrame, sold: DataFrame) -> DataFrame:
         .withColumn("available_to_promise", F.col("available_to_promise") - units)
         .drop("further")
     )
+
+
+def oversold(movements: DataFrame, stock: DataFrame, reserve: int = SAFETY_STOCK) -> DataFrame:
+    """The sales that take more than their position could promise, each with what is ``available_after`` it.
+
+    A movement is a position's net ``units`` in one transaction or, without a transaction, units ``received``.
+    Receipts have no time of day, so all of them count from the first sale on.
+    """
+    is_sale = F.col("transaction_id").isNotNull()
+    receipts = movements.groupBy(*POSITION).agg(zero_if_null(F.sum("received")).alias("receipts"))
+    opening = stock.select(*POSITION, F.col("on_hand").alias("base_on_hand")).join(receipts, POSITION)
+    sales = movements.where(is_sale).withColumn("slice", period_number("event_timestamp", timedelta(minutes=10)))
+    running = totals_before(sales, POSITION, ["event_timestamp", "transaction_id"], F.sum, {"sold": F.col("units")})
+    available = F.col("base_on_hand") + F.col("receipts") - reserve - F.col("sold") - F.col("units")
+    sale = ["transaction_id", "item_id", "store_id", "event_timestamp", "units", "base_on_hand", "receipts"]
+    balanced = skew_join(running, opening, POSITION).select(*sale, available.alias("available_after"))
+    return balanced.where((F.col("units") > 0) & (F.col("available_after") < 0))

@@ -5,10 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import ratio_half_up
+from tillhouse.functions.arithmetic import ratio_half_up, zero_if_null
 from tillhouse.operators.depletion import HOURS_PER_DAY, DemandModel, first_out_slot
-from tillhouse.operators.inventory import DAILY_POSITION, position_grid, total_on_hand
+from tillhouse.operators.inventory import (
+    DAILY_POSITION,
+    POSITION,
+    daily_sku_units,
+    daily_store_revenue,
+    position_grid,
+    total_on_hand,
+    trading_days,
+)
 from tillhouse.operators.quality import Measure, parity_report
+from tillhouse.operators.relational import skew_join
 from tillhouse.sources.workspace import materialize
 
 # The ledger's columns in their published order, and its three statuses.
@@ -63,6 +72,19 @@ def reconcile_inventory(baseline: DataFrame, sales: DataFrame, rules: LedgerRule
     return grade_positions(first_out_slot(position_grid(baseline, sales), rules.demand), rules)
 
 
+def rows_with_cover(baseline: DataFrame, sales: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
+    """The ledger rows whose cover isn't null, found without laying out the whole grid.
+
+    Those are the days on which a position sold something, and all days of one that is out before its first sale.
+    """
+    is_out = F.col("on_hand") <= rules.demand.safety_stock
+    selling = baseline.where(~is_out).join(daily_sku_units(sales).where(F.col("daily_units") > 0), POSITION)
+    out = baseline.where(is_out).withColumn("business_date", F.explode(trading_days(sales).scalar()))
+    positions = selling.unionByName(out, allowMissingColumns=True)
+    priced = skew_join(positions, daily_store_revenue(sales), ["business_date", "store_id"], "left")
+    return grade_positions(first_out_slot(priced.withColumn(REVENUE, zero_if_null(REVENUE)), rules.demand), rules)
+
+
 def most_urgent_first(ledger: DataFrame) -> DataFrame:
     """The ledger in reading order: newest date first, then least cover.
 

@@ -1,6 +1,7 @@
 """Relational steps that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -28,14 +29,6 @@ def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     return df.repartition(parallelism(df.sparkSession), *fresh_key)
 
 
-def spread_few_files(table: DataFrame) -> DataFrame:
-    """``spread`` a table whose rows are costly to parse, if it is a few small files that would leave cores idle."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    # Counted on the JVM side, as the file list of a large table is slow to bring over.
-    few_files = 2 * len(table._jdf.inputFiles()) <= cores
-    return spread(table) if few_files and table.rdd.getNumPartitions() <= cores else table
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -58,7 +51,12 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     join a partitioning of its own, so the split always applies.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
+    hashed = keys
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        # Equal values of different types hash differently, so both sides are hashed as their common type.
+        common = left.select(*keys).union(right.select(*keys)).schema
+        hashed = [F.col(field.name).cast(field.dataType) for field in common]
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*hashed)) for side in (left, right))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
@@ -130,3 +128,33 @@ def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows that ``other`` lacks, comparing all columns, with null equal to null."""
     left, right = (side.select(F.struct(*rows.columns).alias("_row")) for side in (rows, other))
     return left.join(right, "_row", "left_anti").select("_row.*")
+
+
+def totals_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    total: Callable[..., Column],
+    values: Mapping[str, Column],
+    initial: int | None = 0,
+) -> DataFrame:
+    """Add, under each name in ``values``, the ``total`` of that value over the earlier rows of the same keys.
+
+    A ``slice`` column must cut the order into ranges of bounded size. Totals run within a slice, and only one row
+    per slice carries them on, so a key with most of the rows never meets in one task.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy("slice").rowsBetween(*earlier)
+    within = Window.partitionBy(*keys, "slice").orderBy(F.asc_nulls_first("_is_row"), *order).rowsBetween(*earlier)
+    per_slice = rows.groupBy(*keys, "slice").agg(*(total(value).alias(name) for name, value in values.items()))
+    opening = per_slice.select(*keys, "slice", *(total(name).over(across).alias(name) for name in values))
+    entries = rows.withColumns({**values, "_is_row": F.lit(True)}).unionByName(opening, allowMissingColumns=True)
+    running = entries.withColumns({name: F.coalesce(total(name).over(within), F.lit(initial)) for name in values})
+    return running.where("_is_row").drop("_is_row")
+
+
+def fingerprint(df: DataFrame, *settings: object) -> str:
+    """A digest of some rows in any order and of settings, to tell whether a stored result still follows from them."""
+    row_hash = F.xxhash64(*df.columns, F.array(*map(F.isnull, df.columns)))
+    totals = df.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((*totals, *settings)).encode()).hexdigest()[:32]

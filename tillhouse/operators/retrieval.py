@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.documents import URI
 from tillhouse.operators.embeddings import DEFAULT_EMBEDDER, VECTOR, Embedder, embed_text
 from tillhouse.operators.relational import skew_join
 from tillhouse.operators.search import Scope, nearest_neighbours
+from tillhouse.operators.vector_index import VectorIndex
 from tillhouse.sources.workspace import materialize
 
 CHUNK = [URI, "chunk_index"]
@@ -26,6 +27,11 @@ class RetrievalGuard:
     store_prefix: str = "obj://"
     link_prefix: str = "https://files.invalid/"
 
+    def citation(self) -> Column:
+        """The link under which staff can open a row's document."""
+        link = F.concat(F.lit(self.link_prefix), F.substr(URI, F.lit(len(self.store_prefix) + 1)))
+        return F.when(F.col(URI).startswith(self.store_prefix), link).otherwise(F.col(URI))
+
 
 def semantic_search(
     searches: DataFrame,
@@ -88,10 +94,45 @@ def guarded_retrieval(
             *(F.coalesce("by_vector", "by_keyword")[column].alias(column) for column in CHUNK),
         )
     )
-    link = F.concat(F.lit(guard.link_prefix), F.substr(URI, F.lit(len(guard.store_prefix) + 1)))
     return skew_join(outcomes, stitch_context(outcomes, chunks), CHUNK, "left").select(
         *outcomes.columns,
         "context",
-        F.when(F.col(URI).startswith(guard.store_prefix), link).otherwise(F.col(URI)).alias("citation_url"),
+        guard.citation().alias("citation_url"),
         F.coalesce("context", F.lit(guard.refusal)).alias("answer"),
     )
+
+
+def indexed_passages(
+    searches: DataFrame,
+    chunks: DataFrame,
+    index: VectorIndex,
+    k: int,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+    guard: RetrievalGuard = RetrievalGuard(),
+) -> DataFrame:
+    """The ``k`` best indexed chunks for each distinct ``query`` and ``category``, which may be null for any manual.
+
+    A search ``is_grounded`` if its first hit is similar enough. One without hits has a single row of rank 0.
+    """
+    search = F.struct("query", "category").alias("search")
+    hits = index.search(embed_text(searches, "query", embedder), k, scope=("category", "equipment_covered"))
+    ranked = hits.select(search, "hit_rank", *CHUNK, F.round(1 - F.col("distance"), 9).alias("similarity"))
+    passages = skew_join(ranked, chunks.select(*CHUNK, "chunk_content", "section"), CHUNK)
+    best = F.max("similarity").over(Window.partitionBy("search"))
+    return searches.select(search).join(passages, "search", "left").select(
+        "search.*",
+        F.coalesce("hit_rank", F.lit(0)).alias("hit_rank"),
+        *CHUNK,
+        "chunk_content",
+        "similarity",
+        (best >= guard.min_similarity).eqNullSafe(True).alias("is_grounded"),
+        "section",
+    )
+
+
+def cited_answers(passages: DataFrame, guard: RetrievalGuard = RetrievalGuard()) -> DataFrame:
+    """One ``answer`` per search of ``indexed_passages``: its passages with link and section, or the refusal."""
+    cited = F.format_string("%s\n[%s, section %s]", "chunk_content", guard.citation(), "section")
+    in_order = F.sort_array(F.collect_list(F.struct("hit_rank", cited.alias("cited"))))["cited"]
+    answer = F.when(F.col("is_grounded"), F.array_join(in_order, "\n\n")).otherwise(guard.refusal)
+    return passages.groupBy("query", "category", "is_grounded").agg(answer.alias("answer"))

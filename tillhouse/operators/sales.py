@@ -1,4 +1,4 @@
-"""Revenue, margin and warranty cover of checkouts."""
+"""Revenue, margin, warranty cover and returns of checkouts, and their relational model."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,11 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import masks
 from tillhouse.functions.arithmetic import MONEY, from_cents, to_cents, zero_if_null
-from tillhouse.functions.timestamps import months_elapsed
-from tillhouse.operators.checkouts import checkout_lines, unique_checkouts
+from tillhouse.functions.timestamps import months_elapsed, utc_date
+from tillhouse.operators.checkouts import basket, checkout_lines, unique_checkouts
 from tillhouse.operators.inventory import POSITION, current_stock
-from tillhouse.operators.relational import skew_join
+from tillhouse.operators.relational import skew_join, totals_before
+
+# The customer id that all walk-ins share.
+GUEST = "GUEST"
 
 
 def net_revenue(checkouts: DataFrame, by: Sequence[str], positive_only: bool = False) -> DataFrame:
@@ -81,3 +85,71 @@ def with_warranty_status(lines: DataFrame, today: date) -> DataFrame:
     covered = F.col("elapsed_months") <= F.col("warranty_duration_months")
     aged = lines.withColumn("elapsed_months", months_elapsed(F.col("business_date"), F.lit(today)))
     return aged.withColumn("warranty_status", F.when(covered, "COVERED").otherwise("EXPIRED"))
+
+
+def returns_with_purchases(checkouts: DataFrame) -> DataFrame:
+    """Each returned line with its ``purchase``: the customer's last checkout strictly before it that bought the item.
+
+    Purchases and returns are laid on one timeline per customer and item, so they are never paired up in full.
+    """
+    header, bought = ["customer_id", "event_timestamp", "business_date"], ["customer_id", "item_id"]
+    with_returns = checkouts.where(F.array_min("items.quantity") < 0)
+    returns = checkout_lines(with_returns, header, ["item_id", "quantity"]).where(F.col("quantity") < 0)
+    is_traceable = ((F.col("customer_id") != GUEST) & F.col("item_id").isNotNull()).eqNullSafe(True)
+    traceable = returns.where(is_traceable)
+    lines = checkouts.select("transaction_id", *header, F.inline(basket("item_id", "quantity")))
+    returned = traceable.select(*bought).distinct()
+    purchases = skew_join(lines.where(is_traceable & (F.col("quantity") > 0)), returned, bought, "left_semi")
+    timeline = purchases.distinct().unionByName(traceable, allowMissingColumns=True)
+    purchase = F.when(F.col("quantity") > 0, F.struct("event_timestamp", "transaction_id", "business_date"))
+    # At equal times returns sort first, by their sign, and so see only purchases that came strictly earlier.
+    order = ["event_timestamp", "quantity"]
+    by_day = timeline.withColumn("slice", utc_date("event_timestamp"))
+    traced = totals_before(by_day, bought, order, F.max, {"purchase": purchase}, initial=None).drop("slice")
+    return traced.where(F.col("quantity") < 0).unionByName(returns.where(~is_traceable), allowMissingColumns=True)
+
+
+def triage_returns(returns: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add the ``terms`` of each returned item, the ``elapsed_months`` since its purchase, and a ``verdict``."""
+    certified = terms.withColumnRenamed("product_id", "item_id").withColumn("has_certificate", F.lit(True))
+    elapsed = months_elapsed(F.col("purchase.business_date"), F.col("business_date"))
+    verdict = (
+        F.when(F.col("purchase").isNull(), "NO_PURCHASE")
+        .when(F.col("has_certificate").isNull(), "NO_CERTIFICATE")
+        .when(elapsed <= F.col("warranty_duration_months"), "COVERED")
+        .otherwise("EXPIRED")
+    )
+    joined = skew_join(returns, certified, "item_id", "left")
+    return joined.withColumns({"elapsed_months": elapsed, "verdict": verdict}).drop("has_certificate")
+
+
+def sales_records(events: DataFrame) -> DataFrame:
+    """Typed strict events as the sales model has them: with their UTC day, and with the card number masked."""
+    return events.select(
+        "store_id",
+        "transaction_id",
+        "pos_terminal_id",
+        "cashier_id",
+        "customer_id",
+        "transaction_timestamp",
+        F.col("gross_total").alias("gross_amount"),
+        F.col("total_discount").alias("discount_amount"),
+        F.col("payment.tender_type").alias("payment_method"),
+        masks.card_number(F.col("payment.card_number")).alias("card_number_masked"),
+        utc_date("transaction_timestamp").alias("transaction_date"),
+        "basket",
+    )
+
+
+def line_items(records: DataFrame) -> DataFrame:
+    """One row per basket element of ``sales_records``, numbered by position. A number that is too large is null."""
+    sale = ["store_id", "transaction_id", "transaction_date"]
+    quantity, price = F.col("line.quantity"), F.col("line.unit_price")
+    return records.select(*sale, F.posexplode("basket").alias("offset", "line")).select(
+        *sale,
+        (F.col("offset") + 1).alias("line_item_id"),
+        "line.product_id",
+        quantity.try_cast("int").alias("quantity"),
+        price,
+        F.try_multiply(quantity, price).try_cast(MONEY).alias("line_total"),
+    )

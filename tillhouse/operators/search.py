@@ -105,7 +105,8 @@ def search_in_tiles(queries: DataFrame, corpus: DataFrame, k: int, scope: Scope
             own: F.pmod(F.xxhash64(*_identity(side)), F.col(f"{own}s")),
             other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s").cast("long") - 1)),
         }
-        rows = side.withColumns(blocks).select(*tile, *_identity(side), VECTOR)
+        # Under new aliases, the two sides' columns stay apart even if both come from one table.
+        rows = side.withColumns(blocks).select(*(F.col(name).alias(name) for name in [*tile, *_identity(side), VECTOR]))
         return rows.repartition(parallelism(side.sparkSession), *tile).groupBy(*tile)
 
     def search(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:

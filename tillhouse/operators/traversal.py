@@ -24,6 +24,7 @@ def fewest_hops(legs: DataFrame) -> DataFrame:
         visited = scratch.extend("visited", reached.withColumn("min_hops", F.lit(hops)))
         frontier = visited.where(F.col("min_hops") == hops).select("batch_id", F.col("store_id").alias("source_id"))
         if frontier.isEmpty():
+            scratch.discard("legs")
             return visited
         onward = skew_join(legs, frontier, ["batch_id", "source_id"], "left_semi").select(*arrival).distinct()
         reached = onward.join(visited, ["batch_id", "store_id"], "left_anti")
@@ -69,10 +70,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         contracted = _simple_links(_relabel(_relabel(remaining, "a", leaders), "b", leaders))
         remaining = scratch.keep(f"links-{len(passes) % 2}", contracted)
 
-    roots = passes.pop() if passes else remaining.toDF("node", "leader")
-    for leaders in reversed(passes):
+    roots = passes[-1] if passes else remaining.toDF("node", "leader")
+    for leaders in reversed(passes[:-1]):
         merged = skew_join(leaders, roots.toDF("leader", "root"), "leader", "left")
         roots = merged.select("node", F.coalesce("root", "leader").alias("leader"))
     roots = scratch.keep("roots", roots)
+    scratch.discard("links-0", "links-1", *(f"leaders-{number}" for number in range(len(passes))))
     names = roots.groupBy("leader").agg(F.min("node").alias("component"))
     return skew_join(roots, names, "leader").select("node", "component")

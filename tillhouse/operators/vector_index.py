@@ -1,25 +1,34 @@
-"""An inverted-file index for approximate nearest neighbours (Sivic and Zisserman, 2003).
+"""A two-level inverted-file index for approximate nearest neighbours (Sivic and Zisserman, 2003).
 
-Vectors are filed under the nearest of about sqrt(n) centroids. A query is compared only with the vectors in the
-few cells whose centroids are nearest to it. The distances it gets are true ones; only the choice is approximate.
+Vectors are filed in about sqrt(n) cells, and the cells in about sqrt(sqrt(n)) regions. Only the regions' centroids
+are broadcast, and a trillion vectors have a thousand of those. The cells' centroids are a table like any other.
+A query is compared with the cells of its nearest regions, and then with the vectors of its nearest cells. The
+distances it gets are true ones; only the choice is approximate.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.functions.vectors import is_usable
 from tillhouse.operators.embeddings import VECTOR
-from tillhouse.operators.relational import skew_join, top_k_per_group
-from tillhouse.operators.search import BLOCK_VALUES, row_slices, search_in_tiles, unit_matrix
-from tillhouse.sources.workspace import materialize
+from tillhouse.operators.relational import fingerprint, first_per_key, skew_join, top_k_per_group
+from tillhouse.operators.search import BLOCK_VALUES, Scope, row_slices, search_in_tiles, unit_matrix
+from tillhouse.sources.folders import exists, write_file
+from tillhouse.sources.workspace import Scratch, stage
 from tillhouse.sources.writers import write_table
 
+# The most hits that a search may ask for. Of equal vectors no more than these can ever be returned.
+MAX_HITS = 1000
+# Up to this many probed cells are named to the scan. More are as good as all cells of their regions.
+_MAX_NAMED_CELLS = 1000
+
 
 def _with_nearest_cells(vectors: DataFrame, centroids: pa.Table, cells_each: int) -> DataFrame:
     """Each row once for every ``_cell`` among the nearest to its vector."""
@@ -54,53 +63,119 @@ def _cell_means(filed: DataFrame, dimensions: int) -> DataFrame:
     return components.groupBy("_cell").agg(vector.alias(VECTOR))
 
 
-def _train_centroids(entries: DataFrame, id_column: str, dimensions: int) -> pa.Table:
-    """Draw seeds at random, so dense regions get more of them, and move each to the mean of its cell.
-
-    There are never more centroids than fit in one block.
-    """
-    cells = min(math.isqrt(entries.count()), BLOCK_VALUES // dimensions)
-    drawn = entries.orderBy(F.xxhash64(id_column)).limit(cells).select(VECTOR).toArrow()
+def _train_regions(distinct: DataFrame, count: int, dimensions: int) -> pa.Table:
+    """Draw seeds at random, so dense parts get more of them, and move each to the mean of its region."""
+    drawn = distinct.orderBy("digest").limit(count).select(VECTOR).toArrow()
     seeds = drawn.append_column("_cell", pa.array(np.arange(drawn.num_rows)))
-    means = _cell_means(_with_nearest_cells(entries, seeds, 1), dimensions)
+    means = _cell_means(_with_nearest_cells(distinct, seeds, 1), dimensions)
     moved = means.where(is_usable(F.col(VECTOR), dimensions)).toArrow()
     return moved if moved.num_rows else seeds
 
 
+def _category_place(category: str, n_regions: int) -> dict[str, Column]:
+    """The cell that holds all vectors of a category, in a region of negative number."""
+    cell = F.xxhash64(F.col(category).cast("string"))
+    return {"cell": cell, "region": -1 - F.pmod(cell, F.lit(max(n_regions, 1)))}
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """An index stored under ``path`` as two tables, ``centroids`` and ``entries``."""
+    """An index stored under ``path`` as the tables ``regions``, ``cells`` and ``entries``."""
 
     spark: SparkSession
     path: str
     dimensions: int
 
-    def build(self, vectors: DataFrame, id_column: str) -> "VectorIndex":
-        """Index the usable rows of a table with a unique id and a ``vector``, replacing any earlier index."""
-        usable = vectors.select(id_column, VECTOR).where(is_usable(F.col(VECTOR), self.dimensions))
-        distinct = materialize(usable.groupBy(VECTOR).agg(F.min(id_column).alias(id_column)))
-        centroids = _train_centroids(distinct, id_column, self.dimensions)
-        filed = _with_nearest_cells(usable, centroids, 1).hint("rebalance", "_cell")
-        entries = write_table(filed, f"{self.path}/entries", cluster_by=["_cell"])
-        occupied = self.spark.createDataFrame(centroids).join(entries.select("_cell").distinct(), "_cell")
-        write_table(occupied, f"{self.path}/centroids")
-        return self
-
-    def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
-        """Like ``nearest_neighbours``, but within each query's ``probes`` nearest cells. More probes miss less."""
-        centroids = self.spark.read.parquet(f"{self.path}/centroids").toArrow()
-        # No stored cell is empty, so probing k of them is sure to find k entries.
-        probes = max(k, probes or 2 * centroids.num_rows.bit_length())
-        asked = materialize(
-            _with_nearest_cells(queries.where(is_usable(F.col(VECTOR), self.dimensions)), centroids, probes)
+    def build(self, vectors: DataFrame, key: Sequence[str], category: str | None = None) -> "VectorIndex":
+        """Index the usable rows of a table with a unique key and a ``vector``, unless just those are indexed already.
+
+        Rows with a value in the ``category`` column are filed under it as well, for searches within a category.
+        """
+        columns = [*key, *filter(None, [category]), VECTOR]
+        usable = vectors.select(*columns).where(is_usable(F.col(VECTOR), self.dimensions))
+        # The regions are replaced first, so a rebuild that stops half-way has taken the old marker with them.
+        marker = f"{self.path}/regions/_built-{fingerprint(usable, category)}"
+        if exists(self.spark, marker):
+            return self
+
+        scratch, digested = Scratch(self.spark), usable.withColumn("digest", F.xxhash64(VECTOR))
+        filed, n_regions = self._file_in_cells(digested, scratch)
+        copies = top_k_per_group(digested, ["digest"], key, MAX_HITS, "_copy")
+        entries = copies.join(filed.drop(VECTOR), "digest")
+        if category:
+            own = top_k_per_group(digested.dropna(subset=category), [category, "digest"], key, MAX_HITS, "_copy")
+            entries = entries.unionByName(own.withColumns(_category_place(category, n_regions)))
+        entries = entries.select(*columns, "_copy", F.col("cell").alias("_cell"), F.col("region").alias("_region"))
+        run_together(
+            self.spark,
+            lambda: write_table(entries, f"{self.path}/entries", partition_by=["_region"], cluster_by=["_cell"]),
+            lambda: write_table(self._centroids(filed), f"{self.path}/cells", cluster_by=["region"]),
+            # A partitioned table without rows has no file to take its columns from.
+            lambda: write_table(entries.limit(0), f"{self.path}/layout"),
         )
+        write_file(self.spark, marker)
+        scratch.discard("distinct", "in_regions", "filed")
+        return self
 
-        stored = self.spark.read.parquet(f"{self.path}/entries")
-        # Among equal vectors only the k smallest ids can be returned. Comparing the rest would be quadratic.
-        entries = top_k_per_group(stored, [VECTOR], [stored.columns[0]], k, "_copy")
-
-        block_rows = max(1, BLOCK_VALUES // self.dimensions)
-        blocks = F.ceil(F.count("*") / block_rows)
-        layout = asked.groupBy("_cell").agg(blocks.alias("_query_blocks"))
-        layout = layout.join(entries.groupBy("_cell").agg(blocks.alias("_corpus_blocks")), "_cell")
-        return search_in_tiles(skew_join(asked, layout, "_cell"), skew_join(entries, layout, "_cell"), k)
+    def search(self, queries: DataFrame, k: int, probes: int | None = None, scope: Scope | None = None) -> DataFrame:
+        """Like ``nearest_neighbours``, but within each query's ``probes`` nearest cells. More probes miss less.
+
+        A query that names a category is compared with exactly the vectors of that category. Only the partitions and
+        pages of the probed cells are read.
+        """
+        if not 1 <= k <= MAX_HITS:
+            raise ValueError(f"k must be from 1 to {MAX_HITS}, got {k}")
+        regions = self.spark.read.parquet(f"{self.path}/regions").toArrow()
+        # No stored cell or region is empty, so probing k of them is sure to find k entries.
+        probes = max(k, probes or 4 * regions.num_rows.bit_length())
+        usable = queries.where(is_usable(F.col(VECTOR), self.dimensions))
+        asked = stage(usable.select(F.struct("*").alias("query"), F.monotonically_increasing_id().alias("number")))
+        is_scoped = F.col("query")[scope[0]].isNotNull() if scope else F.lit(False)
+
+        free = asked.where(~is_scoped).select("number", f"query.{VECTOR}")
+        cells = self.spark.read.parquet(f"{self.path}/cells").withColumn("_cell", F.col("region"))
+        routed = stage(_with_nearest_cells(free, regions, max(k, probes // 2)))
+        probed = self._nearest(routed, cells, probes).select("number", "cell", "region")
+        if scope:
+            named = asked.where(is_scoped).withColumns(_category_place(f"query.{scope[0]}", regions.num_rows))
+            probed = probed.unionByName(named.drop("query"))
+        probed = stage(probed)
+        placed = probed.join(asked, "number").select("query.*", F.col("cell").alias("_cell"))
+        return self._nearest(placed, self._entries_in(probed).where(F.col("_copy") <= k), k, scope)
+
+    def _file_in_cells(self, digested: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+        """Write the regions. Gives their number, and each distinct vector with its ``region`` and ``cell``."""
+        distinct = scratch.keep("distinct", first_per_key(digested.select("digest", VECTOR), ["digest"], ["digest"]))
+        n_cells = math.isqrt(distinct.count())
+        trained = _train_regions(distinct, math.ceil(math.sqrt(n_cells)), self.dimensions)
+        in_regions = scratch.keep("in_regions", _with_nearest_cells(distinct, trained, 1))
+        firsts = dict(in_regions.groupBy("_cell").agg(F.min("digest")).collect())
+        regions = trained.filter(np.isin(trained["_cell"].to_numpy(), list(firsts)))
+        write_table(self.spark.createDataFrame(regions), f"{self.path}/regions")
+
+        is_seed = (F.pmod("digest", F.lit(max(n_cells, 1))) == 0) | F.col("digest").isin(list(firsts.values()))
+        seeds = in_regions.where(is_seed).withColumnRenamed("digest", "cell")
+        nearest = self._nearest(in_regions, seeds, 1).select("digest", "cell")
+        filed = in_regions.withColumnRenamed("_cell", "region").join(nearest, "digest")
+        return scratch.keep("filed", filed), regions.num_rows
+
+    def _centroids(self, filed: DataFrame) -> DataFrame:
+        """The mean of each cell or, where its vectors cancel out, one of them."""
+        means = _cell_means(filed.withColumnRenamed("cell", "_cell"), self.dimensions).toDF("cell", "mean")
+        centroid = F.when(is_usable(F.col("mean"), self.dimensions), F.col("mean")).otherwise(F.col(VECTOR))
+        members = first_per_key(filed, ["cell"], ["digest"])
+        return members.join(means, "cell").select("cell", "region", centroid.alias(VECTOR))
+
+    def _entries_in(self, probed: DataFrame) -> DataFrame:
+        regions = [region for (region,) in probed.select("region").distinct().collect()]
+        cells = [cell for (cell,) in probed.select("cell").distinct().take(_MAX_NAMED_CELLS + 1)]
+        schema = self.spark.read.parquet(f"{self.path}/layout").schema
+        stored = self.spark.read.schema(schema).parquet(f"{self.path}/entries").where(F.col("_region").isin(regions))
+        return stored.where(F.col("_cell").isin(cells)) if len(cells) <= _MAX_NAMED_CELLS else stored
+
+    def _nearest(self, queries: DataFrame, corpus: DataFrame, k: int, scope: Scope | None = None) -> DataFrame:
+        """``search_in_tiles``, with as many blocks for each ``_cell`` as the two sides' rows in it need."""
+        blocks = F.ceil(F.count("*") / max(1, BLOCK_VALUES // self.dimensions))
+        layout = queries.groupBy("_cell").agg(blocks.alias("_query_blocks"))
+        layout = layout.join(corpus.groupBy("_cell").agg(blocks.alias("_corpus_blocks")), "_cell")
+        return search_in_tiles(skew_join(queries, layout, "_cell"), skew_join(corpus, layout, "_cell"), k, scope)

@@ -25,9 +25,9 @@ from tillhouse.operators.documents import (
     pdfs_in,
 )
 from tillhouse.operators.inference import TextModel, cover_sheet_model, excerpting_memo_model, generate_text
-from tillhouse.operators.relational import spread, spread_few_files
+from tillhouse.operators.relational import spread
 from tillhouse.operators.telemetry import events_of
-from tillhouse.sources.readers import read_table
+from tillhouse.sources.readers import read_source, read_table
 from tillhouse.sources.workspace import output_folder
 from tillhouse.sources.writers import write_table
 
@@ -61,8 +61,18 @@ How to trade in the meantime: {offline_and_compliance_rules}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The object table, spread over the cores for the text matching that follows."""
-    return spread_few_files(read_table(spark, data_dir, "document_objects"))
+    """The object table, with the text layer of every stored file."""
+    return read_table(spark, data_dir, "document_objects")
+
+
+def read_manuals(spark: SparkSession, folder: str, stored: str | None) -> DataFrame:
+    """A table that ``manual_extraction_load`` wrote, with whichever extractor, or else the default extraction."""
+    return read_source(spark, stored) if stored else extract_manuals(read_documents(spark, folder))
+
+
+def read_warranties(spark: SparkSession, folder: str, stored: str | None) -> DataFrame:
+    """A table that ``warranty_extraction_load`` wrote, with whichever extractor, or else the default extraction."""
+    return read_source(spark, stored) if stored else extract_warranties(read_documents(spark, folder))
 
 
 def _policy_questions() -> dict[str, Column]:

@@ -45,6 +45,9 @@ FROM (
             AS warranty_duration_months)
     FROM {_printed("warranties", WARRANTY_FIELDS)}))"""
 
+PRINTED_DURATIONS = f"""(
+SELECT source_pdf_uri, warranty_duration_months AS printed_duration FROM {_printed("warranties", WARRANTY_FIELDS)})"""
+
 NEWEST_FIRST = "ORDER BY updated DESC, source_pdf_uri DESC"
 CURRENT_WARRANTIES = f"""(
 SELECT * FROM {WARRANTIES} WHERE product_id IS NOT NULL

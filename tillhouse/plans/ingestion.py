@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.operators.messages import VERSION_2_TYPES, conform_events, validate_events
-from tillhouse.operators.relational import spread_few_files, union_all
+from tillhouse.operators.relational import first_per_key, union_all
+from tillhouse.operators.sales import line_items, sales_records
 from tillhouse.sources.evolution import VersionedTable
 from tillhouse.sources.readers import read_table, stream_table
 from tillhouse.sources.schemas import CHECKOUT_TYPES
-from tillhouse.sources.workspace import output_folder
-from tillhouse.streaming.ingest import ContractGate, IngestHealth, MedallionIngest, ReplayFilter
+from tillhouse.sources.workspace import output_folder, stage
+from tillhouse.sources.writers import write_table
+from tillhouse.streaming.ingest import (
+    CHECKOUT_KEY,
+    PUBLISH_ORDER,
+    ContractGate,
+    IngestHealth,
+    MedallionIngest,
+    ReplayFilter,
+)
 
 
 def checkout_medallion_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +61,7 @@ def ingest_health_stream(spark: SparkSession, data_dir: str, *, output_dir: str
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rejected messages per topic and offending key, to show which field the terminals get wrong."""
-    messages = spread_few_files(read_table(spark, data_dir, "pos_messages"))
+    messages = read_table(spark, data_dir, "pos_messages")
     rejected = union_all(
         check(messages).where(~F.col("is_valid")).select("message_id", "topic", "publish_time", "reasons")
         for check in (conform_events, validate_events)
@@ -75,3 +85,17 @@ def merge_schema_versions(spark: SparkSession, data_dir: str, *, output_dir: str
     return table.read().select(
         "message_id", "schema_version", "transaction_id", "store_id", "event_timestamp", "total", *VERSION_2_TYPES
     )
+
+
+def sales_line_item_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load the valid strict events into a table of transactions with masked cards and a table of their lines."""
+    valid = validate_events(read_table(spark, data_dir, "pos_messages")).where("is_valid")
+    records = stage(sales_records(first_per_key(valid.select(*PUBLISH_ORDER, "event.*"), CHECKOUT_KEY, PUBLISH_ORDER)))
+    folder = output_folder(spark, output_dir)
+    layout = {"partition_by": ["transaction_date"], "cluster_by": CHECKOUT_KEY}
+    lines, transactions = run_together(
+        spark,
+        lambda: write_table(line_items(records), f"{folder}/sales_line_items", **layout),
+        lambda: write_table(records.drop("basket"), f"{folder}/sales_transactions", **layout),
+    )
+    return lines.join(transactions, [*CHECKOUT_KEY, "transaction_date"]).drop("transaction_date", "pos_terminal_id")

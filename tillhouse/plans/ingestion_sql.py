@@ -123,3 +123,18 @@ SELECT message_id, CASE WHEN is_new THEN 2 ELSE 1 END AS schema_version, transac
     total, CASE WHEN is_new THEN {json_string("sales_channel")} END AS sales_channel,
     CASE WHEN is_new THEN {json_boolean("e_receipt")} END AS e_receipt
 FROM (SELECT *, schema_version = 2 AS is_new FROM {CONFORMED})"""
+
+SALES_LINE_ITEM_LOAD = f"""
+WITH firsts AS (
+    SELECT *, {json_string("store_id")} AS store_id, json_extract(doc, '$.basket[*]') AS basket
+    FROM {_STRICT} WHERE reasons = ''
+    QUALIFY row_number() OVER (PARTITION BY store_id, transaction_id ORDER BY publish_time, message_id) = 1)
+SELECT store_id, transaction_id, line_item_id, {json_string("product_id", "line")} AS product_id,
+    {json_number("quantity", "line", "INT")} AS quantity,
+    {json_number("unit_price", "line", "DECIMAL(18, 2)")} AS unit_price,
+    try_cast(quantity * unit_price::DECIMAL(28, 2) AS DECIMAL(18, 2)) AS line_total,
+    {json_string("cashier_id")} AS cashier_id, {json_string("customer_id")} AS customer_id,
+    event_timestamp AS transaction_timestamp, {_money("gross_total")} AS gross_amount,
+    {_money("total_discount")} AS discount_amount, {json_string("payment.tender_type")} AS payment_method,
+    'XXXX-XXXX-XXXX-' || right({json_string("payment.card_number")}, 4) AS card_number_masked
+FROM (SELECT *, unnest(basket) AS line, generate_subscripts(basket, 1)::INT AS line_item_id FROM firsts)"""

@@ -20,13 +20,14 @@ from tillhouse.operators.ledger import (
     LedgerRules,
     most_urgent_first,
     reconcile_inventory,
+    rows_with_cover,
     running_out,
     status_summary,
 )
 from tillhouse.plans.defaults import BUSINESS_DAY, LEDGER_START
 from tillhouse.plans.reconciliation import IncrementalLedger, LedgerRefresh, LedgerSources, run_reconciliation, sales_of
 from tillhouse.sources.readers import read_source, read_table, stream_table, within
-from tillhouse.sources.workspace import output_folder
+from tillhouse.sources.workspace import materialize, output_folder
 
 
 def _raw_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +64,17 @@ def ledger_refresh_stream(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    start: date | None = LEDGER_START,
-    until: date | None = BUSINESS_DAY,
+    start: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Bring the ledger under ``output_dir`` up to date with the files that landed since the last run.
 
-    Keep the date range the same from run to run, with ``until`` open for a ledger that goes on growing. New stock
-    counts change every date, so they call for a new ``output_dir``.
+    The outcome equals a full run, also after new stock counts or with another date range than last time.
     """
-    ledger = IncrementalLedger(output_folder(spark, output_dir), stock_baseline(spark, data_dir), start, until)
+    baseline = materialize(stock_baseline(spark, data_dir))
+    ledger = IncrementalLedger(output_folder(spark, output_dir), baseline, start, until)
     LedgerRefresh(ledger).catch_up(stream_table(spark, data_dir, "bronze_pos_events"))
+    ledger.follow_settings()
     return ledger.read()
 
 
@@ -177,7 +179,11 @@ def stockout_risk(
     n: int = 20,
 ) -> DataFrame:
     """List the positions about to run out in the stores that take the most."""
-    return running_out(ledger_rows(spark, data_dir, start=start, until=until, stored_ledger=stored_ledger), hours, n)
+    if stored_ledger is None:
+        ledger = rows_with_cover(*LedgerSources.in_folder(data_dir).baseline_and_sales(spark, start, until))
+    else:
+        ledger = ledger_rows(spark, data_dir, start=start, until=until, stored_ledger=stored_ledger)
+    return running_out(ledger, hours, n)
 
 
 def inventory_glossary_metrics(

@@ -2,8 +2,10 @@
 
 from tillhouse.plans.shared_sql import CURRENT_STOCK, half_up, utc_date
 
+_REPORTED = "BETWEEN DATE '2025-01-01' AND DATE '2026-09-10'"
 
-def _transactions(raw: str) -> str:
+
+def _transactions(raw: str, dates: str = _REPORTED) -> str:
     return rf"""(
     WITH newest AS (
         SELECT * FROM {raw}
@@ -21,20 +23,20 @@ def _transactions(raw: str) -> str:
             from_json(CASE WHEN json_valid(items) THEN items END, '[{{"item_id": "VARCHAR", "quantity": "INT"}}]')
                 AS items)
         FROM timed)
-    SELECT * FROM typed WHERE business_date BETWEEN DATE '2025-01-01' AND DATE '2026-09-10')"""
+    SELECT * FROM typed WHERE business_date {dates})"""
 
 
-def _revenue(raw: str) -> str:
+def _revenue(raw: str, dates: str = _REPORTED) -> str:
     return f"""
     SELECT business_date, store_id,
         round(sum(coalesce(total_amount_usd, 0)::DECIMAL(28, 8)), 2)::DOUBLE AS intraday_gross_revenue_usd
-    FROM {_transactions(raw)} GROUP BY ALL"""
+    FROM {_transactions(raw, dates)} GROUP BY ALL"""
 
 
-def _units(raw: str) -> str:
+def _units(raw: str, dates: str = _REPORTED) -> str:
     return f"""
     SELECT business_date, store_id, line.item_id, greatest(sum(line.quantity), 0)::BIGINT AS daily_units
-    FROM (SELECT business_date, store_id, unnest(items) AS line FROM {_transactions(raw)})
+    FROM (SELECT business_date, store_id, unnest(items) AS line FROM {_transactions(raw, dates)})
     WHERE line.item_id IS NOT NULL GROUP BY ALL"""
 
 
@@ -43,14 +45,14 @@ SELECT store_id, item_id, unit_price_usd, opening_qty, shelf_qty, backroom_qty,
 FROM {CURRENT_STOCK} JOIN store_nodes USING (store_id)"""
 
 
-def _grid(raw: str) -> str:
+def _grid(raw: str, dates: str = _REPORTED) -> str:
     return f"""(
-    WITH revenue AS ({_revenue(raw)})
+    WITH revenue AS ({_revenue(raw, dates)})
     SELECT * REPLACE (
         coalesce(intraday_gross_revenue_usd, 0) AS intraday_gross_revenue_usd, coalesce(daily_units, 0) AS daily_units)
     FROM (SELECT *, unnest((SELECT list(DISTINCT business_date) FROM revenue)) AS business_date FROM ({STOCK_BASELINE}))
     LEFT JOIN revenue USING (business_date, store_id)
-    LEFT JOIN ({_units(raw)}) USING (business_date, store_id, item_id))"""
+    LEFT JOIN ({_units(raw, dates)}) USING (business_date, store_id, item_id))"""
 
 
 def _slots(rows: str, key: str) -> str:
@@ -62,10 +64,10 @@ def _slots(rows: str, key: str) -> str:
         FROM (SELECT *, unnest(range(288))::INT AS slot FROM {rows})))"""
 
 
-def ledger_of(raw: str) -> str:
+def ledger_of(raw: str, dates: str = _REPORTED) -> str:
     """The ledger of some rows of the landing table."""
     return f"""
-    WITH grid AS {_grid(raw)},
+    WITH grid AS {_grid(raw, dates)},
     outs AS (
         SELECT on_hand, daily_units, min(slot) FILTER (on_hand - burned <= 3 + 1e-9) AS out_slot
         FROM {_slots("(SELECT DISTINCT on_hand, daily_units FROM grid)", "on_hand, daily_units")} GROUP BY ALL)
@@ -92,7 +94,7 @@ def status_summary_of(raw: str) -> str:
 _LANDED = "bronze_pos_events"
 
 NIGHTLY_INVENTORY_RECONCILIATION = ledger_of(_LANDED)
-LEDGER_REFRESH_STREAM = NIGHTLY_INVENTORY_RECONCILIATION
+LEDGER_REFRESH_STREAM = ledger_of(_LANDED, "IS NOT NULL")
 LEDGER_STATUS_SUMMARY = status_summary_of(_LANDED)
 STORE_DAILY_REVENUE = _revenue(_LANDED)
 ITEM_DAILY_UNITS = _units(_LANDED)

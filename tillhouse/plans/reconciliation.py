@@ -4,6 +4,7 @@ import logging
 import math
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_together
 from tillhouse.operators.checkouts import (
     LANDING_ORDER,
+    basket,
     conform_transactions,
-    current_transactions,
+    id_date,
     parse_items,
     parse_times,
 )
@@ -26,7 +28,9 @@ from tillhouse.operators.ledger import (
     with_row_change,
 )
 from tillhouse.operators.quality import TableShapeError, check_shape
-from tillhouse.operators.relational import narrow_to, spread_few_files
+from tillhouse.operators.relational import dedup_latest, fingerprint
+from tillhouse.sources.folders import exists, write_file
+from tillhouse.sources.incremental import UpsertTable
 from tillhouse.sources.readers import declared_columns, read_source, table_path, within
 from tillhouse.sources.workspace import materialize
 from tillhouse.sources.writers import empty_days, overwrite_partitions, table_exists, write_table
@@ -40,11 +44,12 @@ _LAYOUT = {"partition_by": [DAY], "cluster_by": ["store_id", "item_id"]}
 
 @dataclass(frozen=True)
 class LedgerSources:
-    """The three inputs of the ledger, each a Parquet path or a catalog table."""
+    """The three inputs of the ledger, each a Parquet path or a catalog table, and where stores have their city."""
 
     checkouts: str
     inventory: str
     stores: str
+    city_column: str = "city"
 
     @classmethod
     def in_folder(cls, data_dir: str) -> "LedgerSources":
@@ -54,12 +59,19 @@ class LedgerSources:
     def raw_checkouts(self, spark: SparkSession) -> DataFrame:
         """The landing table. Its baskets and times may be text or already typed."""
         either_form = ("items", "event_timestamp", "business_date")
-        return declared_columns(spread_few_files(read_source(spark, self.checkouts)), "bronze_pos_events", either_form)
+        return declared_columns(read_source(spark, self.checkouts), "bronze_pos_events", either_form)
 
     def baseline(self, spark: SparkSession) -> DataFrame:
         """The current stock of every position in a known store."""
         inventory = declared_columns(read_source(spark, self.inventory), "store_inventory")
-        return inventory_baseline(inventory, declared_columns(read_source(spark, self.stores), "store_nodes"))
+        stores = declared_columns(read_source(spark, self.stores), "store_nodes")
+        return inventory_baseline(inventory, stores, self.city_column)
+
+    def baseline_and_sales(self, spark: SparkSession, start: date | None, until: date | None) -> list[DataFrame]:
+        """Both inputs of a ledger, computed side by side."""
+        return run_together(
+            spark, lambda: materialize(self.baseline(spark)), lambda: sales_of(self.raw_checkouts(spark), start, until)
+        )
 
 
 def sales_of(raw: DataFrame, start: date | None, until: date | None) -> DataFrame:
@@ -90,11 +102,7 @@ def run_reconciliation(
     ``append`` adds only the positions and dates that the target lacks. In every mode but ``error``, a run that is
     repeated after a stop therefore leaves the same table.
     """
-    sales, baseline = run_together(
-        spark,
-        lambda: sales_of(sources.raw_checkouts(spark), start, until),
-        lambda: materialize(sources.baseline(spark)),
-    )
+    baseline, sales = sources.baseline_and_sales(spark, start, until)
     ledger = reconcile_inventory(baseline, sales, rules)
     expected_rows = math.prod(run_together(spark, baseline.count, sales.select(DAY).distinct().count))
     check_shape(ledger, list(LEDGER_TYPES), expected_rows)
@@ -118,9 +126,9 @@ def run_reconciliation(
 class IncrementalLedger:
     """A stored ledger that takes in newly landed checkouts by recomputing only the dates they touch.
 
-    Beside the ledger it keeps every version of every transaction, typed and partitioned by its own date. Those
-    are only ever added to, and the ledger's dates are overwritten from them, so an increment can be applied again
-    after a failure at any point. A new stock baseline changes every date, and calls for ``load``.
+    Beside the ledger it keeps each transaction's newest version under its business date, and a narrow table that
+    leads from an id to that date. Neither depends on the stock, the rules or the date range. When one of those has
+    changed since the ledger was written, the whole ledger is computed again from the stored transactions.
     """
 
     folder: str
@@ -129,65 +137,92 @@ class IncrementalLedger:
     until: date | None = None
     rules: LedgerRules = LedgerRules()
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.baseline.sparkSession
+
     @property
     def ledger_path(self) -> str:
         return f"{self.folder}/inventory_ledger"
 
-    @property
-    def versions_path(self) -> str:
-        return f"{self.folder}/transaction_versions"
+    @cached_property
+    def transactions(self) -> UpsertTable:
+        """The transactions that count, by business date."""
+        schema = f"""transaction_id string, store_id string, total_amount_usd double,
+            items array<struct<item_id string, quantity int>>, {DAY} date"""
+        return UpsertTable(self.spark, f"{self.folder}/transactions", schema, ["transaction_id", DAY], [DAY])
+
+    @cached_property
+    def locations(self) -> UpsertTable:
+        """Each transaction's newest version and its business date, filed by the date in its id."""
+        schema = f"transaction_id string, ingested_at timestamp, message_id bigint, {DAY} date, id_date date"
+        return UpsertTable(self.spark, f"{self.folder}/transaction_dates", schema, ["transaction_id"], ["id_date"])
 
     def read(self) -> DataFrame:
         """The stored ledger."""
-        return read_source(self.baseline.sparkSession, self.ledger_path, LEDGER_SCHEMA)
+        return read_source(self.spark, self.ledger_path, LEDGER_SCHEMA)
 
-    def load(self, raw: DataFrame) -> DataFrame:
+    def load(self, raw: DataFrame) -> None:
         """Build the ledger from all raw checkouts so far, replacing whatever is stored."""
-        versions = write_table(self._versions_in(raw), self.versions_path, partition_by=[DAY])
-        return write_table(self._ledger(self._sales(versions)), self.ledger_path, **_LAYOUT)
+        newest = materialize(self._newest_in(raw))
+        run_together(
+            self.spark,
+            lambda: self.transactions.overwrite(_counted(newest)),
+            lambda: self.locations.overwrite(newest),
+            lambda: self._write_all_dates(_counted(newest)),
+        )
+
+    def follow_settings(self) -> None:
+        """Recompute every date, unless the ledger was written under the present stock, rules and date range."""
+        if not exists(self.spark, self._settings_marker):
+            self._write_all_dates(self.transactions.read())
 
     def apply(self, increment: DataFrame) -> DataFrame:
-        """Take in more raw checkouts, and return the ledger with the ``row_change`` that this made to each row."""
-        arrived = materialize(self._versions_in(increment).distinct())
-        versions = self._add_versions(arrived)
-        affected = _of_same_transactions(versions.select("transaction_id", DAY), arrived)
-        touched = _dates(affected.where(within(DAY, self.start, self.until)))
+        """Take in more raw checkouts, and return the ledger with the ``row_change`` that this made to each row.
+
+        The table of locations is written last, and until then the same increment counts as new. It can therefore be
+        applied again after a failure at any point.
+        """
+        self.follow_settings()
+        step, arrived = self.locations.last_batch() + 1, materialize(self._newest_in(increment))
+        known = self.locations.with_keys_of(arrived, step).select(
+            "transaction_id", F.struct(*LANDING_ORDER).alias("known_version"), F.col(DAY).alias("known_day")
+        )
+        is_newer = F.col("known_version").isNull() | (F.struct(*LANDING_ORDER) > F.col("known_version"))
+        newer = materialize(arrived.join(known, "transaction_id", "left").where(is_newer))
+        superseded = newer.select("transaction_id", F.col("known_day").alias(DAY))
+        self.transactions.replace(self.transactions.with_keys_of(superseded, step), _counted(newer), step)
+
+        touched = _dates(newer.select(DAY).union(superseded.select(DAY)).where(within(DAY, self.start, self.until)))
         on_touched_date = F.col(DAY).isin(touched)
-
         before = materialize(self.read().where(on_touched_date))
-        sales = self._sales(self._contenders(versions, touched)).where(on_touched_date)
-        ledger = self._ledger(sales)
+        sales = self._sales(self.transactions.read(days=touched))
+        ledger = reconcile_inventory(self.baseline, sales, self.rules)
         overwrite_partitions(ledger, self.ledger_path, **_LAYOUT)
         empty_days(ledger, self.ledger_path, DAY, set(_dates(before)) - set(_dates(sales)))
+        self.locations.upsert(newer, step)
 
         after = self.read()
         untouched = after.where(~on_touched_date).withColumn("row_change", F.lit("unchanged"))
         return with_row_change(after.where(on_touched_date), before).unionByName(untouched)
 
-    def _add_versions(self, arrived: DataFrame) -> DataFrame:
-        stored = read_source(arrived.sparkSession, self.versions_path, arrived.schema)
-        same_dates = stored.where(F.col(DAY).isin(_dates(arrived)) | F.col(DAY).isNull())
-        unseen = arrived.join(same_dates.select("message_id").distinct(), "message_id", "left_anti")
-        return write_table(unseen, self.versions_path, "append", partition_by=[DAY])
+    @cached_property
+    def _settings_marker(self) -> str:
+        return f"{self.ledger_path}/_settings-{fingerprint(self.baseline, self.start, self.until, self.rules)}"
 
-    def _sales(self, versions: DataFrame) -> DataFrame:
-        return materialize(daily_sales(current_transactions(versions, self.start, self.until)))
+    def _write_all_dates(self, transactions: DataFrame) -> None:
+        ledger = reconcile_inventory(self.baseline, self._sales(transactions), self.rules)
+        write_table(ledger, self.ledger_path, **_LAYOUT)
+        write_file(self.spark, self._settings_marker)
 
-    def _ledger(self, sales: DataFrame) -> DataFrame:
-        return reconcile_inventory(self.baseline, sales, self.rules)
+    def _sales(self, transactions: DataFrame) -> DataFrame:
+        return materialize(daily_sales(transactions.where(within(DAY, self.start, self.until))))
 
     @staticmethod
-    def _versions_in(raw: DataFrame) -> DataFrame:
+    def _newest_in(raw: DataFrame) -> DataFrame:
         typed = parse_times(parse_items(raw.dropna(subset="transaction_id"), SALES_LINE_FIELDS))
-        return typed.select("transaction_id", *LANDING_ORDER, "store_id", "total_amount_usd", "items", DAY)
-
-    @staticmethod
-    def _contenders(versions: DataFrame, dates: list[date]) -> DataFrame:
-        """The versions on some dates, and the keys of versions elsewhere that may supersede them."""
-        on_dates = F.col(DAY).isin(dates).eqNullSafe(True)
-        inside = versions.where(on_dates)
-        outside = versions.where(~on_dates).select("transaction_id", *LANDING_ORDER)
-        return inside.unionByName(_of_same_transactions(outside, inside), allowMissingColumns=True)
+        details = ["store_id", "total_amount_usd", basket(*SALES_LINE_FIELDS), DAY, id_date().alias("id_date")]
+        return dedup_latest(typed.select("transaction_id", *LANDING_ORDER, *details), ["transaction_id"], LANDING_ORDER)
 
 
 class LedgerRefresh(StreamJob):
@@ -196,7 +231,7 @@ class LedgerRefresh(StreamJob):
     name = "ledger_refresh"
 
     def __init__(self, ledger: IncrementalLedger) -> None:
-        super().__init__(ledger.baseline.sparkSession, ledger.folder)
+        super().__init__(ledger.spark, ledger.folder)
         self.ledger = ledger
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -206,8 +241,9 @@ class LedgerRefresh(StreamJob):
             self.ledger.apply(batch)
 
 
-def _of_same_transactions(versions: DataFrame, others: DataFrame) -> DataFrame:
-    return narrow_to(versions, others.select("transaction_id").distinct(), ["transaction_id"])
+def _counted(versions: DataFrame) -> DataFrame:
+    """A newest version without a store or a date withdraws its transaction."""
+    return versions.dropna(subset=["store_id", DAY])
 
 
 def _dates(rows: DataFrame) -> list[date]:

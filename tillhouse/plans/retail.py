@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 from tillhouse.functions import masks
 from tillhouse.operators.alerts import count_alerts, override_rate, top_offenders
 from tillhouse.operators.checkouts import unique_checkouts
-from tillhouse.operators.documents import URI, extract_warranties, newest_document
+from tillhouse.operators.documents import URI, Extractor, labelled_lines, newest_document, with_readings
 from tillhouse.operators.inventory import POSITION, inventory_baseline
 from tillhouse.operators.relational import latest_rows, top_k_per_group, where_given
-from tillhouse.operators.sales import lines_with_terms, margin, net_revenue, with_store_takings, with_warranty_status
+from tillhouse.operators.sales import (
+    lines_with_terms,
+    margin,
+    net_revenue,
+    returns_with_purchases,
+    triage_returns,
+    with_store_takings,
+    with_warranty_status,
+)
 from tillhouse.plans.defaults import AS_OF, BUSINESS_DAY, LEDGER_START
+from tillhouse.plans.documents import read_warranties, warranty_extraction_load
 from tillhouse.plans.inventory import conform_raw_transactions
-from tillhouse.sources.readers import read_table
+from tillhouse.sources.readers import read_source, read_table
+from tillhouse.sources.workspace import output_folder
 
 
-def _warranty_terms(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    certificates = extract_warranties(read_table(spark, data_dir, "document_objects"))
-    return newest_document(certificates, "product_id").select("product_id", *columns)
+def _newest_terms(warranties: DataFrame, *columns: str) -> DataFrame:
+    return newest_document(warranties, "product_id").select("product_id", *columns)
 
 
 def store_net_revenue(spark: SparkSession, data_dir: str, *, day: date = BUSINESS_DAY, n: int = 20) -> DataFrame:
@@ -52,8 +61,17 @@ def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return margin(checkouts, read_table(spark, data_dir, "store_inventory"), ["store_id", "category"])
 
 
-def warranty_lookup(spark: SparkSession, data_dir: str, *, transaction_id: str = "TXN-20260910-100000000") -> DataFrame:
-    """Show the lines of one receipt with the warranty terms of each product."""
+def warranty_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    transaction_id: str = "TXN-20260910-100000000",
+    stored_warranties: str | None = None,
+) -> DataFrame:
+    """Show the lines of one receipt with the warranty terms of each product.
+
+    Only those products' certificates are read from ``stored_warranties`` or, without that table, extracted in full.
+    """
     header = ["business_date", "customer_loyalty_tier", "store_id", "payment_method"]
     terms = [
         "warranty_duration_months",
@@ -64,7 +82,9 @@ def warranty_lookup(spark: SparkSession, data_dir: str, *, transaction_id: str =
         "support_url",
     ]
     receipt = read_table(spark, data_dir, "pos_transactions").where(F.col("transaction_id") == transaction_id)
-    lines = lines_with_terms(receipt, _warranty_terms(spark, data_dir, *terms), header, "item_name", "unit_price")
+    products = [product for (items,) in receipt.select("items.item_id").take(1) for product in items or [] if product]
+    warranties = read_warranties(spark, data_dir, stored_warranties).where(F.col("product_id").isin(products))
+    lines = lines_with_terms(receipt, _newest_terms(warranties, *terms), header, "item_name", "unit_price")
     product_name = F.col("item_name").alias("product_name")
     return lines.select("transaction_id", "line_no", *header, "product_id", product_name, "unit_price", *terms)
 
@@ -77,17 +97,42 @@ def warranty_status(
     customer_id: str | None = None,
     store_id: str | None = None,
     payment_method: str | None = None,
+    stored_warranties: str | None = None,
 ) -> DataFrame:
     """Tell for every purchased line whether its warranty still covers it on a day, citing the certificate."""
     header = ["customer_id", "business_date", "store_id", "payment_method"]
     checkouts = read_table(spark, data_dir, "pos_transactions")
     chosen = where_given(checkouts, customer_id=customer_id, store_id=store_id, payment_method=payment_method)
-    terms = _warranty_terms(spark, data_dir, "warranty_duration_months", "support_url", URI)
+    warranties = read_warranties(spark, data_dir, stored_warranties)
+    terms = _newest_terms(warranties, "warranty_duration_months", "support_url", URI)
     verdict = ["warranty_duration_months", "elapsed_months", "warranty_status", "support_url", URI]
     lines = with_warranty_status(lines_with_terms(chosen, terms, header), day)
     return lines.select("transaction_id", "line_no", *header, "product_id", *verdict)
 
 
+def return_warranty_triage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    stored_warranties: str | None = None,
+    extractor: Extractor = with_readings(labelled_lines, "warranty_duration_months", {"one year": "12"}),
+) -> DataFrame:
+    """Check every returned item against the customer's purchases and the stored warranty terms.
+
+    Without ``stored_warranties``, the certificates are first extracted and stored under ``output_dir``.
+    """
+    if stored_warranties is None:
+        folder = output_folder(spark, output_dir)
+        warranty_extraction_load(spark, data_dir, output_dir=folder, extractor=extractor)
+        stored_warranties = f"{folder}/warranties"
+    terms = _newest_terms(read_source(spark, stored_warranties), "warranty_duration_months", URI)
+    triaged = triage_returns(returns_with_purchases(read_table(spark, data_dir, "pos_transactions")), terms)
+    purchase = F.col("purchase.transaction_id").alias("purchase_transaction_id")
+    verdict = ["elapsed_months", "warranty_duration_months", URI, "verdict"]
+    return triaged.select("transaction_id", "line_no", "customer_id", "item_id", purchase, *verdict)
+
+
 def top_promo_offenders(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 7, n: int = 20
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The retail reports as DuckDB SQL."""
 
-from tillhouse.plans.documents_sql import CURRENT_WARRANTIES
+from tillhouse.plans.documents_sql import CURRENT_WARRANTIES, PRINTED_DURATIONS
 from tillhouse.plans.inventory_sql import CONFORM_RAW_TRANSACTIONS, STOCK_BASELINE
 from tillhouse.plans.shared_sql import ALERTS, CHECKOUTS, CURRENT_STOCK, half_up
 
@@ -94,3 +94,24 @@ FROM (
     UNION ALL
     SELECT 'alerts', alert_id, alert_ts, transaction_id, store_id, cashier_id FROM {ALERTS})
 QUALIFY recency <= 5"""
+
+RETURN_WARRANTY_TRIAGE = f"""
+WITH lines AS {LINES}
+SELECT returned.transaction_id, returned.line_no, returned.customer_id, returned.line.item_id,
+    bought.transaction_id AS purchase_transaction_id,
+    date_diff('month', bought.business_date, returned.business_date)::INT AS elapsed_months,
+    CASE WHEN printed_duration = 'one year' THEN 12 ELSE terms.warranty_duration_months END AS warranty_duration_months,
+    source_pdf_uri,
+    CASE WHEN purchase_transaction_id IS NULL THEN 'NO_PURCHASE' WHEN source_pdf_uri IS NULL THEN 'NO_CERTIFICATE'
+        WHEN elapsed_months <= if(printed_duration = 'one year', 12, terms.warranty_duration_months) THEN 'COVERED'
+        ELSE 'EXPIRED' END AS verdict
+FROM lines AS returned
+LEFT JOIN lines AS bought ON bought.customer_id = returned.customer_id AND bought.customer_id <> 'GUEST'
+    AND bought.line.item_id = returned.line.item_id AND bought.line.quantity > 0
+    AND bought.event_timestamp < returned.event_timestamp
+LEFT JOIN {CURRENT_WARRANTIES} AS terms ON product_id = returned.line.item_id
+LEFT JOIN {PRINTED_DURATIONS} USING (source_pdf_uri)
+WHERE returned.line.quantity < 0
+QUALIFY row_number() OVER (
+    PARTITION BY returned.transaction_id, returned.line_no
+    ORDER BY bought.event_timestamp DESC, bought.transaction_id DESC) = 1"""

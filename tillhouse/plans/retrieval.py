@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.functions.vectors import norm, peak_index
-from tillhouse.operators.documents import CONTENT, URI, chunk_text, extract_manuals, extract_warranties, newest_document
+from tillhouse.operators.documents import CONTENT, URI, chunk_manuals, newest_document
 from tillhouse.operators.embeddings import (
     DEFAULT_EMBEDDER,
     VECTOR,
@@ -15,10 +16,17 @@ from tillhouse.operators.embeddings import (
     embedding_changes,
 )
 from tillhouse.operators.relational import spread, top_k_per_group
-from tillhouse.operators.retrieval import CHUNK, RetrievalGuard, guarded_retrieval, semantic_search
+from tillhouse.operators.retrieval import (
+    CHUNK,
+    RetrievalGuard,
+    cited_answers,
+    guarded_retrieval,
+    indexed_passages,
+    semantic_search,
+)
 from tillhouse.operators.telemetry import events_of
 from tillhouse.operators.vector_index import VectorIndex
-from tillhouse.plans.documents import read_documents
+from tillhouse.plans.documents import read_manuals, read_warranties
 from tillhouse.sources.incremental import UpsertTable
 from tillhouse.sources.readers import read_source, read_table
 from tillhouse.sources.workspace import materialize, output_folder, stage
@@ -49,21 +57,31 @@ def _stored_vectors(spark: SparkSession, data_dir: str, id_column: str) -> DataF
     )
 
 
-def write_chunk_index(objects: DataFrame, target: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
-    """Replace the table of embedded manual chunks, unless some chunk gets no vector of the embedder's size."""
-    chunks = chunk_text(extract_manuals(objects).select(URI, CONTENT), CONTENT)
-    wrong_size = F.raise_error(F.concat(F.lit(f"no vector of {embedder.dimensions} numbers for a chunk of "), URI))
-    checked = F.when(F.array_size(VECTOR) == embedder.dimensions, F.col(VECTOR)).otherwise(wrong_size)
-    embedded = embed_text(spread(chunks, *CHUNK), "chunk_content", embedder).withColumn(VECTOR, checked)
-    # An overwrite clears its target first, so an existing index is touched only once every chunk has passed.
-    return write_table(stage(embedded) if table_exists(objects.sparkSession, target) else embedded, target)
+def _replace_embedded(embedded: DataFrame, target: str) -> DataFrame:
+    """An overwrite clears its target first, so stored vectors are touched only once all new ones are there."""
+    return write_table(stage(embedded) if table_exists(embedded.sparkSession, target) else embedded, target)
+
+
+def write_chunk_index(manuals: DataFrame, target: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+    """Replace the table of embedded chunks of extracted manuals, unless the embedder fails on some chunk."""
+    return _replace_embedded(embed_text(spread(chunk_manuals(manuals), *CHUNK), "chunk_content", embedder), target)
+
+
+def _chunks(spark: SparkSession, data_dir: str, stored: str | None, folder: str, embedder: Embedder) -> DataFrame:
+    if stored:
+        return read_source(spark, stored)
+    return write_chunk_index(read_manuals(spark, data_dir, None), f"{folder}/manual_chunks", embedder)
+
 
+def _warranty_embeddings(spark: SparkSession, path: str) -> UpsertTable:
+    return UpsertTable(spark, path, WARRANTY_EMBEDDINGS, ["product_id"])
 
-def refresh_warranty_embeddings(objects: DataFrame, path: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+
+def refresh_warranty_embeddings(warranties: DataFrame, path: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
     """Merge each product's newest certificate into the stored embeddings, and tell what this did to each vector."""
-    table = UpsertTable(objects.sparkSession, path, WARRANTY_EMBEDDINGS, ["product_id"])
-    refresh = max(table.batch_ids(), default=0) + 1
-    certificates = newest_document(extract_warranties(objects), "product_id").select("product_id", URI, CONTENT)
+    table = _warranty_embeddings(warranties.sparkSession, path)
+    refresh = table.last_batch() + 1
+    certificates = newest_document(warranties, "product_id").select("product_id", URI, CONTENT)
     changes = embedding_changes(materialize(certificates), table.read(refresh), "product_id", CONTENT, embedder)
     table.upsert(changes.withColumn("refresh", F.lit(refresh).cast("long")), refresh)
     action = F.when(F.col("refresh") == refresh, F.col("action")).otherwise("unchanged")
@@ -71,20 +89,30 @@ def refresh_warranty_embeddings(objects: DataFrame, path: str, embedder: Embedde
 
 
 def manual_chunk_index_build(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, embedder: Embedder = DEFAULT_EMBEDDER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    stored_manuals: str | None = None,
+    embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
     """Cut the manuals into overlapping chunks, embed each, and write the table that retrieval searches."""
     target = f"{output_folder(spark, output_dir)}/manual_chunks"
-    index = write_chunk_index(read_documents(spark, data_dir), target, embedder)
+    index = write_chunk_index(read_manuals(spark, data_dir, stored_manuals), target, embedder)
     return index.select(*CHUNK, "chunk_content", *_vector_figures())
 
 
 def warranty_embedding_sync(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, embedder: Embedder = DEFAULT_EMBEDDER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    stored_warranties: str | None = None,
+    embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
     """Bring the warranty embeddings under ``output_dir`` up to date, embedding only what is new, changed or pending."""
     path = f"{output_folder(spark, output_dir)}/warranty_embeddings"
-    return refresh_warranty_embeddings(read_documents(spark, data_dir), path, embedder)
+    return refresh_warranty_embeddings(read_warranties(spark, data_dir, stored_warranties), path, embedder)
 
 
 def guarded_manual_retrieval(
@@ -101,42 +129,96 @@ def guarded_manual_retrieval(
     ``stored_chunks`` is a chunk table made with the same embedder. Without one, it is built first.
     """
     folder = output_folder(spark, output_dir)
-    if stored_chunks:
-        chunks = read_source(spark, stored_chunks)
-    else:
-        chunks = write_chunk_index(read_documents(spark, data_dir), f"{folder}/manual_chunks", embedder)
-    queries = materialize(_logged_searches(spark, data_dir, "search_manuals"))
+    chunks, queries = run_together(
+        spark,
+        lambda: _chunks(spark, data_dir, stored_chunks, folder, embedder),
+        lambda: materialize(_logged_searches(spark, data_dir, "search_manuals")),
+    )
     answers = guarded_retrieval(queries, chunks, embedder, RetrievalGuard(min_similarity))
     return write_table(answers, f"{folder}/manual_answers").drop("answer")
 
 
+def manual_index_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    stored_chunks: str | None = None,
+    stored_index: str | None = None,
+    searches: DataFrame | None = None,
+    k: int = 3,
+    min_similarity: float = 0.70,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+) -> DataFrame:
+    """Find the best manual passages through the vector index, and store a cited answer or a refusal per search.
+
+    ``searches`` have a ``query`` and a ``category``. By default they are the logged queries, and the reported
+    incidents within their terminal's model. Chunks and index are built first unless stored ones are named.
+    """
+    folder, guard = output_folder(spark, output_dir), RetrievalGuard(min_similarity)
+    chunks = _chunks(spark, data_dir, stored_chunks, folder, embedder)
+    index = VectorIndex(spark, stored_index or f"{folder}/manual_index", embedder.dimensions)
+    if not stored_index:
+        index.build(chunks, CHUNK, "equipment_covered")
+    if searches is None:
+        reports = events_of(read_table(spark, data_dir, "agent_events"), "TERMINAL_INCIDENT", "text", "terminal_model")
+        incidents = reports.select("text", "terminal_model").dropna().toDF("query", "category")
+        searches = incidents.unionByName(_logged_searches(spark, data_dir, "search_manuals"), allowMissingColumns=True)
+    distinct = materialize(searches.select("query", "category").distinct())
+    passages = write_table(indexed_passages(distinct, chunks, index, k, embedder, guard), f"{folder}/search_passages")
+    write_table(cited_answers(passages, guard), f"{folder}/search_answers")
+    return passages.drop("section")
+
+
 def manual_semantic_search(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
+    stored_manuals: str | None = None,
+    stored_embeddings: str | None = None,
     k: int = 3,
     embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
-    """Embed whole manuals, and find the nearest ones for each logged troubleshooting query."""
-    manuals = extract_manuals(spread(read_documents(spark, data_dir), "uri"))
+    """Find the nearest whole manuals for each logged troubleshooting query.
+
+    ``stored_embeddings`` is the table that an earlier run wrote. Without one, the manuals are embedded first.
+    """
     details = ["document_title", "equipment_covered"]
-    snippet = F.substring(CONTENT, 1, PREVIEW_CHARS).alias("content_snippet")
-    embedded = embed_text(manuals.where(F.col(CONTENT).rlike(r"\S")), CONTENT, embedder)
-    target = f"{output_folder(spark, output_dir)}/manual_embeddings"
-    stored = write_table(embedded.select(URI, *details, snippet, VECTOR), target)
+    if stored_embeddings:
+        stored = read_source(spark, stored_embeddings)
+    else:
+        manuals = spread(read_manuals(spark, data_dir, stored_manuals), URI).where(F.col(CONTENT).rlike(r"\S"))
+        snippet = F.substring(CONTENT, 1, PREVIEW_CHARS).alias("content_snippet")
+        embedded = embed_text(manuals, CONTENT, embedder).select(URI, *details, snippet, VECTOR)
+        stored = _replace_embedded(embedded, f"{output_folder(spark, output_dir)}/manual_embeddings")
     hits = semantic_search(_logged_searches(spark, data_dir, "search_manuals"), stored, [URI], k, embedder)
     return hits.select("query", "hit_rank", URI, "distance", *details, "content_snippet")
 
 
 def warranty_semantic_search(
-    spark: SparkSession, data_dir: str, *, k: int = 3, embedder: Embedder = DEFAULT_EMBEDDER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stored_warranties: str | None = None,
+    stored_embeddings: str | None = None,
+    k: int = 3,
+    embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
-    """Find the nearest warranties for each logged query, within its category if it names one."""
-    certificates = newest_document(extract_warranties(read_documents(spark, data_dir)), "product_id")
+    """Find the nearest warranties for each logged query, within its category if it names one.
+
+    With the ``stored_embeddings`` of ``warranty_embedding_sync``, only certificates without a current one are embedded.
+    """
+    certificates = newest_document(read_warranties(spark, data_dir, stored_warranties), "product_id")
+    if stored_embeddings:
+        known = _warranty_embeddings(spark, stored_embeddings).read().select("product_id", CONTENT, VECTOR)
+        certificates = materialize(certificates.join(known, ["product_id", CONTENT], "left"))
+    else:
+        certificates = certificates.withColumn(VECTOR, F.lit(None).cast("array<float>"))
+    lacking = spread(certificates.where(F.col(VECTOR).isNull()), "product_id")
+    embedded = embed_text(lacking, CONTENT, embedder).unionByName(certificates.where(F.col(VECTOR).isNotNull()))
     terms = ["product_id", "product_name", "brand", "warranty_duration_months", "service_level"]
     preview = F.substring(CONTENT, 1, PREVIEW_CHARS).alias("content_preview")
-    embedded = embed_text(spread(certificates, "product_id"), CONTENT, embedder)
     candidates = materialize(embedded.select(*terms, preview, URI, "category", VECTOR))
     searches = _logged_searches(spark, data_dir, "search_warranties", "search_category")
     hits = semantic_search(searches, candidates, ["product_id"], k, embedder, ("search_category", "category"))
@@ -146,9 +228,9 @@ def warranty_semantic_search(
 def approximate_vector_search(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, k: int = 3, dimensions: int = 64
 ) -> DataFrame:
-    """Build a reusable index of the stored vectors, and find near neighbours of every one of them with it."""
+    """Find near neighbours of every stored vector through an index, which is built only if the vectors have changed."""
     index = VectorIndex(spark, f"{output_folder(spark, output_dir)}/vector_index", dimensions)
-    index.build(_stored_vectors(spark, data_dir, "neighbor_id"), "neighbor_id")
+    index.build(_stored_vectors(spark, data_dir, "neighbor_id"), ["neighbor_id"])
     hits = index.search(_stored_vectors(spark, data_dir, "vec_id"), k + 1)
     others = hits.where(F.col("vec_id") != F.col("neighbor_id"))
     nearest = top_k_per_group(others, ["vec_id"], ["distance", "neighbor_id"], k, "hit_rank")

@@ -1,11 +1,12 @@
 """Jobs that look for anomalous orders and for cashiers who abuse discounts, live and over the history."""
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
+from tillhouse.functions.row_keys import join_key
 from tillhouse.operators.alerts import ALERT_THRESHOLD, PROMO_ABUSE, build_alerts, override_rate
 from tillhouse.operators.cashier_windows import (
     CASHIER,
@@ -30,6 +31,7 @@ from tillhouse.operators.scoring import (
     score_cashiers,
     window_formula,
 )
+from tillhouse.operators.serving import first_under_prefixes
 from tillhouse.operators.training import (
     CASHIER_RECIPE,
     ORDER_RECIPE,
@@ -39,10 +41,11 @@ from tillhouse.operators.training import (
     quality_report,
 )
 from tillhouse.plans.defaults import AS_OF, HOLDOUT_START
-from tillhouse.sources.readers import read_table, stream_table
+from tillhouse.sources.readers import literal_rows, read_table, stream_table, within
 from tillhouse.sources.workspace import materialize, output_folder
 from tillhouse.sources.writers import write_table
-from tillhouse.streaming.risk import CashierScoring, OrderAnomalyAlerts, OverrideWindows, with_alert_date
+from tillhouse.streaming.audit import AuditedScoring
+from tillhouse.streaming.risk import CashierScoring, OrderAnomalyAlerts, OverrideWindows, alert_table, with_alert_date
 
 
 def order_anomaly_alert_stream(
@@ -99,16 +102,56 @@ def consolidated_alert_backfill(
     order_model: RiskModel = order_formula,
     cashier_model: RiskModel = cashier_formula,
 ) -> DataFrame:
-    """Score the whole history with both models, and replace the table of all alerts with the outcome."""
+    """Score the whole history with both models, and replace the alert table that the streams write with the outcome."""
     checkouts = read_table(spark, data_dir, "pos_transactions")
     abuse = build_alerts(score_cashiers(unique_checkouts(checkouts, *CASHIER_INPUTS), cashier_model), PROMO_ABUSE)
-    written = write_table(
-        with_alert_date(order_alerts(checkouts, order_model).unionByName(abuse)),
-        f"{output_folder(spark, output_dir)}/consolidated_alerts",
-        partition_by=["alert_date"],
-        cluster_by=["store_id", "alert_type"],
-    )
-    return written.drop("alert_date")
+    alerts = alert_table(spark, output_folder(spark, output_dir))
+    alerts.overwrite(with_alert_date(order_alerts(checkouts, order_model).unionByName(abuse)))
+    return alerts.read().drop("alert_date")
+
+
+def audited_scoring_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    live_models: tuple[RiskModel, RiskModel] = (order_formula, cashier_formula),
+    offline_models: tuple[RiskModel, RiskModel] = (order_formula, cashier_formula),
+) -> DataFrame:
+    """Score streamed checkouts with an order and a cashier model, retry their failures offline, and list the queue."""
+    job = AuditedScoring(spark, output_folder(spark, output_dir), *live_models)
+    job.catch_up(stream_table(spark, data_dir, "pos_transactions"))
+    job.rescore_queue(*offline_models)
+    entry = ["transaction_id", "model", *CASHIER, "event_timestamp", "status", "risk_score"]
+    return job.queue.read().select(*entry, (F.col("risk_score") >= ALERT_THRESHOLD).alias("is_alert"))
+
+
+def cashier_cache_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stored_folder: str | None = None,
+    prefix: str | None = None,
+    as_of: datetime = AS_OF,
+    hours: int = 168,
+) -> DataFrame:
+    """Look up the newest served state under a key prefix, or under that of every cashier with an alert.
+
+    ``stored_folder`` is where the cashier scoring stream writes. Without one, that stream is run first.
+    """
+    job = CashierScoring(spark, output_folder(spark, stored_folder))
+    if stored_folder is None:
+        job.catch_up(stream_table(spark, data_dir, "pos_transactions"))
+    if prefix is None:
+        alerted = read_table(spark, data_dir, "anomaly_alerts").dropna(subset="cashier_id")
+        requests = alerted.select(join_key(*CASHIER, F.lit("")).alias("key_prefix"))
+    else:
+        requests = literal_rows(spark, [(prefix,)], "key_prefix string")
+    since = as_of - timedelta(hours=hours)
+    recent = within("event_date", since.astimezone(UTC).date()) & within("stats.last_event_ts", since)
+    answers = first_under_prefixes(job.serving.read().where(recent), requests)
+    stats = (f"stats.{name}" for name in ("last_event_ts", *FEATURES, "risk_score"))
+    return answers.select("key_prefix", "found", "row_key", *stats, "flags.audit_status")
 
 
 def gated_window_scoring(
@@ -119,9 +162,9 @@ def gated_window_scoring(
     checkouts = unique_checkouts(read_table(spark, data_dir, "pos_transactions"), *WINDOW_INPUTS)
     scored = gated_scoring(sliding_override_stats(checkouts), model)
     figures = ["override_count", "discount_total", "anomaly_score", "status"]
-    written = write_table(scored.select("window_start", *CASHIER, *figures), f"{folder}/window_scores")
+    written = write_table(scored.select("window_start", *CASHIER, *figures, "failure"), f"{folder}/window_scores")
     write_table(written.where(F.col("status") == UNSCORED), f"{folder}/window_audit_queue")
-    return written
+    return written.drop("failure")
 
 
 def latest_cashier_state(

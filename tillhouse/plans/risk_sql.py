@@ -31,12 +31,18 @@ def scored(checkouts: str) -> str:
             PARTITION BY store_id, cashier_id ORDER BY epoch_us(event_timestamp) RANGE {60 * _MINUTE} PRECEDING)))"""
 
 
-def _alerts(prefix: str, alert_type: str, source: str, risk: str) -> str:
+def _alerts(prefix: str, alert_type: str, source: str, risk: str, checkouts: str) -> str:
     return f"""
     SELECT '{prefix}-' || epoch_us(event_timestamp) // 1000 || '-' || transaction_id AS alert_id, store_id,
         '{alert_type}' AS alert_type, '{source}' AS alert_source, transaction_id, cashier_id, discount_pct,
         {risk} AS risk_score, event_timestamp AS alert_ts
-    FROM {scored(CHECKOUTS)} WHERE {risk} >= 0.7"""
+    FROM {scored(checkouts)} WHERE {risk} >= 0.7"""
+
+
+def alerts_of(checkouts: str) -> str:
+    """The alerts of both models on distinct checkouts."""
+    return f"""{_alerts("ALT-ANOMALY", "order_anomaly", "order_anomaly_model", "order_risk", checkouts)}
+    UNION ALL {_alerts("ALT-ABUSE", "cashier_promo_abuse", "cashier_abuse_model", "risk_score", checkouts)}"""
 
 
 _IN_WINDOWS = f"""(
@@ -47,10 +53,8 @@ _IN_WINDOWS = f"""(
 _WINDOW_TOTALS = """count(*) FILTER (manual_discount_flag) AS override_count,
     sum(coalesce(discount, 0))::DECIMAL(18, 2) AS discount_total"""
 
-ORDER_ANOMALY_ALERT_STREAM = _alerts("ALT-ANOMALY", "order_anomaly", "order_anomaly_model", "order_risk")
-
-CONSOLIDATED_ALERT_BACKFILL = f"""{ORDER_ANOMALY_ALERT_STREAM}
-UNION ALL {_alerts("ALT-ABUSE", "cashier_promo_abuse", "cashier_abuse_model", "risk_score")}"""
+CONSOLIDATED_ALERT_BACKFILL = alerts_of(CHECKOUTS)
+ORDER_ANOMALY_ALERT_STREAM = f"SELECT * FROM ({CONSOLIDATED_ALERT_BACKFILL}) WHERE alert_type = 'order_anomaly'"
 
 ROLLING_CASHIER_FEATURES = f"""
 SELECT transaction_id, store_id, cashier_id, event_timestamp, {_FEATURES} FROM {scored(CHECKOUTS)}"""
@@ -87,3 +91,12 @@ SELECT window_start, store_id, cashier_id, {_WINDOW_TOTALS},
         AS anomaly_score,
     CASE WHEN anomaly_score IS NULL THEN 'FLAG_UNSCORED_PENDING_AUDIT' ELSE 'SCORED' END AS status
 FROM {_IN_WINDOWS} GROUP BY 1, 2, 3 HAVING override_count > 5 OR discount_total > 500"""
+
+CASHIER_CACHE_LOOKUP = f"""
+SELECT key_prefix, row_key IS NOT NULL AS found, row_key, event_timestamp AS last_event_ts, {_FEATURES}, risk_score,
+    audit_status
+FROM (SELECT DISTINCT store_id || '#' || cashier_id || '#' AS key_prefix FROM anomaly_alerts)
+LEFT JOIN (SELECT * FROM {scored(CHECKOUTS)} WHERE event_timestamp >= TIMESTAMPTZ '2026-09-04 00:00:00+00')
+    ON starts_with(row_key, key_prefix)
+WHERE key_prefix IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key_prefix ORDER BY row_key, transaction_id DESC) = 1"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_together
 from tillhouse.functions.row_keys import SALT_BUCKETS
 from tillhouse.operators.checkouts import unique_checkouts
-from tillhouse.operators.inventory import SAFETY_STOCK, opening_availability, receipts_on
+from tillhouse.operators.inventory import SAFETY_STOCK, current_stock, opening_availability, receipts_on
 from tillhouse.operators.scoring import RiskModel, cashier_formula, order_formula
 from tillhouse.operators.serving import (
     SERVED_ALERT_TYPES,
@@ -26,7 +26,7 @@ from tillhouse.sources.workspace import output_folder
 from tillhouse.sources.writers import write_table
 from tillhouse.streaming.export import AlertExport, EnrichedTable, TransactionExport
 from tillhouse.streaming.live_path import LivePath
-from tillhouse.streaming.stock import AvailableToPromise
+from tillhouse.streaming.stock import AvailableToPromise, OversellAlerts
 
 
 def _alert_columns(*cells: str) -> list[str]:
@@ -73,28 +73,51 @@ def available_to_promise_stream(
         read_table(spark, data_dir, "supply_edges"), read_table(spark, data_dir, "batch_lot_nodes"), day
     )
     job = AvailableToPromise(spark, output_folder(spark, output_dir), day)
-    job.open_day(opening_availability(read_table(spark, data_dir, "store_inventory"), receipts, reserve))
+    job.restock(opening_availability(read_table(spark, data_dir, "store_inventory"), receipts, reserve))
     job.catch_up(stream_table(spark, data_dir, "pos_transactions"))
-    return job.positions.read()
+    return job.read()
+
+
+def oversell_alert_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    day: date = BUSINESS_DAY,
+    reserve: int = SAFETY_STOCK,
+) -> DataFrame:
+    """Follow the day's streamed receipts and sales, and alert on every sale of more than could be promised."""
+    stock = current_stock(read_table(spark, data_dir, "store_inventory"))
+    lots = read_table(spark, data_dir, "batch_lot_nodes")
+    job = OversellAlerts(output_folder(spark, output_dir), day, stock, lots, reserve)
+    job.follow_stock()
+    job.catch_up(job.merged(*(stream_table(spark, data_dir, name) for name in ("pos_transactions", "supply_edges"))))
+    return job.alerts.read()
 
 
 def serving_prefix_lookup(
     spark: SparkSession,
     data_dir: str,
     *,
+    stored_folder: str | None = None,
     prefix: str = "STORE_017#TXN-20260910-",
     since: datetime | None = None,
     n: int = 20,
 ) -> DataFrame:
-    """Give the first enriched rows under a literal key prefix, computed straight from the two feeds."""
+    """Give the first enriched rows under a literal key prefix.
+
+    ``stored_folder`` is where the export streams write. Without one, the rows are computed from the two feeds.
+    """
     cells = ["event_timestamp", "cashier_id", "total"]
+    shown = ["row_key", "has_transaction", *cells, *_alert_columns()]
+    if stored_folder is not None:
+        return EnrichedTable(spark, stored_folder).lookup(prefix, since, n).select(*shown)
     # The prefix implies this condition, which, unlike one on the key, reaches the scans.
     in_store = F.col("store_id").startswith(prefix.split("#")[0])
     checkouts = read_table(spark, data_dir, "pos_transactions").where(in_store)
     alerts = read_table(spark, data_dir, "anomaly_alerts").where(in_store)
     served = unique_checkouts(transaction_serving_rows(checkouts), "row_key", *cells)
-    rows = prefix_lookup(served, alert_serving_rows(alerts), prefix, since, n)
-    return rows.select("row_key", "has_transaction", *cells, *_alert_columns())
+    return prefix_lookup(served, alert_serving_rows(alerts), prefix, since, n).select(*shown)
 
 
 def recent_flagged_transactions(

@@ -44,7 +44,7 @@ LEFT JOIN {_newest_alert("order_anomaly")} USING (row_key)
 LEFT JOIN {_newest_alert("cashier_promo_abuse")} USING (row_key)
 WHERE is_order_anomaly = 1 OR is_cashier_promo_abuse = 1"""
 
-_FIRST_MESSAGES = f"""(
+FIRST_MESSAGES = f"""(
     SELECT * FROM {CONFORMED}
     QUALIFY row_number() OVER (PARTITION BY store_id, transaction_id ORDER BY publish_time, message_id) = 1)"""
 
@@ -54,7 +54,7 @@ SELECT {_KEY}, event_timestamp, cashier_id,
     CASE WHEN order_risk >= 0.7 THEN order_risk END AS order_anomaly_risk_score,
     CASE WHEN risk_score >= 0.7 THEN 1 END AS is_cashier_promo_abuse,
     CASE WHEN risk_score >= 0.7 THEN risk_score END AS cashier_promo_abuse_risk_score
-FROM {scored(_FIRST_MESSAGES)}"""
+FROM {scored(FIRST_MESSAGES)}"""
 
 
 def units_sold_since(first_day: str) -> str:
@@ -74,6 +74,17 @@ LEFT JOIN (
     WHERE label = 'SHIPPED' AND edge_date = DATE '2026-09-10' GROUP BY 1, 2) USING (store_id, item_id)
 LEFT JOIN {units_sold_since("2026-09-10")} USING (store_id, item_id)"""
 
+OVERSELL_ALERT_STREAM = f"""
+SELECT transaction_id, item_id, store_id, event_timestamp, units, base_on_hand, receipts,
+    (base_on_hand + receipts - 3
+        - sum(units) OVER (PARTITION BY store_id, item_id ORDER BY event_timestamp, transaction_id))::BIGINT
+        AS available_after
+FROM (
+    SELECT transaction_id, line.item_id, store_id, event_timestamp, coalesce(sum(line.quantity), 0)::BIGINT AS units
+    FROM {LINES} WHERE business_date = DATE '2026-09-10' GROUP BY ALL)
+JOIN ({AVAILABLE_TO_PROMISE_STREAM}) USING (store_id, item_id)
+QUALIFY units > 0 AND available_after < 0"""
+
 SALTED_SERVING_ROWS = f"""
 SELECT transaction_id, printf('%02x', bucket) AS salt,
     concat_ws('#', salt, 'STORE', store_id, 'CASHIER', cashier_id, 'TS',

@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import spread_few_files
 from tillhouse.operators.telemetry import (
     TABLE_FIELDS,
     MetricRule,
@@ -61,7 +60,7 @@ def _typed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def telemetry_typed_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Flatten the nested log into a typed table, and publish one ``telemetry_<kind>`` view per event kind on it."""
     target = f"{output_folder(spark, output_dir)}/telemetry"
-    events = flat_events(spread_few_files(_log(spark, data_dir)))
+    events = flat_events(_log(spark, data_dir))
     flat = write_table(events, target, partition_by=["view_name"], cluster_by=["event_ts"])
     for kind, view in telemetry_views(flat).items():
         view.createOrReplaceTempView(f"telemetry_{kind}")

@@ -1,26 +1,55 @@
-"""Folder listings on whatever file system a path names, through Spark's Hadoop client."""
+"""Folder listings and markers on whatever file system a path names, through Spark's Hadoop client."""
 
+import re
 from collections.abc import Iterator
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in the form that it takes."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme. A bare path is on the cluster's default file system."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python tasks reach a location. Both can be sent to executors."""
+    uri = qualified(spark, path)
+    return FileSystem.from_uri(re.sub("^file:/+", "/", re.sub("^s3[an]:", "s3:", uri)))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
-    file_system, location = hadoop_path(spark, pattern)
-    return bool(file_system.globStatus(location))
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small file. Without content it is a marker, whose name says that some step has finished."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def matches(spark: SparkSession, folder: str, *patterns: str) -> list[list[str]]:
+    """The paths under a folder that fit one glob pattern per level, each as its names from the folder down."""
+    file_system, location = hadoop_path(spark, "/".join([folder, *patterns]))
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not found:
+        return []
+    # Joined in the JVM, because fetching a long listing entry by entry is slow.
+    listing = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(found).mkString("\0")
+    return [path.split("/")[-len(patterns) :] for path in listing.split("\0")]
 
 
 def _names(spark: SparkSession, path: str) -> Iterator[str]:
@@ -36,4 +65,4 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly under a path. Empty if the path doesn't exist."""
-    return [name.removeprefix(f"{column}=") for name in _names(spark, path) if name.startswith(f"{column}=")]
+    return [name.removeprefix(f"{column}=") for (name,) in matches(spark, path, f"{column}=*")]

@@ -1,29 +1,62 @@
 """Parquet tables that grow batch by batch and stay right when a batch is run again.
 
-Every batch owns a ``micro_batch`` partition and overwrites it, and a batch that reads a table asks for it as it
-stood ``before`` that batch. A replay after a crash therefore sees the same input and leaves the same output.
+Every batch owns a ``micro_batch`` folder and overwrites it, and a batch that reads a table asks for it as it stood
+``before`` that batch. A replay after a crash therefore sees the same input and leaves the same output.
+
+Once a partition has gathered several batches, a plain Spark job folds them into one sorted folder. Readers take that
+folder in their place as soon as a marker says it is complete, so they open few files however long a stream has run.
 """
 
-from collections.abc import Sequence
+import operator
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import date
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tillhouse.operators.relational import dedup_latest, rows_not_in, skew_join
-from tillhouse.sources.folders import any_match, exists, partition_values
+from tillhouse.sources.folders import exists, hadoop_path, matches, write_file
 from tillhouse.sources.readers import literal_rows
-from tillhouse.sources.writers import overwrite_partitions
+from tillhouse.sources.workspace import stage
+from tillhouse.sources.writers import overwrite_partitions, table_exists, write_table
 
 BATCH = "micro_batch"
 DELETED = "is_deleted"
+# The batch of a full load, which comes before all batches of a stream.
+FULL_LOAD = -1
+FOLD_AT = 8
+_EXPIRIES = "_expiries"
+# Beyond this many days, one range for all of them keeps the filter small.
+_MAX_RANGES = 16
+
+
+class Segment(NamedTuple):
+    """The folder that holds one partition's rows of the batches from ``first`` to ``last``."""
+
+    partition: tuple[str, ...]
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return str(self.last) if self.first == self.last else f"{self.first}..{self.last}"
+
+    @property
+    def day(self) -> str:
+        return self.partition[0].split("=")[1]
 
 
 @dataclass(frozen=True)
 class BatchedTable:
-    """``partition_by``, if given, starts with a date column that is never null and that the key determines."""
+    """``partition_by``, if given, starts with a date column that is never null and that the key determines.
+
+    Files are sorted by ``cluster_by``, or else by the key.
+    """
 
     spark: SparkSession
     path: str
@@ -36,46 +69,148 @@ class BatchedTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stood before a batch, or as it stands now."""
-        return self._current(self._scan([self.path], before))
+    def read(self, before: int | None = None, days: Iterable[date | str] | None = None) -> DataFrame:
+        """The table, or some days of it, as it stood before a batch or as it stands now."""
+        return self._current(self._live(before, days))
 
-    def matching(self, wanted: DataFrame, before: int, **derived: Column) -> DataFrame:
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows from before a batch that agree with some row of ``wanted`` in all of its columns.
 
-        Those are the day column and others that the key determines, stored or ``derived``. Only the wanted days
-        are listed and read, so the cost doesn't grow with the age of the table.
+        Those are the day column and others that the key determines. Only the wanted days are listed, and the range
+        of the wanted ids and numbers on each day reaches the scan, which skips the files and pages outside it.
         """
-        stored = self._scan(self._folders_of(wanted), before).withColumns(derived)
-        return self._current(skew_join(stored, wanted.distinct(), wanted.columns, "left_semi"))
+        if not table_exists(self.spark, self.path):
+            return self._current([])
+        days, in_range = self._extent(wanted)
+        stored = self.scan(self._live(before, days)).where(in_range)
+        return self._resolved(skew_join(stored, wanted.distinct(), wanted.columns, "left_semi"))
 
-    def with_keys_of(self, rows: DataFrame, before: int) -> DataFrame:
+    def with_keys_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The rows from before a batch that have the key of one of the given rows."""
-        return self.matching(rows.select(*self.key, *self.partition_by), before)
-
-    def _folders_of(self, wanted: DataFrame) -> list[str]:
-        if not self.partition_by or not exists(self.spark, self.path):
-            return [self.path]
-        day_column = self.partition_by[0]
-        days = wanted.select(F.col(day_column).cast("string")).distinct().collect()
-        return [f"{self.path}/{day_column}={day}" for (day,) in days]
-
-    def _scan(self, folders: list[str], before: int | None) -> DataFrame:
-        schema = f"{self._stored_schema()}, {BATCH} bigint"
-        present = [folder for folder in folders if exists(self.spark, folder)]
-        if not present:
-            return literal_rows(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+        return self.matching(rows.select(*dict.fromkeys([*self.key, *self.partition_by])), before)
+
+    def last_batch(self) -> int:
+        """The greatest batch that has left rows, or that of a full load."""
+        return max((segment.last for segment in self.segments()), default=FULL_LOAD)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows by a full load, whose keys must be distinct. Streams can carry on from it."""
+        expiries, loaded = self.expiries(), self._as_stored(rows).withColumn(BATCH, F.lit(FULL_LOAD))
+        # An overwrite clears its target first, so existing rows are touched only once the new ones are computed.
+        loaded = stage(loaded) if table_exists(self.spark, self.path) else loaded
+        write_table(loaded, self.path, partition_by=[*self.partition_by, BATCH], cluster_by=self._order)
+        if expiries:
+            self.expire_before(max(expiries)[0], FULL_LOAD - 1)
+
+    def expire_before(self, day: date | str, through_batch: int) -> None:
+        """Take the days before a date from every reader, including rows that later batches add to them."""
+        write_file(self.spark, f"{self.path}/{_EXPIRIES}/{day}_{through_batch}")
+
+    def expiries(self) -> list[tuple[str, int]]:
+        """The first kept day of every expiry so far, and the last batch that it knew of."""
+        markers = (name.split("_") for _, name in matches(self.spark, self.path, _EXPIRIES, "[0-9]*"))
+        return [(day, int(batch)) for day, batch in markers]
+
+    def segments(self, before: int | None = None, days: Iterable[date | str] | None = None) -> list[Segment]:
+        """The fewest complete folders that hold the batches before one, oldest first. Expired days are included."""
+        levels = [f"{column}=*" for column in self.partition_by]
+        if days is not None:
+            levels[0] = f"{self.partition_by[0]}={{{','.join(map(str, days))}}}"
+        found = []
+        for *partition, folder in matches(self.spark, self.path, *levels, f"{BATCH}=*"):
+            batches = folder.split("=")[1].split("..")
+            found.append(Segment(tuple(partition), int(batches[0]), int(batches[-1])))
+        chosen: list[Segment] = []
+        for segment in sorted(found, key=lambda segment: (segment.partition, segment.first, -segment.last)):
+            is_covered = chosen and chosen[-1].partition == segment.partition and chosen[-1].last >= segment.first
+            if not is_covered and (before is None or segment.last < before) and self._is_complete(segment):
+                chosen.append(segment)
+        return chosen
+
+    def scan(self, segments: Sequence[Segment]) -> DataFrame:
+        """The rows of some folders as stored, with the last batch of each folder in ``micro_batch``."""
+        if not segments:
+            return literal_rows(self.spark, [], f"{self._stored_schema()}, {BATCH} bigint")
+        reader = self.spark.read.schema(f"{self._stored_schema()}, {BATCH} string").option("basePath", self.path)
+        last_batch = F.substring_index(BATCH, ".", -1).cast("long")
+        return reader.parquet(*map(self._folder, segments)).withColumn(BATCH, last_batch)
+
+    def fold(self, before: int) -> None:
+        """In the partitions that a batch wrote to, merge earlier folders once enough of them have piled up.
+
+        A folder is merged only with newer ones that together have half its size, so a row is rewritten a
+        logarithmic number of times. The merged folders stay for readers under way, and no longer count.
+        """
+        levels = [f"{column}=*" for column in self.partition_by]
+        written = [tuple(names[:-1]) for names in matches(self.spark, self.path, *levels, f"{BATCH}={before}")]
+        days = {Segment(partition, 0, 0).day for partition in written} if self.partition_by else None
+        piles, due = defaultdict(list), defaultdict(list)
+        for segment in self.segments(before, days):
+            piles[segment.partition].append(segment)
+        for pile in filter(None, (self._worth_merging(piles[partition]) for partition in written)):
+            due[pile[0].first, pile[-1].last] += pile
+        for batches, segments in due.items():
+            rows, name = self._newest(self.scan(segments)).drop(BATCH), Segment((), *batches).name
+            overwrite_partitions(rows, self.path, self.partition_by, self._order, by_range=True, **{BATCH: name})
+            for partition in {segment.partition for segment in segments}:
+                write_file(self.spark, self._marker(Segment(partition, *batches)))
+
+    def _worth_merging(self, pile: list[Segment]) -> list[Segment]:
+        if len(pile) < FOLD_AT:
+            return []
+        places = (hadoop_path(self.spark, self._folder(segment)) for segment in pile)
+        sizes = [file_system.getContentSummary(location).getLength() for file_system, location in places]
+        starts = range(len(pile) - FOLD_AT + 1)
+        return next((pile[start:] for start in starts if sizes[start] <= 2 * sum(sizes[start + 1 :])), [])
+
+    @property
+    def _order(self) -> Sequence[str]:
+        return self.cluster_by or self.key
+
+    def _folder(self, segment: Segment) -> str:
+        return "/".join([self.path, *segment.partition, f"{BATCH}={segment.name}"])
+
+    def _marker(self, segment: Segment) -> str:
+        return f"{self._folder(segment)}/_FOLDED"
+
+    def _is_complete(self, segment: Segment) -> bool:
+        return segment.first == segment.last or exists(self.spark, self._marker(segment))
+
+    def _live(self, before: int | None, days: Iterable[date | str] | None) -> list[Segment]:
+        first_day = max(self.expiries(), default=[""])[0] if self.partition_by else ""
+        return [segment for segment in self.segments(before, days) if not first_day or segment.day >= first_day]
+
+    def _extent(self, wanted: DataFrame) -> tuple[list[str] | None, Column]:
+        """The days of some rows, and a condition that all rows within their ranges on those days meet."""
+        day = [F.col(column).cast("string") for column in self.partition_by[:1]]
+        ranged = [field.name for field in wanted.schema if isinstance(field.dataType, StringType | IntegralType)]
+        ends = (F.array(F.min(name), F.max(name)).alias(name) for name in ranged if name not in self.partition_by)
+        extents = wanted.dropna().groupBy(*day).agg(F.count("*"), F.struct(*ends).alias("ranges")).collect()
+        spans = [extent.ranges.asDict() for extent in extents]
+        if len(spans) > _MAX_RANGES:
+            spans = [{name: [min(s[name][0] for s in spans), max(s[name][1] for s in spans)] for name in spans[0]}]
+        boxes = (reduce(operator.and_, (F.col(n).between(*span[n]) for n in span), F.lit(True)) for span in spans)
+        return [extent[0] for extent in extents] if day else None, reduce(operator.or_, boxes, F.lit(False))
 
     def _stored_schema(self) -> str:
         return self.schema
 
-    def _current(self, stored: DataFrame) -> DataFrame:
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns)
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _resolved(self, stored: DataFrame) -> DataFrame:
         return stored.select(*self.columns)
 
+    def _current(self, segments: Sequence[Segment]) -> DataFrame:
+        return self._resolved(self.scan(segments))
+
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(rows, self.path, self.partition_by, self.cluster_by, **{BATCH: batch_id})
+        overwrite_partitions(rows, self.path, self.partition_by, self._order, **{BATCH: batch_id})
+        if batch_id - FULL_LOAD >= FOLD_AT:
+            self.fold(batch_id)
 
 
 class AppendTable(BatchedTable):
@@ -91,35 +226,39 @@ class AppendTable(BatchedTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch, in place of any that an earlier attempt at it left."""
-        self._write(rows.select(*self.columns), batch_id)
+        self._write(self._as_stored(rows), batch_id)
 
 
 class UpsertTable(BatchedTable):
     """A table with one current row per key. A batch writes only what changed, and reading picks the newest."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key. After only a first load there is nothing to pick from, and no shuffle."""
-        stored = self._scan([self.path], before)
-        other_batches = "/".join([self.path, *("*" for _ in self.partition_by), f"{BATCH}=[!0]*"])
-        return self._current(stored) if any_match(self.spark, other_batches) else stored.select(*self.columns)
-
-    def batch_ids(self) -> list[int]:
-        """The batches that have written to a table without day partitions."""
-        return sorted(map(int, partition_values(self.spark, self.path, BATCH)))
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert rows with distinct keys, or update the stored ones."""
-        self._write(rows.select(*self.columns).withColumn(DELETED, F.lit(False)), batch_id)
+        self._write(self._as_stored(rows), batch_id)
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Put ``new`` in the place of the stored rows ``old``: upsert what differs, and delete what is gone."""
         old, new = old.select(*self.columns), new.select(*self.columns)
-        changed = rows_not_in(new, old).withColumn(DELETED, F.lit(False))
         gone = old.join(new, list(self.key), "left_anti").withColumn(DELETED, F.lit(True))
-        self._write(changed.unionByName(gone), batch_id)
+        self._write(self._as_stored(rows_not_in(new, old)).unionByName(gone), batch_id)
 
     def _stored_schema(self) -> str:
         return f"{self.schema}, {DELETED} boolean"
 
-    def _current(self, stored: DataFrame) -> DataFrame:
-        return dedup_latest(stored, self.key, [BATCH]).where(~F.col(DELETED)).select(*self.columns)
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns).withColumn(DELETED, F.lit(False))
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        return dedup_latest(stored, self.key, [BATCH])
+
+    def _resolved(self, stored: DataFrame) -> DataFrame:
+        return self._newest(stored).where(~F.col(DELETED)).select(*self.columns)
+
+    def _current(self, segments: Sequence[Segment]) -> DataFrame:
+        """A partition's oldest folder is its largest and has each key once, so only the newer ones are resolved."""
+        oldest = set({segment.partition: segment for segment in reversed(segments)}.values())
+        base = self.scan(sorted(oldest)).where(~F.col(DELETED)).select(*self.columns)
+        if len(oldest) == len(segments):
+            return base
+        changes = self.scan([segment for segment in segments if segment not in oldest])
+        return self._resolved(changes).unionByName(base.join(changes.select(*self.key), list(self.key), "left_anti"))

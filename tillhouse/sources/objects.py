@@ -1,10 +1,23 @@
-"""A folder of files as a table."""
+"""A folder of files as a table.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's file sources hide names that start with an underscore or a dot. A document can have any name, so the folder
+is listed and read by tasks of its own.
+"""
+
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.functions.text import file_name
-from tillhouse.sources.folders import hadoop_path
+from tillhouse.operators.relational import spread
+from tillhouse.sources.folders import arrow_location, qualified
+from tillhouse.sources.readers import literal_rows
+from tillhouse.sources.workspace import Scratch
 
 # Media types by file extension.
 CONTENT_TYPES = {
@@ -16,26 +29,72 @@ CONTENT_TYPES = {
     "jpg": "image/jpeg",
 }
 UNKNOWN_CONTENT_TYPE = "application/octet-stream"
+_ENTRY = "path string, is_folder boolean, size bigint, updated timestamp"
+
+
+def _entries_of(folders: DataFrame, file_system: FileSystem, name_pattern: str) -> DataFrame:
+    """The subfolders and the matching files directly in some folders."""
+    layout = to_arrow_schema(folders.schema)
+
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = [
+                (entry.path, entry.type == FileType.Directory, entry.size, entry.mtime)
+                for entry in file_system.get_file_info(FileSelector(folder))
+                if entry.type == FileType.Directory or entry.is_file and fnmatchcase(entry.base_name, name_pattern)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(layout)))
+
+    return folders.mapInArrow(list_each, folders.schema)
+
+
+def _list_files(spark: SparkSession, file_system: FileSystem, root: str, name_pattern: str) -> DataFrame:
+    """Walk the tree a level at a time, with each level's folders dealt out over the cluster."""
+    scratch, depth = Scratch(spark), 0
+    folders = literal_rows(spark, [(root, True, None, None)], _ENTRY)
+    while True:
+        found = _entries_of(folders, file_system, name_pattern).withColumn("depth", F.lit(depth))
+        listed = scratch.extend("entries", found)
+        subfolders = listed.where(F.col("is_folder") & (F.col("depth") == depth)).drop("depth")
+        if subfolders.isEmpty():
+            return listed.where(~F.col("is_folder"))
+        folders, depth = spread(subfolders, "path"), depth + 1
+
+
+def _content(file_system: FileSystem) -> Column:
+    """The bytes of the file at ``path``, or null if it is gone or forbidden. One file is held at a time."""
+
+    def read(path: str) -> bytes | None:
+        try:
+            with file_system.open_input_file(path) as file:
+                return file.read()
+        except (FileNotFoundError, PermissionError):
+            return None
+
+    @F.arrow_udf("binary")
+    def read_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array([read(path)], pa.binary()) for paths in batches for path in paths.to_pylist())
+
+    return read_each("path")
 
 
 def object_table(spark: SparkSession, folder: str, name_pattern: str = "*.pdf") -> DataFrame:
-    """One row per non-empty file, at any depth under the folder, whose name matches the pattern.
+    """One row per file, at any depth under the folder, whose name matches the pattern. The folder is listed now.
 
-    ``content`` holds the file's bytes. A query that uses neither it nor ``has_content`` opens no file. As
-    everywhere in Spark, names that start with an underscore or a dot are hidden.
+    ``content`` holds the file's bytes. A query that uses neither it nor ``has_content`` opens no file.
     """
-    file_system, location = hadoop_path(spark, folder)
-    root = file_system.makeQualified(location).toString().rstrip("/")
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    file_system, root = arrow_location(spark, folder)
+    files = spread(_list_files(spark, file_system, root, name_pattern), "path")
+    relative_path = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
     content_types = F.create_map(*(F.lit(part) for entry in CONTENT_TYPES.items() for part in entry))
     content_type = F.try_element_at(content_types, F.lower(F.substring_index("path", ".", -1)))
-    return files.select(
-        F.col("path").alias("uri"),
-        F.substr("path", F.lit(len(root) + 2)).alias("relative_path"),
+    return files.withColumn("content", _content(file_system)).select(
+        F.concat_ws("/", F.lit(qualified(spark, folder).rstrip("/")), relative_path).alias("uri"),
+        relative_path.alias("relative_path"),
         file_name("path").alias("document_name"),
         F.coalesce(content_type, F.lit(UNKNOWN_CONTENT_TYPE)).alias("content_type"),
-        F.col("length").alias("size"),
+        "size",
         F.col("content").isNotNull().alias("has_content"),
-        F.col("modificationTime").alias("updated"),
+        "updated",
         "content",
     )

@@ -5,12 +5,17 @@ import shutil
 import tempfile
 import uuid
 from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folders import hadoop_path
 from tillhouse.sources.writers import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Every folder that this process makes has this in its name, and no other folder has.
+_RUN = uuid.uuid4().hex
+_folder_numbers = count()
 
 
 @cache
@@ -32,7 +37,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{label}-{_RUN}-{next(_folder_numbers)}"
+
+
+def free_if_own(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if it lies within a ``new_folder`` of this run, and say whether it does."""
+    below = path.removeprefix(f"{shared_folder(spark)}/").split("/")
+    is_own = f"-{_RUN}-" in below[0] and ".." not in below
+    if is_own:
+        file_system, location = hadoop_path(spark, path)
+        file_system.delete(location, True)
+    return is_own
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -52,7 +67,7 @@ class Scratch:
     """Named intermediate tables in a new folder. Using a name again replaces its table, so the folder stays small."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = new_folder(spark, "scratch")
+        self._spark, self._folder = spark, new_folder(spark, "scratch")
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """Write a DataFrame and read it back, which gives it a short plan and a measured size."""
@@ -62,6 +77,11 @@ class Scratch:
         """Add rows to a table, which they may be derived from, and read all of it back."""
         return write_table(df, f"{self._folder}/{name}", "append")
 
+    def discard(self, *names: str) -> None:
+        """Free the storage of tables that nothing will read again."""
+        for name in names:
+            free_if_own(self._spark, f"{self._folder}/{name}")
+
 
 def stage(df: DataFrame) -> DataFrame:
     """Keep a DataFrame as a table of its own in the shared folder.

@@ -1,10 +1,7 @@
 """Write tables: plain, partitioned and clustered, or a few partitions at a time."""
 
 import secrets
-import threading
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +12,6 @@ from tillhouse.sources.readers import is_path, read_source
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
-_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_writes_under_way: Counter[SparkSession] = Counter()
-_writes_lock = threading.Lock()
-
-
-@contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
-    """Let adaptive execution keep small tasks apart while any write is under way, unless the session says otherwise.
-
-    A small partitioned write spends its time opening files, not on bytes. Coalesced into one task, it would open
-    them one after the other.
-    """
-    with _writes_lock:
-        adjusts = spark in _writes_under_way or spark.conf.get(_MIN_TASK_SIZE, None) is None
-        if adjusts:
-            _writes_under_way[spark] += 1
-            spark.conf.set(_MIN_TASK_SIZE, "1k")
-    try:
-        yield
-    finally:
-        with _writes_lock:
-            if adjusts:
-                _writes_under_way[spark] -= 1
-                if not _writes_under_way[spark]:
-                    del _writes_under_way[spark]
-                    spark.conf.unset(_MIN_TASK_SIZE)
-
 
 def table_exists(spark: SparkSession, target: str) -> bool:
     """Whether there is a table at a path or in the catalog. The leftovers of a failed write are none."""
@@ -86,26 +56,29 @@ def write_table(
     writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with small_tasks(df.sparkSession) if partition_by else nullcontext():
-        if is_path(target):
-            writer.parquet(target)
-        else:
-            writer.saveAsTable(target)
+    if is_path(target):
+        writer.parquet(target)
+    else:
+        writer.saveAsTable(target)
     return read_source(df.sparkSession, target, df.schema)
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = (), **innermost: int
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    cluster_by: Sequence[str] = (),
+    by_range: bool = False,
+    **innermost: int | str,
 ) -> None:
     """Replace the partitions that ``df`` has rows for, and leave all others alone.
 
     ``innermost`` adds further partition columns that have one value for the whole write.
     """
     constants = {name: F.lit(value) for name, value in innermost.items()}
-    rows = _arranged(df, partition_by, cluster_by).withColumns(constants)
+    rows = _arranged(df, partition_by, cluster_by, by_range).withColumns(constants)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with small_tasks(df.sparkSession) if partition_by else nullcontext():
-        writer.partitionBy(*partition_by, *innermost).parquet(path)
+    writer.partitionBy(*partition_by, *innermost).parquet(path)
 
 
 def empty_days(table: DataFrame, path: str, day_column: str, days: Iterable[date]) -> None:

@@ -1,4 +1,4 @@
-"""Follow stock as it is sold: what can still be promised, and recalled units that turn up at a till again."""
+"""Follow stock as it is sold: what can be promised, what was oversold, and recalled units at a till again."""
 
 from datetime import date
 
@@ -6,33 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import cached, run_together
+from tillhouse.functions.arithmetic import zero_if_null
 from tillhouse.functions.timestamps import utc_date
-from tillhouse.operators.checkouts import basket
-from tillhouse.operators.inventory import POSITION, SALES_LINE_FIELDS, deduct_sales, units_sold
+from tillhouse.operators.checkouts import basket, checkout_lines
+from tillhouse.operators.inventory import (
+    POSITION,
+    SAFETY_STOCK,
+    SALES_LINE_FIELDS,
+    deduct_sales,
+    oversold,
+    shipments_on,
+    units_sold,
+)
 from tillhouse.operators.recalls import resold_recalls, serial_numbered_lines
+from tillhouse.operators.relational import fingerprint, skew_join
+from tillhouse.sources.folders import exists, write_file
 from tillhouse.sources.incremental import AppendTable, UpsertTable
 from tillhouse.streaming.job import StreamJob
 
-_OPENING_BATCH = -1
-
 
 class AvailableToPromise(StreamJob):
-    """Keeps one business day's promisable stock per position, from its opening figures and the streamed sales."""
+    """Keeps one business day's promisable stock per position.
+
+    Counts and receipts are stored apart from the streamed sales and joined on read, so either can change at any time.
+    """
 
     name = "available_to_promise"
 
     def __init__(self, spark: SparkSession, folder: str, day: date) -> None:
         super().__init__(spark, f"{folder}/{self.name}/{day.isoformat()}")
         self.day = day
-        served = """store_id string, item_id string, base_on_hand bigint, receipts bigint, units_sold bigint,
+        sold = "store_id string, item_id string, units_sold bigint"
+        opening = """store_id string, item_id string, base_on_hand bigint, receipts bigint, units_sold bigint,
             available_to_promise bigint"""
-        self.positions = UpsertTable(spark, f"{self.folder}/positions", served, POSITION, cluster_by=POSITION)
+        self.opening = UpsertTable(spark, f"{self.folder}/opening", opening, POSITION)
+        self.sold = UpsertTable(spark, f"{self.folder}/sold", sold, POSITION)
         self.deducted = AppendTable(spark, f"{self.folder}/deducted", "transaction_id string", ["transaction_id"])
 
-    def open_day(self, opening: DataFrame) -> None:
-        """Start the serving table from ``opening_availability``. Once sales have been deducted, this does nothing."""
-        if all(batch_id == _OPENING_BATCH for batch_id in self.positions.batch_ids()):
-            self.positions.upsert(opening, _OPENING_BATCH)
+    def restock(self, opening: DataFrame) -> None:
+        """Bring the stored ``opening_availability`` up to date, writing only the positions that changed."""
+        step = self.opening.last_batch() + 1
+        self.opening.replace(self.opening.read(step), opening, step)
+
+    def read(self) -> DataFrame:
+        """What each position can promise now."""
+        return deduct_sales(self.opening.read(), self.sold.read())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         todays = stream.where(F.col("business_date") == F.lit(self.day))
@@ -40,15 +58,68 @@ class AvailableToPromise(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.deducted.unseen(batch, batch_id)) as unseen:
-            sold = units_sold(unseen)
-            changed = deduct_sales(self.positions.with_keys_of(sold, batch_id), sold)
+            further = units_sold(unseen).dropna(subset=POSITION)
+            both = further.unionByName(self.sold.with_keys_of(further, batch_id))
+            totals = both.groupBy(*POSITION).agg(F.sum("units_sold").alias("units_sold"))
             run_together(
                 self.spark,
                 lambda: self.deducted.append(unseen.hint("rebalance"), batch_id),
-                lambda: self.positions.upsert(changed, batch_id),
+                lambda: self.sold.upsert(totals, batch_id),
             )
 
 
+class OversellAlerts(StreamJob):
+    """Alerts on each of one day's sales that exceeds its position's stock, from streams of checkouts and shipments.
+
+    A batch reviews only the positions that it moves, so a late sale or receipt corrects or withdraws their alerts.
+    """
+
+    name = "oversell_alerts"
+
+    def __init__(self, folder: str, day: date, stock: DataFrame, lots: DataFrame, reserve: int = SAFETY_STOCK) -> None:
+        super().__init__(stock.sparkSession, f"{folder}/{self.name}/{day.isoformat()}")
+        self.day, self.reserve = day, reserve
+        self.stock = self.scratch.keep("stock", stock.select(*POSITION, "on_hand"))
+        self.lots = lots.select("batch_id", "item_id")
+        sale = "transaction_id string, item_id string, store_id string, event_timestamp timestamp, units bigint"
+        self.movements = AppendTable(
+            self.spark, f"{self.folder}/movements", f"{sale}, received int, origin string", [*POSITION, "origin"]
+        )
+        alert = f"{sale}, base_on_hand bigint, receipts bigint, available_after bigint"
+        self.alerts = UpsertTable(self.spark, f"{self.folder}/alerts", alert, [*POSITION, "transaction_id"])
+
+    def merged(self, checkouts: DataFrame, edges: DataFrame) -> DataFrame:
+        """The day's sales and shipments as one stream, so that one checkpoint covers both."""
+        todays = checkouts.where(F.col("business_date") == F.lit(self.day))
+        sales = todays.select("transaction_id", "store_id", "event_timestamp", basket(*SALES_LINE_FIELDS))
+        return sales.unionByName(shipments_on(edges, self.day), allowMissingColumns=True)
+
+    def follow_stock(self) -> None:
+        """Review all positions, unless the alerts were raised against the present counts and reserve."""
+        marker = f"{self.alerts.path}/_stock-{fingerprint(self.stock, self.reserve)}"
+        if not exists(self.spark, marker):
+            if self.movements.segments():
+                self.alerts.overwrite(oversold(self.movements.read(), self.stock, self.reserve))
+            write_file(self.spark, marker)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._movements_in(batch)) as moved:
+            self.movements.append(self.movements.unseen(moved, batch_id), batch_id)
+            positions = moved.select(*POSITION)
+            with cached(oversold(self.movements.matching(positions), self.stock, self.reserve)) as alerts:
+                self.alerts.replace(self.alerts.matching(positions, batch_id), alerts, batch_id)
+
+    def _movements_in(self, batch: DataFrame) -> DataFrame:
+        lines = checkout_lines(batch, ["store_id", "event_timestamp"], SALES_LINE_FIELDS)
+        sales = lines.groupBy("transaction_id", *POSITION, "event_timestamp").agg(
+            zero_if_null(F.sum("quantity")).alias("units"), F.concat(F.lit("sale "), "transaction_id").alias("origin")
+        )
+        receipts = skew_join(batch, self.lots, "batch_id").select(
+            *POSITION, F.col("quantity_shipped").alias("received"), F.concat(F.lit("edge "), "edge_id").alias("origin")
+        )
+        return sales.unionByName(receipts, allowMissingColumns=True).dropna(subset=POSITION)
+
+
 class RecallIntercept(StreamJob):
     """Records every checkout line that resells a unit whose serial number is under recall."""
 
