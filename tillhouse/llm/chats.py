@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import content_digest, running_sums, totals_before
-from tillhouse.operators.relational import first_per_key, skew_join
+from tillhouse.llm.frames import content_digest, running_sums
+from tillhouse.operators.relational import first_per_key, skew_join, totals_before
 from tillhouse.sources.workspace import stage
 
 UNKNOWN_ROLE = "unknown"
@@ -45,7 +45,7 @@ def _positioned(turns: DataFrame) -> DataFrame:
     """The distinct turns, without their texts, each with its ``position`` in the conversation."""
     ranged = turns.select(*_TURN).distinct().repartitionByRange(*_TURN)
     sliced = stage(ranged.withColumn("slice", F.spark_partition_id()))
-    return stage(totals_before(sliced, ["conv_id"], ["turn", "digest"], F.sum, position=F.lit(1).cast("long")))
+    return stage(totals_before(sliced, ["conv_id"], ["turn", "digest"], F.sum, {"position": F.lit(1).cast("long")}))
 
 
 def _maximal(positioned: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def _maximal(positioned: DataFrame) -> DataFrame:
     The hash of a prefix rolls on by one exclusive or per turn, with a hash of the turn's position and content.
     """
     steps = {lane: F.xxhash64(F.lit(lane), "position", "digest") for lane in _LANES}
-    rolled = totals_before(positioned, ["conv_id"], ["position"], F.bit_xor, **steps)
+    rolled = totals_before(positioned, ["conv_id"], ["position"], F.bit_xor, steps)
     prefixes = rolled.select(F.col("position").alias("length"), *_LANES).distinct()
     totals = (F.bit_xor(step).alias(lane) for lane, step in steps.items())
     wholes = positioned.groupBy("conv_id").agg(F.count("*").alias("length"), *totals)

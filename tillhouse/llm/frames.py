@@ -6,13 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import bounds_of, run_bounds
 from tillhouse.operators.relational import skew_join
+from tillhouse.shipping import ship_package
 
 # A task works on this much text at a time, which bounds its memory and keeps its arrays in cache.
 SLICE_BYTES = 2**20
@@ -63,6 +64,7 @@ def map_batches(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns, which are cast to the schema."""
+    ship_package(df.sparkSession)
     declared = StructType.fromDDL(schema)
     layout = to_arrow_schema(declared)
 
@@ -81,25 +83,6 @@ def map_slices(df: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], sch
     return map_batches(df, lambda batches: map(compute, slices(batches)), schema)
 
 
-def totals_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], total: Callable[..., Column], **values: Column
-) -> DataFrame:
-    """Add, under each name in ``values``, the ``total`` of that value over the earlier rows of the same keys.
-
-    A ``slice`` column must cut the order into ranges of bounded size. Totals run within a slice, and only one row
-    per slice carries them on, so a key with most of the rows never meets in one task.
-    """
-    earlier = (Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*keys).orderBy("slice").rowsBetween(*earlier)
-    within = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(*earlier)
-    per_slice = rows.groupBy(*keys, "slice").agg(*(total(value).alias(name) for name, value in values.items()))
-    opening = per_slice.select(*keys, "slice", *(total(name).over(across).alias(name) for name in values))
-    entries = rows.withColumns({**values, "_is_row": F.lit(True)}).unionByName(opening, allowMissingColumns=True)
-    within = within.orderBy(F.asc_nulls_first("_is_row"), *order)
-    running = entries.withColumns({name: F.coalesce(total(name).over(within), F.lit(0)) for name in values})
-    return running.where("_is_row").drop("_is_row")
-
-
 def running_sums(values: Column) -> Column:
     """The running sums of an array of integers, by adding shifted copies so that a long array isn't quadratic."""
 

@@ -10,7 +10,6 @@ A folder holds shard files and a Parquet ``manifest`` that lists them in order.
 The two indexes take about two bytes a document, where tables of 64-bit numbers would take sixteen.
 """
 
-import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -19,17 +18,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import elias_fano
 from tillhouse.llm.arrays import as_binaries, as_lists, bounds_of, run_bounds
-from tillhouse.llm.frames import document_id, map_batches, slices, totals_before, whole_text
+from tillhouse.llm.frames import document_id, map_batches, slices, whole_text
 from tillhouse.llm.token_ids import id_encoder
-from tillhouse.operators.relational import spread
-from tillhouse.sources.folders import hadoop_path
+from tillhouse.operators.relational import spread, totals_before
+from tillhouse.sources.folders import arrow_location
 from tillhouse.sources.workspace import stage
 from tillhouse.sources.writers import table_exists, write_table
 
@@ -38,19 +36,6 @@ _HEADER = struct.Struct("<8sQQqQQ")
 _IDS_PER_READ = 2**20
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a folder that Hadoop has named. The two spell the scheme of S3 differently."""
-    if folder.startswith("file:"):
-        return FileSystem.from_uri("/" + folder.removeprefix("file:").lstrip("/"))
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with its scheme, so that a bare path means the cluster's default file system on executors too."""
-    file_system, location = hadoop_path(spark, folder)
-    return file_system.makeQualified(location).toString()
-
-
 class Shard:
     """Random access to the documents of one open shard file. Only the header and the indexes are read up front."""
 
@@ -125,7 +110,7 @@ def write_token_files(
     spark = docs.sparkSession
     if table_exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    target = _qualified(spark, folder)
+    file_system, path = arrow_location(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batch: pa.RecordBatch) -> _Encoded:
@@ -136,7 +121,6 @@ def write_token_files(
         return doc_ids, np.insert(ids.astype(narrowest), bounds[1:], end_id), np.diff(bounds) + 1
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        file_system, path = _locate(target)
         partition, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         for number, parts in enumerate(_fill_shards(map(encode, slices(batches)), shard_ids)):
             name = f"{partition:06d}-{number:06d}-{attempt}.ids"
@@ -151,7 +135,7 @@ def write_token_files(
     ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
     ordered = ranged.sortWithinPartitions(*order)
     shards = stage(map_batches(ordered, write, "slice int, file string, n_documents long, n_tokens long"))
-    manifest = totals_before(shards, [], ["file"], F.sum, start=F.col("n_tokens")).drop("slice")
+    manifest = totals_before(shards, [], ["file"], F.sum, {"start": F.col("n_tokens")}).drop("slice")
     return write_table(manifest, f"{folder}/manifest", "error")
 
 
@@ -160,7 +144,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary value.
     """
-    source = _qualified(spark, folder)
+    file_system, path = arrow_location(spark, folder)
 
     def documents(shard: Shard, start: int) -> Iterator[list]:
         offsets = shard.offsets(0, len(shard))
@@ -170,7 +154,6 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
             yield [shard.doc_ids(first, end), start + offsets[first:end], np.diff(bounds), column]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        file_system, path = _locate(source)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with file_system.open_input_file(f"{path}/{entry['file']}") as file:
                 yield from documents(Shard(file), entry["start"])

@@ -17,7 +17,7 @@ from tillhouse.llm.arrays import as_lists, as_structs, bounds_of, flat_lists, ow
 from tillhouse.llm.block_max import BlockMaxIndex, SparseRows
 from tillhouse.llm.frames import KEY_TYPE, document_id, document_key, map_slices, whole_text, without
 from tillhouse.llm.words import plain_words
-from tillhouse.operators.relational import first_per_key, ranked_head, skew_join, spread
+from tillhouse.operators.relational import first_per_key, ranked_head, spread
 from tillhouse.sources.workspace import stage
 
 THRESHOLD = 0.5
