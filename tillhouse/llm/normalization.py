@@ -92,6 +92,10 @@ class Normalizer:
     def normalize(self, source: np.ndarray, bounds: np.ndarray) -> Normalized:
         """Normalise texts of valid UTF-8."""
         data, origins, blank = self.characters.apply(source, bounds)
+        # All bytes of a character come from where it starts, and it has at most three after the first.
+        trailing = np.flatnonzero(data & 0xC0 == 0x80)
+        for _ in range(3):
+            origins[trailing] = origins[trailing - 1]
         bounds = bounds.astype(origins.dtype)
         starts, ends = bounds[:-1], bounds[1:].copy()
         if self.squeezes_spaces:

@@ -113,11 +113,12 @@ def train_secret_filter(
 
 
 def _scan(
-    docs: DataFrame, carried: Column, model: SecretFilter, path_column: str | None, threshold: float
+    docs: DataFrame, carried: Column | str, model: SecretFilter, path_column: str | None, threshold: float
 ) -> DataFrame:
-    """The ``carried`` column with each text's ``findings`` and its ``redacted`` form."""
-    path = (F.col(path_column).cast("string") if path_column else F.lit("")).alias("path")
-    found = docs.select(carried.alias("carried"), "text", path).withColumn(
+    """The ``carried`` columns, numbered so that no name can clash, then each text's ``findings`` and ``redacted``."""
+    path = F.col(path_column).cast("string") if path_column else F.lit("")
+    numbered = [f"column_{number}" for number, _ in enumerate(docs.select(carried).columns)]
+    found = docs.select(carried, "text", path).toDF(*numbered, "text", "path").withColumn(
         "candidates", once(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0))
     )
     candidates, gaps, scores = F.col("candidates"), F.col("gaps"), F.col("scores")
@@ -139,7 +140,7 @@ def _scan(
     ends = running_sums(F.transform(candidates, lambda candidate, i: F.length(gaps[i]) + F.length(candidate)))
     redacted = F.concat(gaps[0], F.array_join(F.transform(candidates, rewritten), ""))
     return scored.select(
-        "carried",
+        *numbered,
         F.transform(ends, finding).alias("findings"),
         F.when(F.array_max(scores) >= threshold, redacted).otherwise(F.col("text")).alias("redacted"),
     )
@@ -153,12 +154,13 @@ def scan_secrets(
     A finding is a candidate's character range from ``start`` to before ``end``, its ``score``, and ``is_secret`` if
     that reaches the threshold. A null text has no findings and stays null, and a null path is an empty one.
     """
-    return _scan(docs, document_id(), model, path_column, threshold).withColumnRenamed("carried", "doc_id")
+    return _scan(docs, document_id(), model, path_column, threshold).toDF("doc_id", "findings", "redacted")
 
 
 def redact_secrets(
     docs: DataFrame, model: SecretFilter, path_column: str | None = "source", threshold: float = 0.5
 ) -> DataFrame:
     """All documents with all their columns, and every secret in ``text`` replaced by a fixed mark."""
-    scanned = _scan(docs, F.struct("*").withField("text", F.lit("")), model, path_column, threshold)
-    return scanned.select(F.col("carried").withField("text", F.col("redacted")).alias("row")).select("row.*")
+    scanned = _scan(docs, "*", model, path_column, threshold)
+    kept = ("redacted" if name.lower() == "text" else column for name, column in zip(docs.columns, scanned.columns))
+    return scanned.select(*kept).toDF(*docs.columns)
