@@ -24,7 +24,7 @@ THRESHOLD = 0.5
 # A word also counts as its first letters, so that an inflection that no example has is still recognised.
 STEM_LETTERS = 4
 _COPY_SHINGLE_WORDS = 5
-_COPY_BANDS = 4
+_COPY_BANDS, _COPY_BAND_WIDTH = 8, 3
 # Keeps the weight of an example at distance zero finite.
 _DISTANCE_FLOOR = 0.1
 
@@ -34,8 +34,9 @@ class Voting:
     """How examples are chosen and asked.
 
     ``max_examples`` bounds the sample of labelled documents, and ``max_postings`` the entries of their vectors and
-    so the size of the broadcast index. A term needs a G statistic of ``min_evidence`` against the label, and at most
-    ``max_terms`` are used.
+    so the size of the broadcast index. At most ``max_terms`` are used. Each needs a G statistic of ``min_evidence``,
+    and must change the odds of the label by a factor of ``min_odds_ratio``: in a large sample, even the everyday
+    words of a slightly more toxic language would be evidence enough.
     """
 
     neighbours: int = 15
@@ -44,6 +45,7 @@ class Voting:
     max_postings: int = 4_000_000
     max_terms: int = 4096
     min_evidence: float = 20.0
+    min_odds_ratio: float = 8.0
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -79,7 +81,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
     def sign(batch: pa.RecordBatch) -> list:
         shingles = plain_words(batch["text"]).shingle_hashes(_COPY_SHINGLE_WORDS)
-        buckets = minhash.band_keys(minhash.signatures(*shingles, _COPY_BANDS), _COPY_BANDS)
+        buckets = minhash.band_keys(minhash.signatures(*shingles, _COPY_BANDS * _COPY_BAND_WIDTH), _COPY_BANDS)
         return [*(np.repeat(batch[name].to_numpy(), _COPY_BANDS) for name in ("draw", "toxic")), buckets.ravel()]
 
     members = map_slices(examples.drop("key"), sign, "draw int, toxic int, bucket long")
@@ -105,7 +107,9 @@ def _telling_terms(examples: DataFrame, voting: Voting) -> pa.Array:
     held = map_slices(examples.select("toxic", "text"), holders, "term string, toxic long, clean long")
     toxic, clean = F.sum("toxic"), F.sum("clean")
     g = 2 * (entropy(n_toxic, n_clean) - entropy(toxic, clean) - entropy(n_toxic - toxic, n_clean - clean))
-    telling = held.groupBy("term").agg(g.alias("g")).where(F.col("g") >= voting.min_evidence)
+    effect = F.abs(F.ln((toxic + 0.5) / (n_toxic - toxic + 0.5) * (n_clean - clean + 0.5) / (clean + 0.5)))
+    rated = held.groupBy("term").agg(g.alias("g"), F.exp(effect).alias("odds_ratio"))
+    telling = rated.where((F.col("g") >= voting.min_evidence) & (F.col("odds_ratio") >= voting.min_odds_ratio))
     chosen = telling.orderBy(F.desc("g"), "term").limit(voting.max_terms).collect()
     return pa.array([row.term for row in chosen], pa.string())
 
