@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
         # Far from UTC and with daylight saving, to expose any result that leans on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

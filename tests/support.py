@@ -81,6 +81,22 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(df: DataFrame) -> int:
+    """The rows that the file scans of a query give when it is run, after they have skipped what they can."""
+
+    def rows_under(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return rows_under(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(rows_under(node.children().apply(index)) for index in range(node.children().size()))
+
+    fresh = df.select("*")
+    fresh.collect()
+    return rows_under(fresh._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows in any order. Doubles may differ by rounding noise."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

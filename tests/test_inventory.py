@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, bag, deliver, frame, run_sql, tuples, utc
 from tillhouse.operators.checkouts import RAW_LINE_FIELDS, conform_transactions, parse_items, with_basket_totals
 from tillhouse.operators.depletion import DemandModel, depletion_curve, first_out_slot
-from tillhouse.operators.inventory import store_directory
+from tillhouse.operators.inventory import inventory_baseline
 from tillhouse.operators.ledger import COVER, CRITICAL, MONITOR, NORMAL, REVENUE, STATUS
 from tillhouse.operators.quality import TableShapeError
 from tillhouse.plans import inventory_sql, reconciliation
-from tillhouse.plans.inventory import nightly_inventory_reconciliation, stockout_risk
+from tillhouse.plans.inventory import ledger_refresh_stream, nightly_inventory_reconciliation, stockout_risk
 from tillhouse.plans.reconciliation import IncrementalLedger, LedgerSources, run_reconciliation
 
 
@@ -140,13 +140,43 @@ def test_cover_and_status_at_their_boundaries(spark, tmp_path):
     assert bag(stricter, STATUS) == {(CRITICAL,): 2, (MONITOR,): 1, (NORMAL,): 2}
 
 
-def test_a_store_table_without_a_city_lends_the_nearest_column(spark):
-    stores = frame(
-        spark, "store_id string, store_name string, Country string, Town string", [("S", "n", "CH", "Thun")] * 2
-    )
-    assert tuples(store_directory(stores)) == [("S", "n", "Thun")]
-    assert tuples(store_directory(stores.drop("Town"))) == [("S", "n", "CH")]
-    assert tuples(store_directory(stores.drop("Town", "Country"))) == [("S", "n", None)]
+def test_the_city_comes_from_the_column_that_the_caller_names(spark, shop):
+    stores = frame(spark, "store_id string, store_name string, seat string", [("S", "High Street", "Thun")] * 2)
+    baseline = inventory_baseline(spark.read.parquet(shop.inventory), stores, city_column="seat")
+    assert bag(baseline, "item_id", "city") == {("tea", "Thun"): 1, ("jam", "Thun"): 1}
+
+
+@pytest.mark.parametrize("amount", [float("nan"), float("inf"), 1e30])
+def test_an_amount_that_no_total_can_hold_fails_the_job(spark, tmp_path, shop, amount):
+    deliver(tmp_path, "bronze_pos_events", [landed(2, "u", total_amount_usd=amount)])
+    with pytest.raises(Exception, match="outside the range"):
+        stockout_risk(spark, str(tmp_path))
+
+
+def test_the_refreshed_ledger_equals_a_full_run_after_any_change(spark, tmp_path, shop):
+    def refresh(start=None, until=None):
+        ledger = ledger_refresh_stream(spark, str(tmp_path), output_dir=str(tmp_path / "out"), start=start, until=until)
+        dates = f"BETWEEN DATE '{start or date.min}' AND DATE '{until or date.max}'"
+        assert_same_rows(ledger, run_sql(inventory_sql.ledger_of("bronze_pos_events", dates), tmp_path))
+        return {day.day: status for day, status in tuples(ledger.where("item_id = 'tea'"), "business_date", STATUS)}
+
+    deliver(tmp_path, "bronze_pos_events", [landed(2, "u", "2026-09-11"), landed(3, "v", "2024-01-01")])
+    assert refresh(date(2026, 1, 1), date(2026, 9, 10)) == {10: NORMAL}
+    assert refresh() == dict.fromkeys([1, 10, 11], NORMAL)
+    deliver(tmp_path, "store_inventory", [{"snapshot_id": 99, "store_id": "S", "item_id": "tea", "shelf_qty": 2}])
+    deliver(tmp_path, "bronze_pos_events", [landed(4, "w", "2026-09-12")])
+    assert refresh() == dict.fromkeys([1, 10, 11, 12], CRITICAL)
+
+
+def test_an_increment_opens_no_file_of_other_days(spark, tmp_path, shop):
+    ledger = IncrementalLedger(str(tmp_path / "out"), shop.baseline(spark))
+    sales = [landed(day, f"TXN-2026090{day}-1", f"2026-09-0{day}") for day in (1, 2)]
+    ledger.load(frame(spark, "bronze_pos_events", sales))
+    other_days = list(tmp_path.glob("out/transaction*/*=2026-09-01/*/*.parquet"))
+    for file in other_days:
+        file.write_text("corrupted on purpose by the test")
+    ledger.apply(frame(spark, "bronze_pos_events", [sales[1] | {"message_id": 9, "total_amount_usd": 7.0}]))
+    assert len(other_days) == 2 and bag(ledger.read(), REVENUE) == {(10.0,): 2, (7.0,): 2}
 
 
 def test_write_modes_and_retries(spark, tmp_path, shop):
@@ -212,4 +242,4 @@ def test_an_increment_replaces_only_the_dates_it_touches(spark, tmp_path):
 
     assert bag(ledger.apply(frame(spark, "bronze_pos_events", increment)), "row_change") == {("unchanged",): 4}
     assert_same_rows(ledger.read(), in_full)
-    assert spark.read.parquet(ledger.versions_path).count() == len(first + increment)
+    assert bag(ledger.transactions.read(), "transaction_id") == dict.fromkeys(zip(["t1", "t2", "t3", "t5", "late"]), 1)

@@ -4,8 +4,10 @@ import json
 from datetime import date
 from decimal import Decimal
 
-from tests.support import frame, tuples, utc
+from tests.support import bag, deliver, frame, tuples, utc
+from tillhouse.operators.checkouts import parse_items
 from tillhouse.operators.messages import MALFORMED, conform_events, validate_events
+from tillhouse.plans import governance, ingestion, telemetry
 
 LINE = {"line_number": 1, "product_id": "prod_1000", "quantity": 2, "unit_price": 1.5, "discount_amount": 0}
 PAYMENT = {"tender_type": "CASH", "amount": 3, "auth_status": "CAPTURED"}
@@ -90,3 +92,42 @@ def test_numbers_are_read_alike_in_every_notation(spark):
     payloads.append(live()[:-1] + ', "total": 101e-2, "total_quantity": 2e1}')
     events = conform_events(on_bus(spark, "live", payloads))
     assert tuples(events, "event.total", "event.total_quantity") == [(Decimal("1.01"), 20)] * 3
+
+
+def test_repeated_keys_are_valid_and_nothing_can_follow_a_value_in_a_fresh_session(spark, tmp_path):
+    def variants(text):
+        return [text[:-1] + ', "note": 1, "note": 2}', text + ',"end of JSON text"] junk', text + ',"x":1']
+
+    fresh, folder = spark.newSession(), str(tmp_path)
+    sent = [{"topic": "live", "publish_time": utc("2026-09-10"), "payload": payload} for payload in variants(live())]
+    deliver(tmp_path, "pos_messages", [row | {"message_id": -number} for number, row in enumerate(sent)])
+    assert tuples(ingestion.dedup_replayed_checkouts(fresh, folder), "message_id") == [(0,)]
+    routes = tuples(ingestion.checkout_medallion_ingest(spark.newSession(), folder), "message_id", "route")
+    assert dict(routes) == {0: "conformed", -1: "dead_letter", -2: "dead_letter"}
+
+    contents = variants(json.dumps({"text": "drop table 0000-1111-2222-3333", "total_ms": 5}))
+    kinds = ("USER_MESSAGE", "AGENT_COMPLETED")
+    deliver(tmp_path, "agent_events", [{"event_type": kind, "content": text} for kind in kinds for text in contents])
+    assert tuples(governance.prompt_injection_screen(fresh, folder), "matched_pattern") == [("DROP_TABLE",)]
+    assert tuples(governance.response_pii_scan(fresh, folder), "card_count") == [(1,)]
+    assert bag(telemetry.telemetry_typed_tables(fresh, folder), "total_ms") == {(5,): 1, (None,): 2}
+
+    baskets = ['[{"quantity":1,"quantity":2}]', '[{"quantity":2}],"x":1', '[{"quantity":2}],[{"_mark":""}]] junk', "[]"]
+    parsed = parse_items(frame(spark.newSession(), "items string", zip(baskets)))
+    assert tuples(parsed, "items.quantity") == [([2],), (None,), (None,), ([],)]
+
+
+def test_the_sales_model_takes_the_first_message_masks_its_card_and_nulls_what_is_too_large(spark, tmp_path):
+    basket = [LINE | {"unit_price": 1.005}, LINE | {"quantity": 2**31}, LINE | {"unit_price": 9e15}]
+    payloads = [strict(basket=basket, payment=PAYMENT | {"card_number": "0000-1111-2222-3333"}), strict()]
+    sent = [{"topic": "strict", "publish_time": utc("2026-09-10"), "payload": payload} for payload in payloads]
+    deliver(tmp_path, "pos_messages", [row | {"message_id": number} for number, row in enumerate(sent)] * 2)
+    for _ in range(2):
+        lines = ingestion.sales_line_item_load(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+    assert sorted(tuples(lines, "line_item_id", "quantity", "unit_price", "line_total")) == [
+        (1, 2, Decimal("1.01"), Decimal("2.02")),
+        (2, None, 1.5, 1.5 * 2**31),
+        (3, 2, 9e15, None),
+    ]
+    [stored] = tuples(spark.read.parquet(str(tmp_path / "out/sales_transactions/transaction_date=2026-09-10")))
+    assert "XXXX-XXXX-XXXX-3333" in stored and "2222" not in str(stored)

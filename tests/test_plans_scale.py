@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, sample_dir, tuples
-from tillhouse.operators.cashier_windows import trailing_hour_features
-from tillhouse.operators.relational import narrow_to, skew_join, spread, spread_few_files, top_k_per_group
+from tillhouse.operators.cashier_windows import sliding_override_stats, trailing_hour_features
+from tillhouse.operators.relational import narrow_to, skew_join, spread, top_k_per_group
 from tillhouse.plans import inventory, retail, risk, serving, supply, telemetry
 
 SHUFFLE_EVERYTHING = {
@@ -60,13 +60,20 @@ def test_rows_are_spread_even_if_already_partitioned_by_their_key(spark):
     assert largest_task_share(spread(spark.range(1000).repartition(3).distinct(), "id")) < 0.2
 
 
-def test_only_a_table_with_fewer_splits_than_cores_is_shuffled_before_parsing(spark, configure):
-    path = f"{sample_dir('sf0.1')}/bronze_pos_events.parquet"
-    configure({"spark.sql.files.maxPartitionBytes": "1k"})
-    well_split = spark.read.parquet(path)
-    assert spread_few_files(well_split) is well_split
-    configure({"spark.sql.files.maxPartitionBytes": "128m"})
-    assert largest_task_share(spread_few_files(spark.read.parquet(path))) < 0.2
+@pytest.mark.parametrize("other_type", ["int", "decimal(9,2)", "double"])
+def test_keys_of_different_types_join_as_in_a_plain_join(spark, other_type):
+    keys = spark.range(5)
+    assert skew_join(keys.select(F.col("id").cast(other_type)), keys, "id").count() == 5
+
+
+def test_a_cashiers_sliding_windows_are_spelled_out_in_many_tasks(spark, configure):
+    configure(SHUFFLE_EVERYTHING)
+    checkouts = spark.range(2400).selectExpr(
+        *("'S' AS store_id", "'C' AS cashier_id", "timestamp_seconds(id * 3600) AS event_timestamp"),
+        *("10 AS subtotal_amount", "1 AS discount", "false AS manual_discount_flag"),
+    )
+    assert sliding_override_stats(checkouts).count() == 2400 * 60
+    assert largest_task_share(sliding_override_stats(checkouts)) < 0.25
 
 
 def test_one_busy_cashier_occupies_all_tasks(spark, configure):

@@ -6,20 +6,24 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, bag, deliver, frame, records, run_sql, sample_dir, tuples, utc
-from tillhouse.operators.documents import URI
-from tillhouse.operators.embeddings import Embedder, embed_text
+from tests.support import assert_same_rows, bag, deliver, frame, records, run_sql, sample_dir, scanned, tuples, utc
+from tillhouse.operators.documents import URI, extract_warranties
+from tillhouse.operators.embeddings import DEFAULT_EMBEDDER, Embedder, embed_text
 from tillhouse.operators.retrieval import RetrievalGuard, guarded_retrieval
 from tillhouse.operators.search import BLOCK_VALUES, nearest_neighbours
 from tillhouse.operators.vector_index import VectorIndex
+from tillhouse.plans.documents import read_manuals, warranty_extraction_load
 from tillhouse.plans.retrieval import (
     approximate_vector_search,
     embedding_audit,
     guarded_manual_retrieval,
+    manual_index_search,
     refresh_warranty_embeddings,
+    warranty_embedding_sync,
+    warranty_semantic_search,
     write_chunk_index,
 )
-from tillhouse.plans.retrieval_sql import GUARDED_MANUAL_RETRIEVAL
+from tillhouse.plans.retrieval_sql import GUARDED_MANUAL_RETRIEVAL, MANUAL_SEARCHES, WARRANTY_SEMANTIC_SEARCH
 
 UNUSABLE = [None, [], [1.0], [0.0] * 3, [1.0, None, 1.0], [1.0, float("nan"), 1.0], [1.0, float("-inf"), 1.0]]
 
@@ -94,6 +98,65 @@ def test_the_index_copes_with_many_copies_and_serves_later_searches(spark, tmp_p
     assert tuples(VectorIndex(spark, str(tmp_path / "out/vector_index"), 3).search(query, 1)) == [("west", 300, 0.0, 1)]
 
 
+def test_one_query_reads_only_its_probed_cells_and_an_index_is_built_only_once(spark, configure, tmp_path, monkeypatch):
+    configure({"parquet.page.row.count.limit": "20", "parquet.page.size.row.check.min": "20"})
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(10_000, 4)).tolist()))
+    vectors = frame(spark, "id int, vector array<double>", rows)
+    index, reads, entries_in = VectorIndex(spark, str(tmp_path), 4).build(vectors, ["id"]), [], VectorIndex._entries_in
+    monkeypatch.setattr(VectorIndex, "_entries_in", lambda *inputs: reads.append(entries_in(*inputs)) or reads[-1])
+    hits = index.search(frame(spark, "query int, vector array<double>", rows[7:8]), k=1, probes=4)
+    assert tuples(hits) == [(7, 7, 0.0, 1)]
+    assert scanned(reads[0]) < 1200
+
+    files = set(tmp_path.rglob("*.parquet"))
+    index.build(vectors.repartition(2), ["id"])
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_indexed_passages_are_nearly_the_best_and_a_later_search_embeds_only_its_query(spark, tmp_path):
+    data_dir, folder = sample_dir("sf0.01"), str(tmp_path)
+    passages = manual_index_search(spark, data_dir, output_dir=folder).toPandas()
+    chunks = spark.read.parquet(f"{folder}/manual_chunks").toPandas().set_index([URI, "chunk_index"])
+    units = np.stack(chunks.vector).astype(float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    found, best, n_rows = np.zeros(2), np.zeros(2), 0
+    for query, category in zip(*run_sql(MANUAL_SEARCHES, data_dir).to_pydict().values()):
+        hits = passages[(passages["query"] == query) & passages.category.isin([category])].sort_values("hit_rank")
+        [vector] = DEFAULT_EMBEDDER.encode([query])
+        cosines = chunks.assign(cosine=units @ vector / (np.linalg.norm(vector) or 1))
+        admitted = cosines.cosine[((chunks.equipment_covered == category) | (category is None)) & vector.any()]
+        assert list(hits.hit_rank) == ([1, 2, 3][: len(admitted)] or [0])
+        true_cosines = [admitted[chunk] for chunk in zip(hits[URI].dropna(), hits.chunk_index)]
+        np.testing.assert_allclose(hits.similarity.dropna(), sorted(true_cosines, reverse=True), atol=1e-9)
+        assert set(hits.is_grounded) == {hits.similarity.max() >= 0.7}
+        found[int(category is None)] += sum(true_cosines)
+        best[int(category is None)] += admitted.nlargest(3).sum()
+        n_rows += len(hits)
+    assert n_rows == len(passages) and (found >= 0.97 * best).all() and best.all()
+
+    (uri, _), chunk = next(chunks[chunks.section == "FRU SERVICE PROCEDURES"].iterrows())
+    asked = [(chunk.chunk_content, chunk.equipment_covered), (chunk.chunk_content, "no such model")]
+    stored = {"stored_chunks": f"{folder}/manual_chunks", "stored_index": f"{folder}/manual_index"}
+    only_queries = Embedder(768, lambda texts, known={asked[0][0]: chunk.vector}: [known[text] for text in texts])
+    searches = frame(spark, "query string, category string", asked)
+    manual_index_search(spark, "unused", output_dir=folder, searches=searches, k=1, embedder=only_queries, **stored)
+    answers = dict(tuples(spark.read.parquet(f"{folder}/search_answers"), "is_grounded", "answer"))
+    cited = f"{chunk.chunk_content}\n[{uri.replace('obj://', RetrievalGuard().link_prefix)}, section {chunk.section}]"
+    assert answers == {True: cited, False: RetrievalGuard().refusal}
+
+
+def test_a_search_of_stored_warranties_embeds_no_certificate(spark, tmp_path):
+    def queries_only(texts, encode=DEFAULT_EMBEDDER.encode):
+        return encode([text for text in texts if not text.startswith("PRODUCT ID")])
+
+    data_dir, stored = sample_dir("sf0.001"), {"stored_warranties": f"{tmp_path}/warranties"}
+    warranty_extraction_load(spark, data_dir, output_dir=str(tmp_path))
+    warranty_embedding_sync(spark, "unused", output_dir=str(tmp_path), **stored)
+    stored["stored_embeddings"] = f"{tmp_path}/warranty_embeddings"
+    hits = warranty_semantic_search(spark, data_dir, embedder=Embedder(768, queries_only), **stored)
+    assert_same_rows(hits, run_sql(WARRANTY_SEMANTIC_SEARCH, data_dir))
+
+
 @pytest.mark.parametrize("usable", [0, 1, 3])
 def test_an_index_of_too_few_vectors_gives_all_there_are(spark, tmp_path, usable):
     vectors = np.eye(3)[:usable].tolist() + UNUSABLE
@@ -129,10 +192,10 @@ def test_answers_come_by_vector_then_by_error_code_or_not_at_all(spark):
 
 def test_vectors_of_the_wrong_size_never_replace_a_stored_chunk_index(spark, tmp_path):
     data_dir, index = sample_dir("sf0.001"), str(tmp_path / "index")
-    objects = spark.read.parquet(f"{data_dir}/document_objects.parquet")
-    write_chunk_index(objects, index)
+    manuals = read_manuals(spark, data_dir, None)
+    write_chunk_index(manuals, index)
     with pytest.raises(Exception, match="no vector of 3 numbers"):
-        write_chunk_index(objects, index, Embedder(3, lambda texts: [[1.0, 2.0]] * len(texts)))
+        write_chunk_index(manuals, index, Embedder(3, lambda texts: [[1.0, 2.0]] * len(texts)))
     answers = guarded_manual_retrieval(spark, data_dir, stored_chunks=index)
     assert_same_rows(answers, run_sql(GUARDED_MANUAL_RETRIEVAL, data_dir))
 
@@ -149,7 +212,7 @@ def test_a_refresh_embeds_only_new_changed_and_pending_products(spark, tmp_path)
             for name, text in certificates.items()
         ]
         table = refresh_warranty_embeddings(
-            frame(spark, "document_objects", rows), str(tmp_path / "t"), Embedder(1, encode)
+            extract_warranties(frame(spark, "document_objects", rows)), str(tmp_path / "t"), Embedder(1, encode)
         )
         return {uri[22:-4]: tuple(rest) for uri, *rest in tuples(table, URI, "action", "status", "vector_norm")}
 

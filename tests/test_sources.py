@@ -7,15 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, checkout, deliver, frame, tuples, utc
+from tests.support import bag, checkout, deliver, final_plan, frame, tuples, utc
 from tillhouse.operators.quality import TableShapeError
-from tillhouse.plans.history import bounded_history_scan, transaction_history_load
+from tillhouse.plans.history import bounded_history_scan, retention_sweep, swept_table, transaction_history_load
 from tillhouse.sources import retention
 from tillhouse.sources.evolution import SchemaChangeError, VersionedTable
 from tillhouse.sources.incremental import AppendTable, UpsertTable
 from tillhouse.sources.objects import object_table
 from tillhouse.sources.readers import UnboundedScanError
-from tillhouse.sources.retention import WorkingCopy, expire_days
+from tillhouse.sources.retention import expire_days
 from tillhouse.sources.workspace import new_folder, shared_folder, stage
 from tillhouse.sources.writers import write_table
 
@@ -97,7 +97,8 @@ def test_a_bounded_scan_is_inclusive_and_opens_no_other_partition(spark, tmp_pat
 
 def test_expiry_archives_first_and_can_be_resumed_and_repeated(spark, tmp_path, monkeypatch):
     rows = [(MONDAY, 1), (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3), (None, 4)]
-    copy, archive = WorkingCopy(frame(spark, "day date, x int", rows), "days", "day"), str(tmp_path / "archive")
+    table, archive = "external_days", str(tmp_path / "archive")
+    frame(spark, "day date, x int", rows).write.saveAsTable(table, partitionBy="day", path=str(tmp_path / table))
 
     def archive_then_crash(*arguments, write=retention.overwrite_partitions):
         write(*arguments)
@@ -105,18 +106,37 @@ def test_expiry_archives_first_and_can_be_resumed_and_repeated(spark, tmp_path,
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(retention, "overwrite_partitions", archive_then_crash)
-        expire_days(spark, copy.table, "day", TUESDAY, archive)
-    assert spark.table(copy.table).count() == 5
+        expire_days(spark, table, "day", TUESDAY, archive)
+    assert spark.table(table).count() == 5
 
-    assert expire_days(spark, copy.table, "day", TUESDAY, archive) == [MONDAY]
-    assert expire_days(spark, copy.table, "day", TUESDAY, archive) == []
+    assert expire_days(spark, table, "day", TUESDAY, archive) == [MONDAY]
+    assert expire_days(spark, table, "day", TUESDAY, archive) == []
     assert bag(spark.read.parquet(archive), "day", "x") == {(MONDAY, 1): 2}
-    assert sorted(tuples(spark.table(copy.table), "x")) == [(2,), (3,), (4,)]
+    assert sorted(tuples(spark.table(table), "x")) == [(2,), (3,), (4,)]
+    assert spark.read.parquet(str(tmp_path / table)).count() == 5
 
-    folder = spark.table(copy.table).inputFiles()[0].split("/day=")[0]
-    assert spark.read.parquet(folder).count() == 5
-    copy.free_expired()
-    assert spark.read.parquet(folder).count() == 3
+
+def test_a_later_sweep_resumes_from_the_same_copies_and_rewrites_no_kept_day(spark, tmp_path):
+    def sweep(as_of):
+        report = retention_sweep(spark, str(tmp_path), output_dir=str(out), as_of=utc(as_of))
+        return sorted(tuples(report.where("table_name = 'pos_transactions'"), "partition_day", "action"))
+
+    def kept(folder, name, column):
+        return sorted(value for (value,) in tuples(swept_table(spark, str(folder), name).read(), column))
+
+    out = tmp_path / "out"
+    deliver(tmp_path, "pos_transactions", [checkout("a", str(MONDAY)), checkout("b", str(TUESDAY))])
+    deliver(tmp_path, "pos_messages", [{"message_id": n, "publish_time": utc(f"2026-06-{n}")} for n in (15, 16, 17)])
+    deliver(tmp_path, "anomaly_alerts", [])
+    assert sweep("2026-09-14") == [(MONDAY, "kept"), (TUESDAY, "kept")]
+    files = set(out.rglob("*.parquet"))
+    assert sweep("2026-09-14") and set(out.rglob("*.parquet")) == files
+
+    deliver(tmp_path, "pos_transactions", [checkout("c", str(WEDNESDAY))])
+    assert sweep("2026-09-15") == [(MONDAY, "deleted"), (TUESDAY, "kept"), (WEDNESDAY, "kept")]
+    assert len(set(out.rglob("*.parquet")) - files) == 2
+    assert kept(out, "pos_transactions", "transaction_id") == ["b", "c"]
+    assert [kept(folder, "pos_messages", "message_id") for folder in (out, out / "archive")] == [[17], [15, 16]]
 
 
 def test_expiry_takes_all_batches_of_a_day_out_of_a_streamed_table(spark, tmp_path):
@@ -183,3 +203,13 @@ def test_the_object_table_lists_nested_files_by_pattern_with_their_content(spark
     ]
     assert tuples(object_table(spark, str(folder), "*.txt"), "content_type") == [("text/plain",)]
     assert object_table(spark, str(folder), "*.doc").isEmpty()
+
+
+def test_the_object_table_lists_the_names_that_spark_would_hide(spark, tmp_path):
+    names = {"a.pdf", "_b.pdf", ".c.pdf", "_old/d.pdf", "12:00.pdf", "folder.pdf/e.pdf"}
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    files = object_table(spark, str(tmp_path))
+    assert dict(tuples(files, "relative_path", "content")) == {name: name.encode() for name in names}
+    assert "Python" not in final_plan(files.select("uri", "size", "updated"))

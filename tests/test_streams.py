@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -17,6 +18,7 @@ from tests.support import (
     records,
     run_sql,
     sample_dir,
+    scanned,
     stated_jobs,
     tuples,
     utc,
@@ -88,6 +90,7 @@ def feed(spark, tmp_path):
         serving.enriched_transaction_export,
         serving.checkout_stream_to_serving,
         serving.available_to_promise_stream,
+        serving.oversell_alert_stream,
         supply.recalled_serial_intercept_stream,
     ],
     ids=lambda job: job.__name__,
@@ -121,6 +124,51 @@ def test_both_models_fill_one_alert_table_like_the_backfill(spark, tmp_path):
     assert_same_rows(rows, run_sql(served, tmp_path))
 
 
+def test_the_backfill_replaces_the_alerts_of_the_streams_which_carry_on_from_it(spark, tmp_path, feed):
+    job = OrderAnomalyAlerts(spark, str(tmp_path / "out"), lambda orders: orders.withColumn("risk_score", F.lit(1.0)))
+    feed(job, "pos_transactions", [checkout("harmless"), checkout("deep", "2026-09-09", discount=99)])
+    risk.consolidated_alert_backfill(spark, str(tmp_path), output_dir=job.folder)
+    assert bag(job.alerts.read(), "transaction_id") == {("deep",): 2}
+    feed(job, "pos_transactions", [checkout("next")])
+    assert bag(job.alerts.read(), "transaction_id") == {("deep",): 2, ("next",): 1}
+
+
+def test_a_shipment_or_a_count_that_lands_after_the_sales_still_counts(spark, tmp_path):
+    def resumed():
+        settings = {"spark": spark, "data_dir": str(tmp_path), "output_dir": str(tmp_path / "out")}
+        [(available,)] = tuples(serving.available_to_promise_stream(**settings), "available_to_promise")
+        return available, dict(tuples(serving.oversell_alert_stream(**settings), "transaction_id", "available_after"))
+
+    position = {"store_id": "STORE_001", "item_id": "tea"}
+    sold = {"a": 7, "b": 1, "c": -1, "d": 4}
+    sales = [checkout(name, items=[{"item_id": "tea", "quantity": units}]) for name, units in sold.items()]
+    deliver(tmp_path, "pos_transactions", sales)
+    deliver(tmp_path, "store_inventory", [position | {"snapshot_id": 1, "shelf_qty": 10}])
+    deliver(tmp_path, "batch_lot_nodes", [{"batch_id": "lot", "item_id": "tea"}])
+    deliver(tmp_path, "supply_edges", [])
+    assert resumed() == (-4, {"b": -1, "d": -4})
+
+    shipment = {"label": "SHIPPED", "target_id": "STORE_001", "batch_id": "lot", "edge_date": sales[0]["business_date"]}
+    deliver(tmp_path, "supply_edges", [shipment | {"edge_id": number, "quantity_shipped": 1} for number in range(2)])
+    assert resumed() == (-2, {"d": -2})
+    deliver(tmp_path, "store_inventory", [position | {"snapshot_id": 2, "shelf_qty": 11}])
+    assert resumed() == (-1, {"d": -1})
+
+
+def test_a_cashier_is_looked_up_by_literal_prefix_in_the_serving_table_alone(spark, tmp_path, feed):
+    def look_up(prefix):
+        answers = risk.cashier_cache_lookup(spark, "unused", stored_folder=str(tmp_path / "out"), prefix=prefix)
+        return tuples(answers, "found", "last_event_ts"), scanned(answers)
+
+    rows = [checkout("a", "2026-09-10 11:00"), checkout("b"), checkout("old", "2026-09-03 23:59", cashier_id="GONE")]
+    rows.append(checkout("elsewhere", "2026-09-09", store_id="Z"))
+    feed(CashierScoring(spark, str(tmp_path / "out")), "pos_transactions", rows)
+    assert look_up("STORE_001#CASH_1001#") == ([(True, utc("2026-09-10 12:00"))], 2)
+    assert look_up("STORE_001#GONE#") == look_up("STORE___1#") == ([(False, None)], 0)
+    with pytest.raises(ValueError):
+        look_up("")
+
+
 def test_a_late_checkout_from_the_day_before_withdraws_an_alert(spark, tmp_path, feed):
     job = CashierScoring(spark, str(tmp_path / "out"))
     feed(job, "pos_transactions", [checkout("deep", "2026-09-10 00:10", discount=60)])

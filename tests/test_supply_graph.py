@@ -87,8 +87,7 @@ def test_routes_may_loop_but_never_switch_lots_or_pass_an_unknown_store(spark):
     assert sorted(tuples(variable_length_paths(graph, 2, 3), "edge_path")) == [("0>1",), ("0>1>1",)]
 
 
-@pytest.mark.parametrize("max_legs_in_row", [1000, 12])
-def test_fewest_hops_match_a_plain_breadth_first_search(spark, max_legs_in_row):
+def test_fewest_hops_match_a_plain_breadth_first_search(spark):
     draw, stores = random.Random(3), [f"s{number}" for number in range(9)]
     legs = [
         (lot, draw.choice([lot, *stores]), draw.choice(stores)) for lot in map(str, range(25)) for _ in range(int(lot))
@@ -100,12 +99,11 @@ def test_fewest_hops_match_a_plain_breadth_first_search(spark, max_legs_in_row):
         while frontier := {to for own, at, to in legs if own == lot and at in frontier and (lot, to) not in expected}:
             expected |= {(lot, store): hops for store in frontier}
             hops += 1
-    reached = fewest_hops(frame(spark, "batch_id string, source_id string, target_id string", legs), max_legs_in_row)
+    reached = fewest_hops(frame(spark, "batch_id string, source_id string, target_id string", legs))
     assert bag(reached) == {(*pair, hops): 1 for pair, hops in expected.items()}
 
 
-@pytest.mark.parametrize("max_links_in_task", [0, 60, 100_000])
-def test_components_of_a_long_chain_a_star_and_scattered_links(spark, max_links_in_task):
+def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     draw = random.Random(5)
     links = [(node, node + 1) for node in range(150)] + [(400, leaf) for leaf in range(300, 340)] + [(999, 999)]
     links += [(draw.randrange(500, 600), draw.randrange(600, 700)) for _ in range(90)]
@@ -113,7 +111,7 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark, max_links_
     for a, b in links:
         merged = groups.get(a, {a}) | groups.get(b, {b})
         groups |= dict.fromkeys(merged, merged)
-    components = connected_components(frame(spark, "x int, y int", links * 2), max_links_in_task)
+    components = connected_components(frame(spark, "x int, y int", links * 2))
     assert bag(components) == {(node, min(group)): 1 for node, group in groups.items() if len(group) > 1}
 
 

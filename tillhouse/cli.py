@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -40,11 +40,11 @@ def _instant(text: str) -> datetime:
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: _instant}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of the job modules from a session and a data folder to a DataFrame."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if "data_dir" in function.__annotations__ and function.__annotations__["return"] is DataFrame
@@ -67,11 +67,11 @@ def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
         parser.add_argument(flag, type=value, metavar=kind.__name__.upper(), **described)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("tillhouse", description="Run a retail data job on Spark.")
+    parser = argparse.ArgumentParser("tillhouse", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save-as", metavar="TARGET", help="write the result to this new path or table")
@@ -81,13 +81,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and save its result or show the first rows."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(modules).parse_args(arguments))
     name, target = settings.pop("job"), settings.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    result = find_jobs()[name](build_session(name), **settings)
+    result = find_jobs(modules)[name](build_session(name), **settings)
     if target:
         write_table(result, target, "error")
     else:
