@@ -33,8 +33,8 @@ class PieceModel:
     def __init__(self, serialized: bytes) -> None:
         model = ModelProto.FromString(serialized)
         rules = model.normalizer_spec
+        _check_supported(model)
         characters = CharacterMap(rules.precompiled_charsmap)
-        _check_supported(model, characters)
         self._normalizer = Normalizer(characters, rules.remove_extra_whitespaces, rules.add_dummy_prefix)
         self._decoder = SentencePieceProcessor(model_proto=serialized)
         self._sizes = np.array([1 if entry.type == entry.BYTE else len(entry.piece.encode()) for entry in model.pieces])
@@ -83,12 +83,12 @@ class PieceModel:
         return pieces.view(np.int64), bounds
 
 
-def _check_supported(model: ModelProto, characters: CharacterMap) -> None:
+def _check_supported(model: ModelProto) -> None:
     if model.trainer_spec.treat_whitespace_as_suffix or not model.normalizer_spec.escape_whitespaces:
         raise ValueError("only models that mark the start of a word are supported")
     protected = [entry.piece for entry in model.pieces if entry.type == entry.USER_DEFINED]
     data, bounds = flat_bytes(pa.array(protected, pa.string()))
-    if not np.array_equal(characters.apply(data, bounds)[0], data):
+    if not np.array_equal(CharacterMap(model.normalizer_spec.precompiled_charsmap).apply(data, bounds)[0], data):
         raise ValueError("user-defined pieces that the character map would rewrite are not supported")
 
 
@@ -101,7 +101,7 @@ def _loaded(serialized: bytes) -> PieceModel:
 def _shipped(df: DataFrame, model_file: str) -> Broadcast:
     """The model for the executors, which needn't see its file. One that can't be used fails here, not in a task."""
     serialized = Path(model_file).read_bytes()
-    _loaded(serialized)
+    _check_supported(ModelProto.FromString(serialized))
     return df.sparkSession.sparkContext.broadcast(serialized)
 
 
