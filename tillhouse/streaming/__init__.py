@@ -1,6 +1,6 @@
 """Structured Streaming jobs whose tables don't depend on arrival order, batch boundaries or restarts.
 
 A watermark bounds state by dropping whatever comes too late, and terminals that were offline deliver days late.
-These jobs instead remember in their own day-partitioned tables, and each batch reads only the days it touches.
+These jobs instead remember in their own day-partitioned tables, and each batch reads only the ranges it touches.
 ``watermarked`` offers the cheaper trade-off for feeds with a known bound on lateness.
 """
