@@ -52,14 +52,15 @@ def test_odd_rows_chains_and_texts_on_the_threshold(spark):
     assert bag(group_near_duplicates(corpus(spark, rows + odd_rows()))) == grouped_by_hand(rows + odd_rows())
 
 
-def test_links_are_found_although_no_pivot_has_them(spark, monkeypatch):
+def test_links_are_found_across_blocks_although_no_pivot_has_them(spark, monkeypatch):
     def all_in_one_bucket(nodes, crowd=near_duplicates._crowded_buckets):
         return crowd(nodes.drop("buckets").selectExpr("*", "array(0L) AS buckets"))
 
     monkeypatch.setattr(near_duplicates, "_crowded_buckets", all_in_one_bucket)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_WEIGHT", 1500)
     draw, bases = random.Random(0), [prose(number, 60) for number in range(4)]
     texts = [with_replaced_words(draw.choice(bases), draw.sample(range(60), draw.randint(1, 3)), n) for n in range(120)]
-    rows = list(enumerate(["tiny", *texts]))
+    rows = list(enumerate([bases[0].rsplit(" ", 1)[0], *texts, *(f"{bases[0]} more{n}" for n in range(30))]))
     expected = grouped_by_hand(rows)
     assert 10 < len({name for _, _, name, _ in expected}) < 110
     assert bag(group_near_duplicates(corpus(spark, rows))) == expected
@@ -72,13 +73,19 @@ def test_large_groups_and_shared_boilerplate_take_linearly_many_comparisons(spar
         compared.append(pairs.distinct().count())
         return confirm(pairs, *rest)
 
+    def counting_tiled(tiles, *rest, link=near_duplicates._link_in_tiles):
+        compared.append(tiles.count())
+        return link(tiles, *rest)
+
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    monkeypatch.setattr(near_duplicates, "_link_in_tiles", counting_tiled)
     original, boilerplate = prose("original", 200), prose("boilerplate", 60)
     texts = [with_replaced_words(original, [n % 200], n) for n in range(1000)] + [original] * 1000
     texts += [f"{prose(n, 20)} {boilerplate}" for n in range(1000)]
     groups = bag(group_near_duplicates(corpus(spark, enumerate(texts))), "component_id")
     assert groups == {(0,): 2000, **dict.fromkeys(zip(range(2000, 3000)), 1)}
-    assert sum(compared) < Similarity().bands * 2000
+    with_pivots, in_tiles = compared
+    assert with_pivots < Similarity().bands * 2000 and in_tiles == 0
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

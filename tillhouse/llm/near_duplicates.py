@@ -2,7 +2,8 @@
 
 A bucket of many texts is never expanded into all its pairs. Each member is first compared with one pivot, which
 joins up a group of near copies at linear cost. What is left to compare are members that are still in different
-groups, and most of those are ruled out by counting the shingles that they share with any other group.
+groups. Most of those are ruled out by counting the shingles that they share with any other group, and the rest
+are compared block against block inside tasks, which pass on only enough links to join the groups.
 """
 
 from dataclasses import dataclass
@@ -17,10 +18,15 @@ from tillhouse.llm import minhash
 from tillhouse.llm.arrays import as_lists, owners, run_bounds
 from tillhouse.llm.frames import KEY_TYPE, content_digest, document_key, map_slices, whole_text
 from tillhouse.llm.words import Words, split_words
-from tillhouse.operators.relational import first_per_key, skew_join, spread
+from tillhouse.operators.relational import first_per_key, skew_join
 from tillhouse.operators.traversal import connected_components
 from tillhouse.sources.workspace import stage
 
+# A block of texts has about this weight, where a text weighs its shingles and a fixed amount more.
+_BLOCK_WEIGHT = 2**17
+_TEXT_WEIGHT = 128
+_SHINGLES_PER_PRODUCT = 2048
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -67,100 +73,143 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(signed.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _precedence(node: str, n_shingles: str) -> Column:
+    """An order of texts by size, with ties settled at random."""
+    return F.shiftleft(n_shingles, 34) + F.shiftrightunsigned(F.xxhash64(node), 30)
+
+
 def _crowded_buckets(nodes: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each with its bucket's ``pivot``.
 
     The pivot is the smallest text, since texts that share only boilerplate are more similar to it than to each other.
     """
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    smallest = F.min_by("node", F.shiftleft("n_shingles", 34) + F.shiftrightunsigned(F.xxhash64("node"), 30))
+    smallest = F.min_by("node", _precedence("node", "n_shingles"))
     pivots = members.groupBy("bucket").agg(smallest.alias("pivot"), F.count("*").alias("size")).where("size > 1")
     return stage(skew_join(members, pivots.drop("size"), "bucket"))
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    digests = nodes.select("node", "digest").join(wanted.select("node").distinct(), "node")
-    texts = docs.select(content_digest(whole_text()).alias("digest"), whole_text())
-    return stage(first_per_key(skew_join(texts, digests, "digest"), ["node"], ["digest"]).drop("digest"))
+    keys = nodes.select("node", "key").join(wanted, "node", "left_semi")
+    texts = first_per_key(docs.select(document_key(), whole_text()), ["key"], ["key"])
+    return stage(texts.join(keys, "key").drop("key"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of nodes whose whole shingle sets are similar enough."""
+    """The pairs of nodes ``a`` and ``b`` whose whole shingle sets are similar enough, with the size of the second."""
 
     def confirm(batch: pa.RecordBatch) -> list:
         count = len(batch)
         members = _shingle_sets(_words(pa.concat_arrays([batch["text_a"], batch["text_b"]])), similarity)
-        members[np.searchsorted(members, count << 32) :] -= count << 32
+        a_shingles, b_shingles = np.bincount(members >> 32, minlength=2 * count).reshape(2, count)
+        members[a_shingles.sum() :] -= count << 32
         members.sort()
         shared = np.bincount(members[1:][members[1:] == members[:-1]] >> 32, minlength=count)
-        linked = similarity.reached(shared, np.bincount(members >> 32, minlength=count))
-        return batch.select(["a", "b"]).filter(linked).columns
+        linked = similarity.reached(shared, a_shingles + b_shingles)
+        return [*batch.select(["a", "b"]).filter(linked).columns, b_shingles[linked]]
 
     loaded = pairs.toDF("a", "b").distinct()
     for end in "ab":
         loaded = skew_join(loaded, texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
-    return stage(map_slices(loaded, confirm, "a long, b long"))
+    return stage(map_slices(loaded, confirm, "a long, b long, b_shingles long"))
 
 
-def _with_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = skew_join(rows, components, "node", "left")
-    return joined.withColumn("group", F.coalesce("component", "node")).drop("component")
+def _with_groups(followers: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a ``group`` that is surely part of one component: the first pivot that a node is linked to, or itself."""
+    firsts = links.groupBy(F.col("a").alias("node")).agg(F.min_by("b", _precedence("b", "b_shingles")).alias("group"))
+    return skew_join(followers, firsts, "node", "left").withColumn("group", F.coalesce("group", "node"))
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, with the bucket's ``main_group`` and ``least_shingles``."""
-    groups = members.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.min("n_shingles").alias("least"))
-    buckets = groups.groupBy("bucket").agg(
-        F.max(F.struct("size", "group"))["group"].alias("main_group"),
-        F.min("least").alias("least_shingles"),
-        F.count("*").alias("n_groups"),
-    )
-    return skew_join(members, buckets.where("n_groups > 1").drop("n_groups"), "bucket")
+    """The members of buckets that hold several groups, with the ``least_shingles`` of any member."""
+    is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
+    buckets = members.groupBy("bucket").agg(is_mixed, F.min("n_shingles").alias("least_shingles"))
+    return stage(skew_join(members, buckets.where("is_mixed").drop("is_mixed"), "bucket"))
 
 
-def _foreign_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per node, ``n_foreign``: at least as many as its shingles that a member of another group has too."""
+def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that would reach the threshold if one other text had all the shingles they share with any group."""
 
     def shingles(batch: pa.RecordBatch) -> list:
         hashes, bounds = _words(batch["text"]).shingle_hashes(similarity.shingle_words)
         return [batch["node"], batch["group"], as_lists(hashes.view(np.int64), bounds)]
 
-    loaded = spread(texts.join(members.select("node", "group").distinct(), "node"), "node")
+    loaded = texts.join(members.groupBy("node").agg(F.min("group").alias("group")), "node")
     listed = map_slices(loaded, shingles, "node long, group long, shingles array<long>")
     held = listed.select("node", "group", F.explode("shingles").alias("shingle"))
     foreign = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("foreign")).where("foreign")
-    return skew_join(held, foreign, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("n_foreign"))
+    counted = skew_join(members, skew_join(held, foreign, "shingle", "left_semi").groupBy("node").count(), "node")
+    could_link = similarity.reached(F.col("count"), F.col("n_shingles") + F.col("least_shingles"))
+    return stage(counted.where(could_link).select("bucket", "node", "group", "n_shingles"))
 
 
-def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of one bucket and different groups that have enough foreign shingles to be linked."""
-    counted = skew_join(unsettled, _foreign_shingles(unsettled, texts, similarity), "node")
-    hopeful = counted.where(similarity.reached(F.col("n_foreign"), F.col("n_shingles") + F.col("least_shingles")))
-    members = stage(_in_mixed_buckets(stage(hopeful.drop("main_group", "least_shingles"))))
-    outsiders = members.where(F.col("group") != F.col("main_group")).select("bucket", F.struct("*").alias("a"))
-    met = skew_join(members.select("bucket", F.struct("*").alias("b")), outsiders, "bucket")
-    once = (F.col("b.group") == F.col("b.main_group")) | (F.col("a.group") < F.col("b.group"))
-    most_shared = F.least("a.n_foreign", "b.n_foreign", "a.n_shingles", "b.n_shingles")
-    possible = similarity.reached(most_shared, F.col("a.n_shingles") + F.col("b.n_shingles"))
-    return met.where(once & possible).select("a.node", "b.node")
+def _tiles(members: DataFrame) -> DataFrame:
+    """Each member once per ``tile``, so that two members of one bucket and of different groups meet in some tile.
+
+    A bucket's members are dealt into blocks, and a tile is two blocks. Those of the bucket's heaviest group don't
+    meet each other, so a few outsiders beside a huge group cost one pass over that group.
+    """
+    weights = members.groupBy("bucket", "group").agg(F.sum(F.col("n_shingles") + _TEXT_WEIGHT).alias("weight"))
+    buckets = weights.groupBy("bucket").agg(
+        F.max(F.struct("weight", "group"))["group"].alias("main_group"),
+        F.ceil(F.max("weight") / _BLOCK_WEIGHT).alias("main_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / _BLOCK_WEIGHT).alias("other_blocks"),
+    )
+    is_outsider, main, other = F.col("group") != F.col("main_group"), F.col("main_blocks"), F.col("other_blocks")
+    # Outsiders count their blocks up from 0 and the others down from 0, so a small bucket is a single tile.
+    block = F.when(is_outsider, F.pmod(F.xxhash64("node"), other)).otherwise(-F.pmod(F.xxhash64("node"), main))
+    partners = F.sequence(F.when(is_outsider, 1 - main).otherwise(0), other - 1)
+    tiles = F.transform(partners, lambda met: F.xxhash64("bucket", F.least(block, met), F.greatest(block, met)))
+    placed = skew_join(members, buckets.where(other > 0), "bucket")
+    return placed.select("node", "group", is_outsider.alias("is_outsider"), F.explode(tiles).alias("tile"))
+
+
+def _spanning(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each number below ``count``, the least one that links from ``a`` to ``b`` connect it with."""
+    least = np.arange(count)
+    while np.any(least[a] != least[b]):
+        np.minimum.at(least, np.concatenate([a, b]), np.concatenate([least[b], least[a]]))
+        least = least[least]
+    return least
+
+
+def _link_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that join the groups of all similar texts in a tile. Matrix products count the shared shingles."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        names, groups = np.unique(tile["group"].to_numpy(), return_inverse=True)
+        outsiders = np.flatnonzero(tile["is_outsider"].to_numpy())
+        rows, codes = np.divmod(_shingle_sets(_words(tile["text"].combine_chunks()), similarity), 2**32)
+        sizes, holder = np.bincount(rows), np.zeros(codes.max() + 1, np.int64)
+        holder[codes] = groups[rows]
+        crosses_groups = np.bincount(codes, holder[codes] != groups[rows]) > 0
+        rows, columns = rows[crosses_groups[codes]], (np.cumsum(crosses_groups) - 1)[codes[crosses_groups[codes]]]
+        parts, columns = np.divmod(columns, _SHINGLES_PER_PRODUCT)
+        shared = np.zeros((len(outsiders), len(sizes)), np.int64)
+        for part in np.unique(parts):
+            holds = np.zeros((len(sizes), columns.max() + 1), np.float32)
+            holds[rows[parts == part], columns[parts == part]] = 1
+            shared += (holds[outsiders] @ holds.T).astype(np.int64)
+        a, b = similarity.reached(shared, sizes[outsiders, None] + sizes).nonzero()
+        joined = names[_spanning(groups[outsiders[a]], groups[b], len(names))]
+        return pa.table({"a": names, "b": joined}).filter(names != joined)
+
+    return skew_join(tiles, texts, "node").groupBy("tile").applyInArrow(link, "a long, b long")
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row its ``key``, ``n_shingles`` and an arbitrary number for its ``group``."""
     signed = _sign(docs, similarity)
-    nodes = stage(first_per_key(signed.drop("key").where("n_shingles > 0"), ["digest"], ["node"]))
+    nodes = stage(first_per_key(signed.where("n_shingles > 0"), ["digest"], ["node"]))
     crowded = _crowded_buckets(nodes)
     texts = _texts_of(docs, nodes, crowded)
     followers = crowded.where(F.col("node") != F.col("pivot"))
-    components = stage(connected_components(_confirm(followers.select("node", "pivot"), texts, similarity)))
-    unsettled = stage(_in_mixed_buckets(_with_groups(followers.drop("pivot"), components)))
-    if not unsettled.isEmpty():
-        links = _confirm(_remaining_pairs(unsettled, texts, similarity), texts, similarity)
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
-    rows = signed.select("key", "digest", "n_shingles", F.col("node").alias("row"))
-    grouped = skew_join(rows, _with_groups(nodes.select("digest", "node"), components), "digest", "left")
-    return grouped.select("key", "n_shingles", F.coalesce("group", "row").alias("group"))
+    links = _confirm(followers.select("node", "pivot"), texts, similarity)
+    hopeful = _hopeful(_in_mixed_buckets(_with_groups(followers.drop("pivot"), links)), texts, similarity)
+    components = connected_components(links.select("a", "b").union(_link_in_tiles(_tiles(hopeful), texts, similarity)))
+    linked = nodes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("group"))
+    grouped = skew_join(signed, linked, "digest", "left")
+    return grouped.select("key", "n_shingles", F.coalesce("group", "node").alias("group"))
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
