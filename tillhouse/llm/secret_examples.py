@@ -36,70 +36,84 @@ def _either(salt: str, *choices: Column | str) -> Column:
     return F.elt(_draw(salt, len(choices)) + 1, *choices)
 
 
-def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int = 6000) -> DataFrame:
-    """Keys, tokens and passwords, and their look-alikes: checksums, numbers, long words, names and placeholders.
-
-    The columns are those that ``train_secret_filter`` takes. Ordinary text is drawn from ``dictionary``.
-    """
-    common = list(dictionary) or ["word"]
-    randomness = F.sha2(F.col("id").cast("string"), 512)
-    drawn = spark.range(count, numPartitions=1).select(
+def _made_up_values(spark: SparkSession, dictionary: Sequence[str], count: int) -> DataFrame:
+    """Rows with a value of every shape that a candidate can have, and with some ordinary words."""
+    known, randomness = F.split(F.lit(" ".join(dictionary)), " "), F.sha2(F.col("id").cast("string"), 512)
+    places = F.transform(F.sequence(F.lit(0), F.lit(11)), lambda place: F.pmod(F.hash("id", place), F.size(known)))
+    raw = spark.range(count, numPartitions=1).select(
         "id",
-        F.array(*(_pick(f"word {place}", common) for place in range(12))).alias("words"),
+        F.transform(places, lambda place: known[place]).alias("words"),
         F.left(randomness, 16 + 8 * _draw("hex", 7)).alias("hex"),
         F.left(F.base64(F.unhex(randomness)), 20 + _draw("base64", 40)).alias("base64"),
         F.regexp_replace(randomness, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5").alias("uuid"),
+        _pick("placeholder", PLACEHOLDER_WORDS).alias("hint"),
+        _pick("assignment", _ASSIGNMENTS).alias("assignment"),
     )
-
-    def named(names: Sequence[str]) -> Column:
-        name = _pick("name", names)
-        return F.concat(F.col("words")[0], F.lit(" "), name, _pick("assignment", _ASSIGNMENTS))
-
-    prose = F.concat(F.array_join(F.slice("words", 1, 3), " "), F.lit(" "))
-    parts = F.slice("words", 4, 4 + _draw("parts", 3))
-    run_together = F.array_join(parts, "")
-    # Backwards, most of a compound is in no dictionary, like a rare or foreign word.
-    wordlike = _either("word", run_together, F.reverse(run_together))
+    words, run_together = F.col("words"), F.array_join("parts", "")
+    phrase = F.concat(F.initcap(words[3]), words[4], _draw("year", 3000), _pick("mark", ["", "!", "#"]))
+    letters = _either("mixed", "base64", F.translate("base64", "+/", "-_"), F.upper(F.translate("base64", "+/", "Q7")))
     compound = _either(
         "compound",
-        wordlike,
-        F.upper(wordlike),
-        F.initcap(wordlike),
-        F.array_join(F.transform(parts, F.initcap), ""),
-        *(F.array_join(parts, separator) for separator in "_-/"),
-        F.concat_ws("/", F.array_join(parts, "-"), _draw("page", 10**5)),
+        "wordlike",
+        F.upper("wordlike"),
+        F.initcap("wordlike"),
+        F.array_join(F.transform("parts", F.initcap), ""),
+        *(F.array_join("parts", separator) for separator in "_-/"),
+        F.concat_ws("/", F.array_join("parts", "-"), _draw("page", 10**5)),
     )
-    hexadecimal = _either("hexadecimal", "hex", F.upper("hex"), "uuid")
-    mixed = _either("mixed", "base64", F.translate("base64", "+/", "-_"), F.upper(F.translate("base64", "+/", "Q7")))
-    key = _either("key", hexadecimal, mixed, F.concat_ws("_", F.left(F.col("words")[3], F.lit(3)), mixed))
-    password = _either(
-        "password",
-        F.left("base64", 8 + _draw("password length", 8)),
-        F.concat(F.initcap(F.col("words")[3]), F.col("words")[4], _draw("year", 3000), _pick("mark", ["", "!", "#"])),
+    return (
+        raw.withColumn("parts", F.slice(words, 4, 4 + _draw("parts", 3)))
+        # Backwards, most of a compound is in no dictionary, like a rare or foreign word.
+        .withColumn("wordlike", _either("word", run_together, F.reverse(run_together)))
+        .withColumns({
+            "compound": compound,
+            "hexadecimal": _either("hexadecimal", "hex", F.upper("hex"), "uuid"),
+            "mixed": letters,
+            "password": _either("password", F.left("base64", 8 + _draw("password length", 8)), phrase),
+            "number": F.left(F.translate("hex", "abcdef", "012345"), 16 + _draw("digits", 6)),
+            "placeholder": _either("filler", F.repeat(_pick("fill", "xX0"), 24), F.concat_ws("_", "hint", "parts")),
+            "live_path": _pick("path", _LIVE_PATHS),
+            "sample_path": _pick("path", _SAMPLE_PATHS),
+            "any_path": _pick("path", _LIVE_PATHS + _SAMPLE_PATHS),
+        })
+        .withColumn("key", _either("key", "hexadecimal", "mixed", F.concat_ws("_", words[3].substr(1, 3), "mixed")))
+    )
+
+
+def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int = 6000) -> DataFrame:
+    """Keys, tokens and passwords, and their look-alikes: checksums, numbers, long words, names and placeholders.
+
+    The columns are those that ``train_secret_filter`` takes. Ordinary text is drawn from ``dictionary``.
+    """
+    words, space = F.col("words"), F.lit(" ")
+
+    def assigned_to(name: Column) -> Column:
+        return F.concat(words[0], space, name, "assignment")
+
+    credential, password, harmless = (
+        assigned_to(_pick("name", names)) for names in (CREDENTIAL_WORDS, PASSWORD_WORDS, HARMLESS_WORDS)
     )
-    number = F.left(F.translate("hex", "abcdef", "012345"), 16 + _draw("digits", 6))
-    hint = _pick("placeholder", PLACEHOLDER_WORDS)
-    placeholder = _either("filler", F.repeat(_pick("fill", "xX0"), 24), F.concat_ws("_", hint, parts))
-    live, anywhere = _pick("path", _LIVE_PATHS), _pick("path", _LIVE_PATHS + _SAMPLE_PATHS)
-    unnamed = _either("unnamed", prose, named(common))
+    prose = F.concat(words[0], space, words[1], space)
+    unnamed = _either("unnamed", prose, assigned_to(words[2]))
     kinds = [
-        (live, named(CREDENTIAL_WORDS), key, True),
-        (anywhere, named(CREDENTIAL_WORDS), hexadecimal, True),
-        (anywhere, F.lit("Authorization: Bearer "), key, True),
-        (live, named(PASSWORD_WORDS), password, True),
-        (live, unnamed, mixed, True),
-        (_pick("path", _SAMPLE_PATHS), named(PASSWORD_WORDS), password, False),
-        (_pick("path", _SAMPLE_PATHS), F.concat_ws(" ", hint, named(CREDENTIAL_WORDS)), key, False),
-        (anywhere, named(HARMLESS_WORDS), _either("digest", hexadecimal, "base64", number), False),
-        (anywhere, unnamed, _either("bare", hexadecimal, number), False),
-        (anywhere, unnamed, compound, False),
-        (anywhere, prose, compound, False),
-        (anywhere, named(CREDENTIAL_WORDS), _either("stand-in", placeholder, compound), False),
+        ("live_path", credential, "key", True),
+        ("any_path", credential, "hexadecimal", True),
+        ("any_path", F.lit("Authorization: Bearer "), "key", True),
+        ("live_path", password, "password", True),
+        ("live_path", unnamed, "mixed", True),
+        ("sample_path", password, "password", False),
+        ("sample_path", F.concat("hint", space, credential), "key", False),
+        ("any_path", harmless, _either("digest", "hexadecimal", "base64", "number"), False),
+        ("any_path", unnamed, _either("bare", "hexadecimal", "number"), False),
+        ("any_path", unnamed, "compound", False),
+        ("any_path", prose, "compound", False),
+        ("any_path", credential, _either("stand-in", "placeholder", "compound"), False),
     ]
     layout = "struct<path: string, before: string, candidate: string, is_secret: boolean>"
     findings = F.array(*(F.struct(*texts, F.lit(is_secret)).cast(layout) for *texts, is_secret in kinds))
-    after = F.concat(F.lit(" "), F.col("words")[11]).alias("after")
-    return drawn.select(F.inline(F.slice(findings, _draw("kind", len(kinds)) + 1, 1)), after)
+    chosen = F.inline(F.slice(findings, _draw("kind", len(kinds)) + 1, 1))
+    values = _made_up_values(spark, dictionary or ["word"], count)
+    return values.select(chosen, F.concat(space, words[11]).alias("after"))
 
 
 def starter_filter(docs: DataFrame) -> SecretFilter:
