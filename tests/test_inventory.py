@@ -199,6 +199,17 @@ def test_reports_can_read_the_stored_ledger_instead_of_recomputing_it(spark, tmp
     assert_same_rows(stockout_risk(spark, "unused", stored_ledger=target), stockout_risk(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("n", [1, 3, 50])
+def test_the_stockout_list_is_the_same_whether_or_not_revenue_narrows_it(spark, tmp_path, n):
+    stock_up(tmp_path, tea=10, jam=2)
+    takings = {1: 50.0, 2: 30.0, 3: 30.0, 4: 30.0, 5: 20.0, 6: -5.0}
+    sales = [landed(day, f"t{day}", f"2026-09-0{day}", {"tea": 30}, total_amount_usd=takings[day]) for day in takings]
+    moved = landed(9, "t1", "2026-09-07", store_id="X", total_amount_usd=99.0)
+    deliver(tmp_path, "bronze_pos_events", [*sales, moved])
+    statement = inventory_sql.STOCKOUT_RISK.replace("LIMIT 20", f"LIMIT {n}")
+    assert stockout_risk(spark, str(tmp_path), n=n).toArrow().to_pylist() == run_sql(statement, tmp_path).to_pylist()
+
+
 def test_catalog_tables_with_typed_baskets_and_no_landing_order(spark, shop):
     typed = parse_items(spark.read.parquet(shop.checkouts))
     typed.drop("ingested_at", "message_id").write.saveAsTable("typed_checkouts")

@@ -59,7 +59,7 @@ class DemandModel:
 
 
 def _at_hour(values: list[float], hour: Column) -> Column:
-    return F.get(F.lit(values), hour)
+    return F.get(F.expr(f"array({', '.join(f'{value!r}D' for value in values)})"), hour)
 
 
 def expand_slots(positions: DataFrame, model: DemandModel) -> DataFrame:
@@ -106,13 +106,13 @@ def depletion_curve(grid: DataFrame, model: DemandModel, hash_passes: int = 1) -
     return slots.withColumn("audit_hash", audit_hash(hash_passes))
 
 
-def _hour_reaching(share: Column, starts: list[float], first: int, last: int) -> Column:
-    """The hour in which a share of the day's demand is reached, as a binary search unrolled into comparisons."""
+def _hour_reaching(share: str, starts: list[float], first: int, last: int) -> str:
+    """SQL for the hour in which a share of the day's demand is reached: a binary search unrolled into comparisons."""
     if first == last:
-        return F.lit(first)
+        return str(first)
     middle = (first + last + 1) // 2
     earlier, later = _hour_reaching(share, starts, first, middle - 1), _hour_reaching(share, starts, middle, last)
-    return F.when(share <= starts[middle], earlier).otherwise(later)
+    return f"if({share} <= {starts[middle]!r}D, {earlier}, {later})"
 
 
 def first_out_slot(grid: DataFrame, model: DemandModel) -> DataFrame:
@@ -125,7 +125,7 @@ def first_out_slot(grid: DataFrame, model: DemandModel) -> DataFrame:
     return (
         grid.withColumn("_days", F.try_divide(spare, "daily_units"))
         .withColumn("_share", days - F.floor(days))
-        .withColumn("_hour", _hour_reaching(share, model.shares_before_hour, 0, HOURS_PER_DAY - 1))
+        .withColumn("_hour", F.expr(_hour_reaching("_share", model.shares_before_hour, 0, HOURS_PER_DAY - 1)))
         .withColumn("out_slot", once(F.when(spare <= 0, 0).when(days <= model.horizon_days, slot)))
         .drop("_days", "_share", "_hour")
     )

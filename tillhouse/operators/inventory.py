@@ -58,6 +58,12 @@ def daily_store_revenue(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("item_id").isNull()).select("business_date", "store_id", revenue)
 
 
+def daily_takings(transactions: DataFrame) -> DataFrame:
+    """The same as ``daily_store_revenue``, straight from transactions whose baskets are left unread."""
+    revenue = zero_if_null(exact_sum(F.col("total_amount_usd"), 2)).alias("intraday_gross_revenue_usd")
+    return transactions.groupBy("business_date", "store_id").agg(revenue)
+
+
 def daily_sku_units(sales: DataFrame) -> DataFrame:
     """Units sold per date, store and item, from ``daily_sales``. Returns net off, but not below 0."""
     units = F.greatest("units", F.lit(0)).alias("daily_units")

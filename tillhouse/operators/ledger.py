@@ -1,8 +1,9 @@
 """The reconciliation ledger: hours of cover and a status for every position on every trading day."""
 
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import ratio_half_up, zero_if_null
@@ -43,6 +44,7 @@ LEDGER_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in LEDGER_TY
 REVENUE = "intraday_gross_revenue_usd"
 COVER = "est_cover_hours_remaining"
 STATUS = "reconciliation_status"
+_MAX_LEADERS = 1000
 
 
 @dataclass(frozen=True)
@@ -116,6 +118,30 @@ def ledger_parity(actual: DataFrame, expected: DataFrame) -> DataFrame:
     return parity_report(*summaries, [STATUS], measures)
 
 
+def leading_takings(baseline: DataFrame, takings: DataFrame, n: int, rules: LedgerRules = LedgerRules()) -> list[Row]:
+    """The few rows of ``daily_takings`` in whose store-days the ``n`` rows of ``running_out`` must lie.
+
+    A position that is out before its first sale is at risk on every day, whatever the baskets hold. Once the
+    store-days with most revenue have ``n`` such rows between them, none with less revenue can make the list. If
+    the leading ones have too few, revenue rules nothing out and no rows are given.
+    """
+    out = baseline.where(F.col("on_hand") <= rules.demand.safety_stock).groupBy("store_id").count()
+    ranked = skew_join(takings, out, "store_id", "left").orderBy(F.desc(REVENUE))
+    best = ranked.select(F.struct(*takings.columns), zero_if_null("count")).take(_MAX_LEADERS)
+    certain = accumulate(rows for _, rows in best)
+    floor = next((day[REVENUE] for (day, _), rows in zip(best, certain) if rows >= n), 0)
+    leaders = [day for day, _ in best if day[REVENUE] >= floor]
+    return leaders if floor > 0 and len(leaders) < _MAX_LEADERS else []
+
+
+def rows_of_takings(
+    baseline: DataFrame, takings: DataFrame, sales: DataFrame, rules: LedgerRules = LedgerRules()
+) -> DataFrame:
+    """The ledger rows of the store-days in some ``daily_takings``."""
+    positions = skew_join(baseline, takings, "store_id").join(daily_sku_units(sales), DAILY_POSITION, "left")
+    return grade_positions(first_out_slot(positions, rules.demand), rules)
+
+
 def running_out(ledger: DataFrame, hours: float, n: int) -> DataFrame:
     """The ``n`` rows with most store revenue at stake among those with less than ``hours`` of cover."""
     at_risk = ledger.where(F.col(COVER) < hours).select(

@@ -3,13 +3,23 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse.operators.checkouts import conform_transactions, with_basket_totals
+from pyspark.sql import functions as F
+
+from tillhouse.operators.checkouts import (
+    conform_transactions,
+    current_transactions,
+    parse_items,
+    parse_times,
+    with_basket_totals,
+)
 from tillhouse.operators.depletion import DemandModel, depletion_curve
 from tillhouse.operators.inventory import (
     DAILY_POSITION,
+    SALES_LINE_FIELDS,
+    daily_sales,
     daily_sku_units,
     daily_store_revenue,
+    daily_takings,
     inventory_baseline,
     inventory_metrics,
     position_grid,
@@ -18,15 +28,17 @@ from tillhouse.operators.ledger import (
     LEDGER_SCHEMA,
     REVENUE,
     LedgerRules,
+    leading_takings,
     most_urgent_first,
     reconcile_inventory,
+    rows_of_takings,
     rows_with_cover,
     running_out,
     status_summary,
 )
 from tillhouse.plans.defaults import BUSINESS_DAY, LEDGER_START
 from tillhouse.plans.reconciliation import IncrementalLedger, LedgerRefresh, LedgerSources, run_reconciliation, sales_of
-from tillhouse.sources.readers import read_source, read_table, stream_table, within
+from tillhouse.sources.readers import literal_rows, read_source, read_table, stream_table, within
 from tillhouse.sources.workspace import materialize, output_folder
 
 
@@ -178,11 +190,22 @@ def stockout_risk(
     hours: float = 20.0,
     n: int = 20,
 ) -> DataFrame:
-    """List the positions about to run out in the stores that take the most."""
-    if stored_ledger is None:
-        ledger = rows_with_cover(*LedgerSources.in_folder(data_dir).baseline_and_sales(spark, start, until))
-    else:
+    """List the positions about to run out in the stores that take the most.
+
+    Without a stored ledger, revenue is summed first, and baskets are parsed only where they can matter.
+    """
+    if stored_ledger is not None:
         ledger = ledger_rows(spark, data_dir, start=start, until=until, stored_ledger=stored_ledger)
+        return running_out(ledger, hours, n)
+    baseline, versions = stock_baseline(spark, data_dir), parse_times(_raw_checkouts(spark, data_dir))
+    takings = daily_takings(current_transactions(versions, start, until))
+    leaders = leading_takings(baseline, takings, n)
+    if not leaders:
+        return running_out(rows_with_cover(baseline, sales_of(_raw_checkouts(spark, data_dir), start, until)), hours, n)
+    in_stores, on_days = (F.col(name).isin({row[name] for row in leaders}) for name in ("store_id", "business_date"))
+    parsed = parse_items(versions.withColumn("items", F.when(in_stores & on_days, F.col("items"))), SALES_LINE_FIELDS)
+    sales = daily_sales(current_transactions(parsed).where(in_stores & on_days))
+    ledger = rows_of_takings(baseline.where(in_stores), literal_rows(spark, leaders, takings.schema), sales)
     return running_out(ledger, hours, n)
 
 

@@ -54,6 +54,10 @@ FROM (
         unnest(range(0, length(extracted_full_content), 400)) AS start
     FROM {MANUALS})"""
 
+MANUAL_SEARCHES = f"""{_searches("search_manuals", ", NULL AS category")}
+UNION SELECT {json_string("text")} AS query, {json_string("terminal_model")} AS category FROM {EVENTS}
+WHERE event_type = 'TERMINAL_INCIDENT' AND query IS NOT NULL AND category IS NOT NULL"""
+
 MANUAL_CHUNK_INDEX_BUILD = with_vector_figures(_CHUNKS, "chunk_content")
 
 WARRANTY_EMBEDDING_SYNC = f"""
