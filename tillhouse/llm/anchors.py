@@ -134,7 +134,8 @@ def shared_regions(texts: DataFrame, window: int) -> DataFrame:
         shared = runs.take(np.sort(_find_shared(runs)))
         yield pack(shared, bucket_of(scramble(shared["text"].astype(np.uint64)), n_buckets))
 
-    sent = map_batches(texts.select("text_id", "data"), send, PACKET_SCHEMA)
+    # Where a run goes depends on the rows around it. In a fixed order, a task that is run again decides the same.
+    sent = map_batches(texts.select("text_id", "data").sortWithinPartitions("text_id"), send, PACKET_SCHEMA)
     answered = exchange(sent, n_buckets, _RUN, answer, PACKET_SCHEMA)
     schema = "text_id long, regions array<struct<start: int, end: int, likeness: long>>"
     return exchange(answered, n_buckets, _RUN, lambda runs: _regions(runs, window), schema)
