@@ -5,18 +5,18 @@ Seeds of the corpus are joined to seeds of the benchmark, and the words around e
 one. The corpus is never shuffled: a Bloom filter of bounded size lets only likely hits leave their task.
 """
 
-import operator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, as_lists, scramble
+from tillhouse.llm.arrays import GOLDEN, as_lists, flat_lists, scramble
 from tillhouse.llm.frames import document_key, map_slices, whole_text, without
 from tillhouse.llm.words import plain_words
 from tillhouse.operators.relational import skew_join
@@ -25,6 +25,8 @@ from tillhouse.sources.workspace import stage
 # The filter grows with the benchmark up to 32 MiB. Past that it only lets more misses through to the join.
 _MAX_ADDRESS_BITS = 28
 _FILTER_BITS_PER_SEED = 256
+_NO_WORD = 0
+_ALIGNMENT = ["key", "item_id", "shift"]
 _PROBES = scramble(np.arange(1, 5, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -108,7 +110,7 @@ def _seeds(texts: DataFrame, spacing: SpacedSeeds, bitmap: Broadcast | None = No
         first, end = words.bounds[rows], words.bounds[rows + 1]
         around = starts[:, None] + np.arange(-spacing.lead, spacing.window)
         outside = (around < first[:, None]) | (around >= end[:, None])
-        context = pa.array(values[around].ravel().view(np.int64), mask=outside.ravel())
+        context = np.where(outside, _NO_WORD, values[around].view(np.int64)).ravel()
         contexts = as_lists(context, np.arange(len(starts) + 1) * around.shape[1])
         return [hashes.view(np.int64), batch["key"].take(rows), end - first, starts - first, contexts]
 
@@ -116,6 +118,27 @@ def _seeds(texts: DataFrame, spacing: SpacedSeeds, bitmap: Broadcast | None = No
     return map_slices(texts, place_masks, f"seed long, key {key_type}, n_words int, start int, context array<long>")
 
 
+def _verified(hits: DataFrame, spacing: SpacedSeeds) -> DataFrame:
+    """The hits that lie in a window with enough equal words, with the first and last of those and their number."""
+    needed = np.array([length - spacing.tolerance(length) for length in range(spacing.window + 1)])
+
+    def verify(batch: pa.RecordBatch) -> list:
+        ours, theirs = (flat_lists(batch[name])[0].reshape(len(batch), -1) for name in ("context", "item_context"))
+        windows = sliding_window_view((ours == theirs) & (ours != _NO_WORD), spacing.window, axis=1)
+        matches = windows.sum(axis=2)
+        accepted = matches >= needed[np.minimum(batch["n_words"].to_numpy(), spacing.window), None]
+        agreeing = np.zeros(ours.shape, bool)
+        for first in range(spacing.lead + 1):
+            agreeing[:, first : first + spacing.window] |= windows[:, first] & accepted[:, first, None]
+        origin, found = batch["start"].to_numpy() - spacing.lead, accepted.any(axis=1)
+        ends = origin + agreeing.argmax(axis=1), origin + agreeing.cumsum(axis=1).argmax(axis=1)
+        alignment = batch.select(_ALIGNMENT).filter(found).columns
+        return [*alignment, *(figure[found] for figure in (*ends, matches.max(axis=1)))]
+
+    figures = "first_word int, last_word int, n_matches int"
+    return map_slices(hits, verify, f"{hits.select(*_ALIGNMENT).schema.toNullable().toDDL()}, {figures}")
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, spacing: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """One row per alignment of a document with a benchmark item (``item_id``, ``text``) that holds an overlap.
 
@@ -128,28 +151,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, spacing: SpacedSeeds =
     bitmap = docs.sparkSession.sparkContext.broadcast(_build_filter(items))
     likely = _seeds(docs.select(document_key(), whole_text()), spacing, bitmap).drop("n_words")
     hits = skew_join(likely, items.toDF("seed", "item_id", "n_words", "item_start", "item_context"), "seed")
-
-    places = range(spacing.lead + spacing.window)
-    same = (F.when(F.col("context")[i] == F.col("item_context")[i], 1 << i).otherwise(0).cast("long") for i in places)
-    compared = hits.withColumn("same", reduce(operator.add, same))
-    needed = F.array(*(F.lit(length - spacing.tolerance(length)) for length in range(spacing.window + 1)))
-    windows = [F.col("same").bitwiseAND((1 << spacing.window) - 1 << first) for first in range(spacing.lead + 1)]
-    enough = needed[F.least("n_words", F.lit(spacing.window))]
-    accepted = (F.when(F.bit_count(window) >= enough, window).otherwise(0) for window in windows)
-    verified = compared.withColumns({
-        "agreeing": reduce(lambda left, right: left.bitwiseOR(right), accepted),
-        "n_matches": F.array_max(F.array(*map(F.bit_count, windows))),
-    })
-    agreeing, origin = F.col("agreeing"), F.col("start") - spacing.lead - 1
-    return (
-        verified.where(agreeing != 0)
-        .groupBy("key", "item_id", (F.col("start") - F.col("item_start")).alias("shift"))
-        .agg(
-            F.min(origin + F.length(F.bin(agreeing.bitwiseAND(-agreeing)))).alias("first_word"),
-            F.max(origin + F.length(F.bin(agreeing))).alias("last_word"),
-            F.max("n_matches").alias("n_matches"),
-        )
-    )
+    verified = _verified(hits.withColumn("shift", F.col("start") - F.col("item_start")), spacing)
+    extremes = {"first_word": F.min, "last_word": F.max, "n_matches": F.max}
+    return verified.groupBy(*_ALIGNMENT).agg(*(extreme(name).alias(name) for name, extreme in extremes.items()))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, spacing: SpacedSeeds = SpacedSeeds()) -> DataFrame:
