@@ -61,6 +61,15 @@ def test_cached_words_give_the_ids_of_whole_texts(monkeypatch, name):
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+def test_each_distinct_word_is_encoded_once(monkeypatch):
+    asked, encode = [], IdEncoder._encode_chunk
+    monkeypatch.setattr(IdEncoder, "_encode_chunk", lambda self, chunk: asked.append(chunk) or encode(self, chunk))
+    encoder = IdEncoder(Path(tokenizer_path(ID_TOKENIZER)).read_text())
+    for texts in ([" the end of the text.", " of text"], [" end of the end."]):
+        encoder.encode(pa.array(texts))
+    assert asked == [b" the", b" end", b" of", b" text", b"."]
+
+
 def test_the_job_reads_back_the_librarys_ids_in_order(spark, library):
     folder = sample_dir("sf0.001")
     documents = pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id").to_pydict()

@@ -63,9 +63,9 @@ class IdEncoder:
         self.largest_id = max(self._tokenizer.get_vocab().values())
         settings = json.loads(definition)
         self._byte_level = _is_plain_byte_level(settings)
-        ordinary = set(range(ord("!"), 256)).difference(*(t["content"].encode() for t in settings["added_tokens"]))
-        self._visible = _byte_class(ordinary - _WIDE_SPACE_LEADS)
-        self._punctuation = _byte_class(ordinary & set(string.punctuation.encode()))
+        added = [token["content"].encode() for token in settings["added_tokens"]]
+        self._visible = _byte_class(set(range(ord("!"), 256)) - _WIDE_SPACE_LEADS - {token[0] for token in added})
+        self._punctuation = _byte_class(set(string.punctuation.encode()).difference(*added))
         self._letters = _byte_class(set(string.ascii_letters.encode()))
         self._alphabet, self._model = _byte_alphabet(), self._tokenizer.model
         self._cache = ChunkCache(self._encode_chunks, np.uint32)
