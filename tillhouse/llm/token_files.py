@@ -34,6 +34,8 @@ from tillhouse.sources.writers import table_exists, write_table
 MAGIC = b"TILLIDS1"
 _HEADER = struct.Struct("<8sQQqQQ")
 _IDS_PER_READ = 2**20
+# A word is looked up once per slice of text, so these slices are larger than usual.
+_BYTES_PER_ENCODING = 2**22
 
 
 class Shard:
@@ -122,7 +124,8 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         partition, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
-        for number, parts in enumerate(_fill_shards(map(encode, slices(batches)), shard_ids)):
+        encoded = map(encode, slices(batches, min(shard_ids, _BYTES_PER_ENCODING)))
+        for number, parts in enumerate(_fill_shards(encoded, shard_ids)):
             name = f"{partition:06d}-{number:06d}-{attempt}.ids"
             file_system.create_dir(path)
             with file_system.open_output_stream(f"{path}/{name}") as file:
