@@ -40,6 +40,19 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> list:
     return [buckets[order[runs[:-1]]], as_binaries(records.take(order).view(np.uint8), runs * records.itemsize)]
 
 
+def pack_together(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[list]:
+    """``pack`` many small parts at once, so that the packets are large even if the buckets are many."""
+    gathered, n_records = [], 0
+    for part in parts:
+        gathered.append(part)
+        n_records += len(part[0])
+        if n_records >= RECORDS_PER_BUCKET // 2:
+            yield pack(*map(np.concatenate, zip(*gathered)))
+            gathered, n_records = [], 0
+    if gathered:
+        yield pack(*map(np.concatenate, zip(*gathered)))
+
+
 def exchange(
     packets: DataFrame,
     n_buckets: int,

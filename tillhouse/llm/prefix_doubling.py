@@ -33,7 +33,7 @@ from tillhouse.llm.arrays import (
     scramble,
 )
 from tillhouse.llm.frames import map_batches, slices
-from tillhouse.llm.packets import PACKET_SCHEMA, bucket_count, bucket_of, exchange, pack, records_of
+from tillhouse.llm.packets import PACKET_SCHEMA, bucket_count, bucket_of, exchange, pack, pack_together, records_of
 from tillhouse.operators.relational import union_all
 from tillhouse.sources.readers import literal_rows
 from tillhouse.sources.workspace import Scratch
@@ -139,11 +139,12 @@ class _Block:
         return links[self.indices[first]]
 
 
-def _each_block(blocks: DataFrame, step: _Step, compute: Callable[[_Block], list], schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        return (compute(_Block(row, step)) for batch in batches for row in batch.to_struct_array())
+def _blocks_in(batches: Iterator[pa.RecordBatch], step: _Step) -> Iterator[_Block]:
+    return (_Block(row, step) for batch in batches for row in batch.to_struct_array())
+
 
-    return map_batches(blocks, run, schema)
+def _each_block(blocks: DataFrame, step: _Step, compute: Callable[[_Block], list], schema: str) -> DataFrame:
+    return map_batches(blocks, lambda batches: map(compute, _blocks_in(batches, step)), schema)
 
 
 def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -159,7 +160,7 @@ def _sort_share(blocks: DataFrame, step: _Step, share: int, n_shares: int, n_buc
     A block sends each of its distinct pairs once, so even the most frequent pair adds little to its bucket.
     """
 
-    def send(block: _Block) -> list:
+    def distinct_pairs(block: _Block) -> tuple[np.ndarray, np.ndarray]:
         buckets = bucket_of(_pair_hashes(block.left, block.right), n_shares * n_buckets) - share * n_buckets
         due = np.flatnonzero(buckets.view(np.uint64) < n_buckets)
         fields = {"position": block.base + block.indices[due], "left": block.left[due], "right": block.right[due]}
@@ -168,7 +169,7 @@ def _sort_share(blocks: DataFrame, step: _Step, share: int, n_shares: int, n_buc
             fields["holder"] = _least_of_equals(block.holders(block.indices[due]), first)
         distinct = np.flatnonzero(first == np.arange(len(first)))
         pairs = records_of(step.layout, *(fields[name][distinct] for name in step.layout.names))
-        return pack(pairs, buckets[due[distinct]])
+        return pairs, buckets[due[distinct]]
 
     def rank(pairs: np.ndarray) -> Iterator[list]:
         first = first_equal(pairs["left"].copy(), pairs["right"].copy())
@@ -187,7 +188,8 @@ def _sort_share(blocks: DataFrame, step: _Step, share: int, n_shares: int, n_buc
             gaps = np.diff(indices[start:end], prepend=0)
             yield [[numbers[start]], [_deflate(np.concatenate([gaps, answers["link"][start:end]]))]]
 
-    ranked = exchange(_each_block(blocks, step, send, PACKET_SCHEMA), n_buckets, step.layout, rank, PACKET_SCHEMA)
+    sent = map_batches(blocks, lambda rows: pack_together(map(distinct_pairs, _blocks_in(rows, step))), PACKET_SCHEMA)
+    ranked = exchange(sent, n_buckets, step.layout, rank, PACKET_SCHEMA)
     return exchange(ranked, n_buckets, _ANSWER, file_by_block, "block long, answers binary")
 
 
