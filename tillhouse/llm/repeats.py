@@ -33,8 +33,9 @@ def _excerpts(texts: DataFrame, regions: DataFrame, min_bytes: int) -> DataFrame
 
 def _distinct_strings(excerpts: DataFrame) -> DataFrame:
     """Each distinct excerpt once, under its first document as ``holder``, and next to those that are like it."""
+    # Likeness is a minimum and so is lower for longer excerpts. Hashing it keeps those from sharing one range.
     firsts = excerpts.groupBy("digest", "data").agg(
-        F.min("key.doc_id").alias("holder"), F.min("likeness").alias("likeness")
+        F.min("key.doc_id").alias("holder"), F.xxhash64(F.min("likeness")).alias("likeness")
     )
     order = ["likeness", "digest"]
     return firsts.repartitionByRange(parallelism(excerpts.sparkSession), *order).sortWithinPartitions(*order)
