@@ -228,7 +228,8 @@ def earlier_spans(strings: DataFrame, length: int, n_shares: int = 3) -> DataFra
     for turn in count(1):
         n_active = blocks.agg(F.sum("n_active")).first()[0]
         if not n_active:
-            return literal_rows(strings.sparkSession, [], result_schema)
+            spans = literal_rows(strings.sparkSession, [], result_schema)
+            break
         step = _Step(known, min(2 * known, length), is_last=2 * known >= length)
         n_buckets = bucket_count(strings.sparkSession, n_active / n_shares)
         shares = [_sort_share(blocks.drop("digests"), step, share, n_shares, n_buckets) for share in range(n_shares)]
@@ -236,5 +237,8 @@ def earlier_spans(strings: DataFrame, length: int, n_shares: int = 3) -> DataFra
         per_block = answers.groupBy("block").agg(F.collect_list("answers").alias("answers"))
         informed = blocks.join(per_block, "block", "left")
         if step.is_last:
-            return scratch.keep("spans", _each_block(informed, step, partial(_report, length=length), result_schema))
+            spans = scratch.keep("spans", _each_block(informed, step, partial(_report, length=length), result_schema))
+            break
         blocks, known = scratch.keep(f"blocks-{turn % 2}", _each_block(informed, step, _rerank, schema)), step.length
+    scratch.discard("blocks-0", "blocks-1", *(f"answers-{number}" for number in range(n_shares)))
+    return spans

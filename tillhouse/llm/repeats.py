@@ -86,6 +86,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, n_shares: int = 3) -> D
         excerpts = scratch.keep("excerpts", _excerpts(named, regions, min_bytes))
         found = earlier_spans(_distinct_strings(excerpts), min_bytes, n_shares)
         spans = scratch.keep("spans", _spans_per_text(excerpts, found))
+    scratch.discard("regions", "excerpts")
     marked = skew_join(texts, spans, "key", "left")
     marked = marked.select("key.doc_id", "data", F.coalesce("spans", F.array()).alias("spans"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, remaining binary"
