@@ -76,6 +76,13 @@ def test_a_cashiers_sliding_windows_are_spelled_out_in_many_tasks(spark, configu
     assert largest_task_share(sliding_override_stats(checkouts)) < 0.25
 
 
+def test_the_grid_is_laid_out_after_its_last_shuffle_without_searching_the_dates(spark, configure):
+    configure(SHUFFLE_EVERYTHING)
+    plan = final_plan(inventory.inventory_position_grid(spark, sample_dir("sf0.001")))
+    assert re.search("Generate posexplode.*[Ss]ubquery", plan).start() < plan.index("Exchange")
+    assert "element_at" not in plan
+
+
 def test_one_busy_cashier_occupies_all_tasks(spark, configure):
     configure(SHUFFLE_EVERYTHING)
     checkouts = spark.range(200_000).selectExpr(

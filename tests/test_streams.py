@@ -24,7 +24,7 @@ from tests.support import (
     utc,
 )
 from tillhouse.operators.scoring import UNSCORED
-from tillhouse.plans import ingestion, inventory, risk, risk_sql, serving, serving_sql, supply
+from tillhouse.plans import history, ingestion, inventory, risk, risk_sql, serving, serving_sql, supply
 from tillhouse.sources.readers import stream_table
 from tillhouse.streaming.export import AlertExport, EnrichedTable, TransactionExport
 from tillhouse.streaming.ingest import MedallionIngest, ReplayFilter
@@ -210,6 +210,24 @@ def test_every_tier_gets_each_message_once_and_dead_letters_keep_their_payload(s
     assert (tmp_path / "out/bronze/publish_date=2026-09-10").is_dir()
 
 
+def test_the_streams_carry_on_after_an_expiry_and_revive_no_expired_day(spark, tmp_path):
+    def resumed(*messages):
+        deliver(tmp_path, "pos_messages", messages)
+        tables = history.retained_live_tables(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+        return {name: count for (name,), count in bag(tables, "table_name").items()}
+
+    def sale(number, day):
+        return message(number, day, f"t{number}", f"{day}T00:00:00Z", discount=99)
+
+    first = [sale(1, "2026-06-12"), sale(2, "2026-09-03"), sale(3, "2026-09-04")]
+    kept = {"bronze": 2, "silver": 1, "gold": 1, "alerts": 4, "cashier_serving": 1}
+    assert resumed(*first) == kept | {"archive": 1}
+    assert resumed(*first, sale(4, "2026-06-12")) == kept | {"archive": 2}
+    tiers = MedallionIngest(spark, str(tmp_path / "out"))
+    assert tuples(tiers.silver.read(), "message_id") == [(3,)]
+    assert (first[0]["payload"],) in tuples(tiers.archive.read(), "payload")
+
+
 def test_no_hostile_message_stops_a_stream(spark, tmp_path, feed):
     # These payloads are made up for the test, to strain every cast and limit of the parser.
     values = ["1e999", "-1e30", "9" * 60, "0." + "1" * 60]

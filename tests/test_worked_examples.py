@@ -7,9 +7,10 @@ import pytest
 
 from tests.support import bag, checkout, deliver, tuples, utc
 from tillhouse.operators.documents import URI, labelled_lines, with_readings
+from tillhouse.operators.embeddings import Embedder
 from tillhouse.operators.ledger import CRITICAL, MONITOR, NORMAL
 from tillhouse.operators.supply_chain import FLAGGED, PASSED
-from tillhouse.plans import documents, ingestion, inventory, retail, risk, serving, supply, telemetry
+from tillhouse.plans import documents, ingestion, inventory, retail, retrieval, risk, serving, supply, telemetry
 
 WEDNESDAY, THURSDAY = date(2026, 9, 9), date(2026, 9, 10)
 
@@ -215,3 +216,52 @@ def test_returns_and_lookups_go_by_the_stored_terms_of_the_callers_extractor(spa
     ]
     receipt = retail.warranty_lookup(spark, folder, transaction_id="old", stored_warranties=stored)
     assert tuples(receipt, "product_id", "warranty_duration_months") == [("kettle", 1)]
+
+
+def test_document_audits_and_searches(spark, tmp_path):
+    def two_topics(texts):
+        return [[text.count("kettle"), text.count("camera")] for text in texts]
+
+    def searched(tool, **arguments):
+        return {"event_type": "TOOL_COMPLETED", "content": json.dumps({"tool_name": tool, "args": arguments})}
+
+    texts = {
+        "manuals/a": "Equipment Covered: Lane 1\nkettle",
+        "manuals/b": "kettle " * 3 + "camera " * 4,
+        "warranties/c": "Product ID: 1\nCategory: home\nCoverage Scope Details: DROPS too\nkettle",
+        "warranties/d": "Product ID: 2\nCategory: photo\nOfficial Retailer Guarantee and SLA: a refund\ncamera",
+    }
+    searches = [searched("search_manuals", query="kettle"), searched("search_warranties", query="kettle")]
+    folder = lay_out(
+        tmp_path,
+        document_objects=[{"uri": f"obj://docs/{name}.pdf", "text": text} for name, text in texts.items()],
+        agent_events=[*searches, searched("search_warranties", query="a kettle", category="photo")],
+    )
+    assert sorted(tuples(documents.warranty_policy_flags(spark, folder).drop(URI))) == [
+        ("c", True, False),
+        ("d", False, True),
+    ]
+    audit = documents.manual_completeness_audit(spark, folder)
+    found = bag(audit, "has_document_title", "has_equipment_covered", "equipment_preview")
+    assert found == {(False, True, "Lane 1"): 1, (False, False, None): 1}
+    manuals = retrieval.manual_semantic_search(spark, folder, embedder=Embedder(2, two_topics))
+    assert sorted(tuples(manuals, "hit_rank", "distance", "equipment_covered")) == [(1, 0.0, "Lane 1"), (2, 0.4, None)]
+    warranties = retrieval.warranty_semantic_search(spark, folder, embedder=Embedder(2, two_topics))
+    hits = sorted(tuples(warranties, "query", "hit_rank", "distance", "product_id"))
+    assert hits == [("a kettle", 1, 1.0, "2"), ("kettle", 1, 0.0, "1"), ("kettle", 2, 1.0, "2")]
+
+
+def test_the_earliest_checkouts_of_a_cashier_and_the_balance_of_the_salt(spark, tmp_path):
+    times = {"untimed": None, "noon": "2026-09-10 12:00:00", "morning": "2026-09-10T13:00:00+05:00", "undated": "?"}
+    landed = [
+        {"transaction_id": name, "store_id": "S", "cashier_id": "C", "event_timestamp": at}
+        | ({} if name == "undated" else {"business_date": str(THURSDAY)})
+        for name, at in times.items()
+    ]
+    # The CRC-32 of a, b and c is odd, and that of d is even.
+    checkouts = [checkout(str(number), store_id=store) for number, store in enumerate("abcdd")]
+    folder = lay_out(tmp_path, bronze_pos_events=numbered("message_id", landed), pos_transactions=checkouts * 2)
+    log = tuples(retail.cashier_checkout_log(spark, folder), "log_position", "transaction_id")
+    assert sorted(log) == [(1, "morning"), (2, "noon"), (3, "untimed")]
+    spread = (2.0, 1.0, 1, 3, 1.0)
+    assert tuples(serving.salt_balance(spark, folder, buckets=2)) == [(0, 1, 2, *spread), (1, 3, 3, *spread)]

@@ -1,11 +1,13 @@
 """Trace recalled and hazardous units through the supply graph to the people who bought them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.timestamps import utc_date
+from tillhouse.functions.timestamps import period_number
 from tillhouse.operators.graph import Edge, Node, PropertyGraph
-from tillhouse.operators.relational import skew_join
+from tillhouse.operators.relational import skew_join, totals_before
 from tillhouse.operators.supply_chain import FLAGGED, production
 from tillhouse.operators.traversal import connected_components
 from tillhouse.sources.workspace import materialize
@@ -103,23 +105,17 @@ def resold_recalls(lines: DataFrame, serials: DataFrame) -> DataFrame:
     """The lines that sell a recalled unit again after its first sale, with the smallest lot id that claims it.
 
     A placeholder serial number can be on many lines and in many lots, so the two are not paired. They are merged
-    in time order under a running minimum, which restarts every day from the minimum of the days before.
+    in time order under a running minimum, which is worked out ten minutes at a time.
     """
     serial = "serial_number"
     claims = skew_join(serials, lines.select(serial).distinct(), serial, "left_semi")
     first_sales = claims.withColumnRenamed("first_sold", "event_timestamp")
     merged = lines.distinct().unionByName(first_sales, allowMissingColumns=True)
-    timeline = merged.withColumn("_day", utc_date("event_timestamp"))
-
-    days_before = Window.partitionBy(serial).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = timeline.groupBy(serial, "_day").agg(F.min("batch_id").alias("batch_id"))
-    openings = daily.withColumn("batch_id", F.min("batch_id").over(days_before))
-
-    # Nulls sort first: the opening has no time, and a line has no lot, so it misses a sale at its own instant.
-    so_far = Window.partitionBy(serial, "_day").orderBy("event_timestamp", "batch_id")
-    steps = timeline.unionByName(openings, allowMissingColumns=True)
-    claimed = steps.withColumn("batch_id", F.min("batch_id").over(so_far))
-    return claimed.dropna(subset=["line_no", "batch_id"]).drop("_day")
+    timeline = merged.withColumn("slice", period_number("event_timestamp", timedelta(minutes=10)))
+    # Nulls sort first. A line has no lot, so it misses a first sale at its own instant.
+    order, claim = ["event_timestamp", "batch_id"], {"claim": F.col("batch_id")}
+    claimed = totals_before(timeline, [serial], order, F.min, claim, initial=None).dropna(subset=["line_no", "claim"])
+    return claimed.withColumn("batch_id", F.col("claim")).drop("slice", "claim")
 
 
 def vip_exposures(graph: PropertyGraph, min_risk: float = HIGH_RISK) -> DataFrame:
