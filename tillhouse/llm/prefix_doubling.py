@@ -8,6 +8,7 @@ Only equality matters for finding repeats. So pairs are sorted by a hash, which
 and a new rank is the least position that has the pair. Pairs themselves are always compared in full.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -33,7 +34,16 @@ from tillhouse.llm.arrays import (
     scramble,
 )
 from tillhouse.llm.frames import map_batches, slices
-from tillhouse.llm.packets import PACKET_SCHEMA, bucket_count, bucket_of, exchange, pack, pack_together, records_of
+from tillhouse.llm.packets import (
+    PACKET_SCHEMA,
+    RECORDS_PER_BUCKET,
+    bucket_count,
+    bucket_of,
+    exchange,
+    pack,
+    pack_together,
+    records_of,
+)
 from tillhouse.operators.relational import union_all
 from tillhouse.sources.readers import literal_rows
 from tillhouse.sources.workspace import Scratch
@@ -154,11 +164,14 @@ def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [[number], *lists, [data.tobytes()], [len(data)]]
 
 
-def _sort_share(blocks: DataFrame, step: _Step, share: int, n_shares: int, n_buckets: int) -> DataFrame:
+def _sort_share(blocks: DataFrame, step: _Step, share: int, n_shares: int, n_pairs: float) -> DataFrame:
     """Sort one share of all pairs, and return to each ``block`` the ``answers`` about pairs that others have too.
 
     A block sends each of its distinct pairs once, so even the most frequent pair adds little to its bucket.
     """
+    n_buckets = bucket_count(blocks.sparkSession, n_pairs)
+    # Every bucket answers every home. Filing answers is light work, so there are no more homes than their number needs.
+    n_homes = min(n_buckets, math.ceil(4 * n_pairs / RECORDS_PER_BUCKET))
 
     def distinct_pairs(block: _Block) -> tuple[np.ndarray, np.ndarray]:
         buckets = bucket_of(_pair_hashes(block.left, block.right), n_shares * n_buckets) - share * n_buckets
@@ -178,7 +191,7 @@ def _sort_share(blocks: DataFrame, step: _Step, share: int, n_shares: int, n_buc
         told = np.flatnonzero(least < own if step.is_last else _has_equal(first))
         links = np.ones(len(told)) if step.is_last else own[told] - least[told] + 1
         positions = pairs["position"][told]
-        homes = bucket_of(scramble((positions >> _INDEX_BITS).view(np.uint64)), n_buckets)
+        homes = bucket_of(scramble((positions >> _INDEX_BITS).view(np.uint64)), n_homes)
         yield pack(records_of(_ANSWER, positions, links), homes)
 
     def file_by_block(answers: np.ndarray) -> Iterator[list]:
@@ -190,7 +203,7 @@ def _sort_share(blocks: DataFrame, step: _Step, share: int, n_shares: int, n_buc
 
     sent = map_batches(blocks, lambda rows: pack_together(map(distinct_pairs, _blocks_in(rows, step))), PACKET_SCHEMA)
     ranked = exchange(sent, n_buckets, step.layout, rank, PACKET_SCHEMA)
-    return exchange(ranked, n_buckets, _ANSWER, file_by_block, "block long, answers binary")
+    return exchange(ranked, n_homes, _ANSWER, file_by_block, "block long, answers binary")
 
 
 def _rerank(block: _Block) -> list:
@@ -231,8 +244,8 @@ def earlier_spans(strings: DataFrame, length: int, n_shares: int = 3) -> DataFra
             spans = literal_rows(strings.sparkSession, [], result_schema)
             break
         step = _Step(known, min(2 * known, length), is_last=2 * known >= length)
-        n_buckets = bucket_count(strings.sparkSession, n_active / n_shares)
-        shares = [_sort_share(blocks.drop("digests"), step, share, n_shares, n_buckets) for share in range(n_shares)]
+        n_pairs = n_active / n_shares
+        shares = [_sort_share(blocks.drop("digests"), step, share, n_shares, n_pairs) for share in range(n_shares)]
         answers = union_all(scratch.keep(f"answers-{number}", share) for number, share in enumerate(shares))
         per_block = answers.groupBy("block").agg(F.collect_list("answers").alias("answers"))
         informed = blocks.join(per_block, "block", "left")
